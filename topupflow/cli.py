@@ -1,0 +1,216 @@
+"""Run the recharge analytics jobs from the command line or through spark-submit."""
+
+import argparse
+import signal
+import tomllib
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from pathlib import Path
+from threading import Event
+
+from pyspark.sql import DataFrame, SparkSession
+
+from topupflow.batch import backfill, dictionary, facts, incremental, log_reports, log_storage, replay, sketches
+from topupflow.operators.provinces import load_dated_dictionary
+from topupflow.plans.catalog import PLANS
+from topupflow.session import build_session
+from topupflow.sinks.jdbc import Database
+from topupflow.sinks.tables import new_run_id
+from topupflow.sources.tables import DataFolder
+from topupflow.sources.text_files import LogInputs, read_dictionary_file
+from topupflow.sources.topic import KafkaTopic, ParquetTopic, Topic
+from topupflow.streaming import counters, deadlines, landing, metrics, monitors, orders, scoring
+from topupflow.streaming.intake import LIVE, Pace
+from topupflow.streaming.job import StreamJob
+
+
+class Options:
+    """The parsed command line, with each input opened only when a job asks for it."""
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace):
+        self.spark = spark
+        self.args = args
+        self.output = args.output
+
+    def required(self, name: str):
+        value = getattr(self.args, name)
+        if value is None:
+            raise SystemExit(f"this job needs --{name}")
+        return value
+
+    @property
+    def data(self) -> DataFolder:
+        return DataFolder(self.spark, self.required("data"))
+
+    @property
+    def topic(self) -> Topic:
+        if self.args.kafka:
+            return KafkaTopic(self.args.kafka, self.args.source, self.required("shards"))
+        return ParquetTopic(self.args.source, self.args.files_per_delivery)
+
+    @property
+    def dictionary_lines(self) -> DataFrame:
+        return read_dictionary_file(self.spark, self.required("dictionary"))
+
+    @property
+    def database(self) -> Database | None:
+        return Database(**tomllib.loads(Path(self.args.database).read_text())) if self.args.database else None
+
+    def build(self, job: Callable[..., StreamJob], *arguments, **keywords) -> StreamJob:
+        return job(self.spark, self.output, *arguments, **keywords)
+
+    def open_dictionary(self) -> DataFrame:
+        return dictionary.open_dictionary(self.dictionary_lines, self.output)
+
+
+def _counter(metric: metrics.Metric) -> Callable[[Options], StreamJob]:
+    return lambda o: o.build(
+        counters.CounterJob, [metric], o.open_dictionary() if metric.needs_dictionary else None, o.database
+    )
+
+
+STREAM_JOBS: dict[str, Callable[[Options], StreamJob]] = {
+    **{metric.name: _counter(metric) for metric in metrics.ALL},
+    "dashboard": lambda o: o.build(counters.Dashboard, o.open_dictionary(), o.database),
+    "province_snapshots": lambda o: o.build(counters.ProvinceSnapshots, o.open_dictionary(), o.database, o.args.table),
+    "province_board": lambda o: o.build(counters.ProvinceBoard, o.open_dictionary(), o.database),
+    "dead_letters": lambda o: o.build(landing.DeadLetters),
+    "topic_archive": lambda o: o.build(landing.TopicArchive),
+    "offset_ledger": lambda o: o.build(landing.OffsetLedger),
+    "throughput": lambda o: o.build(monitors.Throughput),
+    "failure_alerts": lambda o: o.build(monitors.FailureAlerts, o.open_dictionary()),
+    "failure_bursts": lambda o: o.build(monitors.FailureBursts, o.open_dictionary()),
+    "hourly_health": lambda o: o.build(monitors.HourlyHealth),
+    "deduplicated_totals": lambda o: o.build(orders.DeduplicatedHourlyTotals),
+    "warm_start_totals": lambda o: o.build(orders.WarmStartTotals, o.open_dictionary(), o.data.history),
+    "order_status": lambda o: o.build(orders.OrderStatus, o.open_dictionary()),
+    "settled_totals": lambda o: o.build(orders.SettledTotals, o.open_dictionary()),
+    "renamed_province_totals": lambda o: o.build(
+        orders.RenamedProvinceTotals, load_dated_dictionary(o.dictionary_lines, o.data.table("province_updates"))
+    ),
+    "request_answer_match": lambda o: o.build(deadlines.RequestAnswerMatch, grace_seconds=o.args.grace),
+    "hour_close": lambda o: o.build(deadlines.HourClose, grace_seconds=o.args.grace),
+    "online_failure_model": lambda o: o.build(scoring.OnlineFailureModel, o.data.dictionary, o.data.orders),
+}
+
+LOG_REPORTS = {report.table: report for report in (*log_reports.DAILY_REPORTS, log_reports.FAILURE_COUNTS)}
+
+
+def _replay_rejects(options: Options) -> None:
+    store = replay.NotificationStore(options.spark, options.output)
+    store.load(options.data.history)
+    store.replay()
+
+
+def _merge_dictionary_updates(options: Options) -> None:
+    history = dictionary.DictionaryHistory(options.spark, options.output)
+    history.begin_with(options.data.table("province_lines"))
+    history.merge(options.data.table("province_updates"))
+
+
+BATCH_JOBS: dict[str, Callable[[Options], object]] = {
+    "fact_table": lambda o: facts.FactTable(o.spark, o.output).rebuild(o.data.history, o.data.dictionary),
+    "order_ledger": lambda o: facts.publish_order_ledger(o.data.history, o.data.dictionary, o.output),
+    "order_sketches": lambda o: sketches.OrderSketches(o.spark, o.output).rebuild(o.data.history, o.data.dictionary),
+    "validate_logs": lambda o: log_storage.validate_logs(o.data.log_lines, o.output, o.args.strict),
+    "compact_logs": lambda o: log_storage.compact_logs(o.data.log_lines, o.output),
+    "merge_loads": lambda o: incremental.ProvinceHourTotals(o.spark, o.output).merge_new_loads(
+        o.data.log_lines, o.data.dictionary, o.args.before
+    ),
+    "publish_daily_totals": lambda o: backfill.DailyTotals(o.spark, o.output).publish(
+        o.data.notifications, o.required("cutoff")
+    ),
+    "backfill_daily_totals": lambda o: backfill.DailyTotals(o.spark, o.output).backfill(
+        o.data.notifications, o.required("cutoff")
+    ),
+    "replay_rejects": _replay_rejects,
+    "publish_dictionary": lambda o: dictionary.publish_dictionary(o.spark, o.required("dictionary"), o.output),
+    "merge_dictionary_updates": _merge_dictionary_updates,
+}
+
+
+def _run_stream(options: Options) -> None:
+    args, stop = options.args, Event()
+    job = STREAM_JOBS[args.job](options)
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        job.run(options.topic, args.progress, Pace(args.interval, args.shard_rate or None, args.drain), stop)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+    if args.finish and not stop.is_set():
+        job.finish()
+
+
+def _run_report(options: Options) -> None:
+    args = options.args
+    reports = [LOG_REPORTS[name] for name in args.reports] or log_reports.DAILY_REPORTS
+    run_id = args.run_id or new_run_id()
+    print(f"run id: {run_id}")
+    job = log_reports.LogReportJob(options.spark, options.output, reports, options.database)
+    job.run(LogInputs(args.logs, options.required("dictionary")), run_id)
+
+
+def _run_plan(options: Options) -> None:
+    result = PLANS[options.args.plan](options.spark, options.required("data"))
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--data", help="folder with the platform's Parquet tables")
+    inputs.add_argument("--dictionary", help="text file of 'code name' lines")
+    writing = argparse.ArgumentParser(add_help=False, parents=[inputs])
+    writing.add_argument("--output", required=True, help="folder for the job's tables")
+    mirrored = argparse.ArgumentParser(add_help=False, parents=[writing])
+    mirrored.add_argument("--database", help="TOML file naming a JDBC database that counters and reports are copied to")
+
+    parser = argparse.ArgumentParser(prog="topupflow", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="describe every plan")
+
+    plan = commands.add_parser("plan", parents=[inputs], help="run a plan end to end on a data folder")
+    plan.add_argument("plan", choices=PLANS, metavar="PLAN", help="a name that 'list' prints")
+    plan.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    plan.set_defaults(run=_run_plan)
+
+    stream = commands.add_parser("stream", parents=[mirrored], help="follow the message topic")
+    stream.add_argument("job", choices=STREAM_JOBS, metavar="JOB", help=", ".join(STREAM_JOBS))
+    stream.add_argument("--source", required=True, help="Parquet file or folder, or with --kafka the topic's name")
+    stream.add_argument("--progress", required=True, help="folder in which this job saves how far it has got")
+    stream.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    stream.add_argument("--shards", type=int, help="partitions of the Kafka topic")
+    stream.add_argument("--files-per-delivery", type=int, help="most Parquet files to take at a time")
+    stream.add_argument("--interval", type=float, default=LIVE.interval_seconds, help="seconds between batches")
+    stream.add_argument("--shard-rate", type=int, default=LIVE.shard_rate, help="messages/s per shard; 0 for no cap")
+    stream.add_argument("--drain", action="store_true", help="work off the waiting messages, then stop")
+    stream.add_argument("--finish", action="store_true", help="after draining, end all waits for further messages")
+    stream.add_argument("--grace", type=int, default=0, help="seconds by which shards may lag, for deadline jobs")
+    stream.add_argument("--table", default="province_snapshots", help="name of the snapshot table")
+    stream.set_defaults(run=_run_stream)
+
+    report = commands.add_parser("report", parents=[mirrored], help="report on a folder of JSON log files")
+    report.add_argument("reports", nargs="*", choices=LOG_REPORTS, help="default: failure_rate, minute and hour")
+    report.add_argument("--logs", required=True, help="folder of JSON text files")
+    report.add_argument("--run-id", help="label of this run's rows; repeat it to finish a failed run")
+    report.set_defaults(run=_run_report)
+
+    batch = commands.add_parser("batch", parents=[writing], help="build or maintain a table")
+    batch.add_argument("job", choices=BATCH_JOBS, metavar="JOB", help=", ".join(BATCH_JOBS))
+    batch.add_argument("--strict", action="store_true", help="validate_logs: fail on the first rejected line")
+    batch.add_argument("--cutoff", type=datetime.fromisoformat, help="daily totals: when they were last published")
+    batch.add_argument("--before", type=date.fromisoformat, help="merge_loads: first date that is still landing")
+    batch.set_defaults(run=lambda options: BATCH_JOBS[options.args.job](options))
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, plan in PLANS.items():
+            print(f"{name}: {plan.__doc__}")
+    else:
+        args.run(Options(SparkSession.getActiveSession() or build_session(f"topupflow {args.command}"), args))

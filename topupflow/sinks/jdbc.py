@@ -4,6 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]
 
 
 @dataclass(frozen=True)
@@ -12,7 +17,8 @@ class Database:
 
     Executors load rows into ``<table>_incoming`` in parallel, then one transaction moves them into the
     table. Readers never see half a change, and repeating a change leaves the same rows. A missing
-    table is created with text columns of ``text_length``.
+    table is created with text columns of ``text_length``. Keys may differ only in case or trailing
+    spaces, so the database should compare text as binary.
     """
 
     url: str = field(repr=False)
@@ -21,39 +27,35 @@ class Database:
     connections: int = 8
 
     def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        """Replace the table's rows that share a key with ``rows``, and insert the others."""
-        self._publish(rows, table, keys)
+        """Put ``rows`` in place of the table's rows that share a key with them; of all its rows without keys."""
+        spark, incoming, texts = rows.sparkSession, f"{table}_incoming", _text_columns(rows)
+        self._load(rows.limit(0), table, "ignore")
+        # Spark binds null text as a CLOB, which some databases refuse for a VARCHAR, so nulls travel as flags.
+        flagged = rows.withColumns({f"{name}_given": F.col(name).isNotNull().cast("int") for name in texts})
+        self._load(flagged.fillna("", texts), incoming, "overwrite")
+
+        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        new = {name: f"i.{quote(name)}" for name in rows.columns}
+        new |= {name: f"CASE WHEN i.{quote(name + '_given')} = 1 THEN {new[name]} END" for name in texts}
+        pairs = [(new[key], f"{table}.{quote(key)}") for key in keys]
+        same_key = " AND ".join(f"({left} = {right} OR ({left} IS NULL AND {right} IS NULL))" for left, right in pairs)
+        replaced = f" WHERE EXISTS (SELECT 1 FROM {incoming} i WHERE {same_key})" if keys else ""
+        # DISTINCT drops the copies that a retried task may have loaded.
+        loaded = f"SELECT DISTINCT {', '.join(new.values())} FROM {incoming} i"
+        columns = ", ".join(map(quote, new))
+        self._transact(spark, f"DELETE FROM {table}{replaced}", f"INSERT INTO {table} ({columns}) {loaded}")
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Make ``rows`` the table's whole content."""
-        self._publish(rows, table, ())
+        self.upsert(rows, table, keys=())
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, table, properties=dict(self.properties))
 
-    def _publish(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        spark = rows.sparkSession
-        incoming = f"{table}_incoming"
-        self._load(rows.limit(0), table, "ignore")
-        self._load(rows, incoming, "overwrite")
-        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
-        same_key = " AND ".join(
-            f"(i.{key} = {table}.{key} OR (i.{key} IS NULL AND {table}.{key} IS NULL))" for key in map(quote, keys)
-        )
-        replaced = f" WHERE EXISTS (SELECT 1 FROM {incoming} i WHERE {same_key})" if keys else ""
-        columns = ", ".join(map(quote, rows.columns))
-        # DISTINCT drops the copies that a retried task may have loaded.
-        self._transact(
-            spark,
-            f"DELETE FROM {table}{replaced}",
-            f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {incoming}",
-        )
-
     def _load(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.option("numPartitions", self.connections)
-        text_columns = [f"{name} VARCHAR({self.text_length})" for name, kind in rows.dtypes if kind == "string"]
-        if text_columns:
-            writer = writer.option("createTableColumnTypes", ", ".join(text_columns))
+        if texts := _text_columns(rows):
+            writer.option("createTableColumnTypes", ", ".join(f"{name} VARCHAR({self.text_length})" for name in texts))
         writer.jdbc(self.url, table, mode, dict(self.properties))
 
     def _transact(self, spark: SparkSession, *statements: str) -> None:

@@ -9,6 +9,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -79,11 +80,12 @@ class StreamJob(ABC):
         with _unless_set(self.spark, self.settings):
             return writer.option("checkpointLocation", f"{progress}/checkpoint").trigger(**pace.trigger).start()
 
-    def run(self, topic: Topic, progress: str, pace: Pace = LIVE) -> None:
-        """Start and wait for the end. An interrupt stops the job after its running micro-batch."""
+    def run(self, topic: Topic, progress: str, pace: Pace = LIVE, stop: Event | None = None) -> None:
+        """Start and wait until the topic is drained, the job fails, or ``stop`` is set."""
         query = self.start(topic, progress, pace)
         try:
-            query.awaitTermination()
+            while not (query.awaitTermination(1) or (stop and stop.is_set())):
+                pass
         finally:
             if query.isActive:
                 stop_gracefully(query)
