@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("topupflow-tests", "local[*]", settings)
     session.sparkContext.setSystemProperty("derby.stream.error.file", str(derby_log))

@@ -48,14 +48,16 @@ def broken_write(*_):
     raise OSError("storage is down")
 
 
-def test_reports_count_every_service_and_set_the_rest_aside(spark, inputs, tmp_path):
-    job = log_reports.LogReportJob(spark, f"{tmp_path}/out", log_reports.DAILY_REPORTS)
+@pytest.mark.parametrize("blanks", [False, True])
+def test_reports_count_every_service_and_set_the_rest_aside(spark, inputs, tmp_path, blanks):
+    job = log_reports.LogReportJob(spark, f"{tmp_path}/out", log_reports.DAILY_REPORTS, quarantine_blank_lines=blanks)
     job.run(inputs, "001")
     assert_rows(job.read(log_reports.FAILURE_RATE, "001"), [("Ash", 2, 0.5), (None, 1, 0.0)])
     assert_rows(job.read(log_reports.HOUR_TOTALS, "001"), [("Ash-2024030512", 2, 10.5), ("null-2024030512", 1, 10.0)])
+    rejects = [("a.json", "{", "malformed", 2), ("a.json", '{"', "short_request_id", 1)]
     assert_rows(
         job.quarantine.read().select("file_name", F.substring("line", 1, 2), "reason", "copies"),
-        [("a.json", "", "malformed", 1), ("a.json", "{", "malformed", 2), ("a.json", '{"', "short_request_id", 1)],
+        [*rejects, ("a.json", "", "malformed", 1)] if blanks else rejects,
     )
     assert_rows(spark.read.parquet(f"{tmp_path}/out/dictionary_rejects").select("line_no", "line"), [(2, "lonely")])
 
@@ -127,16 +129,17 @@ def test_compaction_stores_fields_unchanged_in_one_file_per_quiet_day(data, tmp_
 def test_loads_apply_once_across_stops_and_repeats(spark, data, tmp_path):
     stored = ProvinceHourTotals(spark, str(tmp_path))
     early = stored.merge_new_loads(data.log_lines, data.dictionary, before=date(2024, 2, 20))
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(stored.totals, "merge", broken_write)
-        stored.merge_new_loads(data.log_lines, data.dictionary)
+    for table, write in ((stored.totals, "merge"), (stored.applied_loads, "append")):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(table, write, broken_write)
+            stored.merge_new_loads(data.log_lines, data.dictionary)
     resumed = ProvinceHourTotals(spark, str(tmp_path))
     late = resumed.merge_new_loads(data.log_lines, data.dictionary)
     assert early and late and max(early) < min(late)
     assert resumed.merge_new_loads(data.log_lines, data.dictionary) == []
     assert_as_stated(resumed.totals.read(), "incremental_province_hour_merge", data.path)
-    per_load = "SELECT strftime(landed_at, '%Y%m%d'), count(*) FROM counted GROUP BY 1"
-    assert_rows(resumed.applied_loads.read(), sql_rows(data.path, per_load))
+    per_load = "SELECT strftime(landed_at, '%Y-%m-%d'), count(*) FROM counted GROUP BY 1"
+    assert_rows(spark.read.json(f"{tmp_path}/applied_loads"), sql_rows(data.path, per_load))
 
 
 def test_rebuilding_the_facts_replaces_their_days(spark, data, tmp_path):
@@ -153,14 +156,27 @@ def test_the_backfill_leaves_untouched_days_alone_and_can_be_repeated(spark, dat
     totals.publish(data.notifications, cutoff)
     published = set(tmp_path.rglob("*.parquet"))
     for _ in range(2):
-        totals.backfill(data.notifications, cutoff)
-        assert_as_stated(totals.table.read(), "late_record_backfill", data.path)
+        totals.backfill(data.notifications)
+        assert_as_stated(totals.table.read().drop("amount_before"), "late_record_backfill", data.path)
     untouched = {f"day={row.day}" for row in totals.table.read().where("NOT rewritten").collect()}
     surviving = published & set(tmp_path.rglob("*.parquet"))
     assert surviving == {path for path in published if path.parent.name in untouched}
     assert 0 < len(surviving) < len(published)
 
 
+def test_a_backfill_needs_a_publication_and_the_cutoff_cannot_move_back(spark, data, tmp_path):
+    totals = DailyTotals(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="nothing has been published"):
+        totals.backfill(data.notifications)
+    for cutoff in (datetime(2024, 2, 26), datetime(2024, 3, 1)):
+        totals.publish(data.notifications, cutoff)
+        totals.backfill(data.notifications)
+    everything = "SELECT day, province, count(*), sum(amount) FROM notifications GROUP BY ALL"
+    assert_rows(totals.table.read().select("day", "province", "orders", "amount"), sql_rows(data.path, everything))
+    with pytest.raises(ValueError, match="already published"):
+        totals.publish(data.notifications, datetime(2024, 2, 26))
+
+
 def test_a_replay_moves_each_recovered_record_once(spark, data, tmp_path):
     store = NotificationStore(spark, str(tmp_path))
     store.load(data.history)

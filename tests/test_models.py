@@ -4,7 +4,7 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,9 @@ import pytest
 
 from tests.hostile import hostile_tables
 from tests.support import assert_rows, history_row, notification, sql_rows, write_data_folder, write_table
-from topupflow.models import factors
+from topupflow.batch.modelling import FailureRisk
+from topupflow.models import demand, factors
+from topupflow.operators.reuse import local_table
 from topupflow.plans import models, streams
 from topupflow.sources.tables import DataFolder
 from topupflow.sources.topic import ParquetTopic
@@ -131,13 +133,19 @@ def test_predictions_ignore_the_outcomes_of_the_scored_orders(spark, tmp_path, p
         earlier = [row for row in hostile_tables(seed=3)["recharge_history"] if (row[3] or "") < "20240226"]
         later = [notification(suffix=str(code), provinceCode=code, **outcome) for code in ("1", None, "unseen")]
         history = earlier + [history_row(10**6 + index, record) for index, record in enumerate(later)]
-        return [(row[0], row[3]) for row in plan(spark, write_data_folder(tmp_path / name, recharge_history=history)).collect()]
+        scored = plan(spark, write_data_folder(tmp_path / name, recharge_history=history))
+        return [(row[0], row[3]) for row in scored.collect()]
 
     quick_successes = predictions("successes", took_ms=10)
     assert len(quick_successes) == 3
     assert_rows(predictions("failures", took_ms=10**7, bussinessRst="9999"), quick_successes)
 
 
+def test_scoring_needs_a_stored_model(spark, sample_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no model"):
+        FailureRisk(spark, str(tmp_path)).score(DataFolder(spark, sample_dir).orders, since=date(2024, 2, 26))
+
+
 def test_the_forecast_beats_last_week_and_the_mean(spark, sample_dir):
     table = models.hourly_demand_forecast(spark, sample_dir).collect()
     counts = Counter(sql_rows(sample_dir, "SELECT province, hour FROM first_answers"))
@@ -156,10 +164,26 @@ def test_the_forecast_beats_last_week_and_the_mean(spark, sample_dir):
     assert error(lambda row: row.forecast) < 0.95 * baseline
 
 
+@pytest.mark.parametrize("orders_per_hour", [1, 100, 1_000_000])
+def test_the_forecast_beats_last_week_at_any_traffic(spark, orders_per_hour):
+    """Each made-up province has a week of its own shape and grows at its own pace."""
+    rng, first_day = np.random.default_rng(0), date(2024, 2, 26)
+    shapes = rng.lognormal(0, 0.3, (12, 1, 1, 24)) * rng.lognormal(0, 0.15, (12, 1, 7, 24))
+    growth = rng.uniform(0.99, 1.05, (12, 1, 1, 1)) ** np.arange(4).reshape(4, 1, 1)
+    counts = rng.poisson(orders_per_hour * shapes * growth).reshape(12, 4 * 168)
+    start = ((first_day - date(1970, 1, 1)).days - 21) * 24
+    rows = [(f"{name:02}", start + hour, int(count)) for (name, hour), count in np.ndenumerate(counts) if count]
+    hourly = local_table(spark, rows, "province string, hour_number bigint, orders bigint")
+    table = demand.forecast_week(hourly, first_day).orderBy("province", "hour").toPandas()
+    actual, week_before = counts[:, -168:].ravel(), counts[:, -336:-168].ravel()
+    assert list(table["actual"]) == list(actual)
+    assert np.linalg.norm(table["forecast"] - actual) < 0.9 * np.linalg.norm(week_before - actual)
+
+
 def test_clusters_recover_planted_daily_shapes(spark, tmp_path):
     busy_hours = {None: 3, "a": 9, "b": 3, "c": 15, "d": 9, "e": 21, "f": 21}
     records = [
-        notification(datetime(2024, 3, 1, busy if index < 50 + len(busy_hours) - place else 0), f"{code}{index}", provinceCode=code)
+        notification(datetime(2024, 3, 1, busy if index < 57 - place else 0), f"{code}{index}", provinceCode=code)
         for place, (code, busy) in enumerate(busy_hours.items())
         for index in range(60)
     ]
@@ -214,7 +238,10 @@ def test_planted_rises_are_explained_by_their_causes(spark, planted_dir):
     found = models.failure_spike_explanations(spark, planted_dir)
     assert_rows(
         found.select("rise_start", "rise_end", "place", "province", "fee_band", "hour", "result_code"),
-        [("2024030123", "2024030200", 1, "a", None, None, "5040"), ("2024030312", "2024030312", 1, None, "150-250", None, "7001")],
+        [
+            ("2024030123", "2024030200", 1, "a", None, None, "5040"),
+            ("2024030312", "2024030312", 1, None, "150-250", None, "7001"),
+        ],
     )
     assert all(0.85 < row.explained_share < 1.15 for row in found.collect())
 

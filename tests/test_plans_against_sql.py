@@ -1,4 +1,6 @@
-"""Every plan that SQL can state returns what its statement does."""
+"""Every plan that SQL can state returns what its statement does, and every plan copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,33 +9,34 @@ from tests.support import assert_as_stated, write_data_folder
 from topupflow.plans.catalog import PLANS
 from topupflow.plans.expected import stated_plans
 
-
-@pytest.fixture(scope="module")
-def hostile_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))
+CASES = [
+    *((data, plan) for data in ("sample", "hostile") for plan in stated_plans()),
+    *(("empty", plan) for plan in PLANS),
+]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("plan", stated_plans())
-def test_on_sample_data(spark, data_root, plan):
-    data_dir = str(data_root / "sf0.01")
-    assert_as_stated(PLANS[plan](spark, data_dir), plan, data_dir)
-
-
-@pytest.mark.parametrize("plan", stated_plans())
-def test_on_hostile_data(spark, hostile_dir, plan):
-    result = PLANS[plan](spark, hostile_dir)
-    assert_as_stated(result, plan, hostile_dir)
-
-
-@pytest.mark.parametrize("plan", PLANS)
-def test_on_empty_tables(spark, empty_dir, plan):
-    result = PLANS[plan](spark, empty_dir)
-    if plan in stated_plans():
-        assert_as_stated(result, plan, empty_dir)
-    else:
-        assert result.collect() == []
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """The selected cases as futures. One small plan cannot keep the cores busy, so several run at a time."""
+    folders = {
+        "sample": str(data_root / "sf0.01"),
+        "hostile": write_data_folder(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1)),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
+    }
+
+    def compare(data: str, plan: str) -> None:
+        result = PLANS[plan](spark, folders[data])
+        if plan in stated_plans():
+            assert_as_stated(result, plan, folders[data])
+        else:
+            assert result.collect() == []
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_plan(comparisons, case):
+    comparisons[case].result()

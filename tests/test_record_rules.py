@@ -3,6 +3,7 @@
 import calendar
 import json
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import as_text, assert_rows, notification, stamp
 from topupflow.functions import checks, money, stamps
-from topupflow.operators.records import FIELD_COLUMNS, FIELDS, check_records, parse_records
+from topupflow.operators.records import FIELD_COLUMNS, FIELDS, check_records, parse_notifications, parse_records
 from topupflow.operators.reuse import local_table
 from topupflow.reports.quality import schema_census
 
@@ -38,6 +39,54 @@ def test_anything_but_one_object_is_malformed_and_has_no_fields(spark):
         assert row.malformed and all(row[column] is None for column in FIELD_COLUMNS), row
 
 
+def damaged_objects(count: int) -> list[str]:
+    """Objects with one or two characters inserted, replaced or removed; some are still well-formed."""
+    rng, texts = random.Random(1), set()
+    intact = ['{"a":{"b":[1,2],"c":"x:"},"chargefee":1.50,"z":"q\\"}"}', '{"requestId":"1","chargefee":"2"}']
+    while len(texts) < count:
+        text = rng.choice(intact)
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", *'{}[]",:\\ \t1x.e-']) + text[at + rng.randint(0, 1) :]
+        texts.add(text)
+    return sorted(texts)
+
+
+def python_object(text: str) -> dict | None:
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def test_damaged_texts_are_malformed_exactly_where_python_refuses_them(spark):
+    texts = damaged_objects(10_000)
+    parsed = parse(spark, texts)
+    assert [text for text in texts if parsed[text].malformed != (python_object(text) is None)] == []
+
+
+def test_the_census_of_damaged_texts_is_what_python_finds(spark):
+    texts = damaged_objects(10_000)
+    names = {str: "string", int: "number", float: "number", dict: "object", list: "array"}
+    found = Counter((key, names[type(value)]) for text in texts for key, value in (python_object(text) or {}).items())
+    lines = local_table(spark, [(text, datetime(2024, 3, 1)) for text in texts], "line string, landed_at timestamp_ntz")
+    census = schema_census(lines).select("json_key", "json_type", "records")
+    assert_rows(census, [(*entry, count) for entry, count in found.items()])
+
+
+def test_very_long_values_are_read_whole(spark):
+    value = 'x"}\\' * 100_000
+    [row] = parse(spark, [json.dumps({"note": value, "chargefee": 1.5, "requestId": value})]).values()
+    assert (row.request_id, row.chargefee) == (value, "1.5")
+
+
+def test_a_notification_is_found_however_its_service_is_spelled(spark):
+    services = ["reChargeNotifyReq", "RECHARGENOTIFYREQ", "reCharge\\u004eotifyReq", "sendRechargeReq"]
+    rows = local_table(spark, [(f'{{"serviceName":"{service}"}}',) for service in services], "text string")
+    assert parse_notifications(rows, "text").count() == 3
+
+
 def test_only_the_last_exactly_spelled_top_level_key_counts(spark):
     fees = {
         ' \r\n{ "chargefee" : "1" }\t': "1",

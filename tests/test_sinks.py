@@ -13,13 +13,17 @@ from tests.support import assert_rows, write_data_folder
 from topupflow import storage
 from topupflow.batch import log_reports
 from topupflow.operators.reuse import local_table
+from topupflow.sinks import keyed
 from topupflow.sinks.jdbc import Database
-from topupflow.sinks.tables import AppendTable, KeyedTable, latest, summed
+from topupflow.sinks.journal import Journal
+from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable, latest, summed
+from topupflow.sinks.tables import AppendTable
 from topupflow.sources.tables import DataFolder
 from topupflow.streaming import counters, metrics
 from topupflow.streaming.intake import Pace
 
 COUNTS = "name string, total bigint"
+DAILY_COUNTS = f"day string, {COUNTS}"
 
 
 @pytest.fixture
@@ -42,25 +46,52 @@ def test_an_unfinished_write_is_not_read_and_a_repeated_one_is_skipped(spark, co
     assert_rows(table.read_labelled(), [("a", 2, 0)])
 
 
-@pytest.mark.parametrize("compact_every", [1, 3, 100])
-def test_increments_add_up_whenever_the_table_is_compacted(spark, counts, tmp_path, compact_every):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, summed(["name"]), F.col("total") > 0, compact_every)
+def test_increments_add_up_once_and_can_delete_a_row(spark, counts, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, summed(["name"]), keep=F.col("total") > 0)
     for batch, changes in [(0, {"a": 1, "b": 2}), (1, {"a": 4}), (1, {"a": 4}), (2, {"b": -2}), (3, {"c": 1})]:
         table.merge(counts(**changes), batch)
     assert_rows(table.read(), [("a", 5), ("c", 1)])
     assert_rows(table.read(before=2), [("a", 5), ("b", 2)])
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 100])
-def test_new_values_replace_and_delete_rows(spark, counts, tmp_path, compact_every):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, latest(["name"]), F.col("total") > 0, compact_every)
+def test_new_values_replace_and_delete_rows(spark, counts, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, latest(["name"]), keep=F.col("total") > 0)
     for batch, changes in enumerate([{"a": 9, "b": 2, "c": 3}, {"a": 4}, {"b": 0}]):
         table.merge(counts(**changes), batch)
     assert_rows(table.read(), [("a", 4), ("c", 3)])
 
 
+@pytest.mark.parametrize("compact_every", [1, 3, 100])
+@pytest.mark.parametrize(("combine", "second", "last"), [(summed, 5, 8), (latest, 4, 3)])
+def test_a_daily_table_reads_alike_whenever_it_is_compacted(spark, tmp_path, compact_every, combine, second, last):
+    table = DailyKeyedTable(spark, str(tmp_path), DAILY_COUNTS, combine(["day", "name"]), compact_every)
+    changes = {0: [("01", "a", 1), ("02", "a", 2)], 1: [("01", "a", 4)], 2: [], 3: [("01", "a", 3), ("01", "b", 7)]}
+    for batch in (0, 1, 1, 2, 3, 2):
+        table.merge(local_table(spark, changes[batch], DAILY_COUNTS), batch)
+    assert_rows(table.read(), [("01", "a", last), ("01", "b", 7), ("02", "a", 2)])
+    keys = local_table(spark, changes[3], DAILY_COUNTS).drop("total")
+    assert_rows(table.look_up(keys, before=3), [("01", "a", second)])
+
+
+def test_compaction_copies_only_changed_days_and_keeps_the_last_copy_of_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "RETAINED_SNAPSHOTS", 2)
+    table = DailyKeyedTable(spark, str(tmp_path), DAILY_COUNTS, summed(["day", "name"]), compact_every=1)
+    for batch, day in enumerate(["01", "02", "02", "02", "02"]):
+        table.merge(local_table(spark, [(day, "a", 1)], DAILY_COUNTS), batch)
+    copies = sorted((path.parents[1].name, path.name) for path in tmp_path.glob("snapshots/*/*/day=*"))
+    assert copies == [("batch=0", "day=01"), ("batch=3", "day=02"), ("batch=4", "day=02")]
+    assert_rows(table.read(), [("01", "a", 1), ("02", "a", 4)])
+
+
+def test_a_journal_knows_its_last_entry(spark, tmp_path):
+    assert Journal(spark, str(tmp_path)).last() is None
+    for number in range(11):
+        Journal(spark, str(tmp_path)).append(number=number)
+    assert Journal(spark, str(tmp_path)).last() == {"number": 10}
+
+
 def test_a_table_removes_only_outdated_folders_that_it_wrote_itself(spark, counts, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "RETAINED_SNAPSHOTS", 2)
+    monkeypatch.setattr(keyed, "RETAINED_SNAPSHOTS", 2)
     KeyedTable(spark, str(tmp_path), COUNTS, summed(["name"])).merge(counts(a=1), 0)
     table = KeyedTable(spark, str(tmp_path), COUNTS, summed(["name"]))
     for batch in (1, 2, 3, 4, 1):

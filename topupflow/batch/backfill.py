@@ -2,42 +2,55 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupflow.functions.money import money_sum
-from topupflow.operators.joins import join_keys
-from topupflow.operators.totals import outcome_totals
+from topupflow.functions import stamps
+from topupflow.operators.reuse import cached
+from topupflow.operators.totals import add_up, outcome_totals
+from topupflow.sinks.journal import Journal
 from topupflow.sinks.tables import DayTable
 
-_SCHEMA = "day string, province string, orders bigint, amount double, orders_before bigint, rewritten boolean"
-
-
-def _logged_before(moment: datetime) -> Column:
-    return F.col("logged_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+_KEYS = ["day", "province"]
+_SCHEMA = (
+    "day string, province string, orders bigint, amount double, "
+    "orders_before bigint, amount_before double, rewritten boolean"
+)
 
 
 class DailyTotals:
-    """Orders and amount per day and province, with the count that was first published."""
+    """Orders and amount per day and province, beside the figures that were first published."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.table = DayTable(spark, f"{output}/daily_totals", _SCHEMA)
+        self._publications = Journal(spark, f"{output}/publications")
 
     def publish(self, notifications: DataFrame, cutoff: datetime) -> None:
-        """Publish the totals of the notifications logged before ``cutoff``."""
-        totals = outcome_totals(notifications.where(_logged_before(cutoff)), "day", "province")
-        self.table.replace_days(totals.withColumns({"orders_before": F.col("orders"), "rewritten": F.lit(False)}))
-
-    def backfill(self, notifications: DataFrame, cutoff: datetime) -> None:
-        """Rewrite the days that have a notification logged at or after ``cutoff``.
-
-        Those days are counted afresh rather than added to, so a second run changes nothing.
+        """Publish the totals of the notifications logged before ``cutoff``, which may never move back."""
+        if (published := self._published_until()) and cutoff < published:
+            raise ValueError(f"the totals are already published until {published}")
+        totals = outcome_totals(notifications.where(F.col("logged_at") < stamps.clock_time(cutoff)), *_KEYS)
+        first_figures = {"orders_before": F.col("orders"), "amount_before": F.col("amount")}
+        self.table.replace_days(totals.withColumns({**first_figures, "rewritten": F.lit(False)}))
+        self._publications.append(cutoff=cutoff.isoformat())
+
+    def backfill(self, notifications: DataFrame) -> None:
+        """Rewrite the days that have a notification logged since the publication.
+
+        Earlier records are skipped at the scan. The late ones are added to the figures as first
+        published, not to the current ones, so a second run changes nothing.
         """
-        totals = notifications.groupBy("day", "province").agg(
-            F.count("*").alias("orders"),
-            money_sum("amount").alias("amount"),
-            F.bool_or(~_logged_before(cutoff)).alias("has_late"),
-        )
-        touched = totals.withColumn("rewritten", F.max("has_late").over(Window.partitionBy("day"))).where("rewritten")
-        published = self.table.read().select("day", "province", "orders_before")
-        self.table.replace_days(join_keys(touched, published, ["day", "province"], "left").fillna({"orders_before": 0}))
+        cutoff = self._published_until()
+        if cutoff is None:
+            raise ValueError(f"nothing has been published in {self.table.path}")
+        late = outcome_totals(notifications.where(F.col("logged_at") >= stamps.clock_time(cutoff)), *_KEYS)
+        with cached(late):
+            published = self.table.read().join(late, "day", "left_semi")
+            published = published.withColumns({"orders": F.col("orders_before"), "amount": F.col("amount_before")})
+            both = published.unionByName(late, allowMissingColumns=True)
+            totals = add_up(both, _KEYS, ["orders", "amount", "orders_before", "amount_before"])
+            self.table.replace_days(totals.withColumn("rewritten", F.lit(True)))
+
+    def _published_until(self) -> datetime | None:
+        last = self._publications.last()
+        return datetime.fromisoformat(last["cutoff"]) if last else None

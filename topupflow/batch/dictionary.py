@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow.operators import provinces
-from topupflow.sinks.tables import AppendTable, KeyedTable, new_run_id
+from topupflow.sinks.keyed import KeyedTable, SnapshotTable
+from topupflow.sinks.tables import AppendTable, new_run_id
 from topupflow.sources.text_files import read_dictionary_file
 
 
@@ -31,8 +32,9 @@ def publish_dictionary(spark: SparkSession, dictionary_file: str, output: str) -
     return lines.select("line_no", "code", "name", "status")
 
 
-def active_entries(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/provinces", "code string, name string")
+def active_entries(spark: SparkSession, output: str) -> SnapshotTable:
+    """The table that ``publish_dictionary`` keeps under ``output``."""
+    return SnapshotTable(spark, f"{output}/provinces", "code string, name string")
 
 
 class DictionaryHistory:

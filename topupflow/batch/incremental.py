@@ -1,6 +1,6 @@
 """Province-hour totals that grow load by load, where a load is the log lines that landed on one date."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +9,14 @@ from topupflow.functions import stamps
 from topupflow.functions.money import money_sum
 from topupflow.operators.provinces import with_province
 from topupflow.operators.records import countable_records, parse_records
-from topupflow.operators.reuse import cached
+from topupflow.operators.reuse import materialize
 from topupflow.operators.totals import outcome_totals
-from topupflow.sinks.tables import AppendTable, KeyedTable
+from topupflow.sinks.journal import Journal
+from topupflow.sinks.keyed import KeyedTable
 
-_SCHEMA = "province string, hour string, orders bigint, amount double, loads bigint, first_load string, last_load string"
-_LOADS_PER_SNAPSHOT = 7
+_SCHEMA = (
+    "province string, hour string, orders bigint, amount double, loads bigint, first_load string, last_load string"
+)
 
 
 def _add_loads(rows: DataFrame) -> DataFrame:
@@ -27,33 +29,35 @@ def _add_loads(rows: DataFrame) -> DataFrame:
     )
 
 
+def _totals_per_load(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+    records = with_province(countable_records(parse_records(lines, "line")), dictionary)
+    totals = outcome_totals(records, F.col("landed_at").cast("date").alias("landed"), "province", "hour")
+    load = stamps.format_time(F.col("landed"), stamps.DAY)
+    return totals.withColumns({"loads": F.lit(1).cast("bigint"), "first_load": load, "last_load": load})
+
+
 class ProvinceHourTotals:
-    """The stored totals and the record of the loads in them. A load's batch number is its date's ordinal."""
+    """The stored ``totals``, and in ``applied_loads`` the date and the number of records of each load in them."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.totals = KeyedTable(spark, f"{output}/totals", _SCHEMA, _add_loads, compact_every=_LOADS_PER_SNAPSHOT)
-        self.applied_loads = AppendTable(spark, f"{output}/applied_loads", "load string, orders bigint")
+        self.totals = KeyedTable(spark, f"{output}/totals", _SCHEMA, _add_loads)
+        self.applied_loads = Journal(spark, f"{output}/applied_loads")
 
     def merge_new_loads(self, log_lines: DataFrame, dictionary: DataFrame, before: date | None = None) -> list[date]:
         """Merge, in date order, the loads after the last applied one, and return their dates.
 
         A load is applied once, so pass today's date as ``before`` while its lines are still landing.
-        Older lines are skipped at the scan, and all new loads are parsed in one pass.
+        Older lines are skipped at the scan, and all new loads are parsed in one pass. A load's batch
+        number is its date, so one that was merged just before a stop is only recorded the next time.
         """
-        landed_at = F.col("landed_at")
-        first_new = date.fromordinal(max(self.totals.next_batch(), 1))
-        lines = log_lines.where(landed_at >= F.lit(first_new.isoformat()).cast("timestamp_ntz"))
+        if last := self.applied_loads.last():
+            first_new = date.fromisoformat(last["load"]) + timedelta(days=1)
+            log_lines = log_lines.where(F.col("landed_at") >= stamps.clock_time(first_new))
         if before:
-            lines = lines.where(landed_at < F.lit(before.isoformat()).cast("timestamp_ntz"))
-        records = with_province(countable_records(parse_records(lines, "line")), dictionary)
-        with cached(outcome_totals(records, landed_at.cast("date").alias("landed"), "province", "hour")) as pending:
-            dates = sorted(row.landed for row in pending.select("landed").distinct().collect())
-            for landed in dates:
-                self._apply(pending.where(F.col("landed") == landed), landed.toordinal())
-        return dates
-
-    def _apply(self, totals: DataFrame, batch: int) -> None:
-        load = stamps.format_time(F.col("landed"), stamps.DAY)
-        self.applied_loads.append(totals.groupBy(load.alias("load")).agg(F.sum("orders").alias("orders")), batch)
-        one_load = {"loads": F.lit(1).cast("bigint"), "first_load": load, "last_load": load}
-        self.totals.merge(totals.withColumns(one_load), batch)
+            log_lines = log_lines.where(F.col("landed_at") < stamps.clock_time(before))
+        pending = materialize(_totals_per_load(log_lines, dictionary))
+        loads = sorted(pending.groupBy("landed").agg(F.sum("orders")).collect())
+        for landed, orders in loads:
+            self.totals.merge(pending.where(F.col("landed") == landed), landed.toordinal())
+            self.applied_loads.append(load=landed.isoformat(), orders=orders)
+        return [landed for landed, _ in loads]

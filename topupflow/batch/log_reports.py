@@ -92,12 +92,23 @@ def _check_agreement(tables: dict[str, DataFrame]) -> None:
 
 
 class LogReportJob:
-    """Writes one table per report under ``output``, beside ``quarantine`` and ``dictionary_rejects``."""
-
-    def __init__(self, spark: SparkSession, output: str, reports: Sequence[Report], database: Database | None = None):
+    """Writes one table per report under ``output``, beside ``quarantine`` and ``dictionary_rejects``.
+
+    Blank lines are dropped, unless they are quarantined too so that every line is accounted for.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        reports: Sequence[Report],
+        database: Database | None = None,
+        quarantine_blank_lines: bool = False,
+    ):
         self.spark = spark
         self.output = output
         self.database = database
+        self.quarantine_blank_lines = quarantine_blank_lines
         self.tables = {
             report: AppendTable(spark, f"{output}/{report.table}", report.schema, "string") for report in reports
         }
@@ -124,6 +135,8 @@ class LogReportJob:
             built = {report: report.build(named) for report in self.tables}
             if len(built) > 1:
                 _check_agreement({report.table: rows for report, rows in built.items()})
+            if not self.quarantine_blank_lines:
+                rejects = rejects.where(F.col("line").rlike(r"\S"))
             run_together(
                 self.spark,
                 partial(set_rejected_lines_aside, dictionary_lines, self.output, run_id),
@@ -141,7 +154,7 @@ class LogReportJob:
         return self.tables[report].read([run_id])
 
     def summary(self, run_id: str) -> DataFrame:
-        """The control totals of a run's written tables, each with the number of rejected lines."""
+        """The control totals of a run's written tables, each with the number of quarantined lines."""
         rejected = self.quarantine.read([run_id]).agg(F.coalesce(F.sum("copies"), F.lit(0))).scalar()
         written = {report.table: self.read(report, run_id) for report in self.tables}
         return _control_totals(written).withColumn("rejected", rejected)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from topupflow.functions import checks, stamps
 from topupflow.operators.parallel import run_together
 from topupflow.operators.records import RECORD_SCHEMA, with_facts
-from topupflow.sinks.tables import AppendTable, KeyedTable
+from topupflow.sinks.keyed import SnapshotTable
+from topupflow.sinks.tables import AppendTable
 
 _RECORD = f"record_id bigint, logged_at timestamp_ntz, {RECORD_SCHEMA}"
 
@@ -33,7 +34,7 @@ class NotificationStore:
 
     def __init__(self, spark: SparkSession, output: str):
         self.accepted = AppendTable(spark, f"{output}/accepted", f"{_RECORD}, repaired string")
-        self.quarantine = KeyedTable(spark, f"{output}/quarantine", f"{_RECORD}, reason string")
+        self.quarantine = SnapshotTable(spark, f"{output}/quarantine", f"{_RECORD}, reason string")
 
     def load(self, history: DataFrame) -> None:
         valid = history.where(checks.is_valid_notification()).withColumn("repaired", F.lit(None).cast("string"))

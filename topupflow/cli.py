@@ -120,9 +120,7 @@ BATCH_JOBS: dict[str, Callable[[Options], object]] = {
     "publish_daily_totals": lambda o: backfill.DailyTotals(o.spark, o.output).publish(
         o.data.notifications, o.required("cutoff")
     ),
-    "backfill_daily_totals": lambda o: backfill.DailyTotals(o.spark, o.output).backfill(
-        o.data.notifications, o.required("cutoff")
-    ),
+    "backfill_daily_totals": lambda o: backfill.DailyTotals(o.spark, o.output).backfill(o.data.notifications),
     "replay_rejects": _replay_rejects,
     "publish_dictionary": lambda o: dictionary.publish_dictionary(o.spark, o.required("dictionary"), o.output),
     "merge_dictionary_updates": _merge_dictionary_updates,

@@ -1,62 +1,90 @@
 """Strict reading of JSON text with Spark's own parser.
 
 ``from_json`` alone is lenient in two ways that matter for billing data: it ignores whatever follows
-the first value, and it respells numbers that it reads as text (``50.00`` becomes ``50.0``).
+the first value, and it respells numbers that it reads as text (``50.00`` becomes ``50.0``). Cheap
+tests clear nearly every text of both, and only the few others are parsed a second time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of text"
-_STRING_TAG = "s"
+_UNREADABLE = "_unreadable"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREADABLE}
 
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_STRING_CONTENT = r'(?:[^"\\]+|\\.)*+'
 
-def parse_with_end_mark(text: Column, object_type: str, mark_key: str) -> Column:
-    """Parse text that should be one JSON object; pass the result to ``sole_object``.
+# What the parser makes of -0 and of overflowing numbers. Every other respelled number holds a point.
+_SPECIAL_RESPELLINGS = ("0", '"Infinity"', '"-Infinity"')
 
-    The text is read as the first element of an array whose second is a known mark, which turns
-    anything after the object into an error.
-    """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{mark_key}":"{_END_MARK}"}}]'))
-    return F.from_json(wrapped, f"array<{object_type}>", _STRICT)
+_STRING_TAG = "s"
 
 
-def sole_object(parsed: Column, mark_key: str) -> Column:
-    """The object found by ``parse_with_end_mark``; null unless the text was exactly one object."""
-    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)[mark_key] == _END_MARK), F.get(parsed, 0))
+def first_object(text: Column, keys: Sequence[str]) -> Column:
+    """A struct with the given keys of the text's first value. Trust it only where ``is_sole_object`` holds."""
+    return F.from_json(text, StructType([StructField(key, StringType()) for key in (*keys, _UNREADABLE)]), _STRICT)
 
 
-def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
-    """Put quotes around the numbers under the given keys, so that they are read as written.
+def is_sole_object(text: Column, first: Column) -> Column:
+    """True if ``first``, the text's ``first_object``, is a flawless object and only white space follows it.
 
-    Plain integers survive parsing unchanged, so texts without any other number skip the rewrite.
+    Nothing follows if the text's only closing brace is its last character. Otherwise the text must read
+    as the first element of an array whose second holds the text's own hash, which no tail can supply.
     """
-    number = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-    quoted = F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({number})', '$1"$2"')
-    return F.when(text.rlike(r":\s*+(?:-0|-?+\d++[.eE])"), quoted).otherwise(text)
+    mark = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.format_string('[%s,{"_mark":"%s"}]', text, mark), "array<struct<_mark: string>>", _STRICT)
+    nothing_follows = text.rlike(r"^[^}]*\}\z") | (F.get(elements, 1)["_mark"] == mark)
+    return first.isNotNull() & first[_UNREADABLE].isNull() & nothing_follows
+
+
+def with_numbers_as_written(text: Column, first: Column, keys: Sequence[str]) -> Column:
+    """``first``, read again with its numbers in quotes if the parser may have respelled one of them."""
+
+    def may_be_respelled(key: str) -> Column:
+        value = first[key]
+        return (value.contains(".") | value.isin(*_SPECIAL_RESPELLINGS)) & text.rlike(rf'"{key}"\s*+:\s*+[-\d]')
 
+    quoted = F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
+    return F.when(reduce(or_, map(may_be_respelled, keys)), first_object(quoted, keys)).otherwise(first)
 
-def tag_strings(text: Column) -> Column:
-    """Prefix every JSON string, keys included, so that a value read as text still shows its type."""
-    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{_STRING_TAG}$1')
 
+def may_mention(text: Column, word: str) -> Column:
+    """False only if no string in the text holds the ASCII word, in any case. Far cheaper than parsing."""
+    return F.lower(text).contains(word.lower()) | text.contains("\\u00")
 
-def untag(tagged: Column) -> Column:
-    """The original of a string that ``tag_strings`` prefixed."""
-    return F.substr(tagged, F.lit(len(_STRING_TAG) + 1))
 
+def outline(text: Column) -> Column:
+    """The text with its plain string values emptied: as well-formed as before, with the same keys and types."""
+    plain_value = r'(?>[^"\\\x00-\x1f]*)(?="(?!\s*+:))'
+    return F.regexp_replace(text, rf'"(?:{plain_value}|({_STRING_CONTENT}))"?', '"$1"')
 
-def tagged_type(value: Column) -> Column:
-    """The JSON type of a value that was read as text after ``tag_strings``."""
-    first = F.substring(value, 1, 1)
+
+def _type_of(tagged_value: Column) -> Column:
+    first = F.substring(tagged_value, 1, 1)
     return (
-        F.when(value.isNull(), "null")
+        F.when(tagged_value.isNull(), "null")
         .when(first == _STRING_TAG, "string")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
+
+
+def key_types(text: Column) -> Column:
+    """An object's top-level keys in their order, repeats included, as structs of ``json_key`` and ``json_type``.
+
+    Values are read as text, so every string is tagged beforehand to tell ``"50"`` from ``50``.
+    """
+    tagged = F.regexp_replace(text, rf'"({_STRING_CONTENT}"?)', f'"{_STRING_TAG}$1')
+    return F.transform(
+        F.map_entries(F.from_json(tagged, "map<string, string>", _STRICT)),
+        lambda entry: F.struct(
+            F.substr(entry.key, F.lit(len(_STRING_TAG) + 1)).alias("json_key"), _type_of(entry.value).alias("json_type")
+        ),
+    )

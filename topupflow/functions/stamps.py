@@ -4,6 +4,8 @@ The platform runs on one clock without a zone, so everything here works on zonel
 plain millisecond counts. The session's time zone never shifts a result.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ def _whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def clock_time(moment: date) -> Column:
+    """A Python date or time as a zoneless timestamp; ``lit`` would place it in the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def epoch_micros(timestamp: Column) -> Column:
     """Microseconds from 1970 to a zoneless timestamp."""
     return _whole_quotient(timestamp - _epoch(), F.expr("INTERVAL '0.000001' SECOND"))

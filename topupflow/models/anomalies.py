@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topupflow.functions import stamps
 from topupflow.functions.money import money_sum
-from topupflow.models.demand import hour_shares
+from topupflow.models.demand import weekly_profiles
 from topupflow.operators.joins import join_keys
 from topupflow.operators.reuse import materialize
 
@@ -39,8 +39,10 @@ def _with_idle_hours(hourly: DataFrame) -> DataFrame:
         by_day.groupBy("province", "day_number")
         .agg(F.sum("orders").alias("volume"))
         .withColumn("volume", F.sum("volume").over(Window.partitionBy("day_number")))
+        .withColumn("weekday", stamps.weekday(F.col("day_number")))
     )
-    expected = join_keys(days, hour_shares(hourly), ["province"]).select(
+    share = F.col("usual") / F.sum("usual").over(Window.partitionBy("weekday"))
+    expected = join_keys(days, weekly_profiles(hourly).withColumn("share", share), ["province", "weekday"]).select(
         "province",
         (F.col("day_number") * 24 + F.col("hour_of_day")).alias("hour_number"),
         (F.col("volume") * F.col("share")).alias("expected_orders"),

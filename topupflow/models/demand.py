@@ -10,73 +10,106 @@ from topupflow.functions import stamps
 from topupflow.operators.joins import join_keys
 from topupflow.operators.reuse import local_table, materialize
 
-# A province's daily curve counts as much as the national one once it rests on this many orders.
-_NATIONAL_CURVE_WEIGHT = 300
+WEEK_HOURS = 7 * 24
 
+# How a province's week departs from the nation's, from coarse to fine. Each departure is believed
+# half way once it rests on the given number of orders.
+_DEPARTURES = {"hour_of_day": 12, "weekday": 50, "hour_of_week": 100}
 
-def _hour_of_day() -> Column:
-    return F.pmod("hour_number", F.lit(24)).cast("int")
+# The same for weekly growth, which is taken to be a few percent at most.
+_GROWTH_EVIDENCE = 2000
 
 
-def _day_number() -> Column:
-    return stamps.slot_number(F.col("hour_number"), 24)
+def hourly_orders(orders: DataFrame) -> DataFrame:
+    """The number of ``orders`` that start in each ``province`` and ``hour_number``."""
+    started = stamps.slot_number(F.col("start_ms"), stamps.HOUR_MS).alias("hour_number")
+    return orders.groupBy("province", started).agg(F.count("*").alias("orders"))
 
 
-def _daily_curves(hourly: DataFrame) -> DataFrame:
-    """Each province's ``orders`` and its ``curve``, their split over the 24 hours of the day."""
-    by_hour = (F.sum(F.when(F.col("hour_of_day") == hour, F.col("orders")).otherwise(0)) for hour in range(24))
-    return (
-        hourly.withColumn("hour_of_day", _hour_of_day())
-        .groupBy("province")
-        .agg(F.sum("orders").alias("orders"), F.array(*by_hour).alias("curve"))
-    )
+def _hour_of_week(hour_number: Column) -> Column:
+    return stamps.weekday(stamps.slot_number(hour_number, 24)) * 24 + F.pmod(hour_number, F.lit(24))
 
 
-def hour_shares(hourly: DataFrame) -> DataFrame:
-    """The ``share`` of a day's national orders to expect in each province and ``hour_of_day``.
+def weekly_profiles(hourly: DataFrame) -> DataFrame:
+    """Each province's orders in ``hourly``, spread as ``usual`` over ``weekday`` and ``hour_of_day``.
 
-    ``hourly`` has ``orders`` per ``province`` and ``hour_number``. A small province's noisy curve is
-    pulled toward the national one.
+    A small province gets the shape of the nation's week, and a large one its own, so the profile is
+    neither noisy at little traffic nor biased at much.
     """
-    cells = _daily_curves(hourly).select("province", "orders", F.posexplode("curve").alias("hour_of_day", "in_hour"))
-    nationwide = Window.partitionBy("hour_of_day")
-    all_orders = F.sum("orders").over(nationwide)
-    national_curve = F.sum("in_hour").over(nationwide) / all_orders
-    curve = (F.col("in_hour") + _NATIONAL_CURVE_WEIGHT * national_curve) / (F.col("orders") + _NATIONAL_CURVE_WEIGHT)
-    return cells.select("province", "hour_of_day", (F.col("orders") / all_orders * curve).alias("share"))
-
-
-def forecast_week(orders: DataFrame, first_day: date, training_weeks: int = 3) -> DataFrame:
+    observed = hourly.groupBy("province", _hour_of_week(F.col("hour_number")).alias("hour_of_week")).agg(
+        F.sum("orders").alias("orders")
+    )
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour_of_week", "orders")))
+    hour_of_week = F.col("hour_of_week")
+    cells = (
+        observed.groupBy("province")
+        .agg(F.sum("orders").alias("volume"), by_hour.alias("by_hour"))
+        .withColumn("hour_of_week", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(WEEK_HOURS - 1))))
+        .select(
+            "province",
+            "volume",
+            "hour_of_week",
+            stamps.slot_number(hour_of_week, 24).alias("weekday"),
+            (hour_of_week % 24).alias("hour_of_day"),
+            F.coalesce(F.try_element_at("by_hour", hour_of_week), F.lit(0)).alias("orders"),
+        )
+    )
+    nationwide = Window.partitionBy("hour_of_week")
+    national_share = F.sum("orders").over(nationwide) / F.sum("volume").over(nationwide)
+    cells = cells.withColumn("usual", F.col("volume") * national_share)
+    for part, evidence in _DEPARTURES.items():
+        alike = Window.partitionBy("province", part)
+        departure = (F.sum("orders").over(alike) + evidence) / (F.sum("usual").over(alike) + evidence)
+        cells = cells.withColumn("usual", F.col("usual") * departure)
+    return cells.select("province", "hour_of_week", "weekday", "hour_of_day", "usual")
+
+
+def _weekly_growth(training: DataFrame, weeks: int) -> DataFrame:
+    """Each province's least-squares ``growth`` per ``week`` as a share of its mean, pulled toward the nation's."""
+    slope_terms = [
+        F.sum(F.col("orders") * (F.col("week") - (weeks - 1) / 2)).alias("tilt"),
+        (F.sum("orders") * ((weeks**2 - 1) / 12) + _GROWTH_EVIDENCE).alias("evidence"),
+    ]
+    national = training.agg(*slope_terms).select(F.col("tilt") / F.col("evidence")).scalar()
+    growth = (F.col("tilt") + _GROWTH_EVIDENCE * national) / F.col("evidence")
+    return training.groupBy("province").agg(*slope_terms).select("province", growth.alias("growth"))
+
+
+def forecast_week(hourly: DataFrame, first_day: date, training_weeks: int = 3) -> DataFrame:
     """``forecast`` and ``actual`` orders for the 168 hours from ``first_day``, for every province seen before it.
 
-    A forecast is the weekday's median national volume times the province's share of that hour, both
-    learnt from the weeks just before.
+    A forecast is the province's weekly profile carried forward by its growth, both learnt from the
+    weeks just before.
     """
     first_hour = (first_day - date(1970, 1, 1)).days * 24
     hour_number = F.col("hour_number")
-    started = stamps.slot_number(F.col("start_ms"), stamps.HOUR_MS).alias("hour_number")
-    hourly = materialize(orders.groupBy("province", started).agg(F.count("*").alias("orders")))
+    hourly = materialize(hourly)
     past = hourly.where(hour_number < first_hour)
-    training = past.where(hour_number >= first_hour - training_weeks * 7 * 24)
-    weekday_volumes = (
-        training.groupBy(_day_number().alias("day_number"))
-        .agg(F.sum("orders").alias("volume"))
-        .groupBy(stamps.weekday(F.col("day_number")).alias("weekday"))
-        .agg(F.median("volume").alias("volume"))
-    )
-    week = (
-        past.select("province")
-        .distinct()
-        .withColumn("hour_number", F.explode(F.sequence(F.lit(first_hour).cast("bigint"), F.lit(first_hour + 167))))
-        .withColumns({"hour_of_day": _hour_of_day(), "weekday": stamps.weekday(_day_number())})
-        .join(weekday_volumes, "weekday", "left")
+    week = stamps.slot_number(hour_number - first_hour, WEEK_HOURS) + training_weeks
+    training = past.withColumn("week", week).where(F.col("week") >= 0)
+    level = F.greatest(1 + F.col("growth") * ((training_weeks + 1) / 2), F.lit(0.0)) / training_weeks
+    forecasts = join_keys(weekly_profiles(training), _weekly_growth(training, training_weeks), ["province"]).select(
+        "province", "hour_of_week", (F.col("usual") * level).alias("forecast")
     )
-    shared_out = join_keys(week, hour_shares(training), ["province", "hour_of_day"], "left")
-    return join_keys(shared_out, hourly, ["province", "hour_number"], "left").select(
+    coming_hours = F.sequence(F.lit(first_hour).cast("bigint"), F.lit(first_hour + WEEK_HOURS - 1))
+    grid = past.select("province").distinct().withColumn("hour_number", F.explode(coming_hours))
+    grid = grid.withColumn("hour_of_week", _hour_of_week(hour_number))
+    forecast = join_keys(grid, forecasts, ["province", "hour_of_week"], "left")
+    return join_keys(forecast, hourly, ["province", "hour_number"], "left").select(
         "province",
         stamps.format_millis(hour_number * stamps.HOUR_MS, stamps.HOUR).alias("hour"),
         F.coalesce("orders", F.lit(0)).alias("actual"),
-        F.coalesce(F.col("volume") * F.col("share"), F.lit(0.0)).alias("forecast"),
+        F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
+    )
+
+
+def _daily_curves(hourly: DataFrame) -> DataFrame:
+    """Each province's ``orders`` and its ``curve``, their split over the 24 hours of the day."""
+    by_hour = (F.sum(F.when(F.col("hour_of_day") == hour, F.col("orders")).otherwise(0)) for hour in range(24))
+    return (
+        hourly.withColumn("hour_of_day", F.pmod("hour_number", F.lit(24)))
+        .groupBy("province")
+        .agg(F.sum("orders").alias("orders"), F.array(*by_hour).alias("curve"))
     )
 
 
@@ -99,8 +132,7 @@ def load_clusters(orders: DataFrame, clusters: int = 4, max_provinces: int = 200
 
     No more than ``max_provinces`` can hold such a share, so their curves are clustered in memory.
     """
-    started = stamps.slot_number(F.col("start_ms"), stamps.HOUR_MS).alias("hour_number")
-    curves = materialize(_daily_curves(orders.groupBy("province", started).agg(F.count("*").alias("orders"))))
+    curves = materialize(_daily_curves(hourly_orders(orders)))
     large = curves.where(F.col("orders") * max_provinces >= curves.agg(F.sum("orders")).scalar())
     provinces = large.orderBy("province").take(max_provinces)
     profiles = [tuple(count / row.orders for count in row.curve) for row in provinces]

@@ -1,0 +1,30 @@
+"""Fitted models in shared storage."""
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from topupflow.sinks.journal import Journal
+from topupflow.sinks.tables import new_run_id
+
+
+class ModelStore:
+    """The versions of one model. A version counts once it is saved completely, and older ones stay."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._versions = Journal(spark, f"{path}/versions")
+
+    def is_empty(self) -> bool:
+        return self._versions.last() is None
+
+    def save(self, model: PipelineModel) -> None:
+        version = new_run_id()
+        model.save(f"{self.path}/{version}")
+        self._versions.append(version=version)
+
+    def load(self) -> PipelineModel:
+        """The newest version."""
+        newest = self._versions.last()
+        if newest is None:
+            raise FileNotFoundError(f"no model has been saved in {self.path}")
+        return PipelineModel.load(f"{self.path}/{newest['version']}")

@@ -1,5 +1,7 @@
 """From JSON text to records, and from records to typed facts. Everything here also runs on streams."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ FIELDS = {
     "bussinessRst": "bussiness_rst",
 }
 FIELD_COLUMNS = tuple(FIELDS.values())
-RECORD_JSON_TYPE = f"struct<{', '.join(f'{key}: string' for key in FIELDS)}>"
 RECORD_SCHEMA = ", ".join(f"{column} string" for column in FIELD_COLUMNS)
 
 
@@ -24,25 +25,27 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str, any_key: str) -> DataFrame:
-    """Add the text read as ``object_type``, a struct or map of strings; null unless it is exactly one object."""
-    parsed = with_column_once(rows, name, json_text.parse_with_end_mark(text, object_type, any_key))
-    return with_column_once(parsed, name, json_text.sole_object(F.col(name), any_key))
-
+def parse_records(rows: DataFrame, text: str, fields: Mapping[str, str] = FIELDS) -> DataFrame:
+    """Add the record's fields and ``malformed``, read from the JSON in column ``text``.
 
-def parse_records(rows: DataFrame, text: str) -> DataFrame:
-    """Add the six record fields and ``malformed``, read from the JSON in column ``text``.
-
-    Text that is not exactly one JSON object is malformed and has six null fields.
+    Text that is not exactly one JSON object is malformed and has only null fields.
     """
-    as_written = json_text.quote_numbers(F.col(text), FIELDS)
-    return with_json_object(rows, "_record", as_written, RECORD_JSON_TYPE, "requestId").select(
+    raw, first, keys = F.col(text), F.col("_first"), list(fields)
+    record = F.when(json_text.is_sole_object(raw, first), json_text.with_numbers_as_written(raw, first, keys))
+    parsed = with_column_once(rows, "_first", json_text.first_object(raw, keys))
+    return with_column_once(parsed, "_record", record).select(
         *rows.columns,
         F.col("_record").isNull().alias("malformed"),
-        *(F.col(f"_record.{key}").alias(column) for key, column in FIELDS.items()),
+        *(F.col(f"_record.{key}").alias(column) for key, column in fields.items()),
     )
 
 
+def parse_notifications(rows: DataFrame, text: str, fields: Mapping[str, str] = FIELDS) -> DataFrame:
+    """``parse_records`` for the notifications alone, valid or not. Texts that cannot be one are not parsed."""
+    candidates = rows.where(json_text.may_mention(F.col(text), checks.NOTIFICATION_SERVICE))
+    return parse_records(candidates, text, fields).where(checks.is_notification())
+
+
 def check_records(rows: DataFrame, text: str, fault: Column) -> DataFrame:
     """``parse_records`` plus ``reason``: ``malformed``, else the given fault, null for usable rows."""
     return parse_records(rows, text).withColumn("reason", F.when(F.col("malformed"), "malformed").otherwise(fault))
@@ -76,7 +79,12 @@ def valid_notifications(records: DataFrame) -> DataFrame:
 
 def topic_notifications(messages: DataFrame) -> DataFrame:
     """The valid notifications among topic messages."""
-    return valid_notifications(parse_records(messages, "payload"))
+    return valid_notifications(parse_notifications(messages, "payload"))
+
+
+def log_notifications(lines: DataFrame) -> DataFrame:
+    """The valid notifications among log lines."""
+    return valid_notifications(parse_notifications(lines, "line"))
 
 
 def countable_records(records: DataFrame) -> DataFrame:

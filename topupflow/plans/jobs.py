@@ -18,31 +18,28 @@ from topupflow.storage import scratch_folder
 FIRST_PUBLICATION = datetime(2024, 2, 26)
 
 
-def _report_on_files(data: DataFolder, *reports: log_reports.Report) -> tuple[log_reports.LogReportJob, str]:
-    job, run_id = log_reports.LogReportJob(data.spark, scratch_folder(data.spark, "reports"), reports), new_run_id()
+def _report_on_files(spark: SparkSession, data_dir: str, report: log_reports.Report) -> DataFrame:
+    """Lay the log lines and the dictionary out as text files, as they come in production, and report on those."""
+    data, run_id = DataFolder(spark, data_dir), new_run_id()
+    job = log_reports.LogReportJob(spark, scratch_folder(spark, "reports"), [report])
     with text_files.exported_inputs(data.table("log_lines"), data.table("province_lines")) as inputs:
         job.run(inputs, run_id)
-    return job, run_id
-
-
-def _one_report(spark: SparkSession, data_dir: str, report: log_reports.Report) -> DataFrame:
-    job, run_id = _report_on_files(DataFolder(spark, data_dir), report)
     return job.read(report, run_id)
 
 
 def batch_province_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's number of log records and the fraction of them that failed."""
-    return _one_report(spark, data_dir, log_reports.FAILURE_RATE)
+    return _report_on_files(spark, data_dir, log_reports.FAILURE_RATE)
 
 
 def batch_province_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log records and recharged amount under the key ``province-minute``."""
-    return _one_report(spark, data_dir, log_reports.MINUTE_TOTALS)
+    return _report_on_files(spark, data_dir, log_reports.MINUTE_TOTALS)
 
 
 def batch_province_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log records and recharged amount under the key ``province-hour``."""
-    return _one_report(spark, data_dir, log_reports.HOUR_TOTALS)
+    return _report_on_files(spark, data_dir, log_reports.HOUR_TOTALS)
 
 
 def batch_province_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +52,9 @@ def batch_province_failure_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 def batch_all_reports_one_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the failure rate, minute and hour reports from one pass, and return their control totals."""
-    job, run_id = _report_on_files(DataFolder(spark, data_dir), *log_reports.DAILY_REPORTS)
+    data, run_id, output = DataFolder(spark, data_dir), new_run_id(), scratch_folder(spark, "reports")
+    job = log_reports.LogReportJob(spark, output, log_reports.DAILY_REPORTS, quarantine_blank_lines=True)
+    job.run_on_lines(data.log_lines, data.table("province_lines"), run_id)
     return job.summary(run_id)
 
 
@@ -114,8 +113,8 @@ def late_record_backfill(spark: SparkSession, data_dir: str, cutoff: datetime =
     notifications = DataFolder(spark, data_dir).notifications
     totals = DailyTotals(spark, scratch_folder(spark, "backfill"))
     totals.publish(notifications, cutoff)
-    totals.backfill(notifications, cutoff)
-    return totals.table.read()
+    totals.backfill(notifications)
+    return totals.table.read().drop("amount_before")
 
 
 def rejected_notification_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,51 +2,33 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from topupflow.models import anomalies, demand, durations, explanations, factors, predictions
-from topupflow.sinks.tables import AppendTable
+from topupflow.batch import modelling
+from topupflow.models import anomalies, demand, durations, explanations, factors
 from topupflow.sources.tables import DataFolder
 from topupflow.storage import scratch_folder
 
 TRAINING_CUTOFF = date(2024, 2, 26)
 
 
-def _split(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The orders before the cutoff and the others. Ids begin with their day, so the test reaches the scan."""
-    earlier = F.col("request_id") < f"{cutoff:%Y%m%d}"
-    return orders.where(earlier), orders.where(~earlier)
-
-
-def _stored_and_loaded(spark: SparkSession, model: PipelineModel) -> PipelineModel:
-    path = f"{scratch_folder(spark, 'model')}/fitted"
-    model.save(path)
-    return PipelineModel.load(path)
-
-
 def failure_risk_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each later order's predicted risk of failure, beside whether it failed."""
-    training, later = _split(DataFolder(spark, data_dir).orders, cutoff)
-    scored = predictions.with_risk(later, _stored_and_loaded(spark, predictions.fit_failure_model(training)))
-    return scored.select("request_id", "province", (~F.col("success")).alias("failed"), "risk")
+    orders, model = DataFolder(spark, data_dir).orders, modelling.FailureRisk(spark, scratch_folder(spark, "model"))
+    model.train(orders, before=cutoff)
+    return model.score(orders, since=cutoff)
 
 
 def recharge_duration_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each later order's predicted wait for its answer, beside the real one."""
-    training, later = _split(DataFolder(spark, data_dir).orders.where(F.col("duration_ms") > 0), cutoff)
-    model = _stored_and_loaded(spark, predictions.fit_duration_model(training))
-    scored = predictions.with_predicted_duration(later, model)
-    return scored.select("request_id", "province", "duration_ms", "predicted_ms")
+    orders, model = DataFolder(spark, data_dir).orders, modelling.WaitingTime(spark, scratch_folder(spark, "model"))
+    model.train(orders, before=cutoff)
+    return model.score(orders, since=cutoff)
 
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each province's forecast and actual orders for every hour of the week from the cutoff."""
-    schema = "province string, hour string, actual bigint, forecast double"
-    forecasts = AppendTable(spark, f"{scratch_folder(spark, 'demand')}/forecasts", schema)
-    forecasts.append(demand.forecast_week(DataFolder(spark, data_dir).orders, cutoff), f"{cutoff:%Y%m%d}")
-    return forecasts.read()
+    return modelling.publish_forecast(DataFolder(spark, data_dir).orders, cutoff, scratch_folder(spark, "demand"))
 
 
 def duration_baseline_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from topupflow.sources.tables import DataFolder
 
 def topic_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message split into the six record fields, with its kind."""
-    return quality.message_kinds(DataFolder(spark, data_dir).topic_records)
+    return quality.message_kinds(DataFolder(spark, data_dir).topic_messages)
 
 
 def daily_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +52,13 @@ def resent_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_log_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the topic and the logs disagree."""
     data = DataFolder(spark, data_dir)
-    return reconciliation.topic_log_differences(data.topic_records, data.log_records)
+    return reconciliation.topic_log_differences(data.topic_messages, data.log_lines)
 
 
 def stream_batch_amount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, why the log reports show other amounts than the live figures."""
     data = DataFolder(spark, data_dir)
-    return reconciliation.amount_bridge(data.topic_records, data.log_records)
+    return reconciliation.amount_bridge(data.topic_messages, data.log_lines)
 
 
 def request_outcome_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +74,13 @@ def audit_sample_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the notifications and money that reach the topic later than each of five waits."""
-    return arrivals.delay_profile(DataFolder(spark, data_dir).topic_records)
+    return arrivals.delay_profile(DataFolder(spark, data_dir).topic_messages)
 
 
 def province_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All provinces' running success counts at the end of each hour of arrival."""
     data = DataFolder(spark, data_dir)
-    return arrivals.snapshot_history(data.topic_records, data.dictionary)
+    return arrivals.snapshot_history(data.topic_messages, data.dictionary)
 
 
 def province_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ Each plan starts its job in a new scratch folder, works off every waiting messag
 the job's tables then hold.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topupflow import storage
@@ -14,6 +16,9 @@ from topupflow.streaming import counters, deadlines, landing, metrics, monitors,
 from topupflow.streaming.intake import CATCH_UP, Pace
 from topupflow.streaming.job import StreamJob
 
+# A backlog is worked off in deliveries of this size, which bounds what is cached and what a failure undoes.
+_DELIVERY_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 class _Run:
     """One job's inputs and its scratch locations."""
@@ -27,7 +32,9 @@ class _Run:
         return open_dictionary(self.data.table("province_lines"), self.output)
 
     def to_end(self, job: StreamJob, pace: Pace = CATCH_UP) -> DataFrame:
-        job.run(self.data.topic, f"{self._folder}/progress", pace)
+        """A table's files are in no particular order, so a job that needs order takes them all at once."""
+        limit = None if job.needs_order else _DELIVERY_BYTES_PER_CORE * job.spark.sparkContext.defaultParallelism
+        job.run(replace(self.data.topic, bytes_per_delivery=limit), f"{self._folder}/progress", pace)
         job.finish()
         return job.read()
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from topupflow.functions import checks, stamps
 from topupflow.functions.money import money_sum
 from topupflow.operators.provinces import with_province
-from topupflow.operators.records import valid_notifications
+from topupflow.operators.records import parse_notifications, topic_notifications
 from topupflow.operators.reuse import materialize
 
 WAIT_SECONDS = (2, 60, 600, 3600, 86400)
 
 
-def delay_profile(topic_records: DataFrame, waits: Sequence[int] = WAIT_SECONDS) -> DataFrame:
+def delay_profile(messages: DataFrame, waits: Sequence[int] = WAIT_SECONDS) -> DataFrame:
     """Per day and wait, the notifications and money that arrived more than that long after they ended."""
     delay_us = stamps.epoch_micros(F.col("arrived_at")) - F.col("end_ms") * 1000
     by_wait = []
@@ -29,17 +29,17 @@ def delay_profile(topic_records: DataFrame, waits: Sequence[int] = WAIT_SECONDS)
                 money_sum(F.when(late, F.col("amount"))).alias("late_amount"),
             )
         )
-    delays = valid_notifications(topic_records).withColumn("delay_us", delay_us)
+    delays = topic_notifications(messages).withColumn("delay_us", delay_us)
     return delays.groupBy("day").agg(F.array(*by_wait).alias("waits")).select("day", F.inline("waits"))
 
 
-def snapshot_history(topic_records: DataFrame, dictionary: DataFrame) -> DataFrame:
+def snapshot_history(messages: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Every province's running success count at the end of each hour in which an outcome arrived.
 
     A province's row is repeated through the snapshots up to its next change, so nothing is generated
     for hours without arrivals, however long they last.
     """
-    outcomes = with_province(topic_records.where(checks.is_notification() & checks.has_result()), dictionary)
+    outcomes = with_province(parse_notifications(messages, "payload").where(checks.has_result()), dictionary)
     arrival_hour = F.struct(F.col("arrived_at").cast("date").alias("date"), F.hour("arrived_at").alias("hour"))
     changes = materialize(
         outcomes.groupBy(arrival_hour.alias("arrival"), "province").agg(F.count_if(checks.is_success()).alias("added"))

@@ -88,7 +88,7 @@ def resent_files(log_lines: DataFrame) -> DataFrame:
     Only files that share their first line with another are read closely. Their contents are matched
     by digest, so a file that was sent many times costs one row per copy and not one per pair.
     """
-    files = lookup_table(
+    files = materialize(
         log_lines.groupBy("file_name").agg(
             F.count("*").alias("line_count"),
             stamps.epoch_micros(F.min("landed_at")).alias("landed"),
@@ -96,7 +96,7 @@ def resent_files(log_lines: DataFrame) -> DataFrame:
         )
     )
     shared_openings = files.groupBy("opening").count().where(F.col("count") > 1)
-    suspects = lookup_table(files.join(shared_openings, "opening", "left_semi"))
+    suspects = materialize(files.join(shared_openings, "opening", "left_semi"))
     prefixes = _prefix_digests(log_lines.join(suspects, "file_name", "left_semi")).join(suspects, "file_name")
     file_lengths = suspects.select(F.col("line_count").alias("position"))
     prefixes = materialize(prefixes.join(file_lengths, "position", "left_semi"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupflow.functions import checks, json_text, stamps
-from topupflow.operators.records import FIELD_COLUMNS, with_column_once, with_json_object
+from topupflow.operators.records import FIELD_COLUMNS, parse_records
 from topupflow.operators.reuse import materialize
 
 
@@ -15,7 +15,7 @@ def _day_range(timestamp: str) -> list[Column]:
     ]
 
 
-def message_kinds(topic_records: DataFrame) -> DataFrame:
+def message_kinds(messages: DataFrame) -> DataFrame:
     """Each message's six fields and its ``kind``: malformed, no_service, notification or other."""
     kind = (
         F.when(F.col("malformed"), "malformed")
@@ -23,7 +23,7 @@ def message_kinds(topic_records: DataFrame) -> DataFrame:
         .when(checks.is_notification(), "notification")
         .otherwise("other")
     )
-    return topic_records.select("message_id", kind.alias("kind"), *FIELD_COLUMNS)
+    return parse_records(messages, "payload").select("message_id", kind.alias("kind"), *FIELD_COLUMNS)
 
 
 def daily_faults(history: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -86,17 +86,22 @@ def unknown_codes(history: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def schema_census(log_lines: DataFrame) -> DataFrame:
     """Every top-level key and value type in the logs, with its share of the objects and its first and last day."""
-    objects = with_json_object(log_lines, "fields", json_text.tag_strings(F.col("line")), "map<string, string>", "mark")
-    objects = objects.where(F.col("fields").isNotNull()).withColumn("keys", F.map_keys("fields"))
-    # Lines come in a handful of shapes, so shapes are counted first and only then split into keys.
-    shaped = with_column_once(objects, "types", F.transform(F.map_values("fields"), json_text.tagged_type))
-    shapes = materialize(shaped.groupBy("keys", "types", F.col("landed_at").cast("date").alias("landed")).count())
-    later_keys = F.slice("keys", F.col("index") + 2, F.size("keys"))
+    # Lines come in a handful of outlines, so outlines are counted first and only those are parsed.
+    outlines = log_lines.groupBy(json_text.outline(F.col("line")).alias("outline")).agg(
+        F.count("*").alias("count"), *_day_range("landed_at")
+    )
+    outline = F.col("outline")
+    is_object = json_text.is_sole_object(outline, json_text.first_object(outline, keys=()))
+    shapes = materialize(outlines.withColumn("shape", F.when(is_object, json_text.key_types(outline))).drop("outline"))
+    shapes = shapes.where(F.col("shape").isNotNull())
+    later_keys = F.slice("shape.json_key", F.col("index") + 2, F.size("shape"))
     return (
-        shapes.select("*", F.posexplode("keys").alias("index", "key"))
-        .where(~F.array_contains(later_keys, F.col("key")))
-        .groupBy(json_text.untag(F.col("key")).alias("json_key"), F.get("types", "index").alias("json_type"))
-        .agg(F.sum("count").alias("records"), *_day_range("landed"))
+        shapes.select("*", F.posexplode("shape").alias("index", "entry"))
+        .where(~F.array_contains(later_keys, F.col("entry.json_key")))
+        .groupBy("entry.json_key", "entry.json_type")
+        .agg(
+            F.sum("count").alias("records"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+        )
         .withColumn("share", F.col("records") / shapes.agg(F.sum("count")).scalar())
         .select("json_key", "json_type", "records", "share", "first_day", "last_day")
     )

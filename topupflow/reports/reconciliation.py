@@ -9,42 +9,49 @@ from topupflow.operators.joins import join_keys
 from topupflow.operators.ordered import top_rows
 from topupflow.operators.orders import by_order
 from topupflow.operators.provinces import with_province
-from topupflow.operators.records import countable_records, requests_and_notifications, valid_notifications
+from topupflow.operators.records import (
+    countable_records,
+    log_notifications,
+    parse_records,
+    requests_and_notifications,
+    topic_notifications,
+)
 
 
-def topic_log_differences(topic_records: DataFrame, log_records: DataFrame) -> DataFrame:
-    """The orders whose numbers of notifications or successes differ between the topic and the logs."""
-
-    def side(records: DataFrame, in_topic: bool) -> DataFrame:
-        return valid_notifications(records).select("request_id", "success", F.lit(in_topic).alias("in_topic"))
-
+def _counts_on_both_sides(messages: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """Each order's valid notifications and successes in the topic and in the logs, from one shuffle and no join."""
+    topic = topic_notifications(messages).select("request_id", "success", F.lit(True).alias("in_topic"))
+    logs = log_notifications(log_lines).select("request_id", "success", F.lit(False).alias("in_topic"))
     in_topic, success = F.col("in_topic"), F.col("success")
-    counts = {
-        "topic_count": F.count_if(in_topic),
-        "log_count": F.count_if(~in_topic),
-        "topic_successes": F.count_if(in_topic & success),
-        "log_successes": F.count_if(~in_topic & success),
-    }
-    status = F.when(F.col("log_count") == 0, "topic_only").when(F.col("topic_count") == 0, "log_only")
     return (
-        side(topic_records, True)
-        .union(side(log_records, False))
+        topic.union(logs)
         .groupBy("request_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .where("topic_count != log_count OR topic_successes != log_successes")
-        .select("request_id", status.otherwise("differs").alias("status"), *counts)
+        .agg(
+            F.count_if(in_topic).alias("topic_count"),
+            F.count_if(~in_topic).alias("log_count"),
+            F.count_if(in_topic & success).alias("topic_successes"),
+            F.count_if(~in_topic & success).alias("log_successes"),
+        )
     )
 
 
-def amount_bridge(topic_records: DataFrame, log_records: DataFrame) -> DataFrame:
+def topic_log_differences(messages: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """The orders whose numbers of notifications or successes differ between the topic and the logs."""
+    orders = _counts_on_both_sides(messages, log_lines)
+    status = F.when(F.col("log_count") == 0, "topic_only").when(F.col("topic_count") == 0, "log_only")
+    differing = orders.where("topic_count != log_count OR topic_successes != log_successes")
+    return differing.select("request_id", status.otherwise("differs").alias("status"), *orders.columns[1:])
+
+
+def amount_bridge(messages: DataFrame, log_lines: DataFrame) -> DataFrame:
     """Per hour, the log reports' amount split by why the live figures would skip it, beside the live amount."""
     log_part = (
         F.when(~checks.is_notification(), "other_service")
         .when(checks.has_start() & checks.has_end(), "log_valid")
         .otherwise("bad_time")
     )
-    logged = countable_records(log_records).select("hour", "amount", log_part.alias("part"))
-    streamed = valid_notifications(topic_records).select("hour", "amount", F.lit("stream").alias("part"))
+    logged = countable_records(parse_records(log_lines, "line")).select("hour", "amount", log_part.alias("part"))
+    streamed = topic_notifications(messages).select("hour", "amount", F.lit("stream").alias("part"))
     part, amount = F.col("part"), F.col("amount")
     return (
         logged.union(streamed)

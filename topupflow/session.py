@@ -15,6 +15,8 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Noting the call site of every expression slows down the planning of each micro-batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

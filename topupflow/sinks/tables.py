@@ -1,18 +1,14 @@
-"""Parquet tables that stay right when a batch or a run is repeated."""
+"""Plain Parquet tables that stay right when a batch or a run is repeated."""
 
 import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topupflow import storage
 from topupflow.operators.reuse import local_table
-from topupflow.operators.totals import add_up
-
-Combine = Callable[[DataFrame], DataFrame]
 
 
 def new_run_id() -> str:
@@ -21,7 +17,7 @@ def new_run_id() -> str:
 
 
 class DayTable:
-    """A plain Parquet table with one folder per ``day``."""
+    """A table with one folder per ``day``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -52,134 +48,49 @@ class AppendTable:
         self.path = path
         self._schema = StructType.fromDDL(f"{schema}, batch {label_type}")
         self.columns = self._schema.names[:-1]
+        self._finished: dict[str, str] = {}
+
+    def batch_folder(self, label: object) -> str:
+        return f"{self.path}/batch={label}"
 
-    def _folders(self, label: object = "*") -> dict[str, str]:
-        marks = storage.glob(self.spark, f"{self.path}/batch={label}/attempt=*/_SUCCESS")
-        return {mark.split("/")[-3].removeprefix("batch="): mark.removesuffix("/_SUCCESS") for mark in marks}
+    def finished_attempt(self, label: object) -> str | None:
+        """The folder with a label's rows, or None if the label is not stored."""
+        if known := self._finished.get(str(label)):
+            return known
+        marks = storage.glob(self.spark, f"{self.batch_folder(label)}/attempt=*/_SUCCESS")
+        return marks[0].removesuffix("/_SUCCESS") if marks else None
 
     def labels(self) -> list[str]:
-        return list(self._folders())
+        """The stored labels. A finished batch never changes, so only new folders are looked into."""
+        listed = (folder.rpartition("/batch=")[2] for folder in storage.glob(self.spark, self.batch_folder("*")))
+        self._finished = {label: folder for label in listed if (folder := self.finished_attempt(label))}
+        return list(self._finished)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The stored batch numbers in ascending order."""
         return sorted(batch for batch in map(int, self.labels()) if before is None or batch < before)
 
-    def has(self, label: object) -> bool:
-        return bool(self._folders(label))
-
-    def folder(self, label: object) -> str:
-        return f"{self.path}/batch={label}"
-
-    def append(self, rows: DataFrame, label: object) -> None:
+    def append(self, rows: DataFrame, label: object, partition_by: Sequence[str] = ()) -> None:
         """Store rows under a label, unless that label is stored already."""
-        if not self.has(label):
+        if not self.finished_attempt(label):
             writer = rows.select(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self.folder(label)}/attempt=a{uuid.uuid4().hex[:12]}")
+            writer.partitionBy(*partition_by).parquet(f"{self.batch_folder(label)}/attempt=a{uuid.uuid4().hex[:12]}")
 
-    def read_labelled(self, labels: Iterable[object] | None = None) -> DataFrame:
-        """The rows of the given labels, or of all, with the label in column ``batch``."""
-        patterns = ["*"] if labels is None else labels
-        folders = [folder for pattern in patterns for folder in self._folders(pattern).values()]
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, with their label in column ``batch``."""
         if not folders:
             return local_table(self.spark, [], self._schema)
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self._schema.names)
 
+    def read_labelled(self, labels: Iterable[object] | None = None) -> DataFrame:
+        """The rows of the given labels, or of all, with the label in column ``batch``."""
+        attempts = map(self.finished_attempt, self.labels() if labels is None else labels)
+        return self.read_folders([folder for folder in attempts if folder])
+
     def read(self, labels: Iterable[object] | None = None) -> DataFrame:
         return self.read_labelled(labels).drop("batch")
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the highest batch number; none if there is no batch yet."""
         return self.read(self.batches(before)[-1:])
-
-
-class KeyedTable:
-    """A table that micro-batches change, standing in for ``MERGE`` on plain Parquet.
-
-    A batch stores only its changes, and every ``compact_every``-th batch a full snapshot. The content
-    is the last snapshot and the later changes, put together by ``combine``. The content before a batch
-    stays readable, so a replayed batch sees exactly what its first try saw.
-    """
-
-    # Snapshots kept for replays and for readers that are still at work.
-    RETAINED_SNAPSHOTS = 10
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        combine: Combine | None = None,
-        keep: Column | None = None,
-        compact_every: int = 1,
-    ):
-        """Rows for which ``keep`` is false count as deleted. Without ``combine`` only ``replace`` works."""
-        self.spark = spark
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
-        self.columns = self._snapshots.columns
-        self._combine = combine
-        self._keep = F.lit(True) if keep is None else keep
-        self._compact_every = compact_every
-        self._written: dict[int, storage.OwnPath] = {}
-
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self._changes.batches(before) if batch > max(snapshot, default=-1)]
-
-    def _rows(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        return self._snapshots.read_labelled(snapshot).unionByName(self._changes.read_labelled(changes))
-
-    def next_batch(self) -> int:
-        """One more than the highest batch number applied so far."""
-        snapshot, changes = self._parts()
-        return max(snapshot + changes, default=-1) + 1
-
-    def read(self, before: int | None = None, narrow: Combine | None = None) -> DataFrame:
-        """The content, or what it was before a batch. ``narrow`` picks keys before they are combined."""
-        snapshot, changes = self._parts(before)
-        rows = self._rows(snapshot, changes)
-        rows = narrow(rows) if narrow else rows
-        rows = self._combine(rows) if len(snapshot + changes) > 1 else rows
-        return rows.where(self._keep).select(*self.columns)
-
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        """Apply a batch's changes, one row per key, unless the table has that batch already."""
-        snapshot, changes = self._parts(batch)
-        if len(changes) + 1 < self._compact_every:
-            self._write(self._changes, rows, batch)
-        elif snapshot or changes:
-            labelled = rows.select(*self.columns).withColumn("batch", F.lit(batch))
-            self.replace(self._combine(self._rows(snapshot, changes).unionByName(labelled)), batch)
-        else:
-            self.replace(rows, batch)
-
-    def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make rows the whole content, unless the table has that batch already."""
-        self._write(self._snapshots, rows.where(self._keep), batch)
-        retained = self._snapshots.batches()[-self.RETAINED_SNAPSHOTS :]
-        if len(retained) == self.RETAINED_SNAPSHOTS:
-            for outdated in [written for written in self._written if written < retained[0]]:
-                self._written.pop(outdated).remove()
-
-    def _write(self, part: AppendTable, rows: DataFrame, batch: int) -> None:
-        if batch < self.next_batch():
-            return
-        if not storage.exists(self.spark, part.folder(batch)):
-            self._written[batch] = storage.OwnPath(self.spark, part.folder(batch))
-        part.append(rows, batch)
-
-
-def summed(keys: Sequence[str]) -> Combine:
-    """Changes are increments: add all other columns up per key."""
-    return lambda rows: add_up(rows, keys, [name for name in rows.columns if name not in (*keys, "batch")])
-
-
-def latest(keys: Sequence[str]) -> Combine:
-    """Changes are new values: per key, the row of the highest batch wins."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in rows.columns if name not in keys))
-        return rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("_values")).select(*keys, "_values.*")
-
-    return combine

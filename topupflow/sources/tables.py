@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topupflow.operators.orders import first_answers
 from topupflow.operators.parallel import spread
 from topupflow.operators.provinces import load_dictionary, with_province
-from topupflow.operators.records import RECORD_SCHEMA, parse_records, valid_notifications
+from topupflow.operators.records import RECORD_SCHEMA, valid_notifications
 from topupflow.sources.topic import MESSAGE_SCHEMA, ParquetTopic
 
 SCHEMAS = {
@@ -39,17 +39,15 @@ class DataFolder:
         return ParquetTopic(f"{self.path}/topic_messages.parquet")
 
     @property
-    def topic_records(self) -> DataFrame:
-        return parse_records(spread(self.table("topic_messages")), "payload")
+    def topic_messages(self) -> DataFrame:
+        """The topic as a batch, ready to be parsed on all cores."""
+        return spread(self.table("topic_messages"))
 
     @property
     def log_lines(self) -> DataFrame:
+        """The log lines, ready to be parsed on all cores."""
         return spread(self.table("log_lines"))
 
-    @property
-    def log_records(self) -> DataFrame:
-        return parse_records(self.log_lines, "line")
-
     @cached_property
     def dictionary(self) -> DataFrame:
         return load_dictionary(self.table("province_lines"))

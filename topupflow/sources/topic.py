@@ -22,15 +22,21 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTopic:
-    """A Parquet file, or a folder that files are added to. It delivers whole files, oldest first."""
+    """A Parquet file, or a folder that files are added to. It delivers whole files, oldest first.
+
+    Without a limit, in files or in bytes, all waiting files come as one delivery.
+    """
 
     path: str
     files_per_delivery: int | None = None
+    bytes_per_delivery: int | None = None
 
     def stream(self, spark: SparkSession, shard_cap: int | None) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if self.files_per_delivery:
             reader = reader.option("maxFilesPerTrigger", self.files_per_delivery)
+        if self.bytes_per_delivery:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_delivery)
         # The file source accepts a single file only when its path is a pattern.
         parent, separator, name = self.path.rstrip("/").rpartition("/")
         messages = reader.parquet(f"{parent}{separator}{{{name}}}")

@@ -14,7 +14,8 @@ from topupflow.operators.records import check_records, with_facts
 from topupflow.operators.tally import tally
 from topupflow.operators.totals import add_up
 from topupflow.sinks.jdbc import Database
-from topupflow.sinks.tables import AppendTable, KeyedTable
+from topupflow.sinks.keyed import KeyedTable, SnapshotTable
+from topupflow.sinks.tables import AppendTable
 from topupflow.streaming import metrics
 from topupflow.streaming.job import MicroBatchJob
 from topupflow.streaming.metrics import Metric
@@ -140,12 +141,17 @@ class ProvinceBoard(CounterJob):
     """The provinces with the most orders. Those off the board keep their counts and can return."""
 
     def __init__(
-        self, spark: SparkSession, output: str, dictionary: DataFrame, database: Database | None = None, places: int = 10
+        self,
+        spark: SparkSession,
+        output: str,
+        dictionary: DataFrame,
+        database: Database | None = None,
+        places: int = 10,
     ):
         super().__init__(spark, output, [metrics.PROVINCE_RATES], dictionary, database)
         self.places = places
         schema = "place int, province string, orders bigint, successes bigint"
-        self.board = KeyedTable(spark, f"{output}/province_board", schema)
+        self.board = SnapshotTable(spark, f"{output}/province_board", schema)
 
     def process(self, messages: DataFrame, batch: int) -> None:
         super().process(messages, batch)

@@ -10,9 +10,10 @@ from topupflow.functions import stamps
 from topupflow.functions.money import money_sum
 from topupflow.operators.parallel import run_together
 from topupflow.operators.records import parse_records, requests_and_notifications, topic_notifications
-from topupflow.operators.reuse import cached, local_table, lookup_table
+from topupflow.operators.reuse import cached, local_table
 from topupflow.operators.tally import tally
-from topupflow.sinks.tables import AppendTable, KeyedTable
+from topupflow.sinks.keyed import SnapshotTable
+from topupflow.sinks.tables import AppendTable
 from topupflow.sources.topic import MESSAGE_SCHEMA
 from topupflow.streaming.intake import Pace
 from topupflow.streaming.job import StreamJob
@@ -28,7 +29,8 @@ class DeadlineJob(StreamJob):
     Batch n is stored as step 2n, which leaves step 2n + 1 for ``finish``.
     """
 
-    state: KeyedTable
+    needs_order = True
+    state: SnapshotTable
 
     def __init__(self, spark: SparkSession, output: str, grace_seconds: int = 0):
         super().__init__(spark, output)
@@ -55,27 +57,31 @@ class DeadlineJob(StreamJob):
 def earliest_answers(events: DataFrame, wait_us: int) -> DataFrame:
     """Each request with ``answer``: its id's first notification to arrive within ``wait_us`` of it, or null.
 
-    A join would pair every request of an id with every notification. Here a request is sorted in at
-    the opening of its window and takes the next notification, one span of time at a time, so an id
-    stuck in redelivery costs a sort that many tasks share.
+    A range join would pair every request of an id with every notification. Here an id's messages are
+    merged per instant, and each instant with requests is sorted in at the opening of its window and
+    takes the next notification, one span of time at a time. So an id stuck in redelivery collapses
+    where its copies arrive together, and spreads over many tasks where they do not.
     """
     answer, arrived = F.col("is_answer"), F.col("arrived_us")
+    instants = events.groupBy("request_id", "arrived_us", "is_answer").agg(
+        F.min("message_id").alias("message_id"), F.min_by("success", "message_id").alias("success")
+    )
     span = F.floor(F.col("sorted_at") / (2 * wait_us))
-    placed = events.withColumn("sorted_at", F.when(answer, arrived).otherwise(arrived - wait_us)).withColumn(
+    placed = instants.withColumn("sorted_at", F.when(answer, arrived).otherwise(arrived - wait_us)).withColumn(
         "span", F.explode(F.sequence(span - answer.cast("int"), span))
     )
     from_the_end = (
         Window.partitionBy("span", "request_id")
-        .orderBy(F.desc("sorted_at"), F.desc("is_answer"), F.desc("message_id"))
+        .orderBy(F.desc("sorted_at"), F.desc("is_answer"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     following = F.last(F.when(answer, F.struct("arrived_us", "message_id", "success")), ignorenulls=True)
-    return (
+    answered = (
         placed.withColumn("answer", following.over(from_the_end))
-        .where(~answer)
-        .withColumn("answer", F.when(F.col("answer.arrived_us") <= arrived + wait_us, F.col("answer")))
-        .drop("sorted_at", "span")
+        .where(~answer & (F.col("answer.arrived_us") <= arrived + wait_us))
+        .select("arrived_us", "request_id", "answer")
     )
+    return events.where(~answer).join(answered, ["arrived_us", "request_id"], "left")
 
 
 class RequestAnswerMatch(DeadlineJob):
@@ -87,7 +93,7 @@ class RequestAnswerMatch(DeadlineJob):
         self.decided = AppendTable(
             spark, f"{output}/decided", "message_id bigint, request_id string, status string, answer_id bigint"
         )
-        self.state = KeyedTable(
+        self.state = SnapshotTable(
             spark,
             f"{output}/waiting",
             "message_id bigint, request_id string, arrived_us bigint, is_answer boolean, success boolean",
@@ -101,11 +107,11 @@ class RequestAnswerMatch(DeadlineJob):
             is_decided = F.coalesce("answer.arrived_us", F.col("arrived_us") + self.wait_us) < clock
             status = F.when(F.col("answer").isNull(), "timed_out").when(F.col("answer.success"), "succeeded")
             verdict = {"status": status.otherwise("failed"), "answer_id": F.col("answer.message_id")}
-            self.decided.append(earliest_answers(events, self.wait_us).where(is_decided).withColumns(verdict), step)
-
-            recent = events.where(F.col("arrived_us") + 2 * self.wait_us >= clock)
-            undecided = earliest_answers(recent, self.wait_us).where(~is_decided).drop("answer")
-            self.state.replace(undecided.unionByName(recent.where("is_answer")).hint("rebalance"), step)
+            recent_answers = events.where(F.col("is_answer") & (F.col("arrived_us") + 2 * self.wait_us >= clock))
+            with cached(earliest_answers(events, self.wait_us)) as requests:
+                self.decided.append(requests.where(is_decided).withColumns(verdict), step)
+                undecided = requests.where(~is_decided).drop("answer")
+                self.state.replace(undecided.unionByName(recent_answers).hint("rebalance"), step)
 
     def read(self) -> DataFrame:
         return self.decided.read()
@@ -123,13 +129,13 @@ class HourClose(DeadlineJob):
             f"{output}/late_messages",
             "message_id bigint, request_id string, arrived_at timestamp_ntz, hour string, amount double",
         )
-        self.state = KeyedTable(
+        self.state = SnapshotTable(
             spark, f"{output}/hours", "hour string, orders bigint, amount double, arrived_us bigint, closed boolean"
         )
 
     def _advance(self, messages: DataFrame, step: int) -> None:
         closes_us = stamps.hour_number() * (60 * _MINUTE_US) + self.open_us
-        known = lookup_table(self.state.read(before=step))
+        known = self.state.read(before=step)
         checked = (
             topic_notifications(messages)
             .join(known.select("hour", "closed"), "hour", "left")
@@ -143,7 +149,7 @@ class HourClose(DeadlineJob):
             F.max("arrived_us").alias("arrived_us"),
         ]
         with tally(checked, ["hour"], measures, raw=self.late.columns) as (totals, late):
-            hours = lookup_table(
+            hours = (
                 totals.unionByName(known, allowMissingColumns=True)
                 .groupBy("hour")
                 .agg(
@@ -157,9 +163,9 @@ class HourClose(DeadlineJob):
             run_together(
                 self.spark,
                 lambda: self.late.append(late, step),
-                lambda: self.closed.append(hours.where("closed AND NOT was_closed").hint("rebalance"), step),
+                lambda: self.closed.append(hours.where("closed AND NOT was_closed"), step),
             )
-            self.state.replace(hours.hint("rebalance"), step)
+            self.state.replace(hours, step)
 
     def read(self) -> DataFrame:
         """Each closed hour's published figures, and what arrived for it afterwards."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topupflow import storage
-from topupflow.sinks.tables import KeyedTable
+from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable
 from topupflow.sources.topic import Topic
 from topupflow.streaming.intake import LIVE, CappedIntake, Pace
 
@@ -28,9 +28,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Tables that keep growing store only their changes, and a full snapshot this often.
-BATCHES_PER_SNAPSHOT = 100
-
 
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -59,6 +56,9 @@ class StreamJob(ABC):
     """A job that follows the topic and keeps its tables under ``output``."""
 
     settings: Mapping[str, str] = {}
+    """Spark settings for the job's query, used where the session has none of its own."""
+    needs_order = False
+    """Whether later deliveries must hold later messages. The order within a delivery never matters."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -130,7 +130,7 @@ class AggregationJob(StreamJob):
     decides the size of the batches.
     """
 
-    table: KeyedTable
+    table: KeyedTable | DailyKeyedTable
 
     @abstractmethod
     def aggregate(self, messages: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from topupflow import storage
 from topupflow.functions import checks, stamps
 from topupflow.operators.records import RECORD_SCHEMA, check_records, parse_records
 from topupflow.operators.reuse import cached, local_table, lookup_table
-from topupflow.sinks.tables import AppendTable, KeyedTable
+from topupflow.sinks.keyed import KeyedTable
+from topupflow.sinks.tables import AppendTable
 from topupflow.streaming.counters import QUARANTINE_SCHEMA
 from topupflow.streaming.intake import Pace, with_batch_numbers
 from topupflow.streaming.job import MicroBatchJob, StreamJob
@@ -77,6 +78,8 @@ class OffsetLedger(StreamJob):
     parallel pass and its ledger rows are committed together.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = (

@@ -9,8 +9,8 @@ from topupflow.functions.sketches import order_sketch
 from topupflow.operators.ordered import merge_spans
 from topupflow.operators.provinces import with_province
 from topupflow.operators.records import parse_records, topic_notifications
-from topupflow.sinks.tables import KeyedTable, latest
-from topupflow.streaming.job import BATCHES_PER_SNAPSHOT, AggregationJob, MicroBatchJob
+from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable, latest
+from topupflow.streaming.job import AggregationJob, MicroBatchJob
 
 
 class Throughput(AggregationJob):
@@ -18,13 +18,8 @@ class Throughput(AggregationJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.table = KeyedTable(
-            spark,
-            f"{output}/throughput",
-            "interval_start string, messages bigint, notifications bigint",
-            latest(["interval_start"]),
-            compact_every=BATCHES_PER_SNAPSHOT,
-        )
+        schema = "day string, interval_start string, messages bigint, notifications bigint"
+        self.table = DailyKeyedTable(spark, f"{output}/throughput", schema, latest(["day", "interval_start"]))
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         return (
@@ -32,8 +27,12 @@ class Throughput(AggregationJob):
             .groupBy(F.window("arrived_at", "2 seconds"))
             .agg(F.count("*").alias("messages"), F.count_if(checks.is_notification()).alias("notifications"))
             .withColumn("interval_start", stamps.format_time(F.col("window.start"), stamps.SECOND))
+            .withColumn("day", stamps.period(stamps.DAY, "interval_start"))
         )
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop("day")
+
 
 class FailureAlerts(AggregationJob):
     """The sliding half hours in which at least ``min_rate`` of a province's recharges fail.
@@ -95,28 +94,28 @@ class HourlyHealth(AggregationJob):
 class FailureBursts(MicroBatchJob):
     """Failures of one province and result code that start at most ``gap_minutes`` apart, as one row.
 
-    Single failures are stored too, since a late one may join them. Session windows would need a
-    watermark here, and so would lose the failures that come days late.
+    Single failures are stored too, since a late one may join them, and a burst that spans midnight
+    is stored as one piece per day. Session windows would need a watermark here, and so would lose the
+    failures that come days late.
     """
 
     def __init__(self, spark: SparkSession, output: str, dictionary: DataFrame, gap_minutes: int = 5):
         super().__init__(spark, output)
         self.dictionary = dictionary
         self.gap_ms = gap_minutes * stamps.MINUTE_MS
-        self.table = KeyedTable(
-            spark,
-            f"{output}/bursts",
-            "province string, result_code string, first_ms bigint, last_ms bigint, failures bigint, failed_fees double",
-            self._unite,
-            compact_every=BATCHES_PER_SNAPSHOT,
+        schema = (
+            "day string, province string, result_code string, first_ms bigint, last_ms bigint, "
+            "failures bigint, failed_fees double"
         )
+        self.table = DailyKeyedTable(spark, f"{output}/bursts", schema, lambda pieces: self._unite(pieces, "day"))
 
-    def _unite(self, spans: DataFrame) -> DataFrame:
+    def _unite(self, spans: DataFrame, *within: str) -> DataFrame:
         totals = [F.sum("failures").alias("failures"), money_sum("failed_fees").alias("failed_fees")]
-        return merge_spans(spans, ["province", "result_code"], self.gap_ms, totals)
+        return merge_spans(spans, [*within, "province", "result_code"], self.gap_ms, totals)
 
     def process(self, messages: DataFrame, batch: int) -> None:
         failures = with_province(topic_notifications(messages).where(~F.col("success")), self.dictionary).select(
+            "day",
             "province",
             F.col("bussiness_rst").alias("result_code"),
             F.col("start_ms").alias("first_ms"),
@@ -124,11 +123,11 @@ class FailureBursts(MicroBatchJob):
             F.lit(1).alias("failures"),
             F.col("fee").alias("failed_fees"),
         )
-        self.table.merge(self._unite(failures), batch)
+        self.table.merge(self._unite(failures, "day"), batch)
 
     def read(self) -> DataFrame:
         """The bursts of two or more failures."""
-        bursts = self.table.read().where(F.col("failures") >= 2)
+        bursts = self._unite(self.table.read()).where(F.col("failures") >= 2)
         return bursts.select(
             "province",
             "result_code",

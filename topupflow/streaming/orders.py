@@ -11,10 +11,9 @@ from topupflow.operators.provinces import with_province, with_province_at_start
 from topupflow.operators.records import topic_notifications, valid_notifications
 from topupflow.operators.reuse import cached
 from topupflow.operators.totals import add_up, outcome_totals
-from topupflow.sinks.tables import AppendTable, KeyedTable, latest, summed
-from topupflow.streaming.job import BATCHES_PER_SNAPSHOT, STATE_ON_DISK, AggregationJob, MicroBatchJob
-
-_MAX_LISTED_DAYS = 1000
+from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable, latest, on_days_of, summed
+from topupflow.sinks.tables import AppendTable
+from topupflow.streaming.job import STATE_ON_DISK, AggregationJob, MicroBatchJob
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -27,12 +26,6 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
 
 
-def _on_days_of(rows: DataFrame) -> Column:
-    """A filter that lets a scan of stored orders skip the days that a batch does not touch."""
-    days = [row.day for row in rows.select("day").distinct().take(_MAX_LISTED_DAYS + 1)]
-    return F.col("day").isin(days) if len(days) <= _MAX_LISTED_DAYS else F.lit(True)
-
-
 def _latest_notification(*columns: str) -> Column:
     """Aggregate: the given columns of the notification with the latest end, then the highest message id."""
     return F.max(F.struct(F.col("receive_notify_time").alias("end_stamp"), "message_id", *columns))
@@ -101,8 +94,9 @@ class WarmStartTotals(AggregationJob):
         return first_sightings(topic_notifications(messages).select(*self.archived.columns))
 
     def changes(self, updated: DataFrame) -> DataFrame:
-        archived = self.archived.read().where(_on_days_of(updated))
-        return self._totals(join_keys(updated, archived, archived.columns, "left_anti"), from_topic=True)
+        # Narrowing the archive to the batch's orders first keeps it out of the anti-join's shuffle.
+        known = self.archived.read().where(on_days_of(updated)).join(updated, "request_id", "left_semi")
+        return self._totals(join_keys(updated, known, known.columns, "left_anti"), from_topic=True)
 
     def _store(self, updated: DataFrame, batch: int) -> None:
         with cached(updated):
@@ -117,14 +111,11 @@ class OrderStatus(AggregationJob):
     def __init__(self, spark: SparkSession, output: str, dictionary: DataFrame):
         super().__init__(spark, output)
         self.dictionary = dictionary
-        self.table = KeyedTable(
-            spark,
-            f"{output}/order_status",
-            "request_id string, message_id bigint, end_stamp string, result_code string, fee double, "
-            "province string, notifications bigint",
-            latest(["request_id"]),
-            compact_every=BATCHES_PER_SNAPSHOT,
+        schema = (
+            "day string, request_id string, message_id bigint, end_stamp string, result_code string, fee double, "
+            "province string, notifications bigint"
         )
+        self.table = DailyKeyedTable(spark, f"{output}/order_status", schema, latest(["day", "request_id"]))
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         notifications = topic_notifications(messages).withColumnRenamed("bussiness_rst", "result_code")
@@ -132,7 +123,11 @@ class OrderStatus(AggregationJob):
             _latest_notification("result_code", "fee", "province_code").alias("latest"),
             F.count("*").alias("notifications"),
         )
-        return with_province(orders.select("request_id", "latest.*", "notifications"), self.dictionary)
+        day = stamps.period(stamps.DAY).alias("day")
+        return with_province(orders.select(day, "request_id", "latest.*", "notifications"), self.dictionary)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("day")
 
 
 class SettledTotals(MicroBatchJob):
@@ -147,13 +142,12 @@ class SettledTotals(MicroBatchJob):
     def __init__(self, spark: SparkSession, output: str, dictionary: DataFrame):
         super().__init__(spark, output)
         self.dictionary = dictionary
-        self.orders = KeyedTable(
+        self.orders = DailyKeyedTable(
             spark,
             f"{output}/orders",
             "request_id string, day string, end_stamp string, message_id bigint, province string, "
             "successes bigint, amount double",
             latest(["day", "request_id"]),
-            compact_every=BATCHES_PER_SNAPSHOT,
         )
         self.totals = KeyedTable(
             spark,
@@ -171,8 +165,7 @@ class SettledTotals(MicroBatchJob):
             .agg(_latest_notification("province", "successes", "amount").alias("new"))
         )
         with cached(reported):
-            on_days = _on_days_of(reported)
-            stored = self.orders.read(batch, lambda rows: rows.where(on_days).join(reported, "request_id", "left_semi"))
+            stored = self.orders.look_up(reported.select("day", "request_id"), before=batch)
             previous = stored.select("request_id", F.struct(*self._STATE).alias("old"))
             changed = reported.join(previous, "request_id", "left").where("old IS NULL OR new > old")
             run_together(

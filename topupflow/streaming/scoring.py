@@ -6,15 +6,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topupflow import storage
 from topupflow.functions import checks, stamps
 from topupflow.models.predictions import fit_failure_model, with_risk
+from topupflow.models.store import ModelStore
 from topupflow.operators.joins import join_keys
 from topupflow.operators.parallel import run_together
 from topupflow.operators.provinces import with_province
 from topupflow.operators.records import parse_records, requests_and_notifications
-from topupflow.operators.reuse import cached, lookup_table
-from topupflow.sinks.tables import AppendTable, KeyedTable, new_run_id
+from topupflow.operators.reuse import cached
+from topupflow.sinks.keyed import KeyedTable
+from topupflow.sinks.tables import AppendTable
 from topupflow.streaming.job import MicroBatchJob
 
 _SLOT_US = 2 * stamps.MINUTE_MS * 1000
@@ -57,6 +58,8 @@ class OnlineFailureModel(MicroBatchJob):
     within minutes. It learns slot by slot of arrival time, so also within one large catch-up batch.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, output: str, dictionary: DataFrame, archived_orders: DataFrame):
         super().__init__(spark, output)
         self.dictionary = dictionary
@@ -72,17 +75,15 @@ class OnlineFailureModel(MicroBatchJob):
         self.evidence = KeyedTable(
             spark, f"{output}/evidence", "province string, slot bigint, observed double, expected double", _add_evidence
         )
-        self._model_note = f"{output}/archive_model/current"
+        self._models = ModelStore(spark, f"{output}/archive_model")
 
     def prepare(self) -> None:
-        if not storage.exists(self.spark, self._model_note):
-            version = new_run_id()
-            fit_failure_model(self.archived_orders).save(f"{self.output}/archive_model/{version}")
-            storage.OwnPath(self.spark, self._model_note).write_note(version)
+        if self._models.is_empty():
+            self._models.save(fit_failure_model(self.archived_orders))
 
     @cached_property
     def _archive_model(self) -> PipelineModel:
-        return PipelineModel.load(f"{self.output}/archive_model/{storage.read_note(self.spark, self._model_note)}")
+        return self._models.load()
 
     def process(self, messages: DataFrame, batch: int) -> None:
         records = requests_and_notifications(parse_records(messages, "payload"))
@@ -99,7 +100,7 @@ class OnlineFailureModel(MicroBatchJob):
         answer = F.col("failed").isNotNull()
         lessons = {"observed": F.col("failed").cast("double"), "expected": F.when(answer, F.col("archive_risk"))}
         with cached(events), cached(_sum_evidence(events.withColumns(lessons))) as learnt:
-            corrections = lookup_table(_corrections(_sum_evidence(learnt.union(self.evidence.read(before=batch)))))
+            corrections = _corrections(_sum_evidence(learnt.union(self.evidence.read(before=batch))))
             risk = F.least(F.col("archive_risk") * F.col("correction"), F.lit(_MAX_RISK))
             scored = join_keys(events.where(~answer), corrections, ["province", "slot"]).withColumn("risk", risk)
             run_together(
