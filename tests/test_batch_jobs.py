@@ -44,7 +44,7 @@ def inputs(tmp_path):
     return LogInputs(str(tmp_path / "logs"), str(tmp_path / "provinces.txt"))
 
 
-def broken_write(*_):
+def broken_write(*_, **__):
     raise OSError("storage is down")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_as_stated, assert_rows
 from topupflow.operators.ordered import merge_spans, running_sums
 from topupflow.operators.provinces import with_province
-from topupflow.operators.records import valid_notifications
+from topupflow.operators.records import parse_records, valid_notifications
 from topupflow.operators.reuse import local_table, lookup_table
 from topupflow.plans import reports
 from topupflow.reports import failures, volume
@@ -83,7 +83,10 @@ def test_a_dictionary_beyond_the_size_limit_is_joined_by_shuffle(spark, data, ph
 
 
 def test_each_text_is_parsed_once_however_many_filters_follow(spark, data, physical_plan):
-    assert physical_plan(reports.arrival_delay_profile(spark, data.path)).count("from_json(") == 1
+    """Only one call reads the text itself. The parser's others are its fallbacks, which read a rewritten text."""
+    plan = physical_plan(reports.arrival_delay_profile(spark, data.path))
+    assert len(re.findall(r"\), payload#\d+, Some\(", plan)) == 1
+    assert plan.count("from_json(") == physical_plan(parse_records(data.topic_messages, "payload")).count("from_json(")
 
 
 def test_scans_read_only_the_columns_in_use(spark, data, physical_plan):

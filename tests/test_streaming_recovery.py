@@ -106,10 +106,10 @@ def data(spark, tmp_path_factory):
 def fail_one_write(patch: pytest.MonkeyPatch, table: str, batch: int) -> None:
     append = AppendTable.append
 
-    def failing(self, rows, label):
+    def failing(self, rows, label, partition_by=()):
         if f"/output/{table}" in self.path and label == batch:
             raise OSError("storage is down")
-        append(self, rows, label)
+        append(self, rows, label, partition_by)
 
     patch.setattr(AppendTable, "append", failing)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow.models import demand, predictions
-from topupflow.models.store import ModelStore
+from topupflow.models.additive import ModelStore
 from topupflow.sinks.tables import AppendTable
 
 

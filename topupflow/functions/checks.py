@@ -1,8 +1,11 @@
 """The rules that decide which records a job may use, and the reasons given for the others.
 
-The field checks are never null: a missing field fails its check.
+The field checks are never null: a missing field fails its check. Each expression is built once per
+process, because building it anew for every micro-batch would cost more than evaluating it.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,55 +22,66 @@ def _is_service(name: str) -> Column:
     return service.isNotNull() & service.rlike(rf"(?i)^{name}\z")
 
 
+@cache
 def is_notification() -> Column:
     """A province's report of an order's outcome. ASCII case is ignored, padding is not."""
     return _is_service(NOTIFICATION_SERVICE)
 
 
+@cache
 def is_request() -> Column:
     """An order as it was sent to a province."""
     return _is_service(REQUEST_SERVICE)
 
 
+@cache
 def has_start() -> Column:
     request_id = F.col("request_id")
     return request_id.isNotNull() & stamps.begins_with_stamp(request_id)
 
 
+@cache
 def has_end() -> Column:
     notify_time = F.col("receive_notify_time")
     return notify_time.isNotNull() & stamps.is_stamp(notify_time)
 
 
+@cache
 def has_minute() -> Column:
     """The request id is long enough to cut a minute key from, whatever its characters."""
     request_id = F.col("request_id")
     return request_id.isNotNull() & (F.length(request_id) >= stamps.MINUTE)
 
 
+@cache
 def has_fee() -> Column:
     fee = F.col("chargefee")
     return fee.isNotNull() & money.is_fee(fee)
 
 
+@cache
 def has_result() -> Column:
     return F.col("bussiness_rst").isNotNull()
 
 
+@cache
 def is_success() -> Column:
     return F.col("bussiness_rst").eqNullSafe(SUCCESS_RESULT)
 
 
+@cache
 def is_valid_notification() -> Column:
     """The rule of the live figures: a notification with both times, a fee and a result."""
     return is_notification() & has_result() & has_start() & has_end() & has_fee()
 
 
+@cache
 def is_countable() -> Column:
     """The rule of the log reports: any service, with a minute key, a fee and a result."""
     return has_result() & has_minute() & has_fee()
 
 
+@cache
 def notification_fault() -> Column:
     """Why a record cannot enter the live figures; null if it can or belongs to another service."""
     return (
@@ -80,11 +94,13 @@ def notification_fault() -> Column:
     )
 
 
+@cache
 def outcome_fault() -> Column:
     """Like ``notification_fault`` for jobs that only count outcomes and read no times or fees."""
     return F.when(F.col("service_name").isNull(), "no_service").when(is_notification() & ~has_result(), "no_result")
 
 
+@cache
 def countable_fault() -> Column:
     """Why a record cannot enter the log reports; null if it can."""
     return F.when(~has_minute(), "short_request_id").when(~has_fee(), "bad_fee").when(~has_result(), "no_result")

@@ -38,7 +38,8 @@ def is_sole_object(text: Column, first: Column) -> Column:
     """
     mark = F.xxhash64(text).cast("string")
     elements = F.from_json(F.format_string('[%s,{"_mark":"%s"}]', text, mark), "array<struct<_mark: string>>", _STRICT)
-    nothing_follows = text.rlike(r"^[^}]*\}\z") | (F.get(elements, 1)["_mark"] == mark)
+    first_brace_is_last = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    nothing_follows = first_brace_is_last | (F.get(elements, 1)["_mark"] == mark)
     return first.isNotNull() & first[_UNREADABLE].isNull() & nothing_follows
 
 

@@ -66,12 +66,9 @@ def from_millis(millis: Column) -> Column:
 
 def stamp_millis(text: Column) -> Column:
     """Milliseconds from 1970 to the stamp that ``text`` begins with; arbitrary if there is no stamp."""
-    year, month, day, hour, minute, millis = (
-        text.substr(position, length).try_cast("int")
-        for position, length in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 5))
-    )
-    whole_minute = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-    return _whole_quotient(epoch_micros(whole_minute), F.lit(1000)) + millis
+    day = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")
+    hour, minute, millis = (text.substr(*digits).try_cast("bigint") for digits in ((9, 2), (11, 2), (13, 5)))
+    return F.unix_date(day).cast("bigint") * DAY_MS + hour * HOUR_MS + minute * MINUTE_MS + millis
 
 
 def slot_number(millis: Column, length_ms: int) -> Column:

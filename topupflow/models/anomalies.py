@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from topupflow.functions import stamps
 from topupflow.functions.money import money_sum
-from topupflow.models.demand import weekly_profiles
 from topupflow.operators.joins import join_keys
 from topupflow.operators.reuse import materialize
 
@@ -14,6 +13,9 @@ SIGNALS = ("volume", "amount", "failure", "duration")
 # The interquartile range of a standard normal distribution.
 _NORMAL_IQR = 1.349
 
+# A province's own habit at an hour of the day is believed half way once it rests on this many orders.
+_HABIT_EVIDENCE = 12
+
 
 def _hourly_figures(notifications: DataFrame) -> DataFrame:
     logarithms = {"amount": F.log("amount"), "duration": F.log("duration_ms")}
@@ -33,21 +35,31 @@ def _hourly_figures(notifications: DataFrame) -> DataFrame:
 
 
 def _with_idle_hours(hourly: DataFrame) -> DataFrame:
-    """All 24 hours of each province's active days, with the orders to expect given that day's national volume."""
-    by_day = hourly.withColumn("day_number", stamps.slot_number(F.col("hour_number"), 24))
-    days = (
-        by_day.groupBy("province", "day_number")
-        .agg(F.sum("orders").alias("volume"))
-        .withColumn("volume", F.sum("volume").over(Window.partitionBy("day_number")))
-        .withColumn("weekday", stamps.weekday(F.col("day_number")))
-    )
-    share = F.col("usual") / F.sum("usual").over(Window.partitionBy("weekday"))
-    expected = join_keys(days, weekly_profiles(hourly).withColumn("share", share), ["province", "weekday"]).select(
-        "province",
-        (F.col("day_number") * 24 + F.col("hour_of_day")).alias("hour_number"),
-        (F.col("volume") * F.col("share")).alias("expected_orders"),
+    """All 24 hours of each province's active days, with that day's ``day_orders`` and ``nation_orders``."""
+    hours = (
+        hourly.groupBy("province", stamps.slot_number(F.col("hour_number"), 24).alias("day_number"))
+        .agg(F.sum("orders").alias("day_orders"))
+        .withColumn("nation_orders", F.sum("day_orders").over(Window.partitionBy("day_number")))
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("hour_number", F.col("day_number") * 24 + F.col("hour_of_day"))
     )
-    return join_keys(expected, hourly, ["province", "hour_number"], "left").fillna(0, ["orders", "failures", "amount"])
+    return join_keys(hours, hourly, ["province", "hour_number"], "left").fillna(0, ["orders", "failures", "amount"])
+
+
+def _with_expected_orders(hours: DataFrame) -> DataFrame:
+    """Split the day's national volume by the usual shares of province and hour, adjusted for the province's habit.
+
+    The habit is learnt from the other days only, or a silent hour would lower its own expectation.
+    """
+    province, hour_of_day = Window.partitionBy("province"), Window.partitionBy("hour_of_day")
+    hour_share = F.sum("orders").over(hour_of_day) / F.sum("day_orders").over(hour_of_day)
+    province_share = F.sum("day_orders").over(province) / F.sum("nation_orders").over(province)
+
+    def on_other_days(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("province", "hour_of_day")) - F.col(name) + _HABIT_EVIDENCE
+
+    usual = hours.withColumn("usual", F.col("nation_orders") * hour_share * province_share)
+    return usual.withColumn("expected_orders", F.col("usual") * on_other_days("orders") / on_other_days("usual"))
 
 
 def _surprises() -> dict[str, Column]:
@@ -82,7 +94,7 @@ def hourly_scores(notifications: DataFrame) -> DataFrame:
 
     An ordinary hour scores about 2; above 5 it deserves a look. Silent hours of active days are scored too.
     """
-    hours = _with_idle_hours(materialize(_hourly_figures(notifications)))
+    hours = _with_expected_orders(_with_idle_hours(materialize(_hourly_figures(notifications))))
     z_columns = [f"{signal}_z" for signal in SIGNALS]
     scored = (
         hours.withColumn("failure_rate", F.try_divide(F.col("failures"), F.col("orders")))

@@ -1,67 +1,53 @@
 """Predicting an order's risk of failure and its waiting time from what is known when it is placed.
 
-Both models are linear in three categories: province, hour of day and fee range. Orders that agree in
-those and in their label are one weighted training row, so fitting costs the same at any traffic.
+Both models are additive in three traits: province, hour of day and fee range.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from functools import cache
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topupflow.functions import stamps
+from topupflow.functions import keys, stamps
 from topupflow.functions.money import fee_band
-from topupflow.operators.reuse import local_table, materialize
-
-_CATEGORIES = ["province", "hour_of_day", "fee_band"]
-_HASH_SPACE = 2**14
+from topupflow.models import additive
+from topupflow.models.additive import AdditiveModel
 
-# Pulls the effect of a rarely seen category toward none; it fades as orders accumulate.
-_PRIOR_STRENGTH = 4.0
 _MIN_RISK = 1e-6
 
 
-def _with_categories(orders: DataFrame) -> DataFrame:
-    return orders.withColumns(
-        {"hour_of_day": F.substring("request_id", stamps.DAY + 1, 2), "fee_band": fee_band(F.col("fee"))}
-    )
-
-
-def _fit(orders: DataFrame, label: Column, prior_labels: tuple[float, float], estimator: Estimator) -> PipelineModel:
-    """Fit on weighted rows. One order of each prior label keeps the fit defined on empty or uniform data."""
-    cells = _with_categories(orders).groupBy(*_CATEGORIES, label.alias("label")).count()
-    prior = local_table(orders.sparkSession, [(value, 1) for value in prior_labels], "label double, count bigint")
-    rows = materialize(cells.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
-    estimator.setWeightCol("count").setStandardization(False)
-    estimator.setRegParam(_PRIOR_STRENGTH / rows.agg(F.sum("count")).first()[0])
-    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="features", numFeatures=_HASH_SPACE)
-    return Pipeline(stages=[hasher, estimator]).fit(rows)
+@cache
+def _traits() -> dict[str, Column]:
+    return {
+        "province": keys.province_label(),
+        "hour_of_day": F.substring("request_id", stamps.DAY + 1, 2),
+        "fee_band": fee_band(F.col("fee")),
+    }
 
 
-def fit_failure_model(orders: DataFrame) -> PipelineModel:
+def fit_failure_model(orders: DataFrame) -> AdditiveModel:
     """A logistic regression of failure."""
-    return _fit(orders, (~F.col("success")).cast("double"), (0.0, 1.0), LogisticRegression(tol=1e-5))
+    failed = (~F.col("success")).cast("double")
+    return additive.fit(orders, _traits(), failed, (0.0, 1.0), LogisticRegression(tol=1e-5))
 
 
-def with_risk(orders: DataFrame, model: PipelineModel) -> DataFrame:
+def with_risk(orders: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``risk``, the probability of failure. A province that the model never saw has no effect."""
-    probability = vector_to_array(F.col("probability"))[1]
-    risk = F.least(F.greatest(probability, F.lit(_MIN_RISK)), F.lit(1 - _MIN_RISK))
-    return model.transform(_with_categories(orders)).select(*orders.columns, risk.alias("risk"))
+    probability = 1 / (1 + F.exp(-model.score(_traits())))
+    return orders.withColumn("risk", F.least(F.greatest(probability, F.lit(_MIN_RISK)), F.lit(1 - _MIN_RISK)))
 
 
-def fit_duration_model(orders: DataFrame) -> PipelineModel:
+def fit_duration_model(orders: DataFrame) -> AdditiveModel:
     """A regression of the logarithm of positive durations, to steps of 10%.
 
     Huber's loss keeps the minority of queued orders from dragging the prediction off the typical wait.
     """
-    estimator = LinearRegression(loss="huber", tol=1e-4)
-    return _fit(orders, F.round(F.log("duration_ms"), 1), (7.0, 9.0), estimator)
+    log_duration = F.rint(F.log("duration_ms") * 10) / 10
+    return additive.fit(orders, _traits(), log_duration, (7.0, 9.0), LinearRegression(loss="huber", tol=1e-4))
 
 
-def with_predicted_duration(orders: DataFrame, model: PipelineModel) -> DataFrame:
+def with_predicted_duration(orders: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``predicted_ms``, the typical wait for the first answer."""
-    return model.transform(_with_categories(orders)).select(*orders.columns, F.exp("prediction").alias("predicted_ms"))
+    return orders.withColumn("predicted_ms", F.exp(model.score(_traits())))

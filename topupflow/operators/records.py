@@ -1,6 +1,6 @@
 """From JSON text to records, and from records to typed facts. Everything here also runs on streams."""
 
-from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,30 +20,31 @@ FIELD_COLUMNS = tuple(FIELDS.values())
 RECORD_SCHEMA = ", ".join(f"{column} string" for column in FIELD_COLUMNS)
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly value: a one-row ``explode`` stops Spark from copying it into later filters."""
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+@cache
+def _parsing_steps(text: str) -> tuple[Column, Column]:
+    """The first value in column ``text``, and from that, as column ``_first``, the record or null."""
+    raw, first, keys = F.col(text), F.col("_first"), list(FIELDS)
+    record = F.when(json_text.is_sole_object(raw, first), json_text.with_numbers_as_written(raw, first, keys))
+    return json_text.first_object(raw, keys), record
 
 
-def parse_records(rows: DataFrame, text: str, fields: Mapping[str, str] = FIELDS) -> DataFrame:
+def parse_records(rows: DataFrame, text: str) -> DataFrame:
     """Add the record's fields and ``malformed``, read from the JSON in column ``text``.
 
     Text that is not exactly one JSON object is malformed and has only null fields.
     """
-    raw, first, keys = F.col(text), F.col("_first"), list(fields)
-    record = F.when(json_text.is_sole_object(raw, first), json_text.with_numbers_as_written(raw, first, keys))
-    parsed = with_column_once(rows, "_first", json_text.first_object(raw, keys))
-    return with_column_once(parsed, "_record", record).select(
-        *rows.columns,
-        F.col("_record").isNull().alias("malformed"),
-        *(F.col(f"_record.{key}").alias(column) for key, column in fields.items()),
-    )
+    first, record = _parsing_steps(text)
+    parsed = rows.withColumn("_first", first).withColumn("_record", record)
+    # Filters cannot be pushed below an explode, so this one-row explode keeps them from parsing again.
+    fenced = parsed.withColumn("_record", F.explode(F.array("_record")))
+    fields = (f"_record.{key} AS {column}" for key, column in FIELDS.items())
+    return fenced.selectExpr("* EXCEPT (_first, _record)", "_record IS NULL AS malformed", *fields)
 
 
-def parse_notifications(rows: DataFrame, text: str, fields: Mapping[str, str] = FIELDS) -> DataFrame:
+def parse_notifications(rows: DataFrame, text: str) -> DataFrame:
     """``parse_records`` for the notifications alone, valid or not. Texts that cannot be one are not parsed."""
     candidates = rows.where(json_text.may_mention(F.col(text), checks.NOTIFICATION_SERVICE))
-    return parse_records(candidates, text, fields).where(checks.is_notification())
+    return parse_records(candidates, text).where(checks.is_notification())
 
 
 def check_records(rows: DataFrame, text: str, fault: Column) -> DataFrame:
@@ -51,25 +52,29 @@ def check_records(rows: DataFrame, text: str, fault: Column) -> DataFrame:
     return parse_records(rows, text).withColumn("reason", F.when(F.col("malformed"), "malformed").otherwise(fault))
 
 
+@cache
+def _facts() -> dict[str, Column]:
+    fee, success = money.fee_value(F.col("chargefee")), checks.is_success()
+    start_ms, end_ms = stamps.stamp_millis(F.col("request_id")), stamps.stamp_millis(F.col("receive_notify_time"))
+    return {
+        "day": stamps.period(stamps.DAY),
+        "hour": stamps.period(stamps.HOUR),
+        "minute": stamps.period(stamps.MINUTE),
+        "start_ms": start_ms,
+        "end_ms": end_ms,
+        "duration_ms": end_ms - start_ms,
+        "fee": fee,
+        "success": success,
+        "amount": F.when(success, fee).otherwise(0.0),
+    }
+
+
 def with_facts(records: DataFrame) -> DataFrame:
     """Add time keys, times, ``fee``, ``success`` and ``amount`` (the fee of a success, else 0).
 
     A fact is only meaningful where its field passed its check. Unused ones are pruned from the plan.
     """
-    fee = money.fee_value(F.col("chargefee"))
-    success = checks.is_success()
-    return records.withColumns(
-        {
-            "day": stamps.period(stamps.DAY),
-            "hour": stamps.period(stamps.HOUR),
-            "minute": stamps.period(stamps.MINUTE),
-            "start_ms": stamps.stamp_millis(F.col("request_id")),
-            "end_ms": stamps.stamp_millis(F.col("receive_notify_time")),
-            "fee": fee,
-            "success": success,
-            "amount": F.when(success, fee).otherwise(0.0),
-        }
-    ).withColumn("duration_ms", F.col("end_ms") - F.col("start_ms"))
+    return records.withColumns(_facts())
 
 
 def valid_notifications(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from topupflow.functions.money import money_sum
 from topupflow.operators.totals import add_up
 
 
+@cache
 def measures() -> dict[str, Column]:
     """Aggregates over checked notifications, from which every metric picks its sums.
 

@@ -94,9 +94,10 @@ class WarmStartTotals(AggregationJob):
         return first_sightings(topic_notifications(messages).select(*self.archived.columns))
 
     def changes(self, updated: DataFrame) -> DataFrame:
-        # Narrowing the archive to the batch's orders first keeps it out of the anti-join's shuffle.
-        known = self.archived.read().where(on_days_of(updated)).join(updated, "request_id", "left_semi")
-        return self._totals(join_keys(updated, known, known.columns, "left_anti"), from_topic=True)
+        # Narrowing the archive to the batch's notifications first keeps it out of the anti-join's shuffle.
+        identity = self.archived.columns
+        known = join_keys(self.archived.read().where(on_days_of(updated)), updated, identity, "left_semi")
+        return self._totals(join_keys(updated, known, identity, "left_anti"), from_topic=True)
 
     def _store(self, updated: DataFrame, batch: int) -> None:
         with cached(updated):

@@ -2,13 +2,12 @@
 
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topupflow.functions import checks, stamps
+from topupflow.models.additive import AdditiveModel, ModelStore
 from topupflow.models.predictions import fit_failure_model, with_risk
-from topupflow.models.store import ModelStore
 from topupflow.operators.joins import join_keys
 from topupflow.operators.parallel import run_together
 from topupflow.operators.provinces import with_province
@@ -82,7 +81,7 @@ class OnlineFailureModel(MicroBatchJob):
             self._models.save(fit_failure_model(self.archived_orders))
 
     @cached_property
-    def _archive_model(self) -> PipelineModel:
+    def _archive_model(self) -> AdditiveModel:
         return self._models.load()
 
     def process(self, messages: DataFrame, batch: int) -> None:
@@ -113,5 +112,7 @@ class OnlineFailureModel(MicroBatchJob):
     def read(self) -> DataFrame:
         """The scored requests, each with whether its first answer was a failure; null while unanswered."""
         first = F.min(F.struct("end_ms", "message_id", "failed"))["failed"]
-        answers = self.outcomes.read().groupBy("request_id").agg(first.alias("failed"))
+        # Spark splits a hot id's requests over many tasks only if the join makes its own shuffle on both
+        # sides. Grouping by day as well keeps it from reusing the aggregation's.
+        answers = self.outcomes.read().groupBy(stamps.period(stamps.DAY), "request_id").agg(first.alias("failed"))
         return self.scores.read().join(answers, "request_id", "left").select(*self.scores.columns, "failed")
