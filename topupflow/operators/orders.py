@@ -1,24 +1,23 @@
 """From records to orders: an order is all the records that share a request id."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from topupflow.functions import stamps
+from topupflow.functions import checks, stamps
 
+# The start adds nothing to the key, but Spark sorts by a key's first eight bytes first, and those of
+# a request id are the same all day.
+ORDER_KEY = ("start_ms", "request_id")
 
-def by_order(records: DataFrame) -> GroupedData:
-    """Group facts by order, keeping ``start_ms`` and ``request_id``.
 
-    Aggregates combine on the map side, so an id stuck in redelivery costs one row per task. The start
-    adds nothing to the key, but Spark sorts by the first eight bytes first, and those of a request id
-    are the same all day.
-    """
-    return records.groupBy("start_ms", "request_id")
+def by_order(records: DataFrame, *within: Column) -> GroupedData:
+    """Group facts by order. Aggregates combine on the map side, so an id stuck in redelivery costs a row per task."""
+    return records.groupBy(*ORDER_KEY, *within)
 
 
 def collapse_copies(records: DataFrame, *columns: str) -> DataFrame:
     """One row per ``record_id`` with its order, the given columns and its number of ``copies``."""
-    return records.groupBy("record_id", "start_ms", "request_id", *columns).agg(F.count("*").alias("copies"))
+    return records.groupBy("record_id", *ORDER_KEY, *columns).agg(F.count("*").alias("copies"))
 
 
 def first_answers(notifications: DataFrame) -> DataFrame:
@@ -30,3 +29,20 @@ def first_answers(notifications: DataFrame) -> DataFrame:
         .select("request_id", "start_ms", "first.*")
         .withColumns({"day": stamps.period(stamps.DAY), "duration_ms": F.col("end_ms") - F.col("start_ms")})
     )
+
+
+def sent_orders(records: DataFrame) -> DataFrame:
+    """From requests and notifications, one row per order that has a request, answered or not.
+
+    ``province_code`` and ``fee`` are those of the request with the lowest ``record_id``. ``requested_at``
+    and ``answered_at`` say when the first record of each kind was logged, and ``end_ms`` is the earliest end.
+    """
+    answer = F.col("is_answer")
+    request = F.struct("record_id", "province_code", F.when(checks.has_fee(), F.col("fee")).alias("fee"))
+    orders = by_order(records).agg(
+        F.min(F.when(~answer, request)).alias("request"),
+        F.min(F.when(~answer, F.col("logged_at"))).alias("requested_at"),
+        F.min(F.when(answer, F.col("logged_at"))).alias("answered_at"),
+        F.min(F.when(answer, F.col("end_ms"))).alias("end_ms"),
+    )
+    return orders.where(F.col("request").isNotNull()).select("*", "request.province_code", "request.fee").drop("request")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.batch import modelling
-from topupflow.models import anomalies, demand, durations, explanations, factors
+from topupflow.models import anomalies, demand, durations, explanations, factors, survival
 from topupflow.sources.tables import DataFolder
 from topupflow.storage import scratch_folder
 
@@ -41,6 +41,12 @@ def duration_fast_slow_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.fast_slow_mixture(DataFolder(spark, data_dir).notifications)
 
 
+def answer_waiting_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated share of each province's orders still unanswered after each of six waits."""
+    data = DataFolder(spark, data_dir)
+    return survival.waiting_curves(data.sent_orders, data.history)
+
+
 def failure_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much each province, day and hour of day multiplies the failure rate."""
     return factors.failure_factors(DataFolder(spark, data_dir).notifications)

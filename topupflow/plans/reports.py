@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.operators.records import valid_notifications
-from topupflow.reports import arrivals, capacity, duplicates, failures, latency, quality, reconciliation, volume
+from topupflow.reports import (
+    arrivals,
+    billing,
+    capacity,
+    duplicates,
+    failures,
+    latency,
+    quality,
+    reconciliation,
+    volume,
+)
 from topupflow.sources.tables import DataFolder
 
 
@@ -72,6 +82,21 @@ def audit_sample_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.audit_sample(DataFolder(spark, data_dir).notifications)
 
 
+def daily_settlement_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each logging day books to and takes back from each province's account, with its balance."""
+    return billing.settlement_postings(DataFolder(spark, data_dir).notifications)
+
+
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province's sent but unanswered orders, and their fees, at the end of each logging day."""
+    return billing.open_backlog(DataFolder(spark, data_dir).sent_orders)
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of offsets that are missing from each shard of the topic."""
+    return arrivals.offset_gaps(DataFolder(spark, data_dir).table("topic_messages"))
+
+
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the notifications and money that reach the topic later than each of five waits."""
     return arrivals.delay_profile(DataFolder(spark, data_dir).topic_messages)
@@ -128,6 +153,11 @@ def slowest_recharges(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.slowest_orders(DataFolder(spark, data_dir).orders)
 
 
+def province_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each province's daily orders recharged within a minute, and its week's error budget."""
+    return latency.service_levels(DataFolder(spark, data_dir).orders)
+
+
 def province_peak_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's busiest 60 seconds of each day."""
     return capacity.busiest_minutes(DataFolder(spark, data_dir).orders)
@@ -143,6 +173,11 @@ def failure_code_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.code_ranking(DataFolder(spark, data_dir).notifications)
 
 
+def failure_code_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per failure code, how often an order that first failed with it is recharged after all."""
+    return failures.code_recovery(valid_notifications(DataFolder(spark, data_dir).history))
+
+
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of three or more failed orders in a province."""
     return failures.streaks(DataFolder(spark, data_dir).orders)

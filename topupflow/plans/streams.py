@@ -133,6 +133,12 @@ def stream_sliding_failure_alerts(spark: SparkSession, data_dir: str) -> DataFra
     return run.to_end(monitors.FailureAlerts(spark, run.output, run.data.dictionary))
 
 
+def stream_silent_province_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-minute slots in which a province answered at most half of the requests it was sent."""
+    run = _Run(spark, data_dir)
+    return run.to_end(monitors.SilenceAlerts(spark, run.output, run.data.dictionary))
+
+
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of one province's failures with one code, so that a burst makes a single ticket."""
     run = _Run(spark, data_dir)

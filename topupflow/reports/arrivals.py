@@ -1,4 +1,4 @@
-"""What the topic looked like over time: how late messages came, and what the live counters showed."""
+"""What the topic looked like over time: which messages came late or never, and what the counters showed."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topupflow.functions import checks, stamps
 from topupflow.functions.money import money_sum
+from topupflow.operators.ordered import integer_block, running_sums
 from topupflow.operators.provinces import with_province
 from topupflow.operators.records import parse_notifications, topic_notifications
 from topupflow.operators.reuse import materialize
@@ -33,6 +34,25 @@ def delay_profile(messages: DataFrame, waits: Sequence[int] = WAIT_SECONDS) -> D
     return delays.groupBy("day").agg(F.array(*by_wait).alias("waits")).select("day", F.inline("waits"))
 
 
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """Each run of offsets that a shard skips between two of its messages, where messages may have been lost.
+
+    A message opens a run at its offset and closes it at the next, so neighbours cancel out and only
+    the edges of gaps are left to be put in order.
+    """
+    offset = F.col("shard_offset")
+    both_edges = F.explode(F.create_map(F.lit(1), offset, F.lit(-1), offset + 1)).alias("change", "edge")
+    edges = messages.select("shard", both_edges).groupBy("shard", "edge").agg(F.sum("change").alias("change"))
+    gaps_begun = {"gap": (F.col("change") < 0).cast("int")}
+    return (
+        running_sums(edges.where(F.col("change") != 0), ["shard"], ["edge"], integer_block("edge"), gaps_begun)
+        .groupBy("shard", "gap")
+        .agg(F.min("edge").alias("from_offset"), F.max("edge").alias("until_offset"))
+        .select("shard", "from_offset", "until_offset", (F.col("until_offset") - F.col("from_offset")).alias("missing"))
+        .where(F.col("missing") > 0)
+    )
+
+
 def snapshot_history(messages: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Every province's running success count at the end of each hour in which an outcome arrived.
 

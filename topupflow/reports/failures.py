@@ -11,6 +11,7 @@ from topupflow.functions import stamps
 from topupflow.functions.money import money_sum
 from topupflow.operators.joins import join_keys
 from topupflow.operators.ordered import running_sums, with_range_blocks
+from topupflow.operators.orders import by_order
 from topupflow.operators.reuse import materialize
 from topupflow.operators.totals import outcome_totals
 
@@ -42,6 +43,27 @@ def code_ranking(notifications: DataFrame) -> DataFrame:
     )
 
 
+def code_recovery(notifications: DataFrame) -> DataFrame:
+    """Per failure code, how many orders that first failed with it were recharged in the end, and how much later.
+
+    A code whose orders mostly recover is worth waiting out before the customer is refunded.
+    """
+    in_sequence = F.struct("end_ms", "record_id", "success", "bussiness_rst", "fee")
+    orders = by_order(notifications).agg(F.min(in_sequence).alias("first"), F.max(in_sequence).alias("last"))
+    recovered = F.col("last.success")
+    return (
+        orders.where(~F.col("first.success"))
+        .groupBy(F.col("first.bussiness_rst").alias("result_code"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(recovered).alias("recovered"),
+            (F.count_if(recovered) / F.count("*")).alias("recovery_rate"),
+            money_sum(F.when(recovered, F.col("last.fee"))).alias("recovered_amount"),
+            F.avg(F.when(recovered, F.col("last.end_ms") - F.col("first.end_ms"))).alias("mean_recovery_ms"),
+        )
+    )
+
+
 def streaks(orders: DataFrame, min_length: int = 3) -> DataFrame:
     """Unbroken runs of a province's failed orders, in request id order.
 
@@ -144,9 +166,8 @@ def correlated_provinces(
         correlation = series.corr(min_periods=min_hours).to_numpy()
         belongs_here = (tile[:, None] != tile) | (tile_pair[0] == tile_pair[1])
         a, b = np.nonzero(np.triu((correlation > min_correlation) & belongs_here, 1))
-        return pd.DataFrame(
-            {"province_a": names[a], "province_b": names[b], "shared_hours": shared[a, b], "correlation": correlation[a, b]}
-        )
+        pairs = pd.DataFrame({"province_a": names[a], "province_b": names[b]})
+        return pairs.assign(shared_hours=shared[a, b], correlation=correlation[a, b])
 
     return (
         rates.withColumn("tile", F.pmod(F.xxhash64("province"), F.lit(tiles)))

@@ -1,8 +1,9 @@
 """How long recharges take."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topupflow.functions import stamps
 from topupflow.operators.joins import join_keys
 from topupflow.operators.ordered import integer_block, running_sums, top_rows
 
@@ -63,3 +64,22 @@ def slowest_orders(orders: DataFrame, places: int = 5) -> DataFrame:
     waits = orders.select("province", "day", "request_id", "duration_ms", "success")
     slowest = top_rows(waits, ["province", "day"], [F.desc("duration_ms"), "request_id"], places)
     return slowest.select("province", "day", "place", "request_id", "duration_ms", "success")
+
+
+def service_levels(orders: DataFrame, within_ms: int = stamps.MINUTE_MS, target: float = 0.85) -> DataFrame:
+    """Per province and day, the orders whose first answer was a success in time, and the use of the error budget.
+
+    ``week_budget_used`` is the share of the last seven calendar days' orders that missed, over the share
+    that ``target`` lets miss. Above 1 the province is in breach. A negative duration counts as in time.
+    """
+    in_time = F.col("success") & (F.col("duration_ms") <= within_ms)
+    week = Window.partitionBy("province").orderBy("day_number").rangeBetween(-6, 0)
+    missed_share = 1 - F.sum("in_time").over(week) / F.sum("orders").over(week)
+    return (
+        orders.groupBy("province", "day")
+        .agg(F.count("*").alias("orders"), F.count_if(in_time).alias("in_time"))
+        .withColumn("day_number", stamps.day_number())
+        .withColumn("attainment", F.col("in_time") / F.col("orders"))
+        .withColumn("week_budget_used", missed_share / (1 - target))
+        .drop("day_number")
+    )

@@ -4,10 +4,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topupflow.operators.orders import first_answers
+from topupflow.operators.orders import first_answers, sent_orders
 from topupflow.operators.parallel import spread
 from topupflow.operators.provinces import load_dictionary, with_province
-from topupflow.operators.records import RECORD_SCHEMA, valid_notifications
+from topupflow.operators.records import RECORD_SCHEMA, requests_and_notifications, valid_notifications
 from topupflow.sources.topic import MESSAGE_SCHEMA, ParquetTopic
 
 SCHEMAS = {
@@ -61,3 +61,8 @@ class DataFolder:
     def orders(self) -> DataFrame:
         """The archive's orders as first answered, with their province."""
         return with_province(first_answers(valid_notifications(self.history)), self.dictionary)
+
+    @property
+    def sent_orders(self) -> DataFrame:
+        """The archive's orders as requested, answered or not, with their province."""
+        return with_province(sent_orders(requests_and_notifications(self.history)), self.dictionary)

@@ -8,7 +8,7 @@ from topupflow.functions.money import money_sum
 from topupflow.functions.sketches import order_sketch
 from topupflow.operators.ordered import merge_spans
 from topupflow.operators.provinces import with_province
-from topupflow.operators.records import parse_records, topic_notifications
+from topupflow.operators.records import parse_records, requests_and_notifications, topic_notifications
 from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable, latest
 from topupflow.streaming.job import AggregationJob, MicroBatchJob
 
@@ -68,6 +68,36 @@ class FailureAlerts(AggregationJob):
         )
 
 
+class SilenceAlerts(AggregationJob):
+    """The ten-minute slots in which a province answers at most ``max_share`` of the requests it is sent.
+
+    A gateway that is down may report no failures at all, which no failure rate shows. Both kinds of
+    message count in the slot of their order's start, so answers that catch up withdraw the alert.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, dictionary: DataFrame, max_share: float = 0.5, min_requests: int = 2
+    ):
+        super().__init__(spark, output)
+        self.dictionary = dictionary
+        self.table = KeyedTable(
+            spark,
+            f"{output}/silence_alerts",
+            "province string, slot_start string, requests bigint, answers bigint",
+            latest(["province", "slot_start"]),
+            keep=(F.col("requests") >= min_requests) & (F.col("answers") <= max_share * F.col("requests")),
+        )
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        return (
+            with_province(requests_and_notifications(parse_records(messages, "payload")), self.dictionary)
+            .withColumn("started_at", stamps.from_millis(F.col("start_ms")))
+            .groupBy("province", F.window("started_at", "10 minutes"))
+            .agg(F.count_if(~F.col("is_answer")).alias("requests"), F.count_if("is_answer").alias("answers"))
+            .withColumn("slot_start", stamps.format_time(F.col("window.start"), stamps.MINUTE))
+        )
+
+
 class HourlyHealth(AggregationJob):
     """Estimates of each hour's different orders and 95th percentile of duration, from state of bounded size."""
 
