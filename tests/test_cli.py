@@ -4,15 +4,23 @@ import os
 import signal
 import threading
 import time
+from datetime import UTC, datetime
 
 import pytest
 
 from tests.hostile import DICTIONARY, hostile_tables
-from tests.support import assert_as_stated, write_data_folder
-from topupflow import cli
+from tests.support import assert_as_stated, assert_rows, sql_rows, write_data_folder
+from topupflow.cli.commands import main
+from topupflow.cli.jobs import BATCH_JOBS, STREAM_JOBS
 from topupflow.plans.catalog import PLANS
 from topupflow.streaming.job import StreamJob
 
+PREREQUISITES = {
+    "backfill_daily_totals": "publish_daily_totals",
+    "score_failure_risk": "train_failure_risk",
+    "score_waiting_time": "train_waiting_time",
+}
+
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
@@ -25,16 +33,16 @@ def data_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def run(data_dir, tmp_path):
-    def main(command: str) -> None:
+    def with_inputs(command: str) -> None:
         common = f"--data {data_dir} --dictionary {data_dir}/provinces.txt --output {tmp_path}/out"
         stream = f"--source {data_dir}/topic_messages.parquet --progress {tmp_path}/progress"
-        cli.main(f"{command} {common} {stream if command.startswith('stream') else ''}".split())
+        main(f"{command} {common} {stream if command.startswith('stream') else ''}".split())
 
-    return main
+    return with_inputs
 
 
 def test_list_describes_every_plan(capsys):
-    cli.main(["list"])
+    main(["list"])
     lines = capsys.readouterr().out.splitlines()
     assert [line.partition(": ")[0] for line in lines] == list(PLANS)
     assert all(line.endswith(".") for line in lines)
@@ -64,7 +72,7 @@ def test_a_live_stream_ends_its_batch_and_stops_on_a_termination_signal(spark, r
     assert (tmp_path / "progress" / "checkpoint" / "commits" / "0").exists() and not spark.streams.active
 
 
-@pytest.mark.parametrize("job", cli.STREAM_JOBS)
+@pytest.mark.parametrize("job", STREAM_JOBS)
 def test_every_stream_job_can_be_set_up(run, monkeypatch, job):
     paces = []
     monkeypatch.setattr(StreamJob, "run", lambda self, topic, progress, pace, stop: paces.append(pace))
@@ -72,14 +80,31 @@ def test_every_stream_job_can_be_set_up(run, monkeypatch, job):
     assert [(pace.shard_cap, pace.drain) for pace in paces] == [(30, True)]
 
 
-@pytest.mark.parametrize("job", cli.BATCH_JOBS)
+@pytest.mark.parametrize("job", [job for job in BATCH_JOBS if job not in PREREQUISITES.values()])
 def test_every_batch_job_writes_a_table(run, tmp_path, job):
-    if job == "backfill_daily_totals":
-        run("batch publish_daily_totals --cutoff 2024-02-26")
-    run(f"batch {job} --cutoff 2024-02-26 --before 2024-02-01")
-    assert list((tmp_path / "out").rglob("*.parquet"))
+    for step in filter(None, (PREREQUISITES.get(job), job)):
+        earlier_files = set(tmp_path.rglob("*.parquet"))
+        run(f"batch {step} --cutoff 2024-02-26 --before 2024-02-01")
+        assert set(tmp_path.rglob("*.parquet")) - earlier_files
+
+
+def test_log_files_are_validated_like_the_table_of_their_lines(spark, run, data_dir, tmp_path):
+    run(f"batch validate_logs --logs {data_dir}/logs")
+    stored = spark.read.parquet(f"{tmp_path}/out")
+    rejected = stored.where("verdict = 'quarantined'").select("line")
+    assert_rows(rejected, sql_rows(data_dir, "SELECT line FROM logs WHERE NOT countable"))
+    assert stored.select("line_id").distinct().count() == stored.count()
+
+
+def test_a_log_file_is_loaded_under_the_date_it_was_last_changed(spark, run, data_dir, tmp_path):
+    landed = datetime(2024, 3, 11, 0, 30, tzinfo=UTC).timestamp()
+    os.utime(f"{data_dir}/logs/all.json", (landed, landed))
+    for _ in range(2):
+        run(f"batch merge_loads --logs {data_dir}/logs")
+    applied = spark.read.json(f"{tmp_path}/out/applied_loads")
+    assert_rows(applied, sql_rows(data_dir, "SELECT '2024-03-11', count(*) FROM counted"))
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(SystemExit, match="--dictionary"):
-        cli.main(f"stream failures --source topic --output {tmp_path}/out --progress {tmp_path}/progress".split())
+        main(f"stream failures --source topic --output {tmp_path}/out --progress {tmp_path}/progress".split())

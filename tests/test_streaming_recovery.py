@@ -52,6 +52,7 @@ ANY_ORDER = {
     "stream_topic_archive": plain(landing.TopicArchive),
     "stream_orders_per_interval": plain(monitors.Throughput),
     "stream_sliding_failure_alerts": named(monitors.FailureAlerts),
+    "stream_silent_province_alerts": named(monitors.SilenceAlerts),
     "stream_failure_bursts": named(monitors.FailureBursts),
     "stream_deduplicated_hourly_totals": plain(orders.DeduplicatedHourlyTotals),
     "stream_warm_start_totals": warm_start,

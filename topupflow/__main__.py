@@ -1,3 +1,3 @@
-from topupflow.cli import main
+from topupflow.cli.commands import main
 
 main()

@@ -1,13 +1,15 @@
 """Jobs that train the predictive models, score orders with the stored ones, and publish forecasts."""
 
+from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topupflow.functions import stamps
 from topupflow.models import demand, predictions
 from topupflow.models.additive import ModelStore
-from topupflow.sinks.tables import AppendTable
+from topupflow.sinks.tables import AppendTable, DayTable
 
 
 def _starts_before(day: date) -> Column:
@@ -15,36 +17,51 @@ def _starts_before(day: date) -> Column:
     return F.col("request_id") < f"{day:%Y%m%d}"
 
 
-class FailureRisk:
-    """The model of how likely an order is to fail, stored in ``<output>/failure_model``."""
+class StoredModel(ABC):
+    """A model of orders whose versions are kept in ``<output>/<name>`` and whose scores in ``<name>_scores``."""
+
+    name: str
 
     def __init__(self, spark: SparkSession, output: str):
-        self.store = ModelStore(spark, f"{output}/failure_model")
+        self.store = ModelStore(spark, f"{output}/{self.name}")
+
+    @abstractmethod
+    def train(self, orders: DataFrame, before: date) -> None:
+        """Store a new version, fitted to the orders that start before the given day."""
+
+    @abstractmethod
+    def score(self, orders: DataFrame, since: date) -> DataFrame:
+        """The newest version's prediction for each order from the given day on, beside what really happened."""
+
+    def publish_scores(self, orders: DataFrame, since: date) -> None:
+        """Store the scores by order day, in place of those days' earlier scores."""
+        scores = self.score(orders, since).withColumn("day", stamps.period(stamps.DAY))
+        DayTable(orders.sparkSession, f"{self.store.path}_scores", scores.schema.toDDL()).replace_days(scores)
+
+
+class FailureRisk(StoredModel):
+    """How likely an order is to fail."""
+
+    name = "failure_model"
 
     def train(self, orders: DataFrame, before: date) -> None:
         self.store.save(predictions.fit_failure_model(orders.where(_starts_before(before))))
 
     def score(self, orders: DataFrame, since: date) -> DataFrame:
-        """The ``risk`` of each order from ``since`` on by the newest stored model, beside whether it failed."""
         scored = predictions.with_risk(orders.where(~_starts_before(since)), self.store.load())
         return scored.select("request_id", "province", (~F.col("success")).alias("failed"), "risk")
 
 
-class WaitingTime:
-    """The model of how long an order waits, stored in ``<output>/duration_model``.
+class WaitingTime(StoredModel):
+    """How long an order waits. Orders that do not end after they start have a wrong clock and are left out."""
 
-    Orders that do not end after they start have a wrong clock and are left out.
-    """
-
-    def __init__(self, spark: SparkSession, output: str):
-        self.store = ModelStore(spark, f"{output}/duration_model")
+    name = "duration_model"
 
     def train(self, orders: DataFrame, before: date) -> None:
         earlier = orders.where(_starts_before(before) & (F.col("duration_ms") > 0))
         self.store.save(predictions.fit_duration_model(earlier))
 
     def score(self, orders: DataFrame, since: date) -> DataFrame:
-        """``predicted_ms`` of each order from ``since`` on by the newest stored model, beside its real wait."""
         later = orders.where(~_starts_before(since) & (F.col("duration_ms") > 0))
         scored = predictions.with_predicted_duration(later, self.store.load())
         return scored.select("request_id", "province", "duration_ms", "predicted_ms")

@@ -64,6 +64,11 @@ def from_millis(millis: Column) -> Column:
     return _epoch() + F.expr("INTERVAL '0.001' SECOND") * millis
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone as the platform's clock shows it, to the millisecond."""
+    return from_millis(F.unix_millis(instant))
+
+
 def stamp_millis(text: Column) -> Column:
     """Milliseconds from 1970 to the stamp that ``text`` begins with; arbitrary if there is no stamp."""
     day = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow import storage
+from topupflow.functions import stamps
 from topupflow.operators.parallel import run_together, spread
 
 
@@ -17,9 +18,17 @@ class LogInputs(NamedTuple):
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``line`` of every line under a folder of JSON text files, blank lines included."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return spread(lines.select("_metadata.file_name", F.col("value").alias("line")))
+    """Every line under a folder of JSON text files, blank ones too, in the layout of the ``log_lines`` table.
+
+    ``line_id`` is unique within one reading, and ``landed_at`` is the file's modification time in UTC.
+    """
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        "_metadata.file_name",
+        stamps.in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        F.col("value").alias("line"),
+    )
+    return spread(lines)
 
 
 def read_dictionary_file(spark: SparkSession, path: str) -> DataFrame:

@@ -67,6 +67,6 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         (F.shiftleft("offset", _SHARD_BITS) + F.col("partition")).alias("message_id"),
         F.col("partition").cast("bigint").alias("shard"),
         F.col("offset").alias("shard_offset"),
-        stamps.from_millis(F.unix_millis("timestamp")).alias("arrived_at"),
+        stamps.in_utc(F.col("timestamp")).alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )
