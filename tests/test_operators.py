@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -9,10 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_as_stated, assert_rows
-from topupflow.operators.ordered import merge_spans, running_sums
+from topupflow.operators.ordered import merge_spans, running_sums, with_places
 from topupflow.operators.provinces import with_province
 from topupflow.operators.records import parse_records, valid_notifications
 from topupflow.operators.reuse import local_table, lookup_table
+from topupflow.operators.totals import different_ids
 from topupflow.plans import reports
 from topupflow.reports import failures, volume
 from topupflow.sources.tables import DataFolder
@@ -59,6 +61,20 @@ def test_spans_unite_as_in_one_sorted_sweep(spark, drawn):
     assert_rows(merge_spans(rows, ["name"], 5, [F.sum("size").alias("size")]), expected)
 
 
+@few_examples
+@given(st.lists(st.tuples(groups, st.integers(-130, 130) | st.sampled_from([-(2**63), 2**63 - 1])), min_size=30))
+def test_ids_are_counted_once_whatever_their_sign_and_size(spark, drawn):
+    counted = different_ids(local_table(spark, drawn * 2, "name string, id bigint"), ["name"], "id", "ids")
+    assert_rows(counted, Counter(name for name, _ in set(drawn)).items())
+
+
+@pytest.mark.parametrize("max_single_task_rows", [0, 1000])
+def test_places_are_the_same_in_one_task_and_in_many(spark, max_single_task_rows):
+    names = [None, "", *(f"{number:03}" for number in range(200))]
+    rows = local_table(spark, [(name,) for name in reversed(names)], "name string")
+    assert_rows(with_places(rows, ["name"], max_single_task_rows), zip(names, itertools.count(1)))
+
+
 @pytest.mark.parametrize("plan", ["failure_streaks", "failure_code_ranking"])
 def test_results_hold_when_each_province_is_split_into_many_ranges(spark, data, plan):
     session = spark.newSession()

@@ -1,6 +1,9 @@
-"""Tables, scratch space and the database mirror. The database is Spark's bundled Derby, inside the test's JVM."""
+"""Tables, scratch space and the database mirrors. JDBC goes to Spark's bundled Derby, inside the test's JVM."""
 
+import json
+import time
 import uuid
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,12 +12,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.hostile import hostile_tables
-from tests.support import assert_rows, write_data_folder
+from tests.support import assert_rows, sql_rows, write_data_folder
 from topupflow import storage
 from topupflow.batch import log_reports
 from topupflow.operators.reuse import local_table
 from topupflow.sinks import keyed
-from topupflow.sinks.jdbc import Database
+from topupflow.sinks.databases import open_database
 from topupflow.sinks.journal import Journal
 from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable, latest, summed
 from topupflow.sinks.tables import AppendTable
@@ -33,7 +36,28 @@ def counts(spark):
 
 @pytest.fixture
 def database():
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    return open_database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", names={"failures": "wall_failures"})
+
+
+@pytest.fixture
+def redis(tmp_path_factory):
+    """A Redis mirror whose client notes each command in a file, and a function that replays them into hashes."""
+    folder = tmp_path_factory.mktemp("commands")
+
+    def hset(name, mapping):
+        (folder / f"{time.time_ns()}-{uuid.uuid4().hex}").write_text(json.dumps([name, mapping]))
+
+    def hashes():
+        content = {}
+        for name, mapping in (json.loads(path.read_text()) for path in sorted(folder.iterdir())):
+            content.setdefault(name, {}).update(mapping)
+        return content
+
+    def connect(url):
+        return nullcontext(SimpleNamespace(hset=hset))
+
+    names = {"daily_amount": "wall_amount"}
+    return open_database("redis://cache.example/0", names=names, fields_per_command=2, connect=connect), hashes
 
 
 def test_an_unfinished_write_is_not_read_and_a_repeated_one_is_skipped(spark, counts, tmp_path):
@@ -123,14 +147,14 @@ def test_the_database_upserts_by_key_with_null_as_a_key(spark, counts, database)
     for rows in (counts(a=1, b=2), unnamed, counts(b=5), unnamed):
         database.upsert(rows, "counts", ["name"])
     assert_rows(database.read(spark, "counts"), [("a", 1), ("b", 5), (None, 7)])
-    database.replace(counts(z=1), "counts")
+    database.upsert(counts(z=1), "counts", keys=())
     assert_rows(database.read(spark, "counts"), [("z", 1)])
 
 
 def test_a_failed_database_change_leaves_the_table_as_it_was(spark, counts, database):
-    database.replace(counts(a=1), "counts")
+    database.upsert(counts(a=1), "counts", keys=())
     with pytest.raises(Py4JJavaError):
-        database.replace(counts(b=2).withColumn("no_such_column", F.lit(1)), "counts")
+        database.upsert(counts(b=2).withColumn("no_such_column", F.lit(1)), "counts", keys=())
     assert_rows(database.read(spark, "counts"), [("a", 1)])
 
 
@@ -152,3 +176,32 @@ def test_jobs_mirror_their_tables_into_the_database(spark, database, tmp_path):
         reports.run_on_lines(data.log_lines, data.table("province_lines"), run_id)
     appended = reports.tables[log_reports.FAILURE_RATE].read_labelled()
     assert_rows(database.read(spark, "province_failure_rate"), appended.collect())
+
+
+def test_the_database_keeps_an_empty_key_apart_from_null(spark, database):
+    for name in ("", None, ""):
+        database.upsert(local_table(spark, [(name, 1)], COUNTS), "counts", ["name"])
+    assert_rows(database.read(spark, "counts"), [("", 1), (None, 1)])
+
+
+def test_unknown_databases_and_unsafe_table_names_are_refused(counts, database):
+    with pytest.raises(ValueError, match="jdbc:"):
+        open_database("mysql://db.example/recharge")
+    with pytest.raises(ValueError, match="table name"):
+        database.upsert(counts(a=1), "counts; --", ["name"])
+
+
+def test_redis_holds_running_totals_that_a_replayed_batch_does_not_raise(spark, redis, tmp_path):
+    data = DataFolder(spark, write_data_folder(tmp_path / "data", **hostile_tables(seed=6, orders=100)))
+    mirror, hashes = redis
+    mirrored = [metrics.DAILY_AMOUNT, metrics.PROVINCE_RATES, metrics.NATIONAL_TOTALS]
+    job = counters.CounterJob(spark, f"{tmp_path}/live", mirrored, data.dictionary, mirror)
+    for batch in (0, 1, 1):
+        job.process(data.topic_messages.where(F.col("message_id") % 2 == batch), batch)
+
+    stored = hashes()
+    amounts = sql_rows(data.path, "SELECT day, sum(trunc(amount))::BIGINT FROM live GROUP BY day")
+    assert stored["wall_amount"] == dict(amounts)
+    assert json.loads(stored["national_totals"]["total"]) == job.tables["national_totals"].read().first().asDict()
+    orders = sql_rows(data.path, "SELECT coalesce(province, '(none)'), count(*) FROM outcomes GROUP BY province")
+    assert {name: json.loads(value)["orders"] for name, value in stored["province_rates"].items()} == dict(orders)

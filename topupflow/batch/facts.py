@@ -55,9 +55,7 @@ class FactTable:
 def order_states(history: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per order, decided by its latest notification or, without any, by its first request."""
     answer = F.col("is_answer")
-    records = requests_and_notifications(history).withColumns(
-        {"end_ms": F.when(answer, F.col("end_ms")), "fee": F.when(answer | checks.has_fee(), F.col("fee"))}
-    )
+    records = requests_and_notifications(history)
     # Requests have a null end and so sort below every notification.
     precedence = F.when(answer, F.col("record_id")).otherwise(F.bitwise_not("record_id"))
     orders = by_order(collapse_copies(records, "is_answer", "end_ms", "province_code", "fee", "success")).agg(

@@ -21,7 +21,7 @@ from topupflow.operators.provinces import load_dictionary, with_province
 from topupflow.operators.records import check_records, with_facts
 from topupflow.operators.tally import tally
 from topupflow.operators.totals import add_up
-from topupflow.sinks.jdbc import Database
+from topupflow.sinks.databases import Database
 from topupflow.sinks.tables import AppendTable
 from topupflow.sources.text_files import LogInputs, read_dictionary_file, read_log_folder
 
@@ -34,6 +34,7 @@ class ReportMismatch(RuntimeError):
 class Report:
     table: str
     schema: str
+    """The table's columns, of which the first is its key."""
     period_width: int
     """How many leading characters of the request id the report tells apart."""
     build: Callable[[DataFrame], DataFrame]
@@ -148,7 +149,7 @@ class LogReportJob:
         self.tables[report].append(rows, run_id)
         if self.database:
             stored = self.read(report, run_id).withColumn("run_id", F.lit(run_id))
-            self.database.upsert(stored, f"province_{report.table}", ["run_id"])
+            self.database.upsert(stored, f"province_{report.table}", ["run_id", stored.columns[0]])
 
     def read(self, report: Report, run_id: str) -> DataFrame:
         return self.tables[report].read([run_id])

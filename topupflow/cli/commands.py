@@ -1,6 +1,7 @@
 """Run the recharge analytics jobs from the command line or through spark-submit."""
 
 import argparse
+import logging
 import signal
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -52,10 +53,11 @@ def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--data", help="folder with the platform's Parquet tables")
     inputs.add_argument("--dictionary", help="text file of 'code name' lines")
+    inputs.add_argument("--verbose", action="store_true", help="also log every table that is written")
     writing = argparse.ArgumentParser(add_help=False, parents=[inputs])
     writing.add_argument("--output", required=True, help="folder for the job's tables")
     mirrored = argparse.ArgumentParser(add_help=False, parents=[writing])
-    mirrored.add_argument("--database", help="TOML file naming a JDBC database that counters and reports are copied to")
+    mirrored.add_argument("--database", help="TOML file naming a JDBC or Redis mirror for counters and reports")
 
     parser = argparse.ArgumentParser(prog="topupflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -103,4 +105,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, plan in PLANS.items():
             print(f"{name}: {plan.__doc__}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("topupflow").setLevel(logging.DEBUG if args.verbose else logging.INFO)
         args.run(Options(SparkSession.getActiveSession() or build_session(f"topupflow {args.command}"), args))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.batch.dictionary import open_dictionary
 from topupflow.operators.provinces import load_dictionary
-from topupflow.sinks.jdbc import Database
+from topupflow.sinks.databases import Database, open_database
 from topupflow.sources.tables import DataFolder
 from topupflow.sources.text_files import read_dictionary_file, read_log_folder
 from topupflow.sources.topic import KafkaTopic, ParquetTopic, Topic
@@ -59,7 +59,7 @@ class Options:
 
     @property
     def database(self) -> Database | None:
-        return Database(**tomllib.loads(Path(self.args.database).read_text())) if self.args.database else None
+        return open_database(**tomllib.loads(Path(self.args.database).read_text())) if self.args.database else None
 
     def open_dictionary(self) -> DataFrame:
         """The dictionary file's entries for a streaming job, with its rejected lines stored under the output."""

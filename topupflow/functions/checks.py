@@ -18,8 +18,9 @@ SUCCESS_RESULT = "0000"
 
 
 def _is_service(name: str) -> Column:
+    """Comparing byte lengths first keeps out the letters of other scripts that lower-case to ASCII."""
     service = F.col("service_name")
-    return service.isNotNull() & service.rlike(rf"(?i)^{name}\z")
+    return service.isNotNull() & (F.octet_length(service) == len(name)) & (F.lower(service) == name.lower())
 
 
 @cache
@@ -46,6 +47,17 @@ def has_end() -> Column:
     return notify_time.isNotNull() & stamps.is_stamp(notify_time)
 
 
+@cache
+def ends_before_start() -> Column:
+    """For a record with both times. Stamps sort as text, so a filter on this needs no durations."""
+    return F.col("receive_notify_time") < stamps.period(stamps.STAMP)
+
+
+@cache
+def ends_after_start() -> Column:
+    return F.col("receive_notify_time") > stamps.period(stamps.STAMP)
+
+
 @cache
 def has_minute() -> Column:
     """The request id is long enough to cut a minute key from, whatever its characters."""

@@ -5,12 +5,14 @@ plain millisecond counts. The session's time zone never shifts a result.
 """
 
 from datetime import date
+from functools import cache
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Number of leading characters of a stamp that name each period.
-MONTH, DAY, HOUR, MINUTE, SECOND, STAMP = 6, 8, 10, 12, 14, 17
+YEAR, MONTH, DAY, HOUR, MINUTE, SECOND, STAMP = 4, 6, 8, 10, 12, 14, 17
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
@@ -70,10 +72,17 @@ def in_utc(instant: Column) -> Column:
 
 
 def stamp_millis(text: Column) -> Column:
-    """Milliseconds from 1970 to the stamp that ``text`` begins with; arbitrary if there is no stamp."""
-    day = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)).try_cast("date")
-    hour, minute, millis = (text.substr(*digits).try_cast("bigint") for digits in ((9, 2), (11, 2), (13, 5)))
-    return F.unix_date(day).cast("bigint") * DAY_MS + hour * HOUR_MS + minute * MINUTE_MS + millis
+    """Milliseconds from 1970 to the stamp that ``text`` begins with; arbitrary if there is no stamp.
+
+    The stamp is read as one number and taken apart by division, which is far cheaper than cutting text.
+    """
+    number = text.substr(1, STAMP).try_cast("bigint")
+    year, month, day, hour, minute, millis = (
+        _whole_quotient(number, F.lit(10 ** (STAMP - end))) % 10 ** (end - begin)
+        for begin, end in pairwise((0, YEAR, MONTH, DAY, HOUR, MINUTE, STAMP))
+    )
+    first_of_month = F.add_months(_epoch(), ((year - 1970) * 12 + month - 1).cast("int"))
+    return (F.unix_date(first_of_month) + day - 1) * DAY_MS + hour * HOUR_MS + minute * MINUTE_MS + millis
 
 
 def slot_number(millis: Column, length_ms: int) -> Column:
@@ -81,11 +90,13 @@ def slot_number(millis: Column, length_ms: int) -> Column:
     return F.floor(millis / length_ms)
 
 
+@cache
 def day_number(day: str = "day") -> Column:
     """Days from 1970 to a ``yyyyMMdd`` key, for calendar arithmetic."""
     return slot_number(stamp_millis(F.rpad(day, STAMP, "0")), DAY_MS)
 
 
+@cache
 def hour_number(hour: str = "hour") -> Column:
     """Hours from 1970 to a ``yyyyMMddHH`` key, for clock arithmetic."""
     return slot_number(stamp_millis(F.rpad(hour, STAMP, "0")), HOUR_MS)

@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topupflow.functions import checks
 from topupflow.operators.joins import join_keys
 from topupflow.operators.reuse import cached, lookup_table
 
@@ -22,7 +23,7 @@ _MIN_WEIGHT = 1e-300
 
 
 def _histogram(notifications: DataFrame) -> DataFrame:
-    counts = notifications.groupBy("province", "duration_ms").count().where(F.col("duration_ms") > 0)
+    counts = notifications.where(checks.ends_after_start()).groupBy("province", "duration_ms").count()
     return counts.select("province", F.log("duration_ms").alias("value"), "count")
 
 

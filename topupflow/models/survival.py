@@ -28,7 +28,8 @@ def waiting_curves(sent: DataFrame, history: DataFrame, waits: Sequence[int] = W
         .where(F.col("waited_ms") >= 0)
     )
     orders = F.col("answered") + F.col("unanswered")
-    steps = running_sums(histogram, ["province"], [F.desc("waited_ms")], -integer_block("waited_ms"), {"waiting": orders})
+    longest_first = [F.desc("waited_ms")]
+    steps = running_sums(histogram, ["province"], longest_first, -integer_block("waited_ms"), {"waiting": orders})
     points = []
     for wait in waits:
         answered = F.when(F.col("waited_ms") <= wait * 1000, F.col("answered")).otherwise(0)

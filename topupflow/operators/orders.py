@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from topupflow.functions import checks, stamps
+from topupflow.functions import stamps
 
 # The start adds nothing to the key, but Spark sorts by a key's first eight bytes first, and those of
 # a request id are the same all day.
@@ -38,11 +38,11 @@ def sent_orders(records: DataFrame) -> DataFrame:
     and ``answered_at`` say when the first record of each kind was logged, and ``end_ms`` is the earliest end.
     """
     answer = F.col("is_answer")
-    request = F.struct("record_id", "province_code", F.when(checks.has_fee(), F.col("fee")).alias("fee"))
+    request = F.struct("record_id", "province_code", "fee")
     orders = by_order(records).agg(
         F.min(F.when(~answer, request)).alias("request"),
         F.min(F.when(~answer, F.col("logged_at"))).alias("requested_at"),
         F.min(F.when(answer, F.col("logged_at"))).alias("answered_at"),
-        F.min(F.when(answer, F.col("end_ms"))).alias("end_ms"),
+        F.min("end_ms").alias("end_ms"),
     )
-    return orders.where(F.col("request").isNotNull()).select("*", "request.province_code", "request.fee").drop("request")
+    return orders.where("request IS NOT NULL").select("*", "request.province_code", "request.fee").drop("request")

@@ -20,7 +20,7 @@ def split_entries(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's entry and ``status``: ``active``, ``overridden`` by a later line, or ``rejected``."""
     entries = split_entries(lines)
-    last_lines = entries.groupBy("code").agg(F.max("line_no").alias("line_no")).select("line_no", F.lit(1).alias("last"))
+    last_lines = entries.groupBy("code").agg(F.max("line_no").alias("line_no"), F.lit(True).alias("last")).drop("code")
     status = F.when(F.col("code").isNull(), "rejected").when(F.col("last").isNull(), "overridden").otherwise("active")
     return entries.join(last_lines, "line_no", "left").withColumn("status", status).drop("last")
 

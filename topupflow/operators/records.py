@@ -98,6 +98,14 @@ def countable_records(records: DataFrame) -> DataFrame:
 
 
 def requests_and_notifications(records: DataFrame) -> DataFrame:
-    """Requests that have a start, and valid notifications; ``is_answer`` marks the notifications."""
+    """Requests that have a start, and valid notifications; ``is_answer`` marks the notifications.
+
+    A request's end is null, and so is its fee unless it is numeric.
+    """
+    answer = checks.is_notification()
     usable = records.where(checks.is_valid_notification() | (checks.is_request() & checks.has_start()))
-    return with_facts(usable).withColumn("is_answer", checks.is_notification())
+    trusted = {
+        "receive_notify_time": F.when(answer, F.col("receive_notify_time")),
+        "chargefee": F.when(answer | checks.has_fee(), F.col("chargefee")),
+    }
+    return with_facts(usable.withColumns({**trusted, "is_answer": answer}))

@@ -18,6 +18,17 @@ def outcome_totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def different_ids(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
+    """The exact number of different integer ids per key, in column ``name``.
+
+    Each run of 64 ids is shuffled as one bit mask, so ids that were given out in sequence cost a
+    small part of what ``count_distinct`` moves, and scattered ones no more.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(id_column).bitwiseAND(63).cast("int"))
+    masks = rows.groupBy(*keys, F.shiftright(id_column, 6)).agg(F.bit_or(bit).alias("_mask"))
+    return masks.groupBy(*keys).agg(F.sum(F.bit_count("_mask")).alias(name))
+
+
 def add_up(totals: DataFrame, keys: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
     """Sum partial totals per key, under their own names. Doubles are money; empty sums are 0."""
     types = dict(totals.dtypes)

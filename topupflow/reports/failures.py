@@ -119,14 +119,15 @@ def incidents(notifications: DataFrame, min_failures: int = 2) -> DataFrame:
     slot_ms = OUTAGE_SLOT_MINUTES * stamps.MINUTE_MS
     failed = ~F.col("success")
     down = (
-        notifications.groupBy("province", stamps.slot_number(F.col("start_ms"), slot_ms).alias("slot"))
+        notifications.withColumn("slot", stamps.slot_number(F.col("start_ms"), slot_ms))
+        .groupBy("province", "slot")
         .agg(
             F.count_if(failed).alias("failures"),
             F.count_if("success").alias("successes"),
             money_sum(F.when(failed, F.col("fee"))).alias("failed_fees"),
+            stamps.from_millis(F.min("slot") * slot_ms).alias("begins"),
         )
         .where((F.col("failures") >= min_failures) & (F.col("failures") > F.col("successes")))
-        .withColumn("begins", stamps.from_millis(F.col("slot") * slot_ms))
     )
     return (
         down.groupBy(F.session_window("begins", f"{OUTAGE_SLOT_MINUTES} minutes"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topupflow.functions import stamps
+from topupflow.functions import checks, stamps
 from topupflow.operators.joins import join_keys
 from topupflow.operators.ordered import integer_block, running_sums, top_rows
 
@@ -48,7 +48,7 @@ def approximate_quantiles(notifications: DataFrame) -> DataFrame:
     percents = (50, 95, 99)
     quantiles = F.percentile_approx("duration_ms", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
-        notifications.where(F.col("duration_ms") >= 0)
+        notifications.where(~checks.ends_before_start())
         .groupingSets([[province, success], [success]], province, success)
         .agg(
             F.when(F.grouping("province") == 1, "nation").otherwise("province").alias("scope"),

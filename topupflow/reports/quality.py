@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from topupflow.functions import checks, json_text, stamps
 from topupflow.operators.records import FIELD_COLUMNS, parse_records
 from topupflow.operators.reuse import materialize
+from topupflow.operators.totals import different_ids
 
 
 def _day_range(timestamp: str) -> list[Column]:
@@ -36,9 +37,8 @@ def daily_faults(history: DataFrame, dictionary: DataFrame) -> DataFrame:
         "no_result": ~checks.has_result(),
         "unknown_province": F.col("code").isNull(),
     }
-    # Stamps compare as text in the order of their times.
-    end_first = F.col("receive_notify_time") < stamps.period(stamps.STAMP)
-    findings = F.struct(*(fault.alias(name) for name, fault in faults.items()), end_first.alias("end_first"))
+    end_first = checks.ends_before_start().alias("end_first")
+    findings = F.struct(*(fault.alias(name) for name, fault in faults.items()), end_first)
     patterns = (
         logged.join(dictionary, F.col("province_code") == F.col("code"), "left")
         .groupBy(
@@ -64,7 +64,7 @@ def daily_faults(history: DataFrame, dictionary: DataFrame) -> DataFrame:
     daily = patterns.groupBy("logged").agg(
         F.sum("count").alias("records"), *(count.alias(name) for name, count in counts.items())
     )
-    different = logged.groupBy("logged").agg(F.count_distinct("record_id").alias("record_ids"))
+    different = different_ids(logged, ["logged"], "record_id", "record_ids")
     return daily.join(different, "logged").select(
         stamps.format_time(F.col("logged"), stamps.DAY).alias("logged_day"),
         "records",

@@ -1,5 +1,6 @@
 """Mirroring a result table into a relational database for dashboards."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -12,7 +13,7 @@ def _text_columns(rows: DataFrame) -> list[str]:
 
 
 @dataclass(frozen=True)
-class Database:
+class JdbcDatabase:
     """A JDBC database. Pass credentials in ``properties``; they are never printed or stored.
 
     Executors load rows into ``<table>_incoming`` in parallel, then one transaction moves them into the
@@ -23,34 +24,49 @@ class Database:
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    names: Mapping[str, str] = field(default_factory=dict)
+    """Table names to use instead of the jobs' own."""
     text_length: int = 512
     connections: int = 8
 
     def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of the table's rows that share a key with them; of all its rows without keys."""
+        """Put ``rows`` in place of the table's rows that share a key with them; of all its rows without keys.
+
+        Null is a key like any other in a text column; other keys must not be null.
+        """
+        table = self.names.get(table, table)
+        if not re.fullmatch(r"\w+(\.\w+)?", table):
+            raise ValueError(f"{table!r} is not a plain table name")
         spark, incoming, texts = rows.sparkSession, f"{table}_incoming", _text_columns(rows)
         self._load(rows.limit(0), table, "ignore")
         # Spark binds null text as a CLOB, which some databases refuse for a VARCHAR, so nulls travel as flags.
         flagged = rows.withColumns({f"{name}_given": F.col(name).isNotNull().cast("int") for name in texts})
         self._load(flagged.fillna("", texts), incoming, "overwrite")
-
         quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
-        new = {name: f"i.{quote(name)}" for name in rows.columns}
-        new |= {name: f"CASE WHEN i.{quote(name + '_given')} = 1 THEN {new[name]} END" for name in texts}
-        pairs = [(new[key], f"{table}.{quote(key)}") for key in keys]
-        same_key = " AND ".join(f"({left} = {right} OR ({left} IS NULL AND {right} IS NULL))" for left, right in pairs)
-        replaced = f" WHERE EXISTS (SELECT 1 FROM {incoming} i WHERE {same_key})" if keys else ""
-        # DISTINCT drops the copies that a retried task may have loaded.
-        loaded = f"SELECT DISTINCT {', '.join(new.values())} FROM {incoming} i"
-        columns = ", ".join(map(quote, new))
-        self._transact(spark, f"DELETE FROM {table}{replaced}", f"INSERT INTO {table} ({columns}) {loaded}")
-
-    def replace(self, rows: DataFrame, table: str) -> None:
-        """Make ``rows`` the table's whole content."""
-        self.upsert(rows, table, keys=())
+
+        def value(name: str) -> str:
+            loaded = f"i.{quote(name)}"
+            return f"CASE WHEN i.{quote(name + '_given')} = 1 THEN {loaded} END" if name in texts else loaded
+
+        def matches(key: str) -> str:
+            """Plain equalities, which let the database join by hash rather than compare all pairs of rows."""
+            loaded, stored = f"i.{quote(key)}", f"{table}.{quote(key)}"
+            if key not in texts:
+                return f"{loaded} = {stored}"
+            given = f"CASE WHEN {stored} IS NULL THEN 0 ELSE 1 END"
+            return f"{loaded} = COALESCE({stored}, '') AND i.{quote(key + '_given')} = {given}"
+
+        replaced = f" WHERE EXISTS (SELECT 1 FROM {incoming} i WHERE {' AND '.join(map(matches, keys))})"
+        columns, values = (", ".join(map(spell, rows.columns)) for spell in (quote, value))
+        self._transact(
+            spark,
+            f"DELETE FROM {table}{replaced if keys else ''}",
+            # DISTINCT drops the copies that a retried task may have loaded.
+            f"INSERT INTO {table} ({columns}) SELECT DISTINCT {values} FROM {incoming} i",
+        )
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        return spark.read.jdbc(self.url, self.names.get(table, table), properties=dict(self.properties))
 
     def _load(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.option("numPartitions", self.connections)

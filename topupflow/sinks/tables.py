@@ -1,5 +1,6 @@
 """Plain Parquet tables that stay right when a batch or a run is repeated."""
 
+import logging
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from topupflow import storage
 from topupflow.operators.reuse import local_table
 
+log = logging.getLogger(__name__)
+
 
 def new_run_id() -> str:
     """A label for one run of a job that sorts by starting time."""
@@ -31,6 +34,7 @@ class DayTable:
         """
         writer = rows.select(*self._schema.names).hint("rebalance", "day").write.partitionBy("day")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        log.info("replaced days of %s", self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(self.path).select(*self._schema.names)
@@ -72,9 +76,12 @@ class AppendTable:
 
     def append(self, rows: DataFrame, label: object, partition_by: Sequence[str] = ()) -> None:
         """Store rows under a label, unless that label is stored already."""
-        if not self.finished_attempt(label):
-            writer = rows.select(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.partitionBy(*partition_by).parquet(f"{self.batch_folder(label)}/attempt=a{uuid.uuid4().hex[:12]}")
+        if self.finished_attempt(label):
+            log.info("%s is stored already", self.batch_folder(label))
+            return
+        writer = rows.select(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*partition_by).parquet(f"{self.batch_folder(label)}/attempt=a{uuid.uuid4().hex[:12]}")
+        log.debug("stored %s", self.batch_folder(label))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, with their label in column ``batch``."""

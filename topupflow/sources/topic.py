@@ -45,7 +45,10 @@ class ParquetTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic with ``shards`` partitions. Needs Spark's Kafka connector on the class path."""
+    """A Kafka topic with ``shards`` partitions. Needs Spark's Kafka connector on the class path.
+
+    Shards are read in offset ranges by all cores, so neither a busy shard nor their number limits a job.
+    """
 
     servers: str
     name: str
@@ -58,7 +61,8 @@ class KafkaTopic:
         return options
 
     def stream(self, spark: SparkSession, shard_cap: int | None) -> DataFrame:
-        return kafka_messages(spark.readStream.format("kafka").options(**self.options(shard_cap)).load())
+        reader = spark.readStream.format("kafka").options(**self.options(shard_cap))
+        return kafka_messages(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load())
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from topupflow.functions import checks, keys, stamps
 from topupflow.operators.joins import join_keys
+from topupflow.operators.ordered import with_places
 from topupflow.operators.parallel import run_together
 from topupflow.operators.provinces import with_province
 from topupflow.operators.records import check_records, with_facts
 from topupflow.operators.tally import tally
 from topupflow.operators.totals import add_up
-from topupflow.sinks.jdbc import Database
+from topupflow.sinks.databases import Database
 from topupflow.sinks.keyed import KeyedTable, SnapshotTable
 from topupflow.sinks.tables import AppendTable
 from topupflow.streaming import metrics
@@ -80,11 +81,11 @@ class CounterJob(MicroBatchJob):
     def _add(self, metric: Metric, increments: DataFrame, batch: int) -> None:
         table = self.tables[metric.name]
         table.merge(increments, batch)
-        if self.database and metric.keys:
-            changed = join_keys(table.read(), increments.select(*metric.keys), metric.keys, "left_semi")
+        if self.database:
+            changed = table.read()
+            if metric.keys:
+                changed = join_keys(changed, increments.select(*metric.keys), metric.keys, "left_semi")
             self.database.upsert(changed, metric.name, metric.keys)
-        elif self.database:
-            self.database.replace(table.read(), metric.name)
 
     def read(self) -> DataFrame:
         """The table of the first metric; the others are in ``tables``."""
@@ -128,9 +129,9 @@ class ProvinceSnapshots(CounterJob):
     def process(self, messages: DataFrame, batch: int) -> None:
         super().process(messages, batch)
         counts = self.tables[metrics.PROVINCE_SUCCESSES.name].read(before=batch + 1)
-        self.snapshots.append(counts.withColumn("place", F.row_number().over(Window.orderBy("province"))), batch)
+        self.snapshots.append(with_places(counts, ["province"]), batch)
         if self.database:
-            self.database.upsert(self.snapshots.read_labelled([batch]), self.table_name, ["batch"])
+            self.database.upsert(self.snapshots.read_labelled([batch]), self.table_name, ["batch", "place"])
 
     def read(self) -> DataFrame:
         """The last snapshot."""
@@ -159,7 +160,7 @@ class ProvinceBoard(CounterJob):
         leaders = self.tables[metrics.PROVINCE_RATES.name].read(before=batch + 1).orderBy(*order).limit(self.places)
         self.board.replace(leaders.withColumn("place", F.row_number().over(Window.orderBy(*order))), batch)
         if self.database:
-            self.database.replace(self.board.read(), "province_board")
+            self.database.upsert(self.board.read(), "province_board", ["place"])
 
     def read(self) -> DataFrame:
         return self.board.read()

@@ -4,6 +4,7 @@ A job may be stopped or killed at any moment. Spark then replays the unfinished
 tables skip what they have already, so nothing is lost and nothing is doubled.
 """
 
+import logging
 import time
 import uuid
 from abc import ABC, abstractmethod
@@ -19,6 +20,8 @@ from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable
 from topupflow.sources.topic import Topic
 from topupflow.streaming.intake import LIVE, CappedIntake, Pace
 
+log = logging.getLogger(__name__)
+
 # State with an entry per order does not fit on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,6 +55,15 @@ def stop_gracefully(query: StreamingQuery, patience_seconds: float = 60) -> None
     query.stop()
 
 
+def _log_progress(query: StreamingQuery, logged: int) -> int:
+    """Log the latest delivery if it came after number ``logged``, and return the number logged last."""
+    progress = log.isEnabledFor(logging.INFO) and query.lastProgress
+    if not progress or progress.batchId <= logged or not progress.numInputRows:
+        return logged
+    log.info("delivery %d: read %d rows in %d ms", progress.batchId, progress.numInputRows, progress.batchDuration)
+    return progress.batchId
+
+
 class StreamJob(ABC):
     """A job that follows the topic and keeps its tables under ``output``."""
 
@@ -83,9 +95,12 @@ class StreamJob(ABC):
     def run(self, topic: Topic, progress: str, pace: Pace = LIVE, stop: Event | None = None) -> None:
         """Start and wait until the topic is drained, the job fails, or ``stop`` is set."""
         query = self.start(topic, progress, pace)
+        log.info("%s writes to %s and saves its progress in %s", type(self).__name__, self.output, progress)
+        logged, ended = -1, False
         try:
-            while not (query.awaitTermination(1) or (stop and stop.is_set())):
-                pass
+            while not ended:
+                ended = query.awaitTermination(1) or (stop and stop.is_set())
+                logged = _log_progress(query, logged)
         finally:
             if query.isActive:
                 stop_gracefully(query)

@@ -13,6 +13,11 @@ from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable, latest
 from topupflow.streaming.job import AggregationJob, MicroBatchJob
 
 
+def _start_time() -> Column:
+    """The start as a timestamp. Were it nullable, a time window would compute it again to filter out nulls."""
+    return stamps.from_millis(F.coalesce("start_ms", F.lit(0)))
+
+
 class Throughput(AggregationJob):
     """Messages and notifications per two seconds of arrival time."""
 
@@ -56,7 +61,7 @@ class FailureAlerts(AggregationJob):
     def aggregate(self, messages: DataFrame) -> DataFrame:
         return (
             with_province(topic_notifications(messages), self.dictionary)
-            .withColumn("started_at", stamps.from_millis(F.col("start_ms")))
+            .withColumn("started_at", _start_time())
             .groupBy("province", F.window("started_at", "30 minutes", "10 minutes"))
             .agg(F.count("*").alias("orders"), F.count_if(~F.col("success")).alias("failures"))
             .withColumns(
@@ -91,7 +96,7 @@ class SilenceAlerts(AggregationJob):
     def aggregate(self, messages: DataFrame) -> DataFrame:
         return (
             with_province(requests_and_notifications(parse_records(messages, "payload")), self.dictionary)
-            .withColumn("started_at", stamps.from_millis(F.col("start_ms")))
+            .withColumn("started_at", _start_time())
             .groupBy("province", F.window("started_at", "10 minutes"))
             .agg(F.count_if(~F.col("is_answer")).alias("requests"), F.count_if("is_answer").alias("answers"))
             .withColumn("slot_start", stamps.format_time(F.col("window.start"), stamps.MINUTE))

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topupflow.functions import checks, stamps
+from topupflow.functions import stamps
 from topupflow.models.additive import AdditiveModel, ModelStore
 from topupflow.models.predictions import fit_failure_model, with_risk
 from topupflow.operators.joins import join_keys
@@ -85,8 +85,7 @@ class OnlineFailureModel(MicroBatchJob):
         return self._models.load()
 
     def process(self, messages: DataFrame, batch: int) -> None:
-        records = requests_and_notifications(parse_records(messages, "payload"))
-        records = with_province(records, self.dictionary).withColumn("fee", F.when(checks.has_fee(), F.col("fee")))
+        records = with_province(requests_and_notifications(parse_records(messages, "payload")), self.dictionary)
         events = with_risk(records, self._archive_model).select(
             "message_id",
             "request_id",
