@@ -13,7 +13,7 @@ import pytest
 from tests.hostile import hostile_tables
 from tests.support import assert_rows, history_row, notification, sql_rows, write_data_folder, write_table
 from topupflow.batch.modelling import FailureRisk
-from topupflow.models import demand, factors
+from topupflow.models import demand, drift, evaluation, factors
 from topupflow.operators.reuse import local_table
 from topupflow.plans import models, streams
 from topupflow.sources.tables import DataFolder
@@ -116,6 +116,34 @@ def test_the_failure_model_beats_the_base_rate_on_later_orders(spark, sample_dir
     assert log_loss(risk, failed) < 0.98 * log_loss(base_rate, failed)
 
 
+def test_risk_quality_equals_comparing_every_failure_with_every_success(spark):
+    rng = random.Random(0)
+    risks = [rng.choice([0.1, 0.1001, 0.5, rng.uniform(0.01, 0.99)]) for _ in range(300)]
+    failed = [rng.random() < risk for risk in risks]
+    rows = [("20240301x", *pair) for pair in zip(failed, risks)]
+    rows += [("20240301y", None, 0.9), ("20240302z", False, 0.25), ("20240302z", False, 0.25)]
+    quality = evaluation.daily_risk_quality(local_table(spark, rows, "request_id string, failed boolean, risk double"))
+
+    risk, outcome = np.array(risks), np.array(failed)
+    auc = (np.sign(risk[outcome][:, None] - risk[~outcome]).mean() + 1) / 2
+    figures = map(float, (risk.sum(), log_loss(risk, outcome), log_loss(outcome.mean(), outcome), auc))
+    assert_rows(
+        quality, [("20240301", 300, sum(failed), *figures), ("20240302", 2, 0, 0.5, -math.log(0.75), 0.0, None)]
+    )
+
+
+def test_a_mild_lasting_rise_is_found_from_its_first_hour_to_its_last(spark):
+    rows = [
+        (province, f"202403{1 + hour // 24:02}{hour % 24:02}", order >= (4 if drifts and 30 <= hour < 54 else 2), 0.0)
+        for province, drifts in ((None, True), ("steady", False))
+        for hour in range(240)
+        for order in range(20)
+    ]
+    notifications = local_table(spark, rows, "province string, hour string, success boolean, amount double")
+    stretches = drift.failure_drifts(notifications).select("province", "first_hour", "last_hour", "orders", "failures")
+    assert_rows(stretches, [(None, "2024030206", "2024030305", 480, 96)])
+
+
 def test_the_duration_model_beats_the_median_on_later_orders(spark, sample_dir):
     scored = models.recharge_duration_model(spark, sample_dir)
     positive = "FROM first_answers WHERE duration_ms > 0"

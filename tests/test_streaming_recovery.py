@@ -51,6 +51,7 @@ ANY_ORDER = {
     "stream_dead_letters": plain(landing.DeadLetters),
     "stream_topic_archive": plain(landing.TopicArchive),
     "stream_orders_per_interval": plain(monitors.Throughput),
+    "stream_hourly_reject_counts": plain(monitors.RejectCounts),
     "stream_sliding_failure_alerts": named(monitors.FailureAlerts),
     "stream_silent_province_alerts": named(monitors.SilenceAlerts),
     "stream_failure_bursts": named(monitors.FailureBursts),

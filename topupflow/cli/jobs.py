@@ -37,6 +37,7 @@ STREAM_JOBS: dict[str, Callable[[Options], StreamJob]] = {
     "topic_archive": lambda o: landing.TopicArchive(o.spark, o.output),
     "offset_ledger": lambda o: landing.OffsetLedger(o.spark, o.output),
     "throughput": lambda o: monitors.Throughput(o.spark, o.output),
+    "reject_counts": lambda o: monitors.RejectCounts(o.spark, o.output),
     "failure_alerts": lambda o: monitors.FailureAlerts(o.spark, o.output, o.open_dictionary()),
     "silence_alerts": lambda o: monitors.SilenceAlerts(o.spark, o.output, o.open_dictionary()),
     "failure_bursts": lambda o: monitors.FailureBursts(o.spark, o.output, o.open_dictionary()),

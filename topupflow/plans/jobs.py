@@ -10,6 +10,7 @@ from topupflow.batch.backfill import DailyTotals
 from topupflow.batch.incremental import ProvinceHourTotals
 from topupflow.batch.replay import NotificationStore
 from topupflow.batch.sketches import OrderSketches
+from topupflow.reports.duplicates import without_resent_files
 from topupflow.sinks.tables import new_run_id
 from topupflow.sources import text_files
 from topupflow.sources.tables import DataFolder
@@ -27,6 +28,12 @@ def _report_on_files(spark: SparkSession, data_dir: str, report: log_reports.Rep
     return job.read(report, run_id)
 
 
+def _report_on_lines(data: DataFolder, lines: DataFrame, report: log_reports.Report) -> DataFrame:
+    job, run_id = log_reports.LogReportJob(data.spark, scratch_folder(data.spark, "reports"), [report]), new_run_id()
+    job.run_on_lines(lines, data.table("province_lines"), run_id)
+    return job.read(report, run_id)
+
+
 def batch_province_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's number of log records and the fraction of them that failed."""
     return _report_on_files(spark, data_dir, log_reports.FAILURE_RATE)
@@ -44,10 +51,14 @@ def batch_province_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_province_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's failures in the logs, with its failure rate and its share of all failures."""
-    data, run_id = DataFolder(spark, data_dir), new_run_id()
-    job = log_reports.LogReportJob(spark, scratch_folder(spark, "reports"), [log_reports.FAILURE_COUNTS])
-    job.run_on_lines(data.log_lines, data.table("province_lines"), run_id)
-    return job.read(log_reports.FAILURE_COUNTS, run_id)
+    data = DataFolder(spark, data_dir)
+    return _report_on_lines(data, data.log_lines, log_reports.FAILURE_COUNTS)
+
+
+def batch_hour_totals_without_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province-hour report without the log files that were uploaded a second time."""
+    data = DataFolder(spark, data_dir)
+    return _report_on_lines(data, without_resent_files(data.log_lines), log_reports.HOUR_TOTALS)
 
 
 def batch_all_reports_one_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.batch import modelling
-from topupflow.models import anomalies, demand, durations, explanations, factors, survival
+from topupflow.models import anomalies, demand, drift, durations, evaluation, explanations, factors, survival
 from topupflow.sources.tables import DataFolder
 from topupflow.storage import scratch_folder
 
@@ -19,6 +19,11 @@ def failure_risk_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINI
     return model.score(orders, since=cutoff)
 
 
+def failure_model_quality(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """How well the failure model foretold each later day, to see when it has gone stale."""
+    return evaluation.daily_risk_quality(failure_risk_model(spark, data_dir, cutoff))
+
+
 def recharge_duration_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each later order's predicted wait for its answer, beside the real one."""
     orders, model = DataFolder(spark, data_dir).orders, modelling.WaitingTime(spark, scratch_folder(spark, "model"))
@@ -52,6 +57,11 @@ def failure_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.failure_factors(DataFolder(spark, data_dir).notifications)
 
 
+def failure_rate_drifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours in which a province failed mildly but steadily more than it usually does."""
+    return drift.failure_drifts(DataFolder(spark, data_dir).notifications)
+
+
 def province_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The larger provinces in four groups by the shape of their daily load."""
     return demand.load_clusters(DataFolder(spark, data_dir).orders)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topupflow.operators.records import valid_notifications
+from topupflow.operators.records import requests_and_notifications, valid_notifications
 from topupflow.reports import (
     arrivals,
     billing,
@@ -34,6 +34,17 @@ def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_codes(data.history, data.dictionary)
 
 
+def province_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each code that the dictionary lacks, the listed code that it most likely stands for."""
+    data = DataFolder(spark, data_dir)
+    return quality.code_repairs(data.history, data.dictionary)
+
+
+def misdated_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province's notifications, and their money, that a wrong clock puts on the wrong day."""
+    return quality.wrong_clocks(DataFolder(spark, data_dir).notifications)
+
+
 def log_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that the logs really hold, and since when."""
     return quality.schema_census(DataFolder(spark, data_dir).log_lines)
@@ -65,6 +76,12 @@ def topic_log_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return reconciliation.topic_log_differences(data.topic_messages, data.log_lines)
 
 
+def lost_order_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the share of answered orders that the topic and the logs each lose, and how many both lost."""
+    data = DataFolder(spark, data_dir)
+    return reconciliation.loss_estimate(data.topic_messages, data.log_lines)
+
+
 def stream_batch_amount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, why the log reports show other amounts than the live figures."""
     data = DataFolder(spark, data_dir)
@@ -92,6 +109,12 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.open_backlog(DataFolder(spark, data_dir).sent_orders)
 
 
+def billing_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recharged orders that nobody requested, or that cost more or less than was requested."""
+    data = DataFolder(spark, data_dir)
+    return billing.billing_exceptions(requests_and_notifications(data.history), data.dictionary)
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that are missing from each shard of the topic."""
     return arrivals.offset_gaps(DataFolder(spark, data_dir).table("topic_messages"))

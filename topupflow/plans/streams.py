@@ -127,6 +127,12 @@ def stream_orders_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.to_end(monitors.Throughput(spark, run.output))
 
 
+def stream_hourly_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival, how many messages were rejected for each reason."""
+    run = _Run(spark, data_dir)
+    return run.to_end(monitors.RejectCounts(spark, run.output))
+
+
 def stream_sliding_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding half hours in which at least half of a province's recharges failed."""
     run = _Run(spark, data_dir)

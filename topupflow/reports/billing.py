@@ -1,4 +1,4 @@
-"""The provinces' accounts: what each logging day adds to them, and which orders are still open."""
+"""The provinces' accounts: what each logging day adds to them, which orders are still open, and which are disputed."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from topupflow.functions import stamps
 from topupflow.functions.money import money_sum
 from topupflow.operators.orders import ORDER_KEY, by_order
+from topupflow.operators.provinces import with_province
 
 
 def _logged_day() -> Column:
@@ -77,3 +78,30 @@ def open_backlog(sent: DataFrame) -> DataFrame:
         F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_orders"),
         money_sum("fees", over=so_far).alias("open_fees"),
     )
+
+
+def billing_exceptions(records: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """From requests and notifications, the recharged orders that were never requested or cost another fee.
+
+    The latest notification says what was charged and by which province, and the first request what was
+    asked for. A request without a numeric fee contradicts nothing.
+    """
+    answer = F.col("is_answer")
+    orders = by_order(records).agg(
+        F.min(F.when(~answer, F.struct("record_id", "fee"))).alias("request"),
+        F.max(F.struct("is_answer", "end_ms", "record_id", "success", "fee", "province_code")).alias("latest"),
+    )
+    requested, charged = F.col("request.fee"), F.col("latest.fee")
+    finding = (
+        F.when(F.col("request").isNull(), "unrequested")
+        .when(charged > requested, "overcharged")
+        .when(charged < requested, "undercharged")
+    )
+    exceptions = orders.where(F.col("latest.is_answer") & F.col("latest.success") & finding.isNotNull())
+    return with_province(exceptions.select("*", "latest.province_code"), dictionary).select(
+        "request_id",
+        "province",
+        finding.alias("finding"),
+        requested.alias("requested_fee"),
+        charged.alias("charged_fee"),
+    )

@@ -115,3 +115,9 @@ def resent_files(log_lines: DataFrame) -> DataFrame:
     return files.join(sources, "file_name", "left").select(
         "file_name", "line_count", status.alias("status"), F.col("source.file_name").alias("source_file")
     )
+
+
+def without_resent_files(log_lines: DataFrame) -> DataFrame:
+    """The lines of the files that ``resent_files`` finds to be originals."""
+    resent = resent_files(log_lines).where(F.col("status") != "original").select("file_name")
+    return log_lines.join(lookup_table(resent), "file_name", "left_anti")

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupflow.functions import checks, json_text, stamps
-from topupflow.operators.records import FIELD_COLUMNS, parse_records
+from topupflow.functions.money import money_sum
+from topupflow.operators.orders import ORDER_KEY, by_order
+from topupflow.operators.records import FIELD_COLUMNS, parse_records, with_facts
 from topupflow.operators.reuse import materialize
 from topupflow.operators.totals import different_ids
 
@@ -84,6 +86,57 @@ def unknown_codes(history: DataFrame, dictionary: DataFrame) -> DataFrame:
     return per_code.select("province_code", "records", share.alias("share"), "request_ids", "first_day", "last_day")
 
 
+def code_repairs(history: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """For each code that the dictionary lacks, the listed code that the same orders' other records carry most often.
+
+    An order bears witness only if its records carry exactly one listed code. High ``agreement``, the
+    share of the code's orders that name the suggestion, marks a misspelling; low marks a new province.
+    """
+    coded = with_facts(history.where(F.col("province_code").isNotNull() & checks.has_start()))
+    is_listed = F.col("province_code") == F.col("code")
+    unknown = coded.join(dictionary, is_listed, "left_anti").select(*ORDER_KEY, "province_code").distinct()
+    witnesses = (
+        by_order(coded.join(dictionary, is_listed))
+        .agg(F.min("code").alias("listed_code"), F.max("code").alias("highest_code"))
+        .where("listed_code = highest_code")
+    )
+    votes = unknown.join(witnesses, list(ORDER_KEY), "left").groupBy("province_code", "listed_code").count()
+    candidate = F.struct((-F.col("count")).alias("negated_votes"), F.col("listed_code").alias("code"))
+    winners = votes.groupBy("province_code").agg(
+        F.sum("count").alias("orders"), F.min(F.when(F.col("listed_code").isNotNull(), candidate)).alias("winner")
+    )
+    return winners.join(dictionary, F.col("winner.code") == F.col("code"), "left").select(
+        "province_code",
+        "orders",
+        F.col("code").alias("suggested_code"),
+        F.col("name").alias("suggested_name"),
+        F.coalesce(-F.col("winner.negated_votes") / F.col("orders"), F.lit(0.0)).alias("agreement"),
+    )
+
+
+def wrong_clocks(notifications: DataFrame, max_ahead_minutes: int = 1, max_behind_days: int = 7) -> DataFrame:
+    """Per province, the notifications whose start lies after their logging or implausibly long before it.
+
+    They pass every check, so their ``misdated_amount`` is booked on days that it does not belong to.
+    """
+    age_ms = F.floor(stamps.epoch_micros(F.col("logged_at")) / 1000) - F.col("start_ms")
+    ahead = F.col("age_ms") < -max_ahead_minutes * stamps.MINUTE_MS
+    behind = F.col("age_ms") > max_behind_days * stamps.DAY_MS
+    misdated_start = F.when(ahead | behind, F.col("start_ms"))
+    return (
+        notifications.withColumn("age_ms", age_ms)
+        .groupBy("province")
+        .agg(
+            F.count("*").alias("notifications"),
+            F.count_if(ahead).alias("ahead"),
+            F.count_if(behind).alias("behind"),
+            money_sum(F.when(ahead | behind, F.col("amount"))).alias("misdated_amount"),
+            stamps.format_millis(F.min(misdated_start), stamps.DAY).alias("first_day"),
+            stamps.format_millis(F.max(misdated_start), stamps.DAY).alias("last_day"),
+        )
+    )
+
+
 def schema_census(log_lines: DataFrame) -> DataFrame:
     """Every top-level key and value type in the logs, with its share of the objects and its first and last day."""
     # Lines come in a handful of outlines, so outlines are counted first and only those are parsed.

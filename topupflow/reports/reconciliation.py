@@ -43,6 +43,33 @@ def topic_log_differences(messages: DataFrame, log_lines: DataFrame) -> DataFram
     return differing.select("request_id", status.otherwise("differs").alias("status"), *orders.columns[1:])
 
 
+def loss_estimate(messages: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """Per day, the share of answered orders that each channel lost, and how many were probably lost by both.
+
+    The topic and the logs are collected separately, so what one misses of the other's orders shows what
+    it misses of all. ``lost_by_both`` is Chapman's capture-recapture estimate; a fault that strikes both
+    channels at once escapes it.
+    """
+    in_topic, in_logs = F.col("topic_count") > 0, F.col("log_count") > 0
+    in_both, topic_only, log_only = F.col("in_both"), F.col("topic_only"), F.col("log_only")
+    return (
+        _counts_on_both_sides(messages, log_lines)
+        .groupBy(stamps.period(stamps.DAY).alias("day"))
+        .agg(
+            F.count_if(in_topic & in_logs).alias("in_both"),
+            F.count_if(~in_logs).alias("topic_only"),
+            F.count_if(~in_topic).alias("log_only"),
+        )
+        .withColumns(
+            {
+                "topic_loss_rate": F.try_divide(log_only, in_both + log_only),
+                "log_loss_rate": F.try_divide(topic_only, in_both + topic_only),
+                "lost_by_both": topic_only / (in_both + 1) * log_only,
+            }
+        )
+    )
+
+
 def amount_bridge(messages: DataFrame, log_lines: DataFrame) -> DataFrame:
     """Per hour, the log reports' amount split by why the live figures would skip it, beside the live amount."""
     log_part = (

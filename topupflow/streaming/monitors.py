@@ -1,6 +1,6 @@
-"""Live views of the platform's health: throughput, alerts, failure bursts and estimates."""
+"""Live views of the platform's health: throughput, rejects, alerts, failure bursts and estimates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow.functions import checks, stamps
@@ -8,7 +8,7 @@ from topupflow.functions.money import money_sum
 from topupflow.functions.sketches import order_sketch
 from topupflow.operators.ordered import merge_spans
 from topupflow.operators.provinces import with_province
-from topupflow.operators.records import parse_records, requests_and_notifications, topic_notifications
+from topupflow.operators.records import check_records, parse_records, requests_and_notifications, topic_notifications
 from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable, latest
 from topupflow.streaming.job import AggregationJob, MicroBatchJob
 
@@ -39,6 +39,30 @@ class Throughput(AggregationJob):
         return self.table.read().drop("day")
 
 
+class RejectCounts(AggregationJob):
+    """Per hour of arrival, the messages rejected for each reason, so that a broken sender shows at once."""
+
+    REASONS = ("malformed", "no_service", "bad_start", "bad_end", "bad_fee", "no_result")
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        counts = ", ".join(f"{name} bigint" for name in ("messages", *self.REASONS))
+        schema = f"arrival_hour string, {counts}, reject_rate double"
+        self.table = KeyedTable(spark, f"{output}/reject_counts", schema, latest(["arrival_hour"]))
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        return (
+            check_records(messages, "payload", checks.notification_fault())
+            .groupBy(F.window("arrived_at", "1 hour"))
+            .agg(
+                F.count("*").alias("messages"),
+                *(F.count_if(F.col("reason") == reason).alias(reason) for reason in self.REASONS),
+                (F.count("reason") / F.count("*")).alias("reject_rate"),
+            )
+            .withColumn("arrival_hour", stamps.format_time(F.col("window.start"), stamps.HOUR))
+        )
+
+
 class FailureAlerts(AggregationJob):
     """The sliding half hours in which at least ``min_rate`` of a province's recharges fail.
 
