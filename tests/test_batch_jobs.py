@@ -2,6 +2,7 @@
 
 import dataclasses
 import gzip
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -104,25 +105,27 @@ def test_dictionary_updates_may_come_backdated_and_twice(spark, data, tmp_path):
 
 
 def test_validation_keeps_the_countable_records(data, tmp_path):
-    accepted = log_storage.validate_logs(data.log_lines, f"{tmp_path}/out").accepted
+    accepted = log_storage.validate_logs(data.log_lines, f"{tmp_path}/out", "monday").accepted
     assert_rows(accepted, sql_rows(data.path, f"SELECT {', '.join(accepted.columns)} FROM counted"))
 
 
 def test_strict_validation_publishes_only_spotless_logs(data, tmp_path):
     with pytest.raises(Exception, match="rejected line"):
-        log_storage.validate_logs(data.log_lines, f"{tmp_path}/strict", strict=True)
-    assert not list((tmp_path / "strict").glob("verdict=*"))
-    accepted = log_storage.validate_logs(data.log_lines, f"{tmp_path}/lenient").accepted
+        log_storage.validate_logs(data.log_lines, f"{tmp_path}/strict", "monday", strict=True)
+    assert not [*tmp_path.glob("strict/batch=*/attempt=*/verdict=*"), *tmp_path.rglob("_SUCCESS")]
+    accepted = log_storage.validate_logs(data.log_lines, f"{tmp_path}/lenient", "monday").accepted
     spotless = data.log_lines.join(accepted, "line_id", "left_semi")
-    assert log_storage.validate_logs(spotless, f"{tmp_path}/spotless", strict=True).accepted.count() == accepted.count()
+    for _ in range(2):
+        stored = log_storage.validate_logs(spotless, f"{tmp_path}/strict", "monday", strict=True)
+        assert stored.accepted.count() == accepted.count()
 
 
 def test_compaction_stores_fields_unchanged_in_one_file_per_quiet_day(data, tmp_path):
-    stored = log_storage.compact_logs(data.log_lines, f"{tmp_path}/out")
+    stored = log_storage.compact_logs(data.log_lines, f"{tmp_path}/out", "monday")
     records = stored.accepted.drop("day")
     assert_rows(records, sql_rows(data.path, f"SELECT {', '.join(records.columns)} FROM logs WHERE NOT malformed"))
     assert_rows(stored.quarantine.select("line"), sql_rows(data.path, "SELECT line FROM logs WHERE malformed"))
-    days = list((tmp_path / "out" / "verdict=accepted").glob("day=*"))
+    days = list(tmp_path.glob("out/batch=monday/attempt=*/verdict=accepted/day=*"))
     assert days and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
 
 
@@ -154,16 +157,24 @@ def test_rebuilding_the_facts_replaces_their_days(spark, data, tmp_path):
 def test_the_backfill_leaves_untouched_days_alone_and_can_be_repeated(spark, data, tmp_path):
     totals, cutoff = DailyTotals(spark, str(tmp_path)), datetime(2024, 2, 26)
     totals.publish(data.notifications, cutoff)
-    published = set(tmp_path.rglob("*.parquet"))
+    published = set(Path(totals.table.path).rglob("*.parquet"))
     for _ in range(2):
         totals.backfill(data.notifications)
-        assert_as_stated(totals.table.read().drop("amount_before"), "late_record_backfill", data.path)
+        assert_as_stated(totals.table.read(), "late_record_backfill", data.path)
     untouched = {f"day={row.day}" for row in totals.table.read().where("NOT rewritten").collect()}
-    surviving = published & set(tmp_path.rglob("*.parquet"))
+    surviving = published & set(Path(totals.table.path).rglob("*.parquet"))
     assert surviving == {path for path in published if path.parent.name in untouched}
     assert 0 < len(surviving) < len(published)
 
 
+def test_a_backfill_that_died_while_swapping_a_day_is_finished_by_the_next(spark, data, tmp_path):
+    totals = DailyTotals(spark, str(tmp_path))
+    totals.publish(data.notifications, datetime(2024, 2, 26))
+    shutil.rmtree(Path(totals.table.path) / "day=20240225")
+    totals.backfill(data.notifications)
+    assert_as_stated(totals.table.read(), "late_record_backfill", data.path)
+
+
 def test_a_backfill_needs_a_publication_and_the_cutoff_cannot_move_back(spark, data, tmp_path):
     totals = DailyTotals(spark, str(tmp_path))
     with pytest.raises(ValueError, match="nothing has been published"):

@@ -59,6 +59,35 @@ def test_report_reads_files_and_writes_plain_parquet(spark, run, data_dir, tmp_p
     assert_as_stated(stored, "batch_province_hour_totals", data_dir)
 
 
+def test_report_can_leave_out_resent_files(spark, run, data_dir, tmp_path):
+    run("report hour --skip-resent")
+    stored = spark.read.parquet(f"{tmp_path}/out/hour").drop("batch", "attempt")
+    assert_as_stated(stored, "batch_hour_totals_without_resent_files", data_dir)
+    with pytest.raises(SystemExit, match="--skip-resent"):
+        run(f"report hour --skip-resent --logs {data_dir}/logs")
+
+
+def test_sql_sees_the_checked_records(spark, data_dir, tmp_path):
+    statement = "SELECT province, count(*) AS orders, max(duration_ms) AS longest FROM {} GROUP BY province"
+    main(["sql", statement.format("orders"), "--data", data_dir, "--output", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), sql_rows(data_dir, statement.format("first_answers")))
+
+
+def test_read_exports_the_stored_result_and_writes_nothing_else(spark, run, data_dir, tmp_path, caplog):
+    run("stream failure_bursts --drain")
+    assert "delivery 0: read" in caplog.text
+    files = set(tmp_path.glob("out/**/*"))
+    main(f"read failure_bursts --output {tmp_path}/out --export {tmp_path}/result".split())
+    assert_as_stated(spark.read.parquet(f"{tmp_path}/result"), "stream_failure_bursts", data_dir)
+    assert set(tmp_path.glob("out/**/*")) == files
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_every_stream_job_can_be_read_without_its_inputs(spark, tmp_path, capsys, job):
+    main(["read", job, "--output", f"{tmp_path}/out"])
+    assert capsys.readouterr().out.startswith("+-") and not (tmp_path / "out").exists()
+
+
 def test_a_live_stream_ends_its_batch_and_stops_on_a_termination_signal(spark, run, data_dir, tmp_path):
     def terminate_during_the_first_batch():
         while not (tmp_path / "progress" / "intake" / "0.json").exists():

@@ -1,5 +1,6 @@
 """Every plan that SQL can state returns what its statement does, and every plan copes with empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,6 +10,7 @@ from tests.support import assert_as_stated, write_data_folder
 from topupflow.plans.catalog import PLANS
 from topupflow.plans.expected import stated_plans
 
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 CASES = [
     *((data, plan) for data in ("sample", "hostile") for plan in stated_plans()),
     *(("empty", plan) for plan in PLANS),
@@ -26,6 +28,7 @@ def comparisons(request, spark, data_root, tmp_path_factory):
 
     def compare(data: str, plan: str) -> None:
         result = PLANS[plan](spark, folders[data])
+        assert not UNSCALABLE_STEPS.findall(result._jdf.queryExecution().executedPlan().toString())
         if plan in stated_plans():
             assert_as_stated(result, plan, folders[data])
         else:

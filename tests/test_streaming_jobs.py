@@ -1,5 +1,6 @@
 """What the streaming jobs' tables hold between batches. All messages are made up for the tests."""
 
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -64,6 +65,14 @@ def test_a_live_job_follows_new_files_and_stops_cleanly(spark, feed):
     assert_rows(job.tables["daily_successes"].read(), [("20240305", 2, 3.8), ("20240306", 0, 0.0)])
 
 
+def test_a_file_counts_however_old_its_modification_time_is(spark, feed):
+    job = counters.CounterJob(spark, feed.output, [metrics.DAILY_AMOUNT])
+    feed.through(job, notification())
+    feed.send(notification())
+    os.utime(feed.folder / "topic" / "1.parquet", (1000, 1000))
+    assert_rows(feed.through(job, notification()), [("20240305", 30)])
+
+
 def test_the_dictionary_is_loaded_once_and_its_rejects_are_kept(spark, feed, tmp_path):
     file = tmp_path / "provinces.txt"
     file.write_text("1 Ash\nlonely\n")

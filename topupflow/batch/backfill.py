@@ -9,48 +9,45 @@ from topupflow.functions import stamps
 from topupflow.operators.reuse import cached
 from topupflow.operators.totals import add_up, outcome_totals
 from topupflow.sinks.journal import Journal
-from topupflow.sinks.tables import DayTable
+from topupflow.sinks.tables import AppendTable, DayTable, new_run_id
 
 _KEYS = ["day", "province"]
-_SCHEMA = (
-    "day string, province string, orders bigint, amount double, "
-    "orders_before bigint, amount_before double, rewritten boolean"
-)
+_FIGURES = "day string, province string, orders bigint, amount double"
 
 
 class DailyTotals:
-    """Orders and amount per day and province, beside the figures that were first published."""
+    """Orders and amount per day and province, beside the orders that were first published.
+
+    Each publication is also kept unchanged in a table of its own. A backfill builds on that copy and
+    never on the days it overwrites, so it can be repeated, even after dying between two of them.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = DayTable(spark, f"{output}/daily_totals", _SCHEMA)
+        self.table = DayTable(spark, f"{output}/daily_totals", f"{_FIGURES}, orders_before bigint, rewritten boolean")
+        self._as_published = AppendTable(spark, f"{output}/as_published", _FIGURES, "string")
         self._publications = Journal(spark, f"{output}/publications")
 
     def publish(self, notifications: DataFrame, cutoff: datetime) -> None:
         """Publish the totals of the notifications logged before ``cutoff``, which may never move back."""
-        if (published := self._published_until()) and cutoff < published:
-            raise ValueError(f"the totals are already published until {published}")
-        totals = outcome_totals(notifications.where(F.col("logged_at") < stamps.clock_time(cutoff)), *_KEYS)
-        first_figures = {"orders_before": F.col("orders"), "amount_before": F.col("amount")}
-        self.table.replace_days(totals.withColumns({**first_figures, "rewritten": F.lit(False)}))
-        self._publications.append(cutoff=cutoff.isoformat())
+        if (last := self._publications.last()) and cutoff < datetime.fromisoformat(last["cutoff"]):
+            raise ValueError(f"the totals are already published until {last['cutoff']}")
+        run_id = new_run_id()
+        in_time = notifications.where(F.col("logged_at") < stamps.clock_time(cutoff))
+        self._as_published.append(outcome_totals(in_time, *_KEYS), run_id)
+        self.table.replace_days(self._published(run_id).withColumn("rewritten", F.lit(False)))
+        self._publications.append(cutoff=cutoff.isoformat(), run_id=run_id)
 
     def backfill(self, notifications: DataFrame) -> None:
-        """Rewrite the days that have a notification logged since the publication.
-
-        Earlier records are skipped at the scan. The late ones are added to the figures as first
-        published, not to the current ones, so a second run changes nothing.
-        """
-        cutoff = self._published_until()
-        if cutoff is None:
+        """Rewrite the days that have a notification logged since the publication; earlier ones are not read."""
+        last = self._publications.last()
+        if last is None:
             raise ValueError(f"nothing has been published in {self.table.path}")
-        late = outcome_totals(notifications.where(F.col("logged_at") >= stamps.clock_time(cutoff)), *_KEYS)
-        with cached(late):
-            published = self.table.read().join(late, "day", "left_semi")
-            published = published.withColumns({"orders": F.col("orders_before"), "amount": F.col("amount_before")})
-            both = published.unionByName(late, allowMissingColumns=True)
-            totals = add_up(both, _KEYS, ["orders", "amount", "orders_before", "amount_before"])
+        cutoff = stamps.clock_time(datetime.fromisoformat(last["cutoff"]))
+        with cached(outcome_totals(notifications.where(F.col("logged_at") >= cutoff), *_KEYS)) as late:
+            touched = self._published(last["run_id"]).join(late, "day", "left_semi")
+            both = touched.unionByName(late, allowMissingColumns=True)
+            totals = add_up(both, _KEYS, ["orders", "amount", "orders_before"])
             self.table.replace_days(totals.withColumn("rewritten", F.lit(True)))
 
-    def _published_until(self) -> datetime | None:
-        last = self._publications.last()
-        return datetime.fromisoformat(last["cutoff"]) if last else None
+    def _published(self, run_id: str) -> DataFrame:
+        return self._as_published.read([run_id]).withColumn("orders_before", F.col("orders"))

@@ -5,7 +5,6 @@ under a run id; running an id again finishes what is missing and doubles nothing
 """
 
 import math
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -22,7 +21,7 @@ from topupflow.operators.records import check_records, with_facts
 from topupflow.operators.tally import tally
 from topupflow.operators.totals import add_up
 from topupflow.sinks.databases import Database
-from topupflow.sinks.tables import AppendTable
+from topupflow.sinks.tables import AppendTable, check_run_id
 from topupflow.sources.text_files import LogInputs, read_dictionary_file, read_log_folder
 
 
@@ -124,8 +123,7 @@ class LogReportJob:
 
     def run_on_lines(self, lines: DataFrame, dictionary_lines: DataFrame, run_id: str) -> None:
         """Parse the lines once for all reports. Several reports are published only if their totals agree."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", run_id):
-            raise ValueError(f"a run id holds only letters, digits, '_', '.' and '-', not {run_id!r}")
+        check_run_id(run_id)
         width = max(report.period_width for report in self.tables)
         records = with_facts(check_records(lines, "line", checks.countable_fault()))
         records = records.withColumn("period", stamps.period(width))

@@ -1,7 +1,8 @@
 """Jobs that turn raw log lines into tables: validation and compaction.
 
-Each job writes its two tables in a single pass, as the ``verdict=`` folders of one output. The lines
-are parsed once, nothing is cached, and the tables appear together or not at all.
+Each job writes its two tables in a single pass, as the ``verdict=`` folders of one run. The lines
+are parsed once, nothing is cached, and the tables appear together or not at all. Running an id again
+finishes a failed run and leaves a finished one as it is.
 """
 
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from topupflow.functions import checks, stamps
 from topupflow.operators.records import FIELD_COLUMNS, check_records
+from topupflow.sinks.tables import AppendTable, check_run_id
 
 UNKNOWN_DAY = "unknown"
 
@@ -24,8 +26,9 @@ class SortedLines(NamedTuple):
     quarantine: DataFrame
 
 
-def _write_by_verdict(checked: DataFrame, output: str, *partitions: str) -> SortedLines:
+def _write_by_verdict(checked: DataFrame, output: str, run_id: str, *partitions: str) -> SortedLines:
     """Store accepted lines as their fields and rejected ones as their raw text."""
+    check_run_id(run_id)
     rejected = F.col("reason").isNotNull()
     rows = checked.select(
         "line_id",
@@ -36,16 +39,17 @@ def _write_by_verdict(checked: DataFrame, output: str, *partitions: str) -> Sort
         F.when(rejected, "quarantined").otherwise("accepted").alias("verdict"),
         *partitions,
     )
-    laid_out = rows.hint("rebalance", "verdict", *partitions) if partitions else rows
-    laid_out.write.partitionBy("verdict", *partitions).parquet(output)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(output)
+    table = AppendTable(rows.sparkSession, output, rows.schema.toNullable().toDDL(), "string")
+    folders = ["verdict", *partitions]
+    table.append(rows.hint("rebalance", *folders) if partitions else rows, run_id, partition_by=folders)
+    stored = table.read([run_id])
     return SortedLines(
         stored.where(F.col("verdict") == "accepted").select("line_id", "file_name", *FIELD_COLUMNS, *partitions),
         stored.where(F.col("verdict") == "quarantined").select("line_id", "file_name", "reason", "line"),
     )
 
 
-def validate_logs(lines: DataFrame, output: str, strict: bool = False) -> SortedLines:
+def validate_logs(lines: DataFrame, output: str, run_id: str, strict: bool = False) -> SortedLines:
     """Separate the lines that the log reports can count from those they cannot.
 
     In strict mode the first rejected line fails the job and neither table is published.
@@ -54,13 +58,13 @@ def validate_logs(lines: DataFrame, output: str, strict: bool = False) -> Sorted
     if strict:
         complaint = F.format_string("rejected line %s of %s: %s", "line_id", "file_name", "reason")
         checked = checked.withColumn("reason", F.assert_true(F.col("reason").isNull(), complaint).cast("string"))
-    return _write_by_verdict(checked, output)
+    return _write_by_verdict(checked, output, run_id)
 
 
-def compact_logs(lines: DataFrame, output: str) -> SortedLines:
+def compact_logs(lines: DataFrame, output: str, run_id: str) -> SortedLines:
     """Store every well-formed line in a few columnar files per order day, and check that none got lost."""
     day = F.when(checks.has_start(), stamps.period(stamps.DAY)).otherwise(UNKNOWN_DAY)
-    stored = _write_by_verdict(check_records(lines, "line", F.lit(None)).withColumn("day", day), output, "day")
+    stored = _write_by_verdict(check_records(lines, "line", F.lit(None)).withColumn("day", day), output, run_id, "day")
     kept = stored.accepted.select("line_id").union(stored.quarantine.select("line_id")).count()
     given = lines.count()
     if kept != given:

@@ -1 +1,4 @@
-"""The command line: ``commands`` parses it, ``options`` opens the inputs it names, and ``jobs`` lists what it runs."""
+"""The command line.
+
+``arguments`` parses it, ``options`` opens the inputs it names, ``jobs`` lists the jobs and ``commands`` runs them.
+"""

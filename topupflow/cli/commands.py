@@ -1,25 +1,39 @@
 """Run the recharge analytics jobs from the command line or through spark-submit."""
 
-import argparse
 import logging
 import signal
 from collections.abc import Sequence
-from datetime import date, datetime
 from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.batch import log_reports
+from topupflow.cli.arguments import build_parser
 from topupflow.cli.jobs import BATCH_JOBS, LOG_REPORTS, STREAM_JOBS
-from topupflow.cli.options import Options
+from topupflow.cli.options import Options, ReadingOptions
 from topupflow.plans.catalog import PLANS
+from topupflow.reports.duplicates import without_resent_files
 from topupflow.session import build_session
-from topupflow.sinks.tables import new_run_id
-from topupflow.sources.text_files import LogInputs
-from topupflow.streaming.intake import LIVE, Pace
+from topupflow.streaming.intake import Pace
 
 
-def _run_stream(options: Options) -> None:
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=40)
+
+
+def _plan(options: Options) -> None:
+    _deliver(PLANS[options.args.plan](options.spark, options.required("data")), options.output)
+
+
+def _sql(options: Options) -> None:
+    options.data.create_views()
+    _deliver(options.spark.sql(options.args.statement), options.output)
+
+
+def _stream(options: Options) -> None:
     args, stop = options.args, Event()
     job = STREAM_JOBS[args.job](options)
     handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
@@ -32,79 +46,35 @@ def _run_stream(options: Options) -> None:
         job.finish()
 
 
-def _run_report(options: Options) -> None:
+def _read(options: Options) -> None:
+    job = STREAM_JOBS[options.args.job](ReadingOptions(options.spark, options.args))
+    _deliver(job.read(), options.args.export)
+
+
+def _report(options: Options) -> None:
     args = options.args
+    if args.skip_resent and args.logs:
+        raise SystemExit("--skip-resent needs the line ids and landing times of --data, which --logs lacks")
+    lines = without_resent_files(options.log_lines) if args.skip_resent else options.log_lines
     reports = [LOG_REPORTS[name] for name in args.reports] or log_reports.DAILY_REPORTS
-    run_id = args.run_id or new_run_id()
-    print(f"run id: {run_id}")
     job = log_reports.LogReportJob(options.spark, options.output, reports, options.database)
-    job.run(LogInputs(args.logs, options.required("dictionary")), run_id)
+    job.run_on_lines(lines, options.dictionary_lines, options.run_id)
 
 
-def _run_plan(options: Options) -> None:
-    result = PLANS[options.args.plan](options.spark, options.required("data"))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+def _batch(options: Options) -> None:
+    BATCH_JOBS[options.args.job](options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--data", help="folder with the platform's Parquet tables")
-    inputs.add_argument("--dictionary", help="text file of 'code name' lines")
-    inputs.add_argument("--verbose", action="store_true", help="also log every table that is written")
-    writing = argparse.ArgumentParser(add_help=False, parents=[inputs])
-    writing.add_argument("--output", required=True, help="folder for the job's tables")
-    mirrored = argparse.ArgumentParser(add_help=False, parents=[writing])
-    mirrored.add_argument("--database", help="TOML file naming a JDBC or Redis mirror for counters and reports")
-
-    parser = argparse.ArgumentParser(prog="topupflow", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe every plan")
-
-    plan = commands.add_parser("plan", parents=[inputs], help="run a plan end to end on a data folder")
-    plan.add_argument("plan", choices=PLANS, metavar="PLAN", help="a name that 'list' prints")
-    plan.add_argument("--output", help="new folder for the result; without it the first rows are shown")
-    plan.set_defaults(run=_run_plan)
-
-    stream = commands.add_parser("stream", parents=[mirrored], help="follow the message topic")
-    stream.add_argument("job", choices=STREAM_JOBS, metavar="JOB", help=", ".join(STREAM_JOBS))
-    stream.add_argument("--source", required=True, help="Parquet file or folder, or with --kafka the topic's name")
-    stream.add_argument("--progress", required=True, help="folder in which this job saves how far it has got")
-    stream.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    stream.add_argument("--shards", type=int, help="partitions of the Kafka topic")
-    stream.add_argument("--files-per-delivery", type=int, help="most Parquet files to take at a time")
-    stream.add_argument("--interval", type=float, default=LIVE.interval_seconds, help="seconds between batches")
-    stream.add_argument("--shard-rate", type=int, default=LIVE.shard_rate, help="messages/s per shard; 0 for no cap")
-    stream.add_argument("--drain", action="store_true", help="work off the waiting messages, then stop")
-    stream.add_argument("--finish", action="store_true", help="after draining, end all waits for further messages")
-    stream.add_argument("--grace", type=int, default=0, help="seconds by which shards may lag, for deadline jobs")
-    stream.add_argument("--table", default="province_snapshots", help="name of the snapshot table")
-    stream.set_defaults(run=_run_stream)
-
-    report = commands.add_parser("report", parents=[mirrored], help="report on a folder of JSON log files")
-    report.add_argument("reports", nargs="*", choices=LOG_REPORTS, help="default: failure_rate, minute and hour")
-    report.add_argument("--logs", required=True, help="folder of JSON text files")
-    report.add_argument("--run-id", help="label of this run's rows; repeat it to finish a failed run")
-    report.set_defaults(run=_run_report)
-
-    batch = commands.add_parser("batch", parents=[writing], help="build or maintain a table")
-    batch.add_argument("job", choices=BATCH_JOBS, metavar="JOB", help=", ".join(BATCH_JOBS))
-    batch.add_argument("--strict", action="store_true", help="validate_logs: fail on the first rejected line")
-    batch.add_argument("--logs", help="folder of JSON text files, read in place of the data folder's log lines")
-    batch.add_argument("--cutoff", type=datetime.fromisoformat, help="end of the records to publish or to learn from")
-    batch.add_argument("--before", type=date.fromisoformat, help="merge_loads: first date that is still landing")
-    batch.set_defaults(run=lambda options: BATCH_JOBS[options.args.job](options))
-    return parser
+_COMMANDS = {"plan": _plan, "sql": _sql, "stream": _stream, "read": _read, "report": _report, "batch": _batch}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    args = build_parser().parse_args(argv)
     if args.command == "list":
         for name, plan in PLANS.items():
             print(f"{name}: {plan.__doc__}")
-    else:
-        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-        logging.getLogger("topupflow").setLevel(logging.DEBUG if args.verbose else logging.INFO)
-        args.run(Options(SparkSession.getActiveSession() or build_session(f"topupflow {args.command}"), args))
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("topupflow").setLevel(logging.DEBUG if args.verbose else logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"topupflow {args.command}")
+    _COMMANDS[args.command](Options(spark, args))

@@ -88,8 +88,8 @@ BATCH_JOBS: dict[str, Callable[[Options], object]] = {
     "fact_table": lambda o: facts.FactTable(o.spark, o.output).rebuild(o.data.history, o.dictionary),
     "order_ledger": lambda o: facts.publish_order_ledger(o.data.history, o.dictionary, o.output),
     "order_sketches": lambda o: OrderSketches(o.spark, o.output).rebuild(o.data.history, o.dictionary),
-    "validate_logs": lambda o: log_storage.validate_logs(o.log_lines, o.output, o.args.strict),
-    "compact_logs": lambda o: log_storage.compact_logs(o.log_lines, o.output),
+    "validate_logs": lambda o: log_storage.validate_logs(o.log_lines, o.output, o.run_id, o.args.strict),
+    "compact_logs": lambda o: log_storage.compact_logs(o.log_lines, o.output, o.run_id),
     "merge_loads": _merge_loads,
     "publish_daily_totals": _publish_daily_totals,
     "backfill_daily_totals": lambda o: backfill.DailyTotals(o.spark, o.output).backfill(o.data.notifications),

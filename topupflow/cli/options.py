@@ -3,16 +3,19 @@
 import argparse
 import tomllib
 from datetime import date
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.batch.dictionary import open_dictionary
 from topupflow.operators.provinces import load_dictionary
+from topupflow.operators.reuse import local_table
 from topupflow.sinks.databases import Database, open_database
-from topupflow.sources.tables import DataFolder
+from topupflow.sinks.tables import new_run_id
+from topupflow.sources.tables import SCHEMAS, DataFolder
 from topupflow.sources.text_files import read_dictionary_file, read_log_folder
-from topupflow.sources.topic import KafkaTopic, ParquetTopic, Topic
+from topupflow.sources.topic import KafkaTopic, ParquetTopic, Topic, delivery_bytes
 
 
 class Options:
@@ -29,7 +32,14 @@ class Options:
             raise SystemExit(f"this job needs --{name}")
         return value
 
-    @property
+    @cached_property
+    def run_id(self) -> str:
+        """The given run id or a new one, printed so that a failed run can be repeated under it."""
+        run_id = self.args.run_id or new_run_id()
+        print(f"run id: {run_id}")
+        return run_id
+
+    @cached_property
     def data(self) -> DataFolder:
         return DataFolder(self.spark, self.required("data"))
 
@@ -37,7 +47,7 @@ class Options:
     def topic(self) -> Topic:
         if self.args.kafka:
             return KafkaTopic(self.args.kafka, self.args.source, self.required("shards"))
-        return ParquetTopic(self.args.source, self.args.files_per_delivery)
+        return ParquetTopic(self.args.source, self.args.files_per_delivery, delivery_bytes(self.spark))
 
     @property
     def log_lines(self) -> DataFrame:
@@ -64,3 +74,25 @@ class Options:
     def open_dictionary(self) -> DataFrame:
         """The dictionary file's entries for a streaming job, with its rejected lines stored under the output."""
         return open_dictionary(self.dictionary_lines, self.output)
+
+
+class _NoData(DataFolder):
+    def table(self, name: str) -> DataFrame:
+        return local_table(self.spark, [], SCHEMAS[name])
+
+
+class ReadingOptions(Options):
+    """Options for a job that is only asked for its stored result. Its inputs are empty and nothing is written."""
+
+    database = None
+
+    @cached_property
+    def data(self) -> DataFolder:
+        return _NoData(self.spark, "")
+
+    @property
+    def dictionary_lines(self) -> DataFrame:
+        return self.data.table("province_lines")
+
+    def open_dictionary(self) -> DataFrame:
+        return self.data.dictionary

@@ -7,15 +7,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, row_id: str, scan: DataFrame | None = None) -> DataFrame:
     """Spread a scan over all cores if it has clearly fewer splits, as a small or unsplittable file does.
 
     Worth doing before parsing, which costs much more than the shuffle. Large inputs pass unchanged.
+    Hashing a unique ``row_id`` spares the sort that Spark needs to make a keyless shuffle repeatable.
     A stream cannot tell its splits, so for one pass a batch ``scan`` of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits < 0.75 * cores else rows
+    return rows.repartition(cores, row_id) if splits < 0.75 * cores else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:

@@ -102,14 +102,15 @@ def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log lines that the reports cannot count, each with the first reason why."""
-    output = f"{scratch_folder(spark, 'logs')}/validated"
-    return log_storage.validate_logs(DataFolder(spark, data_dir).log_lines, output).quarantine
+    lines = DataFolder(spark, data_dir).log_lines
+    return log_storage.validate_logs(lines, scratch_folder(spark, "logs"), new_run_id()).quarantine
 
 
 def log_folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the logs into a columnar table by order day, and list what each day holds."""
-    output = f"{scratch_folder(spark, 'logs')}/compacted"
-    return log_storage.daily_inventory(log_storage.compact_logs(DataFolder(spark, data_dir).log_lines, output).accepted)
+    lines = DataFolder(spark, data_dir).log_lines
+    stored = log_storage.compact_logs(lines, scratch_folder(spark, "logs"), new_run_id())
+    return log_storage.daily_inventory(stored.accepted)
 
 
 def incremental_province_hour_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def late_record_backfill(spark: SparkSession, data_dir: str, cutoff: datetime =
     totals = DailyTotals(spark, scratch_folder(spark, "backfill"))
     totals.publish(notifications, cutoff)
     totals.backfill(notifications)
-    return totals.table.read().drop("amount_before")
+    return totals.table.read()
 
 
 def rejected_notification_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,11 @@ from topupflow import storage
 from topupflow.batch.dictionary import open_dictionary
 from topupflow.operators.provinces import load_dated_dictionary
 from topupflow.sources.tables import DataFolder
+from topupflow.sources.topic import delivery_bytes
 from topupflow.streaming import counters, deadlines, landing, metrics, monitors, orders, scoring
 from topupflow.streaming.intake import CATCH_UP, Pace
 from topupflow.streaming.job import StreamJob
 
-# A backlog is worked off in deliveries of this size, which bounds what is cached and what a failure undoes.
-_DELIVERY_BYTES_PER_CORE = 512 * 1024 * 1024
-
 
 class _Run:
     """One job's inputs and its scratch locations."""
@@ -33,7 +31,7 @@ class _Run:
 
     def to_end(self, job: StreamJob, pace: Pace = CATCH_UP) -> DataFrame:
         """A table's files are in no particular order, so a job that needs order takes them all at once."""
-        limit = None if job.needs_order else _DELIVERY_BYTES_PER_CORE * job.spark.sparkContext.defaultParallelism
+        limit = None if job.needs_order else delivery_bytes(job.spark)
         job.run(replace(self.data.topic, bytes_per_delivery=limit), f"{self._folder}/progress", pace)
         job.finish()
         return job.read()

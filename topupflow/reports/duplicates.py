@@ -59,9 +59,13 @@ def frequent_ids(history: DataFrame, share: float = 0.001) -> DataFrame:
     """
     ids = history.where(checks.is_notification() & F.col("request_id").isNotNull()).select("request_id")
     cores = history.sparkSession.sparkContext.defaultParallelism
-    candidates = ids.coalesce(cores).stat.freqItems(["request_id"], share / 2).first()[0]
-    candidate = F.when(F.col("request_id").isin(candidates), F.col("request_id"))
-    counts = lookup_table(ids.groupBy(candidate.alias("request_id")).agg(F.count("*").alias("notifications")))
+    summary = ids.coalesce(cores).stat.freqItems(["request_id"], share / 2)
+    candidates = lookup_table(summary.select(F.explode("request_id_freqItems").alias("candidate")))
+    counts = lookup_table(
+        ids.join(candidates, F.col("request_id") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("request_id"))
+        .agg(F.count("*").alias("notifications"))
+    )
     return counts.withColumn("total", counts.agg(F.sum("notifications")).scalar()).where(
         F.col("request_id").isNotNull() & (F.col("notifications") > share * F.col("total"))
     )

@@ -77,9 +77,10 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make rows the whole content, unless the table has that batch already."""
-        if batch >= self.next_batch():
+        stored = self._snapshots.batches()
+        if batch > max(stored, default=-1):
             self._snapshots.append(rows, batch)
-            self._snapshots.discard(before=self._snapshots.batches()[-RETAINED_SNAPSHOTS:][0])
+            self._snapshots.discard(before=[*stored, batch][-RETAINED_SNAPSHOTS:][0])
 
 
 class KeyedTable(SnapshotTable):

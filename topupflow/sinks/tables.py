@@ -1,6 +1,7 @@
 """Plain Parquet tables that stay right when a batch or a run is repeated."""
 
 import logging
+import re
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -19,6 +20,12 @@ def new_run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
+def check_run_id(run_id: str) -> None:
+    """Refuse an id that cannot be part of a folder name."""
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", run_id):
+        raise ValueError(f"a run id holds only letters, digits, '_', '.' and '-', not {run_id!r}")
+
+
 class DayTable:
     """A table with one folder per ``day``."""
 

@@ -29,6 +29,13 @@ class DataFolder:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
+    def create_views(self) -> None:
+        """Offer the five tables, the dictionary and the checked records to SQL under their names here."""
+        for name in SCHEMAS:
+            self.table(name).createOrReplaceTempView(name)
+        for name in ("dictionary", "notifications", "orders", "sent_orders"):
+            getattr(self, name).createOrReplaceTempView(name)
+
     @property
     def history(self) -> DataFrame:
         """The archive: records already split into fields, but unchecked."""
@@ -41,12 +48,12 @@ class DataFolder:
     @property
     def topic_messages(self) -> DataFrame:
         """The topic as a batch, ready to be parsed on all cores."""
-        return spread(self.table("topic_messages"))
+        return spread(self.table("topic_messages"), "message_id")
 
     @property
     def log_lines(self) -> DataFrame:
         """The log lines, ready to be parsed on all cores."""
-        return spread(self.table("log_lines"))
+        return spread(self.table("log_lines"), "line_id")
 
     @cached_property
     def dictionary(self) -> DataFrame:

@@ -28,7 +28,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
         stamps.in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
         F.col("value").alias("line"),
     )
-    return spread(lines)
+    return spread(lines, "line_id")
 
 
 def read_dictionary_file(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +40,7 @@ def read_dictionary_file(spark: SparkSession, path: str) -> DataFrame:
 
 def export_log_folder(log_lines: DataFrame, folder: str) -> None:
     """Write a table of log lines as text files, split by size so that no large file slows a reader."""
-    spread(log_lines.select("line")).write.text(folder)
+    spread(log_lines, "line_id").select("line").write.text(folder)
 
 
 def export_dictionary_file(province_lines: DataFrame, folder: str) -> None:

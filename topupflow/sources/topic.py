@@ -14,6 +14,16 @@ MESSAGE_SCHEMA = "message_id bigint, shard bigint, shard_offset bigint, arrived_
 # Kafka has no message ids; they are made from the offset and this many bits of partition number.
 _SHARD_BITS = 16
 
+_DELIVERY_BYTES_PER_CORE = 512 * 1024 * 1024
+
+# By default Spark ignores a new file whose modification time lies a week before the newest one's.
+_ANY_FILE_AGE = "36500d"
+
+
+def delivery_bytes(spark: SparkSession) -> int:
+    """A size for deliveries that keeps all cores busy, yet bounds what a job caches and what a failure undoes."""
+    return _DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
 
 class Topic(Protocol):
     def stream(self, spark: SparkSession, shard_cap: int | None) -> DataFrame:
@@ -32,7 +42,7 @@ class ParquetTopic:
     bytes_per_delivery: int | None = None
 
     def stream(self, spark: SparkSession, shard_cap: int | None) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_delivery:
             reader = reader.option("maxFilesPerTrigger", self.files_per_delivery)
         if self.bytes_per_delivery:
@@ -40,7 +50,12 @@ class ParquetTopic:
         # The file source accepts a single file only when its path is a pattern.
         parent, separator, name = self.path.rstrip("/").rpartition("/")
         messages = reader.parquet(f"{parent}{separator}{{{name}}}")
-        return spread(messages, spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
+        return spread(messages, "message_id", self._typical_delivery(spark))
+
+    def _typical_delivery(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.schema(MESSAGE_SCHEMA)
+        waiting = reader.parquet(self.path)
+        return reader.parquet(*waiting.inputFiles()[: self.files_per_delivery]) if self.files_per_delivery else waiting
 
 
 @dataclass(frozen=True)

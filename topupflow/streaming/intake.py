@@ -86,8 +86,8 @@ class CappedIntake:
         cap = self._pace.shard_cap
         cut = {"first": previous["first"] + previous["batches"], "batches": 1, "cap": cap}
         if cap:
-            longest = messages.groupBy("shard").count().agg(F.max("count")).first()[0]
-            cut["batches"] = math.ceil((longest or 1) / cap)
+            fullest = messages.groupBy("shard").count().orderBy(F.desc("count")).first()
+            cut["batches"] = math.ceil(fullest["count"] / cap) if fullest else 1
         self._notes.append(storage.OwnPath(self._spark, f"{self._folder}/{delivery}.json"))
         self._notes[-1].write_note(json.dumps(cut))
         if len(self._notes) > 2:
