@@ -151,7 +151,8 @@ def test_duration_units_are_cut_toward_zero(spark):
 
 def test_fees_are_plain_decimal_numbers_of_plausible_size(spark):
     numeric = {"50": 50.0, " 50 ": 50.0, "+20": 20.0, "-1.9": -1.9, "1.0E2": 100.0, ".5": 0.5, "5.": 5.0, "1e-999": 0.0}
-    others = ["", " ", ".", "abc", "NaN", "Infinity", "50,00", "５０", "12d", "0x10", "1e", "\t5", "5\n", "1e12", "-1e999"]
+    others = ["", " ", ".", "abc", "NaN", "Infinity", "50,00", "５０", "12d", "0x10", "1e", "\t5", "5\n"]
+    others += ["1e12", "-1e999"]
     read = evaluate(spark, lambda text: F.when(money.is_fee(text), money.fee_value(text)), [*numeric, *others])
     assert read == numeric | dict.fromkeys(others)
 

@@ -97,6 +97,16 @@ def test_a_daily_table_reads_alike_whenever_it_is_compacted(spark, tmp_path, com
     assert_rows(table.look_up(keys, before=3), [("01", "a", second)])
 
 
+def test_a_batch_that_compacted_the_table_can_still_be_replayed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "RETAINED_SNAPSHOTS", 2)
+    table = DailyKeyedTable(spark, str(tmp_path), DAILY_COUNTS, summed(["day", "name"]), compact_every=2)
+    increment = local_table(spark, [("01", "a", 1)], DAILY_COUNTS)
+    table.merge(increment, 0)
+    for batch in range(1, 6):
+        table.merge(increment, batch)
+        assert_rows(table.look_up(increment.drop("total"), before=batch), [("01", "a", batch)])
+
+
 def test_compaction_copies_only_changed_days_and_keeps_the_last_copy_of_the_others(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "RETAINED_SNAPSHOTS", 2)
     table = DailyKeyedTable(spark, str(tmp_path), DAILY_COUNTS, summed(["day", "name"]), compact_every=1)

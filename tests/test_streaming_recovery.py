@@ -148,6 +148,18 @@ def test_crash_between_two_tables(data, tmp_path, plan, table, batch):
     deployment.assert_complete(deployment.run())
 
 
+def test_the_dashboard_shows_a_batch_only_once_all_its_tables_have_it(data, tmp_path):
+    deployment = Deployment(data, tmp_path, "stream_all_metrics_one_pass")
+    deployment.deliver(0)
+    job = deployment.run()
+    first_batch = job.read().collect()
+    deployment.deliver(1)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is down"):
+        fail_one_write(patch, "hourly_amount", 1)
+        deployment.run()
+    assert_rows(job.read(), first_batch)
+
+
 def test_the_cap_bounds_every_batch_and_may_change_after_a_crash(data, tmp_path):
     deployment = Deployment(data, tmp_path, "stream_province_success_snapshots")
     deployment.deliver(0, 1, 2)

@@ -16,8 +16,8 @@ from topupflow.sinks.tables import AppendTable
 Combine = Callable[[DataFrame], DataFrame]
 """From stored rows and changes, each with its ``batch``, to one row per key."""
 
-# Snapshots kept for replays and for readers that are still at work.
-RETAINED_SNAPSHOTS = 10
+# How many of a table's latest states stay readable, for replays and for readers that are still at work.
+RETAINED_SNAPSHOTS = 30
 
 _MAX_LISTED_DAYS = 1000
 
@@ -158,6 +158,9 @@ class DailyKeyedTable:
     def _compact(self, batch: int) -> None:
         touched = self._stored().where(on_days_of(self._changes.read(self._uncompacted())))
         self._snapshots.append(self._combine(touched).hint("rebalance", "day"), batch, partition_by=["day"])
-        oldest = self._snapshots.batches()[-RETAINED_SNAPSHOTS:][0]
-        self._snapshots.discard(before=oldest, spared=list(self._newest_copies(oldest + 1).values()))
-        self._changes.discard(before=oldest)
+        # The latest batches need the last snapshot before them and every change since.
+        oldest_readable = batch - RETAINED_SNAPSHOTS + 1
+        base = max(self._snapshots.batches(before=oldest_readable + 1), default=None)
+        if base is not None:
+            self._snapshots.discard(before=base, spared=list(self._newest_copies(base + 1).values()))
+            self._changes.discard(before=base)

@@ -47,6 +47,10 @@ class DayTable:
         return self.spark.read.schema(self._schema).parquet(self.path).select(*self._schema.names)
 
 
+def _label_in(path: str) -> str:
+    return path.rpartition("/batch=")[2].partition("/")[0]
+
+
 class AppendTable:
     """A table that grows by one folder, ``batch=<label>``, per micro-batch or run.
 
@@ -66,15 +70,19 @@ class AppendTable:
 
     def finished_attempt(self, label: object) -> str | None:
         """The folder with a label's rows, or None if the label is not stored."""
-        if known := self._finished.get(str(label)):
-            return known
-        marks = storage.glob(self.spark, f"{self.batch_folder(label)}/attempt=*/_SUCCESS")
-        return marks[0].removesuffix("/_SUCCESS") if marks else None
+        return self._finished.get(str(label)) or self._find_finished(label).get(str(label))
+
+    def _find_finished(self, label_pattern: object) -> dict[str, str]:
+        marks = storage.glob(self.spark, f"{self.batch_folder(label_pattern)}/attempt=*/_SUCCESS")
+        return {_label_in(mark): mark.removesuffix("/_SUCCESS") for mark in marks}
 
     def labels(self) -> list[str]:
-        """The stored labels. A finished batch never changes, so only new folders are looked into."""
-        listed = (folder.rpartition("/batch=")[2] for folder in storage.glob(self.spark, self.batch_folder("*")))
-        self._finished = {label: folder for label in listed if (folder := self.finished_attempt(label))}
+        """The stored labels. A finished batch never changes, so later calls look into new folders only."""
+        if self._finished:
+            listed = map(_label_in, storage.glob(self.spark, self.batch_folder("*")))
+            self._finished = {label: folder for label in listed if (folder := self.finished_attempt(label))}
+        else:
+            self._finished = self._find_finished("*")
         return list(self._finished)
 
     def batches(self, before: int | None = None) -> list[int]:

@@ -99,12 +99,13 @@ class Dashboard(CounterJob):
         super().__init__(spark, output, metrics.DASHBOARD, dictionary, database)
 
     def read(self) -> DataFrame:
-        """All five tables as ``metric``, ``row_key`` and ``total``."""
+        """All five tables as ``metric``, ``row_key`` and ``total``, after the last batch that all of them have."""
+        unfinished = min(table.next_batch() for table in self.tables.values())
 
         def listed(metric: Metric) -> DataFrame:
             (key,), (total,) = metric.keys, metric.sums
             row_key = keys.province_label() if key == "province" else F.col(key)
-            rows = self.tables[metric.name].read()
+            rows = self.tables[metric.name].read(before=unfinished)
             return rows.select(F.lit(metric.name), row_key, F.col(total).cast("double"))
 
         rows = reduce(DataFrame.union, map(listed, self.metrics)).toDF("metric", "row_key", "total")

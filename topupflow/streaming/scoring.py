@@ -50,7 +50,7 @@ def _corrections(evidence: DataFrame) -> DataFrame:
 
 
 class OnlineFailureModel(MicroBatchJob):
-    """Gives every request on the topic a ``risk`` of failure, using only outcomes that arrived before it.
+    """Gives every request on the topic a ``risk`` of failure, from the archive and the outcomes that came before it.
 
     The model starts as a logistic regression on the archive's orders. Outcomes then teach it two
     corrections per province: a slow one for lasting drift, and a fast one that picks up an outage
