@@ -56,3 +56,16 @@ def lookup_table(rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFra
         if table.nbytes <= BROADCAST_MAX_BYTES:
             return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
     return materialize(rows)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame | None:
+    """A stored table marked for broadcast, or None if it is too large. It is measured on the executors."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_MAX_BYTES else None
+
+
+def stored_for_join(rows: DataFrame) -> DataFrame:
+    """Write rows to shared storage; joins with the result broadcast it if it measures small, and shuffle otherwise."""
+    stored = materialize(rows)
+    small = broadcast_if_small(stored)
+    return stored if small is None else small

@@ -49,10 +49,13 @@ class OwnPath:
 
     def write_note(self, text: str) -> None:
         """Create the path as a small text file that appears whole or not at all."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         draft = self._location.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._location):
