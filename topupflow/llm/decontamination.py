@@ -4,52 +4,26 @@ Texts are compared by their letters and digits in lower case; anything between t
 """
 
 import math
-import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topupflow.llm import arrays
+from topupflow.llm import arrays, folding
 from topupflow.llm.qgrams import QGramIndex
 from topupflow.llm.rows import document_key, numbered
 from topupflow.llm.tasks import with_results
 from topupflow.operators.columns import free_name
 from topupflow.operators.reuse import local_table, materialize, stored_for_join
 
-_SPACE = ord(" ")
 _PADDING = 0
-# No letters or digits lie beyond Unicode's first four planes.
-_LETTER_PLANES_END = 0x40000
 _QUOTES = "quotes array<struct<item: int, start: int, end: int, passages: int, edits: int>>"
 
 
-@cache
-def _folding() -> np.ndarray:
-    characters = map(chr, range(_LETTER_PLANES_END))
-    return arrays.code_points("".join(c.lower()[0] if unicodedata.category(c)[0] in "LMN" else " " for c in characters))
-
-
-def _folded(text: str) -> np.ndarray:
-    return _folding().take(arrays.code_points(text), mode="clip")
-
-
-def _significant(folded: np.ndarray) -> np.ndarray:
-    """The places of all characters but the spaces that follow a space."""
-    spaces = folded == _SPACE
-    spaces[1:] &= spaces[:-1]
-    return np.flatnonzero(~spaces)
-
-
-def comparable(text: str) -> str:
-    folded = _folded(text)
-    return folded[_significant(folded)].tobytes().decode("utf-32-le").strip()
-
-
 def overlapping_passages(text: str, passage_chars: int) -> list[str]:
     """Cut a text into equal passages of at most ``passage_chars``, and add one across each cut."""
     halves = 2 * math.ceil(len(text) / passage_chars)
@@ -59,10 +33,10 @@ def overlapping_passages(text: str, passage_chars: int) -> list[str]:
 def _quotes(texts: Sequence[str], index: QGramIndex, items: Sequence[int]) -> Iterator[tuple[int, tuple]]:
     """Each text's number with what it quotes of one item. The padding between texts is too wide to align across."""
     gap = int(index.budgets.max()) + 1
-    folded = _folded((" " * gap).join(["", *texts, ""]))
+    folded = folding.folded((" " * gap).join(["", *texts, ""]), folding.LETTERS_AND_DIGITS)
     starts = gap + arrays.bounds(len(text) + gap for text in texts)
     folded[starts[:, None] - np.arange(1, gap + 1)] = _PADDING
-    places = _significant(folded)
+    places = folding.significant(folded)
     by_item = defaultdict(list)
     for passage, start, end, edits in index.occurrences(folded[places]).tolist():
         row = np.searchsorted(starts, places[(start + end) // 2], side="right") - 1
@@ -126,7 +100,7 @@ def find_contamination(
         raise ValueError("the q-gram lemma needs error_rate * q below 1, and passages of at least q characters")
 
     def cut(texts: pa.Array) -> list[list]:
-        items = map(comparable, arrays.strings(texts))
+        items = (folding.simplified(text, folding.LETTERS_AND_DIGITS).strip() for text in arrays.strings(texts))
         return [[overlapping_passages(item, passage_chars) if len(item) >= min_chars else [] for item in items]]
 
     items = with_results(benchmark, cut, ["text"], "passages array<string>")

@@ -1,4 +1,7 @@
-"""Language identification by compression: a text shrinks most with a dictionary of its own language."""
+"""Language identification by compression: a text shrinks most with a dictionary of its own language.
+
+Texts are compressed as their letters in lower case, so that capitals, digits and markup do not hide the words.
+"""
 
 from collections.abc import Mapping
 from itertools import groupby
@@ -10,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topupflow.llm import arrays
+from topupflow.llm import arrays, folding
 from topupflow.llm.tasks import with_results
 from topupflow.operators.ordered import top_rows
 from topupflow.operators.reuse import local_table
@@ -18,11 +21,18 @@ from topupflow.operators.reuse import local_table
 UNDETERMINED = "und"
 
 # A long text would become its own dictionary and blur the comparison, so it is compressed in segments.
-SEGMENT_BYTES = 2048
-_LEVEL = 3
+SEGMENT_BYTES = 1024
+# Zstandard stores a block as it is unless it saves several bytes. This tail saves them, so short texts differ too.
+_TAIL = bytes(64)
+# Lazy matching from four bytes on finds the short words and syllables that tell languages apart.
+_SEARCH = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 4, "search_log": 4, "window_log": 19, "hash_log": 17}
 _LETTER = regex.compile(r"\p{L}")
 
 
+def _letters(text: str) -> bytes:
+    return folding.simplified(f" {text} ", folding.LETTERS).encode()
+
+
 def learn_dictionaries(
     labelled: DataFrame, sample_rows: int = 512, excerpt_chars: int = 256, max_languages: int = 256
 ) -> dict[str, bytes]:
@@ -44,28 +54,29 @@ def learn_dictionaries(
     drawn = (
         texts.join(F.broadcast(local_table(labelled.sparkSession, known, shares.schema)), "lang")
         .where(F.col("draw") / 2.0**63 <= F.col("share"))
-        .select("lang", "draw", F.substring("text", start.cast("int"), excerpt_chars).cast("binary").alias("excerpt"))
+        .select("lang", "draw", F.substring("text", start.cast("int"), excerpt_chars).alias("excerpt"))
         .distinct()
     )
-    sample = sorted(top_rows(drawn, ["lang"], ["draw"], sample_rows).collect())
-    return {lang: b" ".join(row.excerpt for row in rows) for lang, rows in groupby(sample, lambda row: row.lang)}
+    sample = groupby(sorted(top_rows(drawn, ["lang"], ["draw"], sample_rows).collect()), lambda row: row.lang)
+    return {lang: _letters(" ".join(row.excerpt for row in rows)) for lang, rows in sample}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False, write_dict_id=False)
+    settings = zstandard.ZstdCompressionParameters(**_SEARCH, write_content_size=False, write_dict_id=False)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def _compressed_sizes(texts: list[bytes], compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
-    """The bytes that each text (row) takes with each compressor (column), without the frames' headers."""
+    """The bytes that each text (row) takes with each compressor (column), without headers and tails."""
     sizes = np.zeros((len(texts), len(compressors)))
     cuts = [(row, start) for row, text in enumerate(texts) for start in range(0, len(text), SEGMENT_BYTES)]
     rows = np.array([row for row, _ in cuts], np.int64)
-    segments = [texts[row][start : start + SEGMENT_BYTES] for row, start in cuts]
+    segments = [texts[row][start : start + SEGMENT_BYTES] + _TAIL for row, start in cuts]
     for column, compressor in enumerate(compressors):
-        header = len(compressor.compress(b""))
-        lengths = [len(compressor.compress(segment)) - header for segment in segments]
+        overhead = len(compressor.compress(_TAIL))
+        lengths = [max(len(compressor.compress(segment)) - overhead, 1) for segment in segments]
         sizes[:, column] = np.bincount(rows, lengths, len(texts))
     return sizes
 
@@ -90,12 +101,13 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     def identify(texts: pa.Array) -> list[np.ndarray]:
         if not compressors:
             compressors.extend(map(_compressor, contents.value))
-        sizes = _compressed_sizes(arrays.encoded(texts), compressors)
+        strings = arrays.strings(texts)
+        sizes = _compressed_sizes(list(map(_letters, strings)), compressors)
         rows, best = np.arange(len(sizes)), sizes[:, :-1].argmin(axis=1)
         smallest = sizes[rows, best]
         sizes[rows, best] = np.inf
-        margin = 1 - smallest / sizes.min(axis=1).clip(min=1)
-        lettered = np.array([bool(_LETTER.search(text)) for text in arrays.strings(texts)])
+        margin = 1 - smallest / sizes.min(axis=1)
+        lettered = np.array([bool(_LETTER.search(text)) for text in strings])
         score = np.where(lettered, margin.clip(0, 1), 0.0)
         return [np.where(lettered, np.array(languages)[best], UNDETERMINED), score, ~lettered | (score < min_margin)]
 
