@@ -78,7 +78,7 @@ _TITLE, _GIVEN = "|".join(names.GENDER_OF_TITLE), "|".join(names.GENDER_OF_NAME)
 _HAN_TITLE = "|".join(names.GENDER_OF_HAN_TITLE)
 _NAME_WORD = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}++)++(?:-\p{Lu}\p{Ll}++)?\b"
 _PERSON = regex.compile(
-    rf"\b(?:(?:(?<title>{_TITLE})\.? )++(?:(?<given>{_NAME_WORD}) )?|(?:(?<given>{_GIVEN}) ){{1,2}})"
+    rf"\b(?:(?:(?<title>{_TITLE})\.? ){{1,3}}+(?:(?<given>{_NAME_WORD}) )?|(?:(?<given>{_GIVEN}) ){{1,2}})"
     rf"(?:\p{{Lu}}\. )?(?:(?:von|van|de) )?(?<surname>{_NAME_WORD})"
     rf"|(?<surname>[{names.HAN.surnames.replace(' ', '')}])(?<given>\p{{Han}}{{1,2}}?)??(?<title>{_HAN_TITLE})"
 )
