@@ -66,7 +66,7 @@ ALLOW_LIST = (
     r"(?i)example|placeholder|changeme|dummy",  # stand-ins in documentation
     r"(?i)abcdefgh|01234567",  # alphabets
     r"^[/_-]*(([A-Z]?[a-z]++|[A-Z]++|[0-9]++)[0-9]*+([/_-]++|$))++$",  # paths, slugs and snake_case names
-    r"^([A-Z]?[a-z]{3,}+[0-9]{0,4}+)++$",  # camelCase names
+    r"^([A-Za-z][a-z]{2,}+[0-9]{0,4}+)++$",  # camelCase names
 )
 
 
