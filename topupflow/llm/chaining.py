@@ -59,8 +59,17 @@ def _slide(copy: Words, source: Words, at: int, diagonal: int) -> int:
     return at
 
 
-def exact_matches(copy: Words, source: Words, seeds: Iterable[tuple[int, int]]) -> list[Alignment]:
-    """Grow the seeds, pairs of positions, into maximal runs of equal words. Each run reaches further than the last."""
+def _is_bridged(before: Alignment, match: Alignment, after: Alignment, min_words: int) -> bool:
+    """Whether two runs, each a passage by itself, cover all of the one between them."""
+    long_enough = min(before.end - before.start, after.end - after.start) >= min_words
+    return long_enough and before.start <= match.start and after.start <= before.end
+
+
+def exact_matches(copy: Words, source: Words, seeds: Iterable[tuple[int, int]], min_words: int) -> list[Alignment]:
+    """Grow the seeds, pairs of positions, into maximal runs of equal words, leaving out those that cover nothing new.
+
+    Repetitive text matches on every diagonal, and would otherwise give a run for each of its words.
+    """
     matches, grown_to, reach = [], {}, 0
     for start, source_start in sorted(seeds):
         diagonal = source_start - start
@@ -74,6 +83,8 @@ def exact_matches(copy: Words, source: Words, seeds: Iterable[tuple[int, int]])
                 start -= 1
             matches.append(Alignment(start, end, start + diagonal, end + diagonal))
             reach = end
+            if len(matches) >= 3 and _is_bridged(*matches[-3:], min_words):
+                del matches[-2]
     return sorted(matches)
 
 
@@ -161,7 +172,7 @@ def aligned_passages(
     copy: Words, source: Words, seeds: Iterable[tuple[int, int]], seed_words: int, min_words: int, min_similarity: float
 ) -> list[Alignment]:
     """The alignments of at least ``min_words`` words of the copy that grow from the seeds, none within another."""
-    matches = [match for match in exact_matches(copy, source, seeds) if match.end - match.start >= seed_words]
+    matches = [run for run in exact_matches(copy, source, seeds, min_words) if run.end - run.start >= seed_words]
     found, covered = [], bytearray(len(copy))
     for chain in collinear_chains(matches, seed_words - 1):
         if 0 not in covered[chain[0].start : chain[-1].end]:
