@@ -32,6 +32,7 @@ _PLACE_BITS = 16
 _REGION_WORDS = 1 << _PLACE_BITS
 _WORD_BYTES = 4
 _WORD = re.compile(rb"\S+\s*")
+_REGIONS = "regions array<struct<offset: int, words: binary, marks: array<int>>>"
 _ALIGNMENTS = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int>>"
 
 
@@ -51,17 +52,21 @@ def _kmers(words: np.ndarray, k: int) -> np.ndarray:
 
 
 def _minimizers(kmers: np.ndarray, window: int) -> np.ndarray:
-    """The places of the k-mers that are the smallest of some ``window`` in a row."""
+    """For every ``window`` k-mers in a row, the place of the smallest. Neighbouring windows mostly agree."""
     if len(kmers) < window:
         return np.empty(0, np.int64)
-    chosen = np.zeros(len(kmers), bool)
-    chosen[sliding_window_view(kmers, window).argmin(axis=1) + np.arange(len(kmers) - window + 1)] = True
-    return np.flatnonzero(chosen)
+    return sliding_window_view(kmers, window).argmin(axis=1) + np.arange(len(kmers) - window + 1)
+
+
+def _each_once(rising: np.ndarray) -> np.ndarray:
+    return np.concatenate([rising[:1], rising[1:][rising[1:] != rising[:-1]]])
 
 
 def _shared_seeds(seeds: DataFrame, holder: str) -> DataFrame:
     """The rows whose ``seed`` has more than one holder, with the ``first`` of those."""
-    holders = seeds.groupBy("seed").agg(F.min(holder).alias("first"), F.max(holder).alias("last"), F.count("*").alias("count"))
+    holders = seeds.groupBy("seed").agg(
+        F.min(holder).alias("first"), F.max(holder).alias("last"), F.count("*").alias("count")
+    )
     return salted_join(seeds, materialize(holders.where(F.col("first") < F.col("last")).drop("last")), "seed")
 
 
@@ -96,48 +101,59 @@ class PassageSearch:
 
         def sparse_seeds(texts: pa.Array) -> list[pa.Array]:
             kmers = [_kmers(_word_hashes(text), self.seed_words) for text in arrays.encoded(texts)]
-            places = [_minimizers(each, self.window) for each in kmers]
+            places = [_each_once(_minimizers(each, self.window)) for each in kmers]
             return [arrays.ragged([each[chosen] for each, chosen in zip(kmers, places)]), arrays.ragged(places)]
 
-        seeded = materialize(with_results(docs, sparse_seeds, ["text"], "seed array<bigint>, place array<int>").drop("text"))
+        seeded = materialize(
+            with_results(docs, sparse_seeds, ["text"], "seed array<bigint>, place array<int>").drop("text")
+        )
         shared = _shared_seeds(seeded.select("doc_id", F.inline(F.arrays_zip("seed", "place"))), "doc_id")
         marks = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("marks"))
         return materialize(marks.where(F.array_max("marks") - F.array_min("marks") >= self.seed_words))
 
-    def _cut_regions(self, text: bytes, marks: list[int]) -> Iterator[tuple[int, bytes]]:
+    def _cut_regions(self, text: bytes, marks: list[int]) -> Iterator[tuple[int, bytes, np.ndarray]]:
         """Each cluster of marks with the words around it. Very long ones are cut, with a passage's overlap."""
         clusters = np.split(marks, np.flatnonzero(np.diff(marks) > 2 * self.max_gap) + 1)
         clusters = [cluster for cluster in clusters if cluster[-1] - cluster[0] >= self.seed_words]
         words = _word_hashes(text) if clusters else None
         for cluster in clusters:
-            start, end = max(cluster[0] - self.max_gap, 0), min(cluster[-1] + self.seed_words + self.max_gap, len(words))
+            start, end = max(cluster[0] - self.max_gap, 0), min(
+                cluster[-1] + self.seed_words + self.max_gap, len(words)
+            )
             for first in range(start, end - self.min_words + 1, _REGION_WORDS - self.min_words + 1):
-                yield first, words[first : min(end, first + _REGION_WORDS)].tobytes()
+                piece, places = words[first : min(end, first + _REGION_WORDS)], cluster - first
+                yield first, piece.tobytes(), places[(places >= 0) & (places <= len(piece) - self.seed_words)]
 
     def _regions(self, docs: DataFrame) -> DataFrame:
-        """The regions' hashed ``words``, numbered in the order of the corpus."""
+        """The regions' hashed ``words`` and their ``marks``, numbered in the order of the corpus."""
 
         def cut(texts: pa.Array, marks: pa.Array) -> list[list]:
             return [[list(self._cut_regions(*each)) for each in zip(arrays.encoded(texts), marks.to_pylist())]]
 
         marked = docs.join(self._marks(docs), "doc_id").withColumn("key", document_key())
-        pieces = with_results(marked, cut, ["text", "marks"], "regions array<struct<offset: int, words: binary>>")
-        return numbered(pieces.select("key.*", F.inline("regions")).distinct(), ["doc_id", "text_hash", "offset"], "region")[0]
+        pieces = with_results(marked, cut, ["text", "marks"], _REGIONS)
+        return numbered(
+            pieces.select("key.*", F.inline("regions")).distinct(), ["doc_id", "text_hash", "offset"], "region"
+        )[0]
+
+    def _region_seeds(self, region: bytes, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The seeds that may be shared, and their places. A long one can be only if all short ones within it are."""
+        short, long = (_kmers(np.frombuffer(region, np.uint32), k) for k in (self.seed_words, self.min_words))
+        unshared = np.ones(len(short), bool)
+        unshared[marks] = False
+        so_far = np.concatenate([[0], np.cumsum(unshared[_minimizers(short, self.window)])])
+        possible = np.flatnonzero(so_far[: len(long)] == so_far[-len(long) :])
+        return np.concatenate([short[marks], long[possible]]), np.concatenate([marks, possible])
 
     def _pairs(self, regions: DataFrame) -> DataFrame:
         """Each region with every earlier one that holds some of its seeds first, and the seeds' places in both."""
 
-        def all_seeds(regions: pa.Array) -> list[pa.Array]:
-            seeds, places = [], []
-            for region in regions.to_pylist():
-                short, long = (_kmers(np.frombuffer(region, np.uint32), k) for k in (self.seed_words, self.min_words))
-                chosen = _minimizers(short, self.window)
-                seeds.append(np.concatenate([short[chosen], long]))
-                places.append(np.concatenate([chosen, np.arange(len(long))]))
-            return [arrays.ragged(seeds), arrays.ragged(places)]
+        def all_seeds(words: pa.Array, marks: pa.Array) -> list[pa.Array]:
+            found = map(self._region_seeds, words.to_pylist(), (each.values.to_numpy() for each in marks))
+            return list(map(arrays.ragged, zip(*found)))
 
         seeds = (
-            with_results(regions, all_seeds, ["words"], "seed array<bigint>, place array<int>")
+            with_results(regions, all_seeds, ["words", "marks"], "seed array<bigint>, place array<int>")
             .select("region", F.inline(F.arrays_zip("seed", "place")))
             .select("seed", (F.shiftleft("region", _PLACE_BITS) + F.col("place")).alias("address"))
         )
