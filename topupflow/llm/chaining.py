@@ -59,10 +59,12 @@ def _slide(copy: Words, source: Words, at: int, diagonal: int) -> int:
     return at
 
 
-def _is_bridged(before: Alignment, match: Alignment, after: Alignment, min_words: int) -> bool:
-    """Whether two runs, each a passage by itself, cover all of the one between them."""
-    long_enough = min(before.end - before.start, after.end - after.start) >= min_words
-    return long_enough and before.start <= match.start and after.start <= before.end
+def _is_redundant(before: Alignment, match: Alignment, after: Alignment, min_words: int) -> bool:
+    """Whether a run is covered by two that are passages by themselves, or is an inner turn of a short tandem repeat."""
+    if min(before.end - before.start, after.end - after.start) >= min_words:
+        return before.start <= match.start and after.start <= before.end
+    same_source = before.source_start == match.source_start == after.source_start
+    return same_source and after.start < match.end < match.start + min_words
 
 
 def exact_matches(copy: Words, source: Words, seeds: Iterable[tuple[int, int]], min_words: int) -> list[Alignment]:
@@ -83,7 +85,7 @@ def exact_matches(copy: Words, source: Words, seeds: Iterable[tuple[int, int]],
                 start -= 1
             matches.append(Alignment(start, end, start + diagonal, end + diagonal))
             reach = end
-            if len(matches) >= 3 and _is_bridged(*matches[-3:], min_words):
+            if len(matches) >= 3 and _is_redundant(*matches[-3:], min_words):
                 del matches[-2]
     return sorted(matches)
 
@@ -151,7 +153,9 @@ def _aligned(copy: Words, source: Words, chain: list[Alignment], min_similarity:
     gaps = []
     for left, right in pairwise(chain):
         shared = max(0, left.end - right.start, left.source_end - right.source_start)
-        gaps.append(edit_distance(copy[left.end : right.start + shared], source[left.source_end : right.source_start + shared]))
+        gaps.append(
+            edit_distance(copy[left.end : right.start + shared], source[left.source_end : right.source_start + shared])
+        )
     parts = [(0, len(chain) - 1)]
     while parts:
         first, last = parts.pop()
@@ -164,7 +168,9 @@ def _aligned(copy: Words, source: Words, chain: list[Alignment], min_similarity:
         back, source_back, edits_before = _extension(copy[: core.start][::-1], source[: core.source_start][::-1])
         on, source_on, edits_after = _extension(copy[core.end :], source[core.source_end :])
         edits = edits_before + core.edits + edits_after
-        whole = Alignment(core.start - back, core.end + on, core.source_start - source_back, core.source_end + source_on, edits)
+        whole = Alignment(
+            core.start - back, core.end + on, core.source_start - source_back, core.source_end + source_on, edits
+        )
         yield whole if whole.similarity >= min_similarity else core
 
 
