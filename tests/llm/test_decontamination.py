@@ -29,14 +29,18 @@ def with_typos(text, typos):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.randoms(use_true_random=True), st.sampled_from(["ab", "abcd"]), st.sampled_from([(3, 0.2), (4, 0.15), (8, 0.1)]))
+@given(
+    st.randoms(use_true_random=True), st.sampled_from(["ab", "abcd"]), st.sampled_from([(3, 0.2), (4, 0.15), (8, 0.1)])
+)
 def test_the_filter_loses_nothing_that_full_alignment_finds(draw, alphabet, setting):
     patterns = ["".join(draw.choices(alphabet, k=draw.randint(8, 50))) for _ in range(4)]
     quoted = list(patterns[0])
     for _ in range(draw.randint(0, 7)):
         place = draw.randrange(len(quoted))
         quoted[place : place + draw.randint(0, 1)] = draw.choices(alphabet, k=draw.randint(0, 1))
-    text = "".join([*draw.choices(alphabet, k=draw.randint(0, 40)), *quoted, *draw.choices(alphabet, k=draw.randint(0, 40))])
+    text = "".join(
+        [*draw.choices(alphabet, k=draw.randint(0, 40)), *quoted, *draw.choices(alphabet, k=draw.randint(0, 40))]
+    )
     index = QGramIndex(patterns, *setting)
     found = index.occurrences(padded(text))
     for number, pattern in enumerate(patterns):
@@ -85,7 +89,9 @@ def test_a_benchmark_in_several_blocks_gives_the_same_rows(spark):
     draw = random.Random(0)
     items = [(number, prose(number, draw.randint(10, 50))) for number in range(6)]
     docs = documents(spark, [(number, f"{prose(-number - 1, 20)} {text}") for number, text in items])
-    whole, split = (sorted(find_contamination(docs, benchmark(spark, items), block_passages=n).collect()) for n in (99, 8))
+    whole, split = (
+        sorted(find_contamination(docs, benchmark(spark, items), block_passages=n).collect()) for n in (99, 8)
+    )
     assert [row[:2] for row in whole] == [(number, number) for number in range(6)] and split == whole
 
 
@@ -93,10 +99,14 @@ def test_odd_rows_and_dropping(spark):
     clean = [(None, "harmless"), (1, None), (2, ""), (3, "Yes."), (4, "same id, other text")]
     quoting = [(None, ITEM), (4, ITEM), (4, ITEM), (5, f"{prose(5, 200_000)} {ITEM}")]
     docs = with_clutter(documents(spark, clean + quoting), "item_id", "start", "quotes")
-    items = with_clutter(benchmark(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, "Yes.")]), "doc_id", "passages")
+    items = with_clutter(
+        benchmark(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, "Yes.")]), "doc_id", "passages"
+    )
     found = find_contamination(docs, items).cache()
     pairs = [(doc_id, item_id, 1) for doc_id in (None, 4, 5) for item_id in (None, 1)]
-    assert sorted(map(tuple, found.select("doc_id", "item_id", "passages").collect()), key=repr) == sorted(pairs, key=repr)
+    assert sorted(
+        map(tuple, found.select("doc_id", "item_id", "passages").collect()), key=repr
+    ) == sorted(pairs, key=repr)
     kept = drop_contaminated(docs, found).collect()
     assert sorted(((row.doc_id, row.text) for row in kept), key=repr) == sorted(clean, key=repr)
     assert all(map(clutter_is_intact, kept))

@@ -11,7 +11,9 @@ from topupflow.llm.merges import scramble
 from topupflow.llm.pieces import DEFAULT_MODEL, PieceModel, decode_pieces, encode_pieces
 from topupflow.operators.reuse import local_table
 
-fragments = st.sampled_from(["the", "inter", "national", "a", "aaaaaaaaa", " ", "    ", "\n", "é", "漢", "😀", "<s>", "\0"])
+fragments = st.sampled_from(
+    ["the", "inter", "national", "a", "aaaaaaaaa", " ", "    ", "\n", "é", "漢", "😀", "<s>", "\0"]
+)
 texts = st.lists(st.lists(fragments | st.text(max_size=3), max_size=25).map("".join), min_size=1, max_size=4)
 
 
@@ -38,12 +40,19 @@ def plain_encoding(library, text, key, dropout):
 
     while True:
         pairs = [(at, library.piece_to_id(symbols[at][1] + symbols[at + 1][1])) for at in range(len(symbols) - 1)]
-        agenda = [(-library.get_score(piece), at) for at, piece in pairs if piece > 258 and not is_skipped(symbols[at][0], piece)]
+        agenda = [
+            (-library.get_score(piece), at)
+            for at, piece in pairs
+            if piece > 258 and not is_skipped(symbols[at][0], piece)
+        ]
         if not agenda:
             break
         _, at = min(agenda)
         symbols[at : at + 2] = [(symbols[at][0], symbols[at][1] + symbols[at + 1][1])]
-    spelled = ([piece] if library.piece_to_id(piece) else [f"<0x{byte:02X}>" for byte in piece.encode()] for _, piece in symbols)
+    spelled = (
+        [piece] if library.piece_to_id(piece) else [f"<0x{byte:02X}>" for byte in piece.encode()]
+        for _, piece in symbols
+    )
     return [library.piece_to_id(piece) for pieces in spelled for piece in pieces]
 
 

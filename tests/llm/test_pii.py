@@ -38,8 +38,8 @@ def results(spark):
 
 def test_values_keep_their_format_and_stay_valid(results):
     assert [span.kind for span in results["values"].replacements] == ["email", "phone", "ipv4", "card", "ssn"]
-    shape = r"[A-Z][a-z]\.[A-Z][a-z]{2}\d@[A-Z][a-z]{3}\.[a-z]{7}\.com, \+1 \(\d{3}\) \d{3}-\d{4} \d\d\.\d\d\.\d{3}\.\d "
-    assert re.fullmatch(shape + r"4\d{3}(-\d{4}){3}; \d{3}-\d\d-\d{4}", results["values"].text)
+    shape = r"[A-Z][a-z]\.[A-Z][a-z]{2}\d@[A-Z][a-z]{3}\.[a-z]{7}\.com, \+1 \(\d{3}\) \d{3}-\d{4} "
+    assert re.fullmatch(shape + r"\d\d\.\d\d\.\d{3}\.\d 4\d{3}(-\d{4}){3}; \d{3}-\d\d-\d{4}", results["values"].text)
     _, _, address, card, _ = surrogates_in(results["values"])
     assert ipaddress.ip_address(address) and mentions.luhn_remainder(card.replace("-", "")) == 0
     account, address, international, national = surrogates_in(results["more values"])
@@ -99,7 +99,15 @@ def test_long_runs_of_near_matches_take_linear_time(unit):
 
 def test_odd_rows(spark):
     long = prose("long", 150_000)
-    rows = [(1, None), (2, ""), (3, "ab@c.org"), (3, "ab@c.org"), (3, "other"), (None, "to ab@c.org"), (4, f"{long} ab@c.org")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "ab@c.org"),
+        (3, "ab@c.org"),
+        (3, "other"),
+        (None, "to ab@c.org"),
+        (4, f"{long} ab@c.org"),
+    ]
     found = replace_personal_data(with_clutter(documents(spark, rows), "replacements", "entity"), SECRET).collect()
     (surrogate,) = {surrogate for row in found for surrogate in surrogates_in(row)}
     expected = [(doc_id, text and text.replace("ab@c.org", surrogate)) for doc_id, text in rows]

@@ -46,7 +46,9 @@ def test_each_stage_alone_drops_just_what_it_should(spark, folder, number, dropp
     result = corpus_pipeline.STAGES[number][1](spark, docs, folder)
     assert result.dtypes == docs.dtypes + [("piece_ids", "array<int>"), ("n_pieces", "int")] * (number == 4)
     rows = result.collect()
-    assert sorted([*(row.doc_id for row in rows), *dropped], key=repr) == sorted((row[0] for row in CLEAN + ODD), key=repr)
+    assert sorted([*(row.doc_id for row in rows), *dropped], key=repr) == sorted(
+        (row[0] for row in CLEAN + ODD), key=repr
+    )
     assert all(clutter_is_intact(row) and row.score == row.replacements == "mine" for row in rows)
 
 

@@ -30,7 +30,9 @@ def test_shards_are_balanced_and_describe_their_texts(spark, sample, docs):
 
 def test_every_verbatim_benchmark_item_is_reported_and_little_else(spark, sample, docs):
     items = pq.read_table(f"{sample}/benchmark.parquet").to_pylist()
-    verbatim = {(doc_id, item["item_id"]) for doc_id, doc in docs.items() for item in items if item["text"] in doc["text"]}
+    verbatim = {
+        (doc_id, item["item_id"]) for doc_id, doc in docs.items() for item in items if item["text"] in doc["text"]
+    }
     reported = {row[:2] for row in plans.benchmark_quotes(spark, sample).collect()}
     assert verbatim and verbatim <= reported and len(reported) <= 1.2 * len(verbatim)
 
@@ -45,7 +47,9 @@ def test_held_out_documents_get_their_language(spark, sample, docs):
 
 def test_every_page_gets_one_verdict(spark, sample):
     rows = plans.url_verdicts(spark, sample).collect()
-    assert sorted(row.page_id for row in rows) == sorted(pq.read_table(f"{sample}/pages.parquet")["page_id"].to_pylist())
+    assert sorted(row.page_id for row in rows) == sorted(
+        pq.read_table(f"{sample}/pages.parquet")["page_id"].to_pylist()
+    )
     assert {row.verdict for row in rows if row.rule is None} == {"allow", "block"}
 
 
@@ -57,7 +61,9 @@ def test_copies_share_a_fingerprint_in_hex_and_a_component(spark, sample, docs):
 
 def test_addresses_are_replaced_and_other_texts_kept(spark, sample, docs):
     rows = plans.surrogate_texts(spark, sample).collect()
-    originals = [(row, address) for row in rows for address in re.findall(r"\S+@\S+|555-\d{4}", docs[row.doc_id]["text"])]
+    originals = [
+        (row, address) for row in rows for address in re.findall(r"\S+@\S+|555-\d{4}", docs[row.doc_id]["text"])
+    ]
     assert originals and not any(address in row.text for row, address in originals)
     assert all((row.text == docs[row.doc_id]["text"]) == (row.n_replacements == 0) for row in rows)
 
@@ -72,7 +78,9 @@ def test_secret_digests_and_counts_match_the_spans(spark, sample):
 
 
 def test_every_document_decodes_losslessly(spark, sample, docs):
-    assert [row.lossless for row in plans.piece_encodings(spark, sample).select("lossless").collect()] == [True] * len(docs)
+    assert [
+        row.lossless for row in plans.piece_encodings(spark, sample).select("lossless").collect()
+    ] == [True] * len(docs)
 
 
 def test_nearest_embeddings_equal_their_sql(spark, sample):

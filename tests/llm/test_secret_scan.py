@@ -37,8 +37,12 @@ def test_incremental_counts_give_the_entropy_of_counting_each_window(text, windo
 
 
 def test_known_shapes(spark):
-    texts = [f"😀 Token': \"{HEX}\"", "password=1234567 API_KEY = abcdefgh", "ſecret=abcdefgh", "AKIA" + "B" * 12, HEX[:19]]
-    assert scan(spark, texts) == [[("assign", 11, 43), ("hex", 11, 43)], [("assign", 27, 35)], [], [("access", 0, 16)], []]
+    texts = [
+        f"😀 Token': \"{HEX}\"", "password=1234567 API_KEY = abcdefgh", "ſecret=abcdefgh", "AKIA" + "B" * 12, HEX[:19]
+    ]
+    assert scan(spark, texts) == [
+        [("assign", 11, 43), ("hex", 11, 43)], [("assign", 27, 35)], [], [("access", 0, 16)], []
+    ]
 
 
 def test_known_shapes_in_random_mixtures(spark):
@@ -51,7 +55,9 @@ def test_known_shapes_in_random_mixtures(spark):
 
 def test_random_strings_of_each_class_are_added(spark):
     texts = [f"key {RANDOM}.", HEX.upper(), "JBSWY3DPEHPK3PXQ7MZRT2VN", "z" * 500 + RANDOM]
-    expected = [("entropy_base64", 4, 28), ("entropy_hex", 0, 32), ("entropy_base32", 0, 24), ("entropy_base64", 0, 524)]
+    expected = [
+        ("entropy_base64", 4, 28), ("entropy_hex", 0, 32), ("entropy_base32", 0, 24), ("entropy_base64", 0, 524)
+    ]
     assert scan(spark, texts) == [[span] for span in expected]
 
 

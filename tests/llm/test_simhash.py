@@ -27,14 +27,20 @@ def plain_components(fingerprints):
         reached = [] if first in components else [first]
         components.setdefault(first, first)
         for member in reached:
-            close = [o for o in fingerprints if o not in components and (fingerprints[o] ^ fingerprints[member]).bit_count() <= 3]
+            close = [
+                o
+                for o in fingerprints
+                if o not in components and (fingerprints[o] ^ fingerprints[member]).bit_count() <= 3
+            ]
             components.update(dict.fromkeys(close, first))
             reached += close
     return components
 
 
 def test_fingerprints_follow_the_definition(spark):
-    texts = [None, "", " \t\n", "One", "one  TWO", "a b c", "a b c d", "Ä ä\xa0b\x1cc\x0bd\re", "x y " * 400, prose(1, 300)]
+    texts = [
+        None, "", " \t\n", "One", "one  TWO", "a b c", "a b c d", "Ä ä\xa0b\x1cc\x0bd\re", "x y " * 400, prose(1, 300)
+    ]
     found = with_fingerprints(documents(spark, enumerate(texts))).collect()
     assert [row.fingerprint % 2**64 for row in found] == list(map(plain_fingerprint, texts))
 
@@ -75,7 +81,9 @@ def test_odd_rows_and_keeping_one_of_each_group(spark):
     expected = [(9, 8), (8, 8), (None, 7), (7, 7), (7, 7), (7, 7), (None, None), (5, 4), (4, 4)]
     assert sorted(((row.doc_id, row.component_id) for row in groups.collect()), key=repr) == sorted(expected, key=repr)
     kept = keep_one_per_group(docs, groups).collect()
-    assert sorted(((row.doc_id, row.text) for row in kept), key=repr) == sorted((rows[n] for n in (1, 3, 5, 6, 8)), key=repr)
+    assert sorted(((row.doc_id, row.text) for row in kept), key=repr) == sorted(
+        (rows[n] for n in (1, 3, 5, 6, 8)), key=repr
+    )
     assert all(clutter_is_intact(row) and row.fingerprint == "mine" for row in kept)
 
 

@@ -17,7 +17,9 @@ def vectors(spark, rows):
 def plain_search(queries, candidates, k):
     rows = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in candidates if vec_id != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in candidates if vec_id != query_id
+        ]
         rows += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return sorted(rows)
 
@@ -54,7 +56,16 @@ def test_results_equal_brute_force_with_many_ties(spark, blocks):
 
 def test_odd_vectors(spark):
     huge = 2_000_000_001
-    rows = [(0, [1, 2]), (1, []), (2, [0, 0, 5]), (3, [4]), (3, [4]), (4, [huge, huge]), (5, [huge, huge - 1]), (6, [1] * 5000)]
+    rows = [
+        (0, [1, 2]),
+        (1, []),
+        (2, [0, 0, 5]),
+        (3, [4]),
+        (3, [4]),
+        (4, [huge, huge]),
+        (5, [huge, huge - 1]),
+        (6, [1] * 5000),
+    ]
     different = [*rows[:4], *rows[5:]]
     assert search(spark, [*rows, (0, [9, 9])], rows, 9) == plain_search(different, rows, 9)
 

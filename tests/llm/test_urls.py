@@ -78,7 +78,9 @@ def test_scores_follow_the_definition_whether_broadcast_or_shuffled(spark, monke
 
 def test_calibration_recovers_known_odds():
     chances = {score / 10: 1 / (1 + math.exp(1 - 3 * score / 10)) for score in range(-20, 21)}
-    histogram = [(score, bad, 1e5 * (chance if bad else 1 - chance)) for score, chance in chances.items() for bad in (0, 1)]
+    histogram = [
+        (score, bad, 1e5 * (chance if bad else 1 - chance)) for score, chance in chances.items() for bad in (0, 1)
+    ]
     assert calibrate(histogram) == pytest.approx((3, -1), abs=0.01)
     assert calibrate([]) == calibrate([(0.5, True, 9)]) == (1, 0)
     assert 0 < calibrate([(-5, False, 10**9), (5, True, 10**9)])[0] < 10

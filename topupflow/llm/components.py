@@ -8,7 +8,7 @@ from topupflow.operators.skew import salted_join
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """For each node, named ``parent``: its smallest neighbour or itself, its parents and the ``count`` of its children."""
+    """Per node, as ``parent``: the smallest of it and its neighbours, and its numbers of parents and children."""
     ends = links.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "end"), "parent")
     return ends.groupBy(F.col("end").alias("parent")).agg(
         F.min("parent").alias("smallest"),

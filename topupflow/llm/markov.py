@@ -29,7 +29,7 @@ def _grams(text: Column, order: int) -> Column:
 
 @dataclass(frozen=True)
 class MarkovPair:
-    """Per class, ``shares`` has each gram's own part of its probability, and ``escapes`` what each context passes on."""
+    """Per class, ``shares`` has each gram's own part of its probability, ``escapes`` what a context passes on."""
 
     order: int
     shares: DataFrame

@@ -57,20 +57,25 @@ def _phone(written: str) -> str | None:
     return digits[1:][-9:] if 8 <= len(digits) <= 15 else None
 
 
+def _number(pattern: str) -> str:
+    """The pattern where it is no part of a longer word or number."""
+    return rf"(?<!\w)(?<!\d[.-])(?:{pattern})(?!\w|[.-]\d)"
+
+
+# Digits, and the letters of the Latin, Greek and Cyrillic scripts.
 _MAIL = r"0-9A-Za-z_À-ɏͰ-ӿ"
-_NUMBER_STARTS, _NUMBER_ENDS = r"(?<!\w)(?<!\d[.-])", r"(?!\w|[.-]\d)"
 
 # Each kind's pattern, and what gives its identity or rejects the match. Earlier patterns take precedence.
 _FORMATS: tuple[tuple[str, str, Callable[[str], str | None]], ...] = (
     ("email", rf"(?<![{_MAIL}.%+-])[{_MAIL}.%+-]++@(?:[{_MAIL}-]++\.)+(?!\d)[{_MAIL}]{{2,}}", str.lower),
     ("iban", r"\b[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)\b", _iban),
-    ("ipv4", rf"(?<!\w)(?<!\d\.)\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\w|\.\d)", _ipv4),
+    ("ipv4", r"(?<!\w)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _ipv4),
     ("ipv6", r"(?i)(?<![\w:])[0-9a-f]{4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4}(?![\w:])", _ipv6),
-    ("phone", rf"{_NUMBER_STARTS}(?:\+?1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}{_NUMBER_ENDS}", _phone),
-    ("card", rf"{_NUMBER_STARTS}(?:\d{{4}}([ -])(?:\d{{4}}\1\d{{4}}\1\d{{4}}|\d{{6}}\1\d{{4,5}})|\d{{16}}|(?<!\+)[3-6]\d{{12,18}}){_NUMBER_ENDS}", _card),
-    ("ssn", rf"{_NUMBER_STARTS}\d{{3}}-\d\d-\d{{4}}{_NUMBER_ENDS}", _digits),
-    ("phone", rf"{_NUMBER_STARTS}\+\d(?:[ .-]?\(\d{{1,4}}\)|[ .-]?\d){{6,14}}{_NUMBER_ENDS}", _phone),
-    ("phone", rf"{_NUMBER_STARTS}0(?:[1-9](?:[ .]\d\d){{4}}|[1-9]\d{{1,3}}[ /-]\d{{3,4}} ?\d{{3,4}}){_NUMBER_ENDS}", _phone),
+    ("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"), _phone),
+    ("card", _number(r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})|\d{16}|(?<!\+)[3-6]\d{12,18}"), _card),
+    ("ssn", _number(r"\d{3}-\d\d-\d{4}"), _digits),
+    ("phone", _number(r"\+\d(?:[ .-]?\(\d{1,4}\)|[ .-]?\d){6,14}"), _phone),
+    ("phone", _number(r"0[1-9](?:[ .]\d\d){4}|0[1-9]\d{1,3}[ /-]\d{3,4} ?\d{3,4}"), _phone),
 )
 _COMPILED = [(kind, re.compile(pattern, re.ASCII), identify) for kind, pattern, identify in _FORMATS]
 

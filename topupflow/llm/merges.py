@@ -30,18 +30,22 @@ class MergeTable:
     """Which two pieces make which, and how early. ``pieces`` maps each text to its id and score."""
 
     def __init__(self, pieces: Mapping[str, tuple[int, float]]):
-        ranks = {score: rank for rank, score in enumerate(sorted({score for _, score in pieces.values()}, reverse=True))}
-        # An agenda entry sorts by rank, then by the column that is filled in later, and ends in the piece.
-        self._entries = {
-            pieces[text[:cut]][0] << _PIECE_BITS | pieces[text[cut:]][0]: ranks[score] << _COLUMN_BITS + _PIECE_BITS | piece
-            for text, (piece, score) in pieces.items()
-            for cut in range(1, len(text))
-            if text[:cut] in pieces and text[cut:] in pieces
+        ranks = {
+            score: rank for rank, score in enumerate(sorted({score for _, score in pieces.values()}, reverse=True))
         }
+        # An agenda entry sorts by rank, then by the column that is filled in later, and ends in the piece.
+        self._entries = {}
+        for text, (piece, score) in pieces.items():
+            for left, right in ((text[:cut], text[cut:]) for cut in range(1, len(text))):
+                if left in pieces and right in pieces:
+                    pair = pieces[left][0] << _PIECE_BITS | pieces[right][0]
+                    self._entries[pair] = ranks[score] << (_COLUMN_BITS + _PIECE_BITS) | piece
         self._pairs = pd.Index(list(self._entries), np.int64)
         self._pair_entries = np.array([*self._entries.values(), _NO_PAIR])
         neighbours = {pair for text in pieces for pair in pairwise(text) if pair[0] in pieces and pair[1] in pieces}
-        self._joinable = pd.Index([pieces[left][0] << _PIECE_BITS | pieces[right][0] for left, right in neighbours], np.int64)
+        self._joinable = pd.Index(
+            [pieces[left][0] << _PIECE_BITS | pieces[right][0] for left, right in neighbours], np.int64
+        )
 
     def _lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pair_entries.take(self._pairs.get_indexer(left << _PIECE_BITS | right))

@@ -10,7 +10,7 @@ FEMALE, MALE, UNSTATED = "f", "m", "x"
 
 @dataclass(frozen=True)
 class Script:
-    """Every field lists its values separated by spaces. New names are syllables of a consonant and a vowel, and an ending."""
+    """Lists separated by spaces. A new name has syllables of a consonant and a vowel, and an ending."""
 
     given_names: Mapping[str, str]
     surnames: str
@@ -22,12 +22,12 @@ class Script:
 
 LATIN = Script(
     given_names={
-        FEMALE: "Alice Amelia Ana Anna Barbara Camille Carmen Charlotte Chloé Claire Claudia Elena Elizabeth Emily Emma "
-        "Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Katrin Laura Linda Lisa Lucía Margaret Maria María "
-        "Marie Mary Monika Nancy Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula",
-        MALE: "Ahmed Alejandro Andreas Andrew Antonio Bob Carlos Charles Christopher Daniel David Diego François George "
-        "Hans Henry Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel Mohammed Nicolas "
-        "Oliver Pablo Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang",
+        FEMALE: "Alice Amelia Ana Anna Barbara Camille Carmen Charlotte Chloé Claire Claudia Elena Elizabeth Emily "
+        "Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Katrin Laura Linda Lisa Lucía Margaret "
+        "Maria María Marie Mary Monika Nancy Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula",
+        MALE: "Ahmed Alejandro Andreas Andrew Antonio Bob Carlos Charles Christopher Daniel David Diego François "
+        "George Hans Henry Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel "
+        "Mohammed Nicolas Oliver Pablo Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang",
         UNSTATED: "Alex Casey Jamie Robin Sam",
     },
     surnames="Becker Bennett Dubois Fischer Foster Herrera Lambert Moreau Navarro Porter Richter Romero Sullivan Walsh",
@@ -70,7 +70,9 @@ HAN = Script(
 )
 
 GENDER_OF_NAME = {
-    name: gender for script in (LATIN, CYRILLIC, GREEK) for gender, names in script.given_names.items() for name in names.split()
+    name: gender for script in (
+        LATIN, CYRILLIC, GREEK
+    ) for gender, names in script.given_names.items() for name in names.split()
 }
 
 # Forms of address. The Chinese ones follow the name, and all others precede it.

@@ -30,7 +30,9 @@ class PieceModel:
     """
 
     def __init__(self, path: str | None = None):
-        source = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+        source = sentencepiece.SentencePieceProcessor(
+            model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        )
         self.unknown = source.unk_id()
         self.byte_ids = np.array([source.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         self.character_ids = np.full(_CODE_POINTS, self.unknown, np.int32)
@@ -45,7 +47,9 @@ class PieceModel:
                     self.character_ids[ord(text)] = piece
         self.merges = MergeTable(pieces)
         self.contents = pa.array(contents, pa.binary())
-        if self.unknown in self.byte_ids or self.encode([_PROBE], np.zeros(1, np.uint64), 0)[0].as_py() != source.encode(_PROBE):
+        if self.unknown in self.byte_ids or self.encode(
+            [_PROBE], np.zeros(1, np.uint64), 0
+        )[0].as_py() != source.encode(_PROBE):
             raise ValueError("the model must be of the merge type, with byte fallback and without normalisation")
 
     def encode(self, texts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
@@ -64,7 +68,9 @@ class PieceModel:
         missing = characters[places[ids == self.unknown]]
         repeats[ids == self.unknown] += np.searchsorted([0x80, 0x800, 0x10000], missing, side="right")
         ids = np.repeat(ids, repeats)
-        ids[ids == self.unknown] = self.byte_ids[np.frombuffer(missing.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        ids[ids == self.unknown] = self.byte_ids[
+            np.frombuffer(missing.tobytes().decode("utf-32-le").encode(), np.uint8)
+        ]
         ends = np.concatenate([[0], np.cumsum(repeats)])[np.searchsorted(places, starts)]
         return pa.ListArray.from_arrays(ends, ids.astype(np.int32))
 

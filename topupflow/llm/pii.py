@@ -32,8 +32,12 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         return [list(map(mentions.without_overlaps, found))]
 
     keyed = docs.select(document_key().alias("key"), "text")
-    detected = with_results(keyed, detect, ["text"], "found array<struct<start: int, end: int, kind: string, identity: string>>")
-    return detected.select("key", F.inline("found")).select("key", "start", "end", F.struct("kind", "identity").alias("entity"))
+    detected = with_results(
+        keyed, detect, ["text"], "found array<struct<start: int, end: int, kind: string, identity: string>>"
+    )
+    return detected.select("key", F.inline("found")).select(
+        "key", "start", "end", F.struct("kind", "identity").alias("entity")
+    )
 
 
 def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
@@ -50,7 +54,12 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
 
         def propose(identities: pa.Array, kinds: pa.Array, attempts: range = attempts) -> list[list]:
             asking = zip(kinds.to_pylist(), identities.to_pylist())
-            return [[[(kind, surrogates.propose(kind, identity, attempt)) for attempt in attempts] for kind, identity in asking]]
+            return [
+                [
+                    [(kind, surrogates.propose(kind, identity, attempt)) for attempt in attempts]
+                    for kind, identity in asking
+                ]
+            ]
 
         schema = "proposals array<struct<kind: string, identity: string>>"
         settled = materialize(
@@ -81,7 +90,14 @@ def _spliced(text: str, edits: list[dict]) -> tuple[str, list[tuple[str, int, in
 
 
 def _splice(texts: pa.Array, edits: pa.Array) -> list[tuple]:
-    return list(zip(*(_spliced(text, each) if each else (None, []) for text, each in zip(arrays.strings(texts), edits.to_pylist()))))
+    return list(
+        zip(
+            *(
+                _spliced(text, each) if each else (None, [])
+                for text, each in zip(arrays.strings(texts), edits.to_pylist())
+            )
+        )
+    )
 
 
 def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:

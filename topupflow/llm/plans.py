@@ -68,7 +68,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Bounded loads make a row's shard depend on the other rows, so the balance is promised and not the shard.
     return assign_shards(sizes, SHARDS, key="text_hash").select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
@@ -132,9 +138,8 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids under merge dropout, and whether they decode to its text again."""
     model = PieceModel()
     decoded = decode_pieces(encode_pieces(corpus_table(spark, data_dir, "documents"), model, MERGE_DROPOUT), model)
-    return decoded.select(
-        "doc_id", "piece_ids", F.array_size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
-    )
+    lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
+    return decoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_pieces"), lossless)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,5 +112,7 @@ class QGramIndex:
         """Rows of pattern, start, end and edits for the verified bands. The text must begin and end with padding."""
         pattern, diagonal = self.passing_bands(text)
         groups = (slice(first, first + _BANDS_AT_ONCE) for first in range(0, len(pattern), _BANDS_AT_ONCE))
-        aligned = np.vstack([np.empty((0, 4), np.int64), *(self._align(text, pattern[some], diagonal[some]) for some in groups)])
+        aligned = np.vstack(
+            [np.empty((0, 4), np.int64), *(self._align(text, pattern[some], diagonal[some]) for some in groups)]
+        )
         return aligned[aligned[:, 3] <= self.budgets[aligned[:, 0]]]

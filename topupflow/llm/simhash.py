@@ -90,14 +90,18 @@ def _close_links(fingerprints: DataFrame, max_distance: int, blocks: int, bucket
     varying_bits = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
     fits, settled = F.col("count") <= bucket_size, None
     while True:
-        buckets = materialize(members.groupBy("bucket").agg(F.count("*").alias("count"), varying_bits).where("count > 1"))
+        buckets = materialize(
+            members.groupBy("bucket").agg(F.count("*").alias("count"), varying_bits).where("count > 1")
+        )
         shared = salted_join(members, buckets, "bucket")
         last = buckets.where(~fits).isEmpty()
         shared = shared if last else materialize(shared)
         settled = shared.where(fits) if settled is None else settled.unionByName(shared.where(fits))
         if last:
             break
-        members = _bucketed(with_results(shared.where(~fits), split, ["varying"], "masks array<bigint>"), F.col("masks"))
+        members = _bucketed(
+            with_results(shared.where(~fits), split, ["varying"], "masks array<bigint>"), F.col("masks")
+        )
     grouped = settled.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
     verified = with_results(grouped, verify, ["members"], "links array<struct<node: bigint, parent: bigint>>")
     return verified.select(F.inline("links"))
@@ -122,7 +126,9 @@ def near_duplicate_groups(
         raise ValueError("max_distance must be below blocks, and a bucket must hold 2 ** max_distance fingerprints")
     prints = materialize(with_fingerprints(docs, shingle_words).select(document_key().alias("key"), "fingerprint"))
     precedence = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    copies = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("count")))
+    copies = materialize(
+        prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("count"))
+    )
     roots = component_roots(_close_links(copies.select("fingerprint"), max_distance, blocks, bucket_size))
     linked = copies.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = materialize(linked.withColumn("root", F.coalesce("root", "fingerprint")))

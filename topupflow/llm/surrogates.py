@@ -12,7 +12,9 @@ from topupflow.llm.mentions import iban_remainder, luhn_remainder
 SAME_SHAPE_ATTEMPTS = 16
 SAME_FORMAT_ATTEMPTS = 48
 _LISTED_NAME_ATTEMPTS = 3
-_ALPHABETS = (string.digits, "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρτφχψ")
+_ALPHABETS = (
+    string.digits, "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρτφχψ"
+)
 
 
 def _redrawn(text: str, draw: random.Random) -> str:
@@ -29,7 +31,9 @@ def _redrawn(text: str, draw: random.Random) -> str:
 
 def _invented(script: names.Script, endings: str, attempt: int, draw: random.Random) -> str:
     """A new name, longer with each few attempts so that there are always enough."""
-    syllables = (draw.choice(script.consonants.split()) + draw.choice(script.vowels.split()) for _ in range(2 + attempt // 8))
+    syllables = (
+        draw.choice(script.consonants.split()) + draw.choice(script.vowels.split()) for _ in range(2 + attempt // 8)
+    )
     return ("".join(syllables) + draw.choice(endings.split())).capitalize()
 
 
@@ -123,6 +127,8 @@ def written_like(written: str, kind: str, identity: str, surrogate: str) -> str:
         surrogate = ipaddress.IPv6Address(surrogate).exploded if in_full else surrogate
         return surrogate.upper() if written.isupper() else surrogate
     if kind == "email":
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(written.rjust(len(surrogate)), surrogate))
+        return "".join(
+            new.upper() if old.isupper() else new for old, new in zip(written.rjust(len(surrogate)), surrogate)
+        )
     unused = list(surrogate)
     return "".join(unused.pop() if unused and old.isalnum() else old for old in reversed(written))[::-1]

@@ -30,7 +30,9 @@ def _chunks(batch: pa.StructArray) -> Iterator[list[pa.Array]]:
         yield [column[start:end] for column in columns]
 
 
-def with_results(rows: DataFrame, function: Callable[..., Sequence], inputs: Sequence[Column | str], schema: str) -> DataFrame:
+def with_results(
+    rows: DataFrame, function: Callable[..., Sequence], inputs: Sequence[Column | str], schema: str
+) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same name.
 
     ``function`` gets one Arrow array per input, the bulkiest first, and returns one array or list

@@ -119,7 +119,9 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be positive")
     ship_package(queries.sparkSession)
-    asking, query_blocks = _in_blocks(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")), "row", query_block)
+    asking, query_blocks = _in_blocks(
+        queries.groupBy("vec_id").agg(F.min("vector").alias("vector")), "row", query_block
+    )
     offered, candidate_blocks = _in_blocks(candidates, "column", candidate_block)
 
     def to_every(vectors: DataFrame, name: str, blocks: int):

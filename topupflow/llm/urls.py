@@ -99,7 +99,11 @@ class UrlModel:
         """
         examples = materialize(
             judged.where(F.col("verdict").isNotNull())
-            .select(_url_key().alias("key"), _ascii_lower(_url()).alias("text"), (F.col("verdict") == BLOCK).alias("rejected"))
+            .select(
+                _url_key().alias("key"),
+                _ascii_lower(_url()).alias("text"),
+                (F.col("verdict") == BLOCK).alias("rejected"),
+            )
             .distinct()
         )
         held_out = F.pmod(F.xxhash64("key"), F.lit(1000)) < 1000 * calibration_share
