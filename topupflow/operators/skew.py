@@ -30,6 +30,8 @@ def salted_join(
         .select(key, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(tasks)).cast("int").alias(ways))
     )
     salts = F.coalesce(ways, F.lit(1))
-    dealt = rows.withColumn(salt, F.spark_partition_id()).join(busiest, key, "left").withColumn(salt, F.col(salt) % salts)
+    dealt = rows.withColumn(salt, F.spark_partition_id()).join(busiest, key, "left").withColumn(
+        salt, F.col(salt) % salts
+    )
     copied = per_key.join(busiest, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop(ways).join(copied.drop(ways), [key, salt], how).drop(salt)

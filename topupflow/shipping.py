@@ -3,6 +3,7 @@
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 from pyspark import SparkContext
@@ -12,6 +13,15 @@ from topupflow import storage
 
 _PACKAGE = Path(__file__).parent
 _served: WeakSet[SparkContext] = WeakSet()
+_serving = Lock()
+
+
+def _archive() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -19,13 +29,9 @@ def ship_package(spark: SparkSession) -> None:
 
     A package that was itself loaded from an archive came by ``--py-files`` and is there already.
     """
-    if spark.sparkContext in _served or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    target = storage.OwnPath(spark, f"{storage.scratch_folder(spark, 'code')}/{_PACKAGE.name}.zip")
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.path)
-    _served.add(spark.sparkContext)
+    with _serving:
+        if spark.sparkContext not in _served and _PACKAGE.is_dir():
+            target = storage.OwnPath(spark, f"{storage.scratch_folder(spark, 'code')}/{_PACKAGE.name}_sources.zip")
+            target.write_bytes(_archive())
+            spark.sparkContext.addPyFile(target.path)
+            _served.add(spark.sparkContext)
