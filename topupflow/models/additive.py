@@ -1,6 +1,5 @@
-"""Models that add up one effect per trait of a row: fitted with MLlib, stored as a table, applied as an expression."""
+"""Models that add up one effect per trait of a row: fitted with MLlib, stored as a table, applied by joins."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -10,11 +9,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupflow.operators.reuse import local_table, materialize
+from topupflow.operators.reuse import local_table, lookup_table, materialize
 from topupflow.sinks.keyed import SnapshotTable
 
-# Bounds a model's size. The commonest levels get an effect of their own; rarer ones count as unseen.
-MAX_EFFECTS = 1000
+_EFFECTS = "trait string, level string, effect double"
+_EVERY_LEVEL = 2**31 - 1
 
 # Pulls the effect of a rarely seen level toward none; it fades as rows accumulate.
 _PRIOR_STRENGTH = 4.0
@@ -23,20 +22,17 @@ _PRIOR_STRENGTH = 4.0
 @dataclass(frozen=True)
 class AdditiveModel:
     intercept: float
-    effects: Mapping[tuple[str, str], float]
-    """The effect of each trait and level, such as ``("hour", "09")``."""
+    effects: DataFrame
+    """The ``effect`` of each ``trait`` and ``level`` that was seen, such as ``hour_of_day`` and ``09``."""
 
-    def score(self, traits: Mapping[str, Column]) -> Column:
-        """The intercept plus the effects of a row's levels; an unseen level has none.
-
-        Unlike MLlib's ``transform``, this builds no vector per row and stays within generated code.
-        """
-        score = F.lit(self.intercept)
-        for name, level in traits.items():
-            known = {key: effect for (trait, key), effect in self.effects.items() if trait == name}
-            effects = F.from_json(F.lit(json.dumps(known)), "map<string, double>")
-            score += F.coalesce(F.try_element_at(effects, level), F.lit(0.0))
-        return score
+    def with_score(self, rows: DataFrame, traits: Mapping[str, Column], name: str) -> DataFrame:
+        """Add the intercept plus the effects of a row's levels; an unseen level has none."""
+        scored = rows.withColumn(name, F.lit(self.intercept))
+        for trait, level in traits.items():
+            known = self.effects.where(F.col("trait") == trait).selectExpr("level AS _level", "effect AS _effect")
+            scored = scored.withColumn("_level", level).join(known, "_level", "left")
+            scored = scored.withColumn(name, F.col(name) + F.coalesce("_effect", F.lit(0.0))).drop("_level", "_effect")
+        return scored
 
 
 def fit(
@@ -57,35 +53,32 @@ def fit(
     training = local_table(rows.sparkSession, prior, "words array<string>, label double, count bigint")
     training = materialize(training.union(cells.select(words, "label", "count")).hint("rebalance"))
 
-    encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_EFFECTS).fit(training)
+    encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_EVERY_LEVEL).fit(training)
     estimator.setWeightCol("count").setStandardization(False)
     estimator.setRegParam(_PRIOR_STRENGTH / training.agg(F.sum("count")).first()[0])
     fitted = estimator.fit(encoder.transform(training))
-    levels = (tuple(word.split("=", 1)) for word in encoder.vocabulary)
-    effects = {level: effect for level, effect in zip(levels, map(float, fitted.coefficients)) if level[0] in traits}
-    return AdditiveModel(fitted.intercept, effects)
+    effects = [(*word.split("=", 1), float(effect)) for word, effect in zip(encoder.vocabulary, fitted.coefficients)]
+    return AdditiveModel(fitted.intercept, local_table(rows.sparkSession, effects, _EFFECTS).where("trait <> 'prior'"))
 
 
 class ModelStore:
     """The versions of one model, each a table of its effects. The intercept is the row without a trait."""
 
-    _SCHEMA = "trait string, level string, effect double"
-
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = path
-        self.table = SnapshotTable(spark, path, self._SCHEMA)
+        self.table = SnapshotTable(spark, path, _EFFECTS)
 
     def is_empty(self) -> bool:
         return self.table.next_batch() == 0
 
     def save(self, model: AdditiveModel) -> None:
-        rows = [(None, None, model.intercept), *((*level, effect) for level, effect in model.effects.items())]
-        self.table.replace(local_table(self._spark, rows, self._SCHEMA).coalesce(1), self.table.next_batch())
+        intercept = local_table(self._spark, [(None, None, model.intercept)], _EFFECTS)
+        self.table.replace(intercept.union(model.effects).hint("rebalance"), self.table.next_batch())
 
     def load(self) -> AdditiveModel:
-        """The newest version."""
+        """The newest version. Its effects are broadcast if they measure small, and joined by shuffle otherwise."""
         if self.is_empty():
             raise FileNotFoundError(f"no model has been saved in {self.path}")
-        effects = {(trait, level): effect for trait, level, effect in self.table.read().collect()}
-        return AdditiveModel(effects.pop((None, None)), effects)
+        stored = lookup_table(self.table.read())
+        return AdditiveModel(stored.where("trait IS NULL").first().effect, stored.where("trait IS NOT NULL"))

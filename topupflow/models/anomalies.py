@@ -35,11 +35,18 @@ def _hourly_figures(notifications: DataFrame) -> DataFrame:
 
 
 def _with_idle_hours(hourly: DataFrame) -> DataFrame:
-    """All 24 hours of each province's active days, with that day's ``day_orders`` and ``nation_orders``."""
+    """All 24 hours of the days on which a province had or should have had orders, with the day's totals."""
+    days = hourly.groupBy("province", stamps.slot_number(F.col("hour_number"), 24).alias("day_number"))
+    days = days.agg(F.sum("orders").alias("day_orders"))
+    nation = days.groupBy("day_number").agg(F.sum("day_orders").alias("nation_orders"))
+    calendar, volume = (nation.agg(total).scalar() for total in (F.collect_list(F.struct("*")), F.sum("nation_orders")))
+    provinces = days.groupBy("province").agg(F.sum("day_orders").alias("volume"), F.min("day_number").alias("since"))
+    is_due = (F.col("day_number") > F.col("since")) & (F.col("volume") / volume * F.col("nation_orders") >= 1)
+    offered = provinces.withColumn("calendar", calendar).select(*provinces.columns, F.inline("calendar"))
     hours = (
-        hourly.groupBy("province", stamps.slot_number(F.col("hour_number"), 24).alias("day_number"))
-        .agg(F.sum("orders").alias("day_orders"))
-        .withColumn("nation_orders", F.sum("day_orders").over(Window.partitionBy("day_number")))
+        join_keys(offered, days, ["province", "day_number"], "left")
+        .where(F.col("day_orders").isNotNull() | is_due)
+        .fillna(0, ["day_orders"])
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .withColumn("hour_number", F.col("day_number") * 24 + F.col("hour_of_day"))
     )
@@ -92,7 +99,7 @@ def _against_own_history(surprise: str) -> Column:
 def hourly_scores(notifications: DataFrame) -> DataFrame:
     """One row per province and hour with a z-score per signal, their joint ``score`` and the ``main_signal``.
 
-    An ordinary hour scores about 2; above 5 it deserves a look. Silent hours of active days are scored too.
+    An ordinary hour scores about 2; above 5 it deserves a look. Silent hours and days are scored too.
     """
     hours = _with_expected_orders(_with_idle_hours(materialize(_hourly_figures(notifications))))
     z_columns = [f"{signal}_z" for signal in SIGNALS]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from topupflow.functions import stamps
 from topupflow.operators.joins import join_keys
-from topupflow.operators.reuse import local_table, materialize
+from topupflow.operators.reuse import local_table, lookup_table, materialize
 
 WEEK_HOURS = 7 * 24
 
@@ -19,6 +19,9 @@ _DEPARTURES = {"hour_of_day": 12, "weekday": 50, "hour_of_week": 100}
 # The same for weekly growth, which is taken to be a few percent at most.
 _GROWTH_EVIDENCE = 2000
 
+# A day with less than this share of a typical day's orders was not recorded; its few orders have wrong clocks.
+_MIN_DAY_SHARE = 0.1
+
 
 def hourly_orders(orders: DataFrame) -> DataFrame:
     """The number of ``orders`` that start in each ``province`` and ``hour_number``."""
@@ -30,17 +33,27 @@ def _hour_of_week(hour_number: Column) -> Column:
     return stamps.weekday(stamps.slot_number(hour_number, 24)) * 24 + F.pmod(hour_number, F.lit(24))
 
 
-def weekly_profiles(hourly: DataFrame) -> DataFrame:
-    """Each province's orders in ``hourly``, spread as ``usual`` over ``weekday`` and ``hour_of_day``.
+def _recorded_hours(past: DataFrame) -> DataFrame:
+    """Every ``hour_number`` that the history covers, idle ones too, from the first order of its first day on."""
+    days = past.groupBy(stamps.slot_number(F.col("hour_number"), 24).alias("day")).agg(
+        F.sum("orders").alias("orders"), F.min("hour_number").alias("first_hour")
+    )
+    typical = days.agg(F.percentile("orders", 0.5, F.col("orders"))).scalar()
+    recorded = days.where(F.col("orders") >= _MIN_DAY_SHARE * typical)
+    hours = recorded.select(F.explode(F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)).alias("hour_number"))
+    return hours.where(F.col("hour_number") >= recorded.agg(F.min("first_hour")).scalar())
+
+
+def _weekly_profiles(training: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Each province's ``usual`` orders in every ``hour_of_week``, given in how many ``weeks`` each was recorded.
 
     A small province gets the shape of the nation's week, and a large one its own, so the profile is
-    neither noisy at little traffic nor biased at much.
+    neither noisy at little traffic nor biased at much. An hour that was never recorded is taken to be
+    like the same hour of the other days.
     """
-    observed = hourly.groupBy("province", _hour_of_week(F.col("hour_number")).alias("hour_of_week")).agg(
-        F.sum("orders").alias("orders")
-    )
+    observed = training.groupBy("province", "hour_of_week").agg(F.sum("orders").alias("orders"))
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour_of_week", "orders")))
-    hour_of_week = F.col("hour_of_week")
+    hour_of_week, weeks = F.col("hour_of_week"), F.coalesce("weeks", F.lit(0))
     cells = (
         observed.groupBy("province")
         .agg(F.sum("orders").alias("volume"), by_hour.alias("by_hour"))
@@ -53,42 +66,55 @@ def weekly_profiles(hourly: DataFrame) -> DataFrame:
             (hour_of_week % 24).alias("hour_of_day"),
             F.coalesce(F.try_element_at("by_hour", hour_of_week), F.lit(0)).alias("orders"),
         )
+        .join(coverage, "hour_of_week", "left")
+    )
+    nationwide = (Window.partitionBy(part) for part in ("hour_of_week", "hour_of_day"))
+    shares = (
+        F.try_divide(F.sum("orders").over(alike), F.sum(F.col("volume") * weeks).over(alike)) for alike in nationwide
     )
-    nationwide = Window.partitionBy("hour_of_week")
-    national_share = F.sum("orders").over(nationwide) / F.sum("volume").over(nationwide)
-    cells = cells.withColumn("usual", F.col("volume") * national_share)
+    cells = cells.withColumn("usual", F.col("volume") * F.coalesce(*shares, F.lit(0.0)))
     for part, evidence in _DEPARTURES.items():
         alike = Window.partitionBy("province", part)
-        departure = (F.sum("orders").over(alike) + evidence) / (F.sum("usual").over(alike) + evidence)
+        departure = (F.sum("orders").over(alike) + evidence) / (F.sum(F.col("usual") * weeks).over(alike) + evidence)
         cells = cells.withColumn("usual", F.col("usual") * departure)
-    return cells.select("province", "hour_of_week", "weekday", "hour_of_day", "usual")
+    return cells.select("province", "hour_of_week", "usual", "mean_week")
 
 
-def _weekly_growth(training: DataFrame, weeks: int) -> DataFrame:
-    """Each province's least-squares ``growth`` per ``week`` as a share of its mean, pulled toward the nation's."""
+def _weekly_growth(training: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Each province's least-squares ``growth`` per ``week`` as a share of its mean, pulled toward the nation's.
+
+    An hour is compared only with the same hour of other recorded weeks, so a gap does not look like a trend.
+    """
+    centred = training.join(coverage, "hour_of_week")
     slope_terms = [
-        F.sum(F.col("orders") * (F.col("week") - (weeks - 1) / 2)).alias("tilt"),
-        (F.sum("orders") * ((weeks**2 - 1) / 12) + _GROWTH_EVIDENCE).alias("evidence"),
+        F.sum(F.col("orders") * (F.col("week") - F.col("mean_week"))).alias("tilt"),
+        (F.sum(F.col("orders") * F.col("week_variance")) + _GROWTH_EVIDENCE).alias("evidence"),
     ]
-    national = training.agg(*slope_terms).select(F.col("tilt") / F.col("evidence")).scalar()
+    national = centred.agg(*slope_terms).select(F.col("tilt") / F.col("evidence")).scalar()
     growth = (F.col("tilt") + _GROWTH_EVIDENCE * national) / F.col("evidence")
-    return training.groupBy("province").agg(*slope_terms).select("province", growth.alias("growth"))
+    return centred.groupBy("province").agg(*slope_terms).select("province", growth.alias("growth"))
 
 
-def forecast_week(hourly: DataFrame, first_day: date, training_weeks: int = 3) -> DataFrame:
+def forecast_week(hourly: DataFrame, first_day: date) -> DataFrame:
     """``forecast`` and ``actual`` orders for the 168 hours from ``first_day``, for every province seen before it.
 
-    A forecast is the province's weekly profile carried forward by its growth, both learnt from the
-    weeks just before.
+    A forecast is the province's weekly profile carried forward by its growth. Both are learnt from the
+    whole history, however long it is and whichever days it lacks.
     """
     first_hour = (first_day - date(1970, 1, 1)).days * 24
     hour_number = F.col("hour_number")
     hourly = materialize(hourly)
     past = hourly.where(hour_number < first_hour)
-    week = stamps.slot_number(hour_number - first_hour, WEEK_HOURS) + training_weeks
-    training = past.withColumn("week", week).where(F.col("week") >= 0)
-    level = F.greatest(1 + F.col("growth") * ((training_weeks + 1) / 2), F.lit(0.0)) / training_weeks
-    forecasts = join_keys(weekly_profiles(training), _weekly_growth(training, training_weeks), ["province"]).select(
+    place = {
+        "week": stamps.slot_number(hour_number - first_hour, WEEK_HOURS), "hour_of_week": _hour_of_week(hour_number)
+    }
+    recorded = lookup_table(_recorded_hours(past).withColumns(place))
+    spread = F.count("*").alias("weeks"), F.avg("week").alias("mean_week"), F.var_pop("week").alias("week_variance")
+    training, coverage = past.join(recorded, "hour_number"), lookup_table(recorded.groupBy("hour_of_week").agg(*spread))
+    level = F.greatest(1 - F.col("growth") * F.coalesce("mean_week", F.lit(0.0)), F.lit(0.0))
+    forecasts = join_keys(
+        _weekly_profiles(training, coverage), _weekly_growth(training, coverage), ["province"]
+    ).select(
         "province", "hour_of_week", (F.col("usual") * level).alias("forecast")
     )
     coming_hours = F.sequence(F.lit(first_hour).cast("bigint"), F.lit(first_hour + WEEK_HOURS - 1))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from topupflow.operators.totals import outcome_totals
 
 
+# From this many times the usual rate on, a rise is no longer mild.
+OUTAGE_FACTOR = 3
+
+
 def _with_evidence(hours: DataFrame, odds_ratio: float) -> DataFrame:
     """Add ``evidence``, Page's cumulative sum of log-likelihood ratios, and the ``stretch`` since it was last 0.
 
@@ -31,10 +35,12 @@ def failure_drifts(notifications: DataFrame, odds_ratio: float = 2.0, min_eviden
     """The stretches of hours in which a province's odds of failure look ``odds_ratio`` times its usual ones.
 
     A stretch runs from ``first_hour`` to ``last_hour``, where its evidence peaks. ``alarm_hour`` is when
-    the evidence first reached ``min_evidence``. Windows see only one row per province and hour.
+    the evidence first reached ``min_evidence``. ``kind`` is ``drift``, or ``outage`` for a stretch that
+    fails at ``OUTAGE_FACTOR`` times the usual rate. Windows see only one row per province and hour.
     """
     hours = _with_evidence(outcome_totals(notifications, "province", "hour"), odds_ratio).where("evidence > 0")
     so_far = Window.partitionBy("province", "stretch").orderBy("hour")
+    is_outage = F.col("peak.failures") >= OUTAGE_FACTOR * F.col("usual_rate") * F.col("peak.orders")
     return (
         hours.withColumns({name: F.sum(name).over(so_far) for name in ("orders", "failures")})
         .groupBy("province", "stretch", "usual_rate")
@@ -53,5 +59,6 @@ def failure_drifts(notifications: DataFrame, odds_ratio: float = 2.0, min_eviden
             "peak.failures",
             "usual_rate",
             "peak.evidence",
+            F.when(is_outage, "outage").otherwise("drift").alias("kind"),
         )
     )

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from topupflow.functions import keys, stamps
 from topupflow.functions.money import fee_band
+from topupflow.operators.joins import join_keys
 from topupflow.operators.ordered import merge_spans, top_rows
 from topupflow.operators.reuse import lookup_table, materialize
 
 # A slice fixes any of these; null in a result stands for all values.
-SLICE = ("province", "fee_band", "hour")
+_TRAFFIC = ("province", "fee_band", "hour")
+SLICE = (*_TRAFFIC, "result_code")
 
 _SLOT_MS = 10 * stamps.MINUTE_MS
 
@@ -59,56 +61,98 @@ def _with_expected_failures(cells: DataFrame, rising_hours: DataFrame) -> DataFr
     return within.withColumn("expected", F.col("orders") * F.coalesce("calm_rate", F.lit(0.1))).drop("calm_rate")
 
 
-def _best_slices(cells: DataFrame) -> DataFrame:
-    """For each rise, the ``chosen`` slice whose excess failures are least likely to be chance, if any is."""
-    failures, expected = F.col("failures"), F.col("expected")
+def _or_all(rows: DataFrame, *names: str) -> DataFrame:
+    """Each row also with null, for all values, in any of the named columns."""
+    return reduce(lambda table, name: table.withColumn(name, F.explode(F.array(name, F.lit(None)))), names, rows)
+
+
+def _calm_failures(cells: DataFrame, rising_hours: DataFrame) -> DataFrame:
+    """The ``calm`` hours' failures by province and code, and over all provinces or codes."""
+    failures = cells.where("failures > 0").join(rising_hours, "hour", "left_anti")
+    return _or_all(failures, "province", "result_code").groupBy("province", "result_code").agg(
+        F.sum("failures").alias("calm")
+    )
+
+
+def _best_slices(cells: DataFrame, calm: DataFrame) -> DataFrame:
+    """For each rise, the ``chosen`` slice whose excess failures are least likely to be chance, if any is.
+
+    A code is expected to have its ``usual_share`` of the failures, so a rare one that rises stands out
+    beside a common one that does not. ``usual_part`` is how much of the slice's failures was expected.
+    """
+    failures, expected = F.col("failures"), F.col("expected") * F.col("usual_share")
     fixed = sum(F.col(name).isNotNull().cast("int") for name in SLICE)
     evidence = failures * F.log(failures / expected) - (failures - expected) - _COST_PER_ATTRIBUTE * (fixed + 1)
-    for name in SLICE:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
-    slices = cells.groupBy("rise_start", *SLICE).agg(*_sums("failures", "expected")).withColumn("evidence", evidence)
-    convincing = slices.where((failures > expected) & (F.col("evidence") > 0))
+    traffic = _or_all(cells, *_TRAFFIC).groupBy("rise_start", *_TRAFFIC).agg(*_sums("failures", "expected"))
+    traffic = traffic.where("failures > expected").drop("failures")
+    slices = _or_all(cells.where("failures > 0"), *SLICE).groupBy("rise_start", *SLICE).agg(*_sums("failures"))
+    slices = join_keys(join_keys(slices, traffic, ["rise_start", *_TRAFFIC]), calm, ["province", "result_code"], "left")
+    all_codes = calm.where("result_code IS NULL").select("province", F.col("calm").alias("all_calm"))
+    convincing = (
+        join_keys(slices, all_codes, ["province"], "left")
+        .fillna(0, ["calm", "all_calm"])
+        .withColumn("usual_share", (F.col("calm") + 1) / (F.col("all_calm") + 1))
+        .withColumn("evidence", evidence)
+        .where((failures > expected) & (F.col("evidence") > 0))
+    )
     best = top_rows(convincing, ["rise_start"], [F.round("evidence", 6).desc(), *SLICE], 1)
-    return best.select("rise_start", F.struct(*SLICE).alias("chosen"))
+    return best.select(
+        "rise_start", F.struct(*SLICE).alias("chosen"), "usual_share", (expected / failures).alias("usual_part")
+    )
+
+
+def _is_chosen(*names: str) -> Column:
+    return reduce(
+        Column.__and__, (F.col(f"chosen.{n}").isNull() | F.col(f"chosen.{n}").eqNullSafe(F.col(n)) for n in names)
+    )
 
 
 def _describe(covered: DataFrame) -> DataFrame:
-    """Each explanation's size, the slots in which it failed unusually often, and its leading failure code."""
+    """Each explanation's size, the slots in which it failed unusually often, and its ``net_excess`` over all codes."""
     explanation = ["rise_start", "rise_end", "place", "chosen"]
     unusual_ms = F.when(F.col("failures") > 2 * F.col("expected"), F.col("slot") * _SLOT_MS)
-    sizes = (
-        covered.groupBy(*explanation, "slot")
-        .agg(*_sums("orders", "failures", "expected"))
+    with_code = {
+        "net_excess": F.col("failures") - F.col("expected"),
+        "failures": F.when(_is_chosen("result_code"), F.col("failures")).otherwise(0.0),
+        "expected": F.col("expected") * F.col("usual_share"),
+    }
+    return (
+        covered.withColumns(with_code)
+        .groupBy(*explanation, "slot")
+        .agg(*_sums("orders", *with_code))
         .groupBy(*explanation)
         .agg(
             stamps.format_millis(F.min(unusual_ms), stamps.MINUTE).alias("first_slot"),
             stamps.format_millis(F.max(unusual_ms), stamps.MINUTE).alias("last_slot"),
-            *_sums("orders", "failures", "expected"),
+            *_sums("orders", *with_code),
         )
     )
-    codes = covered.groupBy("rise_start", "place", "result_code").agg(F.sum("failures").alias("with_code"))
-    leading = F.min(F.struct((-F.col("with_code")).alias("rarity"), "result_code", "with_code"))
-    return sizes.join(codes.groupBy("rise_start", "place").agg(leading.alias("leading")), ["rise_start", "place"])
 
 
 def explain_rises(notifications: DataFrame, max_explanations: int = 4, min_lift: float = 1.5) -> DataFrame:
     """For each run of hours with a raised national failure rate, the slices that explain it, best first.
 
-    Slices are chosen one after the other, each among the traffic that earlier ones left over, so
-    their ``explained_share`` of the rise's excess failures can be added up.
+    Once a slice is chosen, its failures are scaled down to the expected ones. So a later slice's
+    ``failures`` are only those left unexplained, and the ``explained_share`` of a rise can be added up.
+    Failures that a code only took over from other codes explain nothing.
     """
     cells = materialize(_cells(notifications))
-    within = materialize(_with_expected_failures(cells, lookup_table(_rising_hours(cells, min_lift))))
-    matches = reduce(Column.__and__, (F.coalesce(F.col(f"chosen.{n}") == F.col(n), F.lit(True)) for n in SLICE))
-    remaining, covered = within, []
+    rising_hours = lookup_table(_rising_hours(cells, min_lift))
+    calm = lookup_table(_calm_failures(cells, rising_hours))
+    remaining = within = materialize(_with_expected_failures(cells, rising_hours))
+    covered = []
     for place in range(1, max_explanations + 1):
-        offered = remaining.join(lookup_table(_best_slices(remaining)), "rise_start")
-        covered.append(offered.where(matches).withColumn("place", F.lit(place)))
-        remaining = offered.where(~matches).drop("chosen")
+        best = lookup_table(_best_slices(remaining, calm))
+        offered = remaining.join(best, "rise_start")
+        covered.append(offered.where(_is_chosen(*_TRAFFIC)).withColumn("place", F.lit(place)))
+        if place == max_explanations or best.isEmpty():
+            break
+        unexplained = F.col("failures") * F.when(_is_chosen(*SLICE), F.col("usual_part")).otherwise(1.0)
+        remaining = materialize(offered.withColumn("failures", unexplained).select(*within.columns))
     excess = F.col("failures") - F.col("expected")
     rise_excess = within.groupBy("rise_start").agg(F.sum(excess).alias("rise_excess"))
     return (
-        _describe(materialize(reduce(DataFrame.unionByName, covered)))
+        _describe(reduce(DataFrame.unionByName, covered))
         .join(rise_excess, "rise_start")
         .select(
             "rise_start",
@@ -117,11 +161,9 @@ def explain_rises(notifications: DataFrame, max_explanations: int = 4, min_lift:
             "chosen.*",
             "first_slot",
             "last_slot",
-            "leading.result_code",
-            (F.col("leading.with_code") / F.col("failures")).alias("code_share"),
             "orders",
             "failures",
             F.col("expected").alias("expected_failures"),
-            F.try_divide(excess, F.col("rise_excess")).alias("explained_share"),
+            F.try_divide(F.least(excess, F.col("net_excess")), F.col("rise_excess")).alias("explained_share"),
         )
     )

@@ -1,73 +1,51 @@
 """How much province, day and hour of day each multiply the failure rate, by iterative proportional fitting."""
 
-from functools import reduce
-
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topupflow.functions import stamps
-from topupflow.operators.joins import join_keys
-from topupflow.operators.reuse import cached, local_table, lookup_table
+from topupflow.operators.reuse import cached, local_table, materialize
 from topupflow.operators.totals import outcome_totals
 
 DIMENSIONS = ("province", "day", "hour_of_day")
+_CALENDAR = DIMENSIONS[1:]
 _SCHEMA = "dimension string, level string, orders bigint, failures bigint, factor double"
 
 
-def failure_factors(notifications: DataFrame, sweeps: int = 20, max_local_cells: int = 500_000) -> DataFrame:
-    """One factor per level; a notification's expected failures are the overall rate times its three factors.
-
-    The fit needs only the counts of each province, day and hour, whose number does not grow with the
-    traffic. Up to ``max_local_cells`` of them are fitted in memory, which saves a Spark job for every
-    step; a larger table is fitted on the cluster.
-    """
-    hour_of_day = F.substring("hour", stamps.DAY + 1, 2).alias("hour_of_day")
-    totals = outcome_totals(notifications, "province", "day", hour_of_day)
-    with cached(totals.select(*DIMENSIONS, "orders", "failures")) as cells:
-        size, rate = cells.agg(F.count("*"), F.sum("failures") / F.sum("orders")).first()
-        fit = _fit_in_memory if size <= max_local_cells else _fit_on_cluster
-        return fit(cells, rate or 0.0, sweeps)
+def _with_province_factors(cells: DataFrame, hours: pd.DataFrame) -> DataFrame:
+    """Add the ``factor`` that gives each province its failures at the hours' current ``rate``."""
+    rates = local_table(cells.sparkSession, list(zip(hours["hour"], hours["rate"])), "hour string, rate double")
+    province = Window.partitionBy("province")
+    failures, expected = (F.sum(value).over(province) for value in (F.col("failures"), F.col("orders") * F.col("rate")))
+    factor = F.when(failures > 0, failures / expected).otherwise(0.0)
+    return cells.join(F.broadcast(rates), "hour").withColumn("factor", factor)
 
 
-def _fit_in_memory(cells: DataFrame, rate: float, sweeps: int) -> DataFrame:
-    table = cells.toArrow().to_pandas()
-    levels = {name: pd.factorize(table[name], use_na_sentinel=False) for name in DIMENSIONS}
-    failures = {name: np.bincount(index, table["failures"]) for name, (index, _) in levels.items()}
-    factors = {name: np.ones(len(failures[name])) for name in DIMENSIONS}
-    expected = table["orders"].to_numpy() * rate
-    for _ in range(sweeps):
-        for name, (index, _) in levels.items():
-            step = np.zeros(len(failures[name]))
-            np.divide(failures[name], np.bincount(index, expected), out=step, where=failures[name] > 0)
-            factors[name] *= step
-            expected *= step[index]
-    rows = [
-        (name, None if pd.isna(level) else level, int(orders), int(failed), factor)
-        for name, (index, names) in levels.items()
-        for level, orders, failed, factor in zip(
-            names, np.bincount(index, table["orders"]), failures[name], factors[name]
-        )
-    ]
-    return local_table(cells.sparkSession, rows, _SCHEMA)
-
+def failure_factors(notifications: DataFrame, sweeps: int = 20) -> DataFrame:
+    """One factor per level; a notification's expected failures are the overall rate times its three factors.
 
-def _fit_on_cluster(cells: DataFrame, rate: float, sweeps: int) -> DataFrame:
-    fitted: dict[str, DataFrame] = {}
-    for name in DIMENSIONS * sweeps:
-        weighted = cells.withColumn("expected", F.col("orders") * rate)
-        for other in fitted.keys() - {name}:
-            weighted = join_keys(weighted, fitted[other].select(other, "factor"), [other])
-            weighted = weighted.withColumn("expected", F.col("expected") * F.col("factor")).drop("factor")
-        factor = F.when(F.sum("failures") > 0, F.sum("failures") / F.sum("expected")).otherwise(0.0)
-        fitted[name] = lookup_table(
-            weighted.groupBy(name).agg(
-                F.sum("orders").alias("orders"), F.sum("failures").alias("failures"), factor.alias("factor")
-            )
-        )
-    listed = (
-        levels.select(F.lit(name).alias("dimension"), F.col(name).alias("level"), "orders", "failures", "factor")
-        for name, levels in fitted.items()
-    )
-    return reduce(DataFrame.union, listed)
+    Each sweep is one Spark job over the counts per province and hour, which stay partitioned by
+    province. It scales the provinces and returns one sum per hour of the calendar, from which the
+    days and the hours of the day are scaled. Only that calendar is ever collected or broadcast.
+    """
+    if sweeps < 1:
+        raise ValueError("the fit needs at least one sweep")
+    counts = [F.sum(name).alias(name) for name in ("orders", "failures")]
+    totals = outcome_totals(notifications, "province", "hour").select("province", "hour", "orders", "failures")
+    with cached(totals.repartition(notifications.sparkSession.sparkContext.defaultParallelism, "province")) as cells:
+        levels = stamps.period(stamps.DAY, "hour").alias("day"), F.right("hour", F.lit(2)).alias("hour_of_day")
+        hours = cells.groupBy("hour", *levels).agg(*counts).toArrow().to_pandas()
+        hours["rate"] = hours["failures"].sum() / max(hours["orders"].sum(), 1)
+        fitted = {name: hours.groupby(name)[["orders", "failures"]].sum().assign(factor=1.0) for name in _CALENDAR}
+        for _ in range(sweeps):
+            scaled = _with_province_factors(cells, hours)
+            exposure = hours["hour"].map(dict(scaled.groupBy("hour").agg(F.sum(F.expr("orders * factor"))).collect()))
+            for name, table in fitted.items():
+                expected = (exposure * hours["rate"]).groupby(hours[name]).sum()
+                step = (table["failures"] / expected).where(table["failures"] > 0, 0.0)
+                table["factor"] *= step
+                hours["rate"] *= hours[name].map(step)
+        provinces = materialize(scaled.groupBy("province").agg(*counts, F.max("factor").alias("factor")))
+    calendar = [(name, *level) for name, table in fitted.items() for level in table.itertuples()]
+    return local_table(notifications.sparkSession, calendar, _SCHEMA).union(provinces.select(F.lit("province"), "*"))

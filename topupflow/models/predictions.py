@@ -35,8 +35,8 @@ def fit_failure_model(orders: DataFrame) -> AdditiveModel:
 
 def with_risk(orders: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``risk``, the probability of failure. A province that the model never saw has no effect."""
-    probability = 1 / (1 + F.exp(-model.score(_traits())))
-    return orders.withColumn("risk", F.least(F.greatest(probability, F.lit(_MIN_RISK)), F.lit(1 - _MIN_RISK)))
+    probability = F.least(F.greatest(1 / (1 + F.exp(-F.col("risk"))), F.lit(_MIN_RISK)), F.lit(1 - _MIN_RISK))
+    return model.with_score(orders, _traits(), "risk").withColumn("risk", probability)
 
 
 def fit_duration_model(orders: DataFrame) -> AdditiveModel:
@@ -50,4 +50,4 @@ def fit_duration_model(orders: DataFrame) -> AdditiveModel:
 
 def with_predicted_duration(orders: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``predicted_ms``, the typical wait for the first answer."""
-    return orders.withColumn("predicted_ms", F.exp(model.score(_traits())))
+    return model.with_score(orders, _traits(), "predicted_ms").withColumn("predicted_ms", F.exp("predicted_ms"))

@@ -58,7 +58,7 @@ def failure_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_rate_drifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of hours in which a province failed mildly but steadily more than it usually does."""
+    """The stretches of hours in which a province steadily failed more than usual, mild drifts apart from outages."""
     return drift.failure_drifts(DataFolder(spark, data_dir).notifications)
 
 

@@ -36,7 +36,8 @@ SELECT
     arg_max(orders, evidence) AS orders,
     arg_max(failures, evidence) AS failures,
     usual_rate,
-    max(evidence) AS evidence
+    max(evidence) AS evidence,
+    if(arg_max(failures >= 3 * usual_rate * orders, evidence), 'outage', 'drift') AS kind
 FROM walk
 GROUP BY province, first_hour, usual_rate
 HAVING max(evidence) >= 4
