@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.hostile import hostile_tables
 from tests.support import assert_as_stated, write_data_folder
@@ -17,8 +18,26 @@ CASES = [
 ]
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    assert not UNSCALABLE_STEPS.findall(rows._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.fixture(scope="module")
+def inspected_writes():
+    """A job that writes tables does its real work there, so every write's plan is inspected too."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, path: str) -> None:
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, tmp_path_factory):
+def comparisons(request, spark, data_root, tmp_path_factory, inspected_writes):
     """The selected cases as futures. One small plan cannot keep the cores busy, so several run at a time."""
     folders = {
         "sample": str(data_root / "sf0.01"),
@@ -28,7 +47,7 @@ def comparisons(request, spark, data_root, tmp_path_factory):
 
     def compare(data: str, plan: str) -> None:
         result = PLANS[plan](spark, folders[data])
-        assert not UNSCALABLE_STEPS.findall(result._jdf.queryExecution().executedPlan().toString())
+        assert_scalable(result)
         if plan in stated_plans():
             assert_as_stated(result, plan, folders[data])
         else:

@@ -35,7 +35,8 @@ def sent_orders(records: DataFrame) -> DataFrame:
     """From requests and notifications, one row per order that has a request, answered or not.
 
     ``province_code`` and ``fee`` are those of the request with the lowest ``record_id``. ``requested_at``
-    and ``answered_at`` say when the first record of each kind was logged, and ``end_ms`` is the earliest end.
+    and ``answered_at`` say when the first record of each kind was logged. ``end_ms`` and ``success``
+    are those of the first answer, and null without one.
     """
     answer = F.col("is_answer")
     request = F.struct("record_id", "province_code", "fee")
@@ -44,5 +45,6 @@ def sent_orders(records: DataFrame) -> DataFrame:
         F.min(F.when(~answer, F.col("logged_at"))).alias("requested_at"),
         F.min(F.when(answer, F.col("logged_at"))).alias("answered_at"),
         F.min("end_ms").alias("end_ms"),
+        F.min(F.when(answer, F.struct("end_ms", "record_id", "success")))["success"].alias("success"),
     )
     return orders.where("request IS NOT NULL").select("*", "request.province_code", "request.fee").drop("request")

@@ -106,7 +106,8 @@ def daily_settlement_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's sent but unanswered orders, and their fees, at the end of each logging day."""
-    return billing.open_backlog(DataFolder(spark, data_dir).sent_orders)
+    data = DataFolder(spark, data_dir)
+    return billing.open_backlog(data.sent_orders, data.history)
 
 
 def billing_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +179,7 @@ def slowest_recharges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each province's daily orders recharged within a minute, and its week's error budget."""
-    return latency.service_levels(DataFolder(spark, data_dir).orders)
+    return latency.service_levels(DataFolder(spark, data_dir).sent_orders)
 
 
 def province_peak_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,16 @@ WITH waits AS (
         CASE WHEN answered_at IS NOT NULL THEN greatest(requested_at, answered_at)::DATE END AS closes
     FROM requested
 ),
-days AS (SELECT province, opens AS logged FROM waits UNION SELECT province, closes FROM waits)
+days AS (
+    SELECT *, unnest(generate_series(opens, coalesce(closes, last_day), INTERVAL 1 DAY)) AS logged
+    FROM waits, (SELECT max(logged_at)::DATE AS last_day FROM archive)
+)
 SELECT
-    d.province,
+    province,
     strftime(logged, '%Y%m%d') AS logged_day,
     count(*) FILTER (opens = logged) AS opened,
     count(*) FILTER (closes = logged) AS closed,
     count(*) FILTER (closes IS NULL OR closes > logged) AS open_orders,
     coalesce(sum(fee) FILTER (closes IS NULL OR closes > logged), 0) AS open_fees
-FROM days d JOIN waits w ON w.province IS NOT DISTINCT FROM d.province AND w.opens <= d.logged
-GROUP BY d.province, logged
+FROM days
+GROUP BY province, logged

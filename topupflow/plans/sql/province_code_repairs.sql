@@ -11,12 +11,24 @@ votes AS (
     ) USING (request_id)
     WHERE NOT listed
     GROUP BY province_code, code
+),
+leaders AS (
+    SELECT
+        *,
+        CASE WHEN votes >= 3 AND 2 * votes > orders THEN code END AS witnessed,
+        (
+            SELECT min(d.code) FROM dictionary d
+            WHERE regexp_replace(trim(d.code, ' '), '^0+(.)', '\1') = regexp_replace(trim(province_code, ' '), '^0+(.)', '\1')
+            HAVING count(*) = 1
+        ) AS respelled
+    FROM votes
+    QUALIFY row_number() OVER (PARTITION BY province_code ORDER BY code IS NULL, votes DESC, code) = 1
 )
 SELECT
     province_code,
     orders::BIGINT AS orders,
-    code AS suggested_code,
-    name AS suggested_name,
-    CASE WHEN code IS NULL THEN 0 ELSE votes / orders END AS agreement
-FROM votes LEFT JOIN dictionary USING (code)
-QUALIFY row_number() OVER (PARTITION BY province_code ORDER BY code IS NULL, votes DESC, code) = 1
+    d.code AS suggested_code,
+    d.name AS suggested_name,
+    CASE WHEN respelled IS NOT NULL THEN 'spelling' WHEN witnessed IS NOT NULL THEN 'witnesses' END AS reason,
+    CASE WHEN leaders.code IS NULL THEN 0 ELSE votes / orders END AS agreement
+FROM leaders LEFT JOIN dictionary d ON d.code = coalesce(respelled, witnessed)

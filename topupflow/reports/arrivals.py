@@ -65,7 +65,7 @@ def snapshot_history(messages: DataFrame, dictionary: DataFrame) -> DataFrame:
         outcomes.groupBy(arrival_hour.alias("arrival"), "province").agg(F.count_if(checks.is_success()).alias("added"))
     )
     hours = changes.select("arrival").distinct()
-    snapshots = hours.withColumn("snapshot", F.row_number().over(Window.orderBy("arrival")))
+    snapshots = running_sums(hours, [], ["arrival"], F.col("arrival.date"), {"snapshot": F.lit(1)})
     in_time = Window.partitionBy("province").orderBy("snapshot")
     spells = changes.join(snapshots, "arrival").select(
         "province",

@@ -51,10 +51,11 @@ def settlement_postings(notifications: DataFrame) -> DataFrame:
     return days.select("province", _logged_day(), *days.columns[2:], balance.alias("balance"))
 
 
-def open_backlog(sent: DataFrame) -> DataFrame:
-    """Per province and logging day with a change, the sent orders that still lack an answer at its end.
+def open_backlog(sent: DataFrame, history: DataFrame) -> DataFrame:
+    """Per province and day up to the last in ``history``, the sent orders that still lack an answer at its end.
 
-    Each order opens on one day and closes on one, so a long wait costs no more than a short one.
+    A day has a row if it has a change or an open order. Each order opens on one day and closes on one,
+    and only the balances are carried through the days between, so a long wait costs no more than a short one.
     """
     opens, answered = F.col("requested_at").cast("date"), F.col("answered_at").cast("date")
     closes = F.when(answered.isNotNull(), F.greatest(opens, answered))
@@ -70,13 +71,21 @@ def open_backlog(sent: DataFrame) -> DataFrame:
         )
     )
     so_far = Window.partitionBy("province").orderBy("logged")
-    return days.select(
-        "province",
-        _logged_day(),
-        "opened",
-        "closed",
-        F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_orders"),
-        money_sum("fees", over=so_far).alias("open_fees"),
+    balances = days.withColumns(
+        {
+            "open_orders": F.sum(F.col("opened") - F.col("closed")).over(so_far),
+            "open_fees": money_sum("fees", over=so_far),
+            "changed": F.col("logged"),
+            "until": F.date_sub(F.lead("logged").over(so_far), 1),
+        }
+    )
+    until = F.coalesce("until", history.agg(F.max("logged_at").cast("date")).scalar())
+    on_the_day = F.col("logged") == F.col("changed")
+    return (
+        balances.withColumn("until", F.when(F.col("open_orders") > 0, until).otherwise(F.col("changed")))
+        .withColumn("logged", F.explode(F.sequence("changed", "until")))
+        .withColumns({name: F.when(on_the_day, F.col(name)).otherwise(0) for name in ("opened", "closed")})
+        .select("province", _logged_day(), "opened", "closed", "open_orders", "open_fees")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topupflow.functions import stamps
 from topupflow.functions.money import money_sum
 from topupflow.operators.joins import join_keys
-from topupflow.operators.ordered import running_sums, with_range_blocks
+from topupflow.operators.ordered import merge_spans, running_sums, with_range_blocks
 from topupflow.operators.orders import by_order
 from topupflow.operators.reuse import materialize
 from topupflow.operators.totals import outcome_totals
@@ -113,32 +113,35 @@ def rate_spikes(notifications: DataFrame, factor: int = 3, min_failures: int = 2
 def incidents(notifications: DataFrame, min_failures: int = 2) -> DataFrame:
     """Runs of adjacent ten-minute slots in which some province is down, with their reach and cost.
 
-    A province is down in a slot if most of its notifications there fail. Runs are found among those
-    province-slots alone, whose number the calendar bounds.
+    A province is down in a slot if most of its notifications there fail. Runs are found among the
+    different slots alone, whose number the calendar bounds.
     """
     slot_ms = OUTAGE_SLOT_MINUTES * stamps.MINUTE_MS
     failed = ~F.col("success")
-    down = (
+    down = materialize(
         notifications.withColumn("slot", stamps.slot_number(F.col("start_ms"), slot_ms))
         .groupBy("province", "slot")
         .agg(
             F.count_if(failed).alias("failures"),
             F.count_if("success").alias("successes"),
             money_sum(F.when(failed, F.col("fee"))).alias("failed_fees"),
-            stamps.from_millis(F.min("slot") * slot_ms).alias("begins"),
+            (F.min("slot") * slot_ms).alias("begins_ms"),
         )
         .where((F.col("failures") >= min_failures) & (F.col("failures") > F.col("successes")))
     )
+    runs = merge_spans(down.selectExpr("begins_ms AS first_ms", "begins_ms AS last_ms"), [], slot_ms, [])
+    slots = runs.select("first_ms", F.explode(F.sequence("first_ms", "last_ms", F.lit(slot_ms))).alias("begins_ms"))
     return (
-        down.groupBy(F.session_window("begins", f"{OUTAGE_SLOT_MINUTES} minutes"))
+        down.join(slots, "begins_ms")
+        .groupBy("first_ms")
         .agg(
-            stamps.format_time(F.min("begins"), stamps.MINUTE).alias("first_slot"),
-            stamps.format_time(F.max("begins"), stamps.MINUTE).alias("last_slot"),
+            stamps.format_millis(F.min("begins_ms"), stamps.MINUTE).alias("first_slot"),
+            stamps.format_millis(F.max("begins_ms"), stamps.MINUTE).alias("last_slot"),
             F.count_distinct(F.struct("province")).alias("provinces"),
             F.sum("failures").alias("failures"),
             money_sum("failed_fees").alias("failed_fees"),
         )
-        .drop("session_window")
+        .drop("first_ms")
     )
 
 

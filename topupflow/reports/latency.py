@@ -66,20 +66,26 @@ def slowest_orders(orders: DataFrame, places: int = 5) -> DataFrame:
     return slowest.select("province", "day", "place", "request_id", "duration_ms", "success")
 
 
-def service_levels(orders: DataFrame, within_ms: int = stamps.MINUTE_MS, target: float = 0.85) -> DataFrame:
-    """Per province and day, the orders whose first answer was a success in time, and the use of the error budget.
+def service_levels(sent: DataFrame, within_ms: int = stamps.MINUTE_MS, target: float = 0.85) -> DataFrame:
+    """Per province and day, the sent orders whose first answer was a success in time, and the error budget's use.
 
-    ``week_budget_used`` is the share of the last seven calendar days' orders that missed, over the share
-    that ``target`` lets miss. Above 1 the province is in breach. A negative duration counts as in time.
+    An unanswered order is a miss. One that ends before it starts has a ``wrong_clock`` and is not judged
+    either way. ``week_budget_used`` is the share of the last seven calendar days' judged orders that
+    missed, over the share that ``target`` lets miss. Above 1 the province is in breach.
     """
-    in_time = F.col("success") & (F.col("duration_ms") <= within_ms)
+    duration, judged = F.col("end_ms") - F.col("start_ms"), F.col("orders") - F.col("wrong_clock")
     week = Window.partitionBy("province").orderBy("day_number").rangeBetween(-6, 0)
-    missed_share = 1 - F.sum("in_time").over(week) / F.sum("orders").over(week)
+    missed_share = 1 - F.try_divide(F.sum("in_time").over(week), F.sum(judged).over(week))
     return (
-        orders.groupBy("province", "day")
-        .agg(F.count("*").alias("orders"), F.count_if(in_time).alias("in_time"))
+        sent.groupBy("province", stamps.period(stamps.DAY).alias("day"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(F.col("success") & duration.between(0, within_ms)).alias("in_time"),
+            F.count_if(duration.isNull()).alias("unanswered"),
+            F.count_if(duration < 0).alias("wrong_clock"),
+        )
         .withColumn("day_number", stamps.day_number())
-        .withColumn("attainment", F.col("in_time") / F.col("orders"))
+        .withColumn("attainment", F.try_divide(F.col("in_time"), judged))
         .withColumn("week_budget_used", missed_share / (1 - target))
         .drop("day_number")
     )

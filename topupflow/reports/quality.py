@@ -86,11 +86,16 @@ def unknown_codes(history: DataFrame, dictionary: DataFrame) -> DataFrame:
     return per_code.select("province_code", "records", share.alias("share"), "request_ids", "first_day", "last_day")
 
 
-def code_repairs(history: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """For each code that the dictionary lacks, the listed code that the same orders' other records carry most often.
+def _bare(code: str) -> Column:
+    return F.regexp_replace(F.trim(code), "^0+(?=.)", "")
 
-    An order bears witness only if its records carry exactly one listed code. High ``agreement``, the
-    share of the code's orders that name the suggestion, marks a misspelling; low marks a new province.
+
+def code_repairs(history: DataFrame, dictionary: DataFrame, min_witnesses: int = 3) -> DataFrame:
+    """For each code that the dictionary lacks, the listed code that it stands for, where there is good ``reason``.
+
+    ``spelling``: exactly one listed code equals it without spaces and leading zeros. Else ``witnesses``:
+    over half of its orders, and at least ``min_witnesses``, carry that one listed code on their other
+    records. ``agreement`` is the leading code's share of the orders. No suggestion hints at a new province.
     """
     coded = with_facts(history.where(F.col("province_code").isNotNull() & checks.has_start()))
     is_listed = F.col("province_code") == F.col("code")
@@ -105,12 +110,22 @@ def code_repairs(history: DataFrame, dictionary: DataFrame) -> DataFrame:
     winners = votes.groupBy("province_code").agg(
         F.sum("count").alias("orders"), F.min(F.when(F.col("listed_code").isNotNull(), candidate)).alias("winner")
     )
-    return winners.join(dictionary, F.col("winner.code") == F.col("code"), "left").select(
-        "province_code",
-        "orders",
-        F.col("code").alias("suggested_code"),
-        F.col("name").alias("suggested_name"),
-        F.coalesce(-F.col("winner.negated_votes") / F.col("orders"), F.lit(0.0)).alias("agreement"),
+    spellings = dictionary.groupBy(_bare("code").alias("bare")).agg(
+        F.min("code").alias("respelled"), F.count("*").alias("codes")
+    )
+    support = -F.col("winner.negated_votes")
+    witnessed = F.when((support >= min_witnesses) & (2 * support > F.col("orders")), F.col("winner.code"))
+    return (
+        winners.join(spellings.where("codes = 1"), _bare("province_code") == F.col("bare"), "left")
+        .join(dictionary, F.coalesce("respelled", witnessed) == F.col("code"), "left")
+        .select(
+            "province_code",
+            "orders",
+            F.col("code").alias("suggested_code"),
+            F.col("name").alias("suggested_name"),
+            F.when(F.col("respelled").isNotNull(), "spelling").when(witnessed.isNotNull(), "witnesses").alias("reason"),
+            F.coalesce(support / F.col("orders"), F.lit(0.0)).alias("agreement"),
+        )
     )
 
 
