@@ -11,14 +11,24 @@ import pandas as pd
 import pytest
 
 from tests.hostile import hostile_tables
-from tests.support import assert_rows, history_row, notification, sql_rows, write_data_folder, write_table
+from tests.support import (
+    NOON,
+    assert_rows,
+    history_row,
+    message_row,
+    notification,
+    request,
+    sql_rows,
+    write_data_folder,
+    write_table,
+)
 from topupflow.batch.modelling import FailureRisk
-from topupflow.models import demand, drift, evaluation, factors
+from topupflow.models import anomalies, demand, drift, evaluation, factors, predictions
 from topupflow.operators.reuse import local_table
 from topupflow.plans import models, streams
 from topupflow.sources.tables import DataFolder
 from topupflow.sources.topic import ParquetTopic
-from topupflow.streaming.intake import CATCH_UP
+from topupflow.streaming.intake import CATCH_UP, Pace
 from topupflow.streaming.scoring import OnlineFailureModel
 
 EARLIER = "start_time < TIMESTAMP '2024-02-26'"
@@ -84,13 +94,12 @@ def test_the_mixture_equals_plain_expectation_maximisation(spark, data_dir):
     assert_rows(models.duration_fast_slow_mixture(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("sweeps", "max_local_cells"), [(20, 500_000), (2, 0)])
-def test_factors_equal_scaling_every_notification(spark, data_dir, sweeps, max_local_cells):
+def test_factors_equal_scaling_every_notification(spark, data_dir):
     rows = sql_rows(data_dir, "SELECT province, day, right(hour, 2), NOT success FROM notifications")
     rate = sum(row[3] for row in rows) / len(rows)
     fitted = [defaultdict(lambda: 1.0) for _ in factors.DIMENSIONS]
     failures = [Counter(row[index] for row in rows if row[3]) for index in range(3)]
-    for index in [0, 1, 2] * sweeps:
+    for index in [0, 1, 2] * 20:
         predicted = Counter()
         for row in rows:
             predicted[row[index]] += rate * fitted[0][row[0]] * fitted[1][row[1]] * fitted[2][row[2]]
@@ -101,7 +110,7 @@ def test_factors_equal_scaling_every_notification(spark, data_dir, sweeps, max_l
         for index, name in enumerate(factors.DIMENSIONS)
         for level, orders in Counter(row[index] for row in rows).items()
     ]
-    assert_rows(factors.failure_factors(DataFolder(spark, data_dir).notifications, sweeps, max_local_cells), expected)
+    assert_rows(models.failure_rate_factors(spark, data_dir), expected)
 
 
 def test_the_failure_model_beats_the_base_rate_on_later_orders(spark, sample_dir):
@@ -140,8 +149,10 @@ def test_a_mild_lasting_rise_is_found_from_its_first_hour_to_its_last(spark):
         for order in range(20)
     ]
     notifications = local_table(spark, rows, "province string, hour string, success boolean, amount double")
-    stretches = drift.failure_drifts(notifications).select("province", "first_hour", "last_hour", "orders", "failures")
-    assert_rows(stretches, [(None, "2024030206", "2024030305", 480, 96)])
+    stretches = drift.failure_drifts(notifications).select(
+        "province", "first_hour", "last_hour", "orders", "failures", "kind"
+    )
+    assert_rows(stretches, [(None, "2024030206", "2024030305", 480, 96, "drift")])
 
 
 def test_the_duration_model_beats_the_median_on_later_orders(spark, sample_dir):
@@ -192,14 +203,14 @@ def test_the_forecast_beats_last_week_and_the_mean(spark, sample_dir):
     assert error(lambda row: row.forecast) < 0.95 * baseline
 
 
-@pytest.mark.parametrize("orders_per_hour", [1, 100, 1_000_000])
-def test_the_forecast_beats_last_week_at_any_traffic(spark, orders_per_hour):
+@pytest.mark.parametrize(("orders_per_hour", "weeks"), [(1, 3), (100, 3), (1_000_000, 3), (1, 2), (10**6, 2), (100, 6)])
+def test_the_forecast_beats_last_week_at_any_traffic_and_length_of_history(spark, orders_per_hour, weeks):
     """Each made-up province has a week of its own shape and grows at its own pace."""
     rng, first_day = np.random.default_rng(0), date(2024, 2, 26)
     shapes = rng.lognormal(0, 0.3, (12, 1, 1, 24)) * rng.lognormal(0, 0.15, (12, 1, 7, 24))
-    growth = rng.uniform(0.99, 1.05, (12, 1, 1, 1)) ** np.arange(4).reshape(4, 1, 1)
-    counts = rng.poisson(orders_per_hour * shapes * growth).reshape(12, 4 * 168)
-    start = ((first_day - date(1970, 1, 1)).days - 21) * 24
+    growth = rng.uniform(0.99, 1.05, (12, 1, 1, 1)) ** np.arange(weeks + 1).reshape(-1, 1, 1)
+    counts = rng.poisson(orders_per_hour * shapes * growth).reshape(12, -1)
+    start = ((first_day - date(1970, 1, 1)).days - 7 * weeks) * 24
     rows = [(f"{name:02}", start + hour, int(count)) for (name, hour), count in np.ndenumerate(counts) if count]
     hourly = local_table(spark, rows, "province string, hour_number bigint, orders bigint")
     table = demand.forecast_week(hourly, first_day).orderBy("province", "hour").toPandas()
@@ -289,6 +300,66 @@ def test_online_scores_do_not_depend_on_restarts_or_on_later_messages(spark, tmp
     data, messages = DataFolder(spark, write_data_folder(tmp_path / "data", **tables)), tables["topic_messages"]
     for part, rows in enumerate((messages[:500], messages[500:1100], messages[1100:])):
         write_table(tmp_path / "topic" / f"{part}.parquet", "topic_messages", rows)
-        job = OnlineFailureModel(spark, f"{tmp_path}/output", data.dictionary, data.orders)
+        job = OnlineFailureModel(spark, f"{tmp_path}/output", data.dictionary, data.history)
         job.run(ParquetTopic(f"{tmp_path}/topic"), f"{tmp_path}/progress", CATCH_UP)
     assert_rows(job.read(), streams.stream_online_failure_model(spark, data.path).collect())
+
+
+def test_an_outcome_teaches_once_and_never_its_own_order(spark, tmp_path):
+    def risks(name, result, copies, pace=CATCH_UP):
+        answer = notification(suffix="own", bussinessRst=result)
+        timed = [
+            (request(suffix="own"), 0), *[(answer, 1)] * copies, (request(suffix="own"), 5), (request(suffix="next"), 5)
+        ]
+        topic = [
+            message_row(n, record, NOON + timedelta(minutes=at), shard=-n % 2) for n, (record, at) in enumerate(timed)
+        ]
+        archive = [history_row(1, answer, NOON + timedelta(minutes=1))]
+        data = DataFolder(spark, write_data_folder(tmp_path / name, topic_messages=topic, recharge_history=archive))
+        job = OnlineFailureModel(spark, f"{data.path}/output", data.dictionary, data.history)
+        job.run(data.topic, f"{data.path}/progress", pace)
+        return [row.risk for row in job.read().orderBy("message_id").collect()]
+
+    after_success, after_failure = risks("success", "0000", 1), risks("failure", "9999", 1)
+    assert after_failure[:2] == pytest.approx(after_success[:2]) and after_failure[2] > after_success[2]
+    assert risks(
+        "resent", "9999", 3, Pace(interval_seconds=1, shard_rate=3, drain=True)
+    ) == pytest.approx(after_failure)
+
+
+def test_every_level_keeps_its_effect_however_many_there_are(spark):
+    rows = [(f"rare {code}", "2024030112", 10.0, success) for code in range(1100) for success in (True, False)]
+    rows += [("busy", "2024030112", 10.0, False)] * 5000
+    orders = local_table(spark, rows, "province string, request_id string, fee double, success boolean")
+    model = predictions.fit_failure_model(orders)
+    assert model.effects.where("trait = 'province'").count() == 1101
+    risks = dict(predictions.with_risk(orders.distinct(), model).select("province", "risk").collect())
+    assert risks["busy"] > 0.99 and risks["rare 7"] == pytest.approx(0.5, abs=0.05)
+
+
+def test_missing_days_and_wrong_clocks_do_not_look_like_growth(spark):
+    end = (date(2024, 2, 26) - date(1970, 1, 1)).days * 24
+    rows = [("a", hour, 50) for hour in range(end - 17 * 24 + 9, end) if not end - 120 <= hour < end - 48]
+    hourly = local_table(spark, [*rows, ("a", end - 8000, 1)], "province string, hour_number bigint, orders bigint")
+    assert [
+        row.forecast for row in demand.forecast_week(hourly, date(2024, 2, 26)).collect()
+    ] == pytest.approx([50] * 168)
+
+
+def test_a_rise_in_a_rare_code_is_explained_by_it_and_not_by_the_everyday_one(spark, tmp_path):
+    def result(hour, index):
+        return "9999" if index < 60 else "7777" if index < (105 if hour == 5 else 61) else "0000"
+
+    records = [
+        notification(datetime(2024, 3, 1, h), str(n), bussinessRst=result(h, n)) for h in range(9) for n in range(400)
+    ]
+    data_dir = write_data_folder(tmp_path, recharge_history=[history_row(*pair) for pair in enumerate(records)])
+    (found,) = models.failure_spike_explanations(spark, data_dir).collect()
+    assert (found.rise_start, found.result_code, found.failures) == ("2024030105", "7777", 45)
+    assert found.explained_share == pytest.approx(1, abs=0.05)
+
+
+def test_a_wholly_silent_day_is_scored(spark, planted_dir):
+    notifications = DataFolder(spark, planted_dir).notifications.where("NOT (province = 'd' AND day = '20240304')")
+    silent = anomalies.hourly_scores(notifications).where("province = 'd' AND hour LIKE '20240304%'").collect()
+    assert len(silent) == 24 and all(row.orders == 0 and row.main_signal == "volume" for row in silent)

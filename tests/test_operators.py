@@ -68,11 +68,10 @@ def test_ids_are_counted_once_whatever_their_sign_and_size(spark, drawn):
     assert_rows(counted, Counter(name for name, _ in set(drawn)).items())
 
 
-@pytest.mark.parametrize("max_single_task_rows", [0, 1000])
-def test_places_are_the_same_in_one_task_and_in_many(spark, max_single_task_rows):
+def test_places_run_through_all_blocks(spark):
     names = [None, "", *(f"{number:03}" for number in range(200))]
     rows = local_table(spark, [(name,) for name in reversed(names)], "name string")
-    assert_rows(with_places(rows, ["name"], max_single_task_rows), zip(names, itertools.count(1)))
+    assert_rows(with_places(rows, "name"), zip(names, itertools.count(1)))
 
 
 @pytest.mark.parametrize("plan", ["failure_streaks", "failure_code_ranking"])

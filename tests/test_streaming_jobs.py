@@ -55,12 +55,14 @@ def at(minutes: float) -> datetime:
 def test_a_live_job_follows_new_files_and_stops_cleanly(spark, feed):
     job = counters.CounterJob(spark, feed.output, [metrics.DAILY_AMOUNT, metrics.DAILY_SUCCESSES])
     feed.send(notification(chargefee="1.90"), failure(at(24 * 60)))
-    query = job.start(feed.topic, feed.progress, Pace(interval_seconds=0.1))
-    query.processAllAvailable()
+    queries = job.start(feed.topic, feed.progress, Pace(interval_seconds=0.1))
+    for query in queries:
+        query.processAllAvailable()
     feed.send(notification(chargefee="1.90"))
-    query.processAllAvailable()
-    stop_gracefully(query)
-    assert not query.isActive and query.exception() is None
+    for query in queries:
+        query.processAllAvailable()
+        stop_gracefully(query)
+        assert not query.isActive and query.exception() is None
     assert_rows(job.read(), [("20240305", 2), ("20240306", 0)])
     assert_rows(job.tables["daily_successes"].read(), [("20240305", 2, 3.8), ("20240306", 0, 0.0)])
 
@@ -102,6 +104,36 @@ def test_a_late_failure_unites_two_bursts(spark, feed, dictionary):
     job = monitors.FailureBursts(spark, feed.output, dictionary)
     assert feed.through(job, *(failure(at(minute)) for minute in (0, 1, 11, 12))).count() == 2
     assert_rows(feed.through(job, failure(at(6))), [("Ash", "9999", stamp(at(0)), stamp(at(12)), 5, 50.0)])
+    assert spark.read.parquet(f"{feed.output}/bursts/snapshots/batch=1").count() == 1
+
+
+def test_a_burst_that_grows_back_across_midnight_moves_to_the_earlier_day(spark, feed, dictionary):
+    job = monitors.FailureBursts(spark, feed.output, dictionary)
+    assert feed.through(job, failure(at(721)), failure(at(722))).count() == 1
+    assert_rows(feed.through(job, failure(at(718))), [("Ash", "9999", stamp(at(718)), stamp(at(722)), 3, 30.0)])
+    assert_rows(feed.through(job, failure(at(727))), [("Ash", "9999", stamp(at(718)), stamp(at(727)), 4, 40.0)])
+
+
+def test_silence_is_measured_in_orders_and_not_in_messages(spark, feed, dictionary):
+    job = monitors.SilenceAlerts(spark, feed.output, dictionary)
+    resent_but_answered = [*[request(provinceCode="2")] * 3, notification(provinceCode="2")]
+    one_of_four = [*(request(suffix=suffix) for suffix in "abcd"), *[notification(suffix="a")] * 3]
+    assert_rows(feed.through(job, *resent_but_answered, *one_of_four), [("Ash", "202403051200", 4, 1)])
+    assert_rows(
+        feed.through(job, failure(suffix="a"), failure(suffix="b", provinceCode="2")), [("Ash", "202403051200", 4, 2)]
+    )
+    assert_rows(feed.through(job, notification(suffix="c")), [])
+
+
+def test_a_batch_reads_and_rewrites_only_the_days_that_it_touches(spark, feed):
+    job = counters.CounterJob(spark, feed.output, [metrics.HOURLY_SUCCESSES])
+    feed.through(job, *(notification(at(-1440 * day)) for day in range(1, 31)))
+    feed.through(job, notification())
+    table = job.tables["hourly_successes"]
+    assert all("batch=1" in file for file in table.read({"20240305"}).inputFiles())
+    assert feed.through(job, notification()).count() == 31
+    rewritten = spark.read.parquet(f"{feed.output}/hourly_successes/snapshots/batch=2")
+    assert_rows(rewritten.select("hour", "successes"), [("2024030512", 2)])
 
 
 def test_a_correction_moves_an_order_and_an_outdated_one_does_not(spark, feed, dictionary):
@@ -122,8 +154,8 @@ def test_requests_wait_across_restarts_until_they_are_decided(spark, feed):
     decided += [(1, "succeeded", 4), (2, "timed_out", None)]
     assert_rows(verdicts((notification(suffix="b"), at(5.001)), (request(suffix="c"), at(6))), decided)
     job = deadlines.RequestAnswerMatch(spark, feed.output)
-    job.finish()
-    job.finish()
+    job.finish(feed.topic, feed.progress)
+    job.finish(feed.topic, feed.progress)
     assert_rows(job.read().drop("request_id"), [*decided, (6, "timed_out", None)])
 
 
@@ -150,6 +182,13 @@ def test_the_ledger_goes_on_from_its_stored_offsets(spark, feed):
     assert_rows(result, [*first, (2, 0, 9, 10, 1, 1)])
 
 
+def test_the_ledger_never_passes_over_offsets_that_land_after_higher_ones(spark, feed):
+    job = landing.OffsetLedger(spark, feed.output)
+    write_table(feed.folder / "topic" / "later.parquet", "topic_messages", [message_row(50, "{")])
+    job.run(feed.topic, feed.progress, Pace(drain=True))
+    assert_rows(feed.through(job, failure(), pace=Pace(drain=True)), [(0, 0, 150, 151, 1, 0), (1, 0, 0, 1, 1, 1)])
+
+
 def test_the_archive_is_a_log_folder(spark, feed):
     job = landing.TopicArchive(spark, feed.output)
     assert_rows(feed.through(job, None), [])
@@ -174,6 +213,13 @@ def test_kafka_is_read_from_the_earliest_offset_under_the_live_cap():
     }
 
 
+def test_a_consumer_group_and_further_settings_reach_kafka_unchanged():
+    settings = {"kafka.security.protocol": "SASL_SSL", "startingOffsets": "latest"}
+    topic = KafkaTopic("broker.example:9092", "recharges", 6, group="wall", settings=settings)
+    assert topic.options(None).items() >= {"kafka.group.id": "wall", **settings}.items()
+    assert "SASL" not in repr(topic)
+
+
 def test_kafka_records_become_messages(spark):
     arrived = datetime(2024, 3, 10, 2, 30)
     records = local_table(spark, [(3, 7, b"{}"), (4, 7, None)], "partition int, offset bigint, value binary")

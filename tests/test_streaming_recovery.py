@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.hostile import hostile_tables
 from tests.support import assert_as_stated, assert_rows, sql_rows, write_data_folder, write_table
+from topupflow import storage
 from topupflow.operators.provinces import load_dated_dictionary
 from topupflow.sinks.tables import AppendTable
 from topupflow.sources.tables import DataFolder
@@ -73,6 +75,7 @@ class Deployment:
 
     def __init__(self, data: DataFolder, folder: Path, plan: str):
         self.data, self.folder, self.plan = data, folder, plan
+        self.topic, self.progress = ParquetTopic(str(folder / "topic"), files_per_delivery=1), str(folder / "progress")
         messages = TABLES["topic_messages"]
         if plan in ANY_ORDER:
             messages = random.Random(0).sample(messages, len(messages))
@@ -87,16 +90,18 @@ class Deployment:
 
     def run(self, pace: Pace = CATCH_UP):
         job = JOBS[self.plan](self.data, str(self.folder / "output"))
-        job.run(ParquetTopic(str(self.folder / "topic"), files_per_delivery=1), str(self.folder / "progress"), pace)
+        job.run(self.topic, self.progress, pace)
         return job
 
-    def lose_commit(self, batch: int) -> None:
+    def lose_last_commit(self) -> None:
         """As if the job had died after writing its tables, but before Spark noted the batch as done."""
+        commits = self.folder / "progress" / "checkpoint" / "commits"
+        batch = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (str(batch), f".{batch}.crc"):
-            (self.folder / "progress" / "checkpoint" / "commits" / name).unlink()
+            (commits / name).unlink()
 
     def assert_complete(self, job) -> None:
-        job.finish()
+        job.finish(self.topic, self.progress)
         assert_as_stated(job.read(), self.plan, self.data.path)
 
 
@@ -121,7 +126,7 @@ def test_restart_with_a_replayed_batch(data, tmp_path, plan):
     deployment = Deployment(data, tmp_path, plan)
     deployment.deliver(0, 1)
     deployment.run()
-    deployment.lose_commit(1)
+    deployment.lose_last_commit()
     deployment.deliver(2)
     deployment.assert_complete(deployment.run())
 
@@ -135,8 +140,8 @@ def test_restart_with_a_replayed_batch(data, tmp_path, plan):
         ("stream_deduplicated_hourly_totals", "hourly_totals", 1),
         ("stream_settled_province_totals", "settled_totals", 1),
         ("stream_settled_province_totals", "orders", 1),
-        ("stream_request_answer_match", "waiting", 2),
-        ("stream_hour_close_with_late_rows", "closed_hours", 2),
+        ("stream_request_answer_match", "decided", 1),
+        ("stream_hour_close_with_late_rows", "closed_hours", 1),
     ],
 )
 def test_crash_between_two_tables(data, tmp_path, plan, table, batch):
@@ -165,19 +170,17 @@ def test_the_cap_bounds_every_batch_and_may_change_after_a_crash(data, tmp_path)
     deployment.deliver(0, 1, 2)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is down"):
         fail_one_write(patch, "province_snapshots", 1)
-        deployment.run(Pace(interval_seconds=1, shard_rate=100, drain=True))
+        deployment.run(Pace(interval_seconds=1, shard_rate=200, drain=True))
     job = deployment.run(CATCH_UP)
     deployment.assert_complete(job)
 
-    first_part = data.spark.read.parquet(str(tmp_path / "topic" / "0.parquet"))
-    capped_batches = first_part.groupBy("shard").count().agg(F.ceil(F.max("count") / 100)).first()[0]
+    capped_batches = data.topic_messages.groupBy("shard").count().agg(F.ceil(F.max("count") / 200)).first()[0]
     assert capped_batches > 2
-    assert job.snapshots.batches() == list(range(capped_batches + 2))
+    assert job.snapshots.batches() == list(range(capped_batches))
     assert job.snapshots.read_labelled().groupBy("batch", "province").count().where("count > 1").isEmpty()
-    assert_rows(
-        job.batch_counts.read().agg(F.sum("notifications")),
-        sql_rows(data.path, "SELECT count(*) FROM topic WHERE notification"),
-    )
+    cut = "SELECT *, (row_number() OVER (PARTITION BY shard ORDER BY shard_offset) - 1) // 200 AS batch FROM topic"
+    per_batch = sql_rows(data.path, f"SELECT count(*) FILTER (notification), batch FROM ({cut}) GROUP BY batch")
+    assert_rows(job.batch_counts.read_labelled(), per_batch)
     lacking = "service_name IS NULL OR (notification AND bussiness_rst IS NULL)"
     assert_rows(
         job.quarantine.read().select("message_id", "payload"),
@@ -196,3 +199,53 @@ def test_tables_and_progress_must_belong_together(data, tmp_path):
     for output, progress in (("output", "other_progress"), ("other_output", "progress")):
         with pytest.raises(ValueError, match="do not belong"):
             landing.DeadLetters(data.spark, f"{tmp_path}/{output}").start(data.topic, f"{tmp_path}/{progress}")
+
+
+@pytest.mark.parametrize("plan", [*ARRIVAL_ORDER, "stream_silent_province_alerts"])
+def test_files_out_of_order_come_in_order_under_a_tiny_limit(data, tmp_path, plan):
+    deployment = Deployment(data, tmp_path, plan)
+    deployment.deliver(0, 1, 2)
+    os.utime(tmp_path / "topic" / "0.parquet", (2000, 2000))
+    deployment.topic = replace(deployment.topic, files_per_delivery=None, bytes_per_delivery=1, segment_messages=500)
+    deployment.assert_complete(deployment.run())
+    assert (tmp_path / "progress" / "checkpoint" / "sources" / "0" / "2").exists()
+
+
+def test_a_cap_may_be_added_after_catching_up_without_one(data, tmp_path):
+    deployment = Deployment(data, tmp_path, "stream_national_totals")
+    deployment.deliver(0, 1)
+    deployment.run()
+    deployment.lose_last_commit()
+    deployment.deliver(2)
+    deployment.assert_complete(deployment.run(Pace(drain=True)))
+
+
+def test_sorting_that_died_between_two_segments_goes_on(data, tmp_path):
+    deployment, put_in_place = Deployment(data, tmp_path, "stream_national_totals"), storage.put_in_place
+    deployment.deliver(0, 1, 2)
+
+    def failing(spark, draft, path, modified_ms):
+        if path.endswith("1.parquet"):
+            raise OSError("storage is down")
+        put_in_place(spark, draft, path, modified_ms)
+
+    pace = Pace(interval_seconds=1, shard_rate=400, drain=True)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is down"):
+        patch.setattr(storage, "put_in_place", failing)
+        deployment.run(pace)
+    deployment.assert_complete(deployment.run(pace))
+
+
+def test_a_catch_up_that_stopped_halfway_has_stored_offsets_and_goes_on(data, tmp_path):
+    cap = 30 * 8 // data.spark.sparkContext.defaultParallelism or 1
+    pace, job = Pace(interval_seconds=1, shard_rate=cap, drain=True), landing.OffsetLedger(
+        data.spark, f"{tmp_path}/output"
+    )
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is down"):
+        fail_one_write(patch, "ledger", 2)
+        job.run(data.topic, f"{tmp_path}/progress", pace)
+    assert job.positions.read().count() == 3 and job.ledger.batches() == [0, 1]
+    job.run(data.topic, f"{tmp_path}/progress", pace)
+    cut = f"SELECT *, (row_number() OVER (PARTITION BY shard ORDER BY shard_offset) - 1) // {cap} AS batch FROM topic"
+    ranges = "batch, shard, min(shard_offset), max(shard_offset) + 1, count(*), count(*) FILTER (notification)"
+    assert_rows(job.read(), sql_rows(data.path, f"SELECT {ranges} FROM ({cut}) GROUP BY ALL"))

@@ -24,6 +24,13 @@ def fee_value(text: Column) -> Column:
     return text.try_cast("double") + 0.0
 
 
+def in_cents(value: Column) -> Column:
+    """An amount in cents, as an exact integer if it has no finer fractions."""
+    cents = value * 100
+    whole_cents = F.rint(cents)
+    return F.when(whole_cents / 100 == value, whole_cents).otherwise(cents)
+
+
 def money_sum(value: Column | str, over: WindowSpec | None = None) -> Column:
     """The sum of amounts in a group or window, 0 if there are none.
 
@@ -31,10 +38,7 @@ def money_sum(value: Column | str, over: WindowSpec | None = None) -> Column:
     So totals do not depend on row order or batch boundaries, can be summed again, and return to
     exactly zero when taken back, at a third of the cost of decimals. Finer fractions are kept too.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    cents = value * 100
-    whole_cents = F.rint(cents)
-    total = F.sum(F.when(whole_cents / 100 == value, whole_cents).otherwise(cents))
+    total = F.sum(in_cents(F.col(value) if isinstance(value, str) else value))
     return F.coalesce(total if over is None else total.over(over), F.lit(0.0)) / 100
 
 

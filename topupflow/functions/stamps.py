@@ -66,6 +66,11 @@ def from_millis(millis: Column) -> Column:
     return _epoch() + F.expr("INTERVAL '0.001' SECOND") * millis
 
 
+def from_micros(micros: Column) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
 def in_utc(instant: Column) -> Column:
     """A timestamp with a zone as the platform's clock shows it, to the millisecond."""
     return from_millis(F.unix_millis(instant))

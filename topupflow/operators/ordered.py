@@ -59,11 +59,9 @@ def running_sums(
     )
 
 
-def with_places(rows: DataFrame, order: Sequence[Column | str], max_single_task_rows: int = 1_000_000) -> DataFrame:
-    """Number all rows from 1 in ``place``. They are counted first, and many rows are numbered range by range."""
-    if rows.count() <= max_single_task_rows:
-        return rows.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    numbered = running_sums(with_range_blocks(rows, *order), [], order, F.col("block"), {"place": F.lit(1)})
+def with_places(rows: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 1 in ``place``, in the order of a text column. Texts that begin alike form a block."""
+    numbered = running_sums(rows, [], [name], F.substring(name, 1, 2), {"place": F.lit(1)})
     return numbered.select(*rows.columns, F.col("place").cast("int"))
 
 

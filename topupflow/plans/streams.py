@@ -30,10 +30,11 @@ class _Run:
         return open_dictionary(self.data.table("province_lines"), self.output)
 
     def to_end(self, job: StreamJob, pace: Pace = CATCH_UP) -> DataFrame:
-        """A table's files are in no particular order, so a job that needs order takes them all at once."""
-        limit = None if job.needs_order else delivery_bytes(job.spark)
-        job.run(replace(self.data.topic, bytes_per_delivery=limit), f"{self._folder}/progress", pace)
-        job.finish()
+        topic, progress = replace(
+            self.data.topic, bytes_per_delivery=delivery_bytes(job.spark)
+        ), f"{self._folder}/progress"
+        job.run(topic, progress, pace)
+        job.finish(topic, progress)
         return job.read()
 
 
@@ -138,7 +139,7 @@ def stream_sliding_failure_alerts(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_silent_province_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-minute slots in which a province answered at most half of the requests it was sent."""
+    """The ten-minute slots in which a province answered at most half of the orders it was sent."""
     run = _Run(spark, data_dir)
     return run.to_end(monitors.SilenceAlerts(spark, run.output, run.data.dictionary))
 
@@ -201,4 +202,4 @@ def stream_hour_close_with_late_rows(spark: SparkSession, data_dir: str) -> Data
 def stream_online_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's risk of failure by the archive's model and by the learning one, with its outcome."""
     run = _Run(spark, data_dir)
-    return run.to_end(scoring.OnlineFailureModel(spark, run.output, run.data.dictionary, run.data.orders))
+    return run.to_end(scoring.OnlineFailureModel(spark, run.output, run.data.dictionary, run.data.history))

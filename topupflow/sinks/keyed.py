@@ -4,13 +4,15 @@ A table skips a batch that it has already, and its content before the latest bat
 So a replayed batch sees exactly what its first try saw, and changes nothing twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow import storage
+from topupflow.functions import stamps
 from topupflow.operators.totals import add_up
+from topupflow.sinks.journal import Journal
 from topupflow.sinks.tables import AppendTable
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -19,8 +21,6 @@ Combine = Callable[[DataFrame], DataFrame]
 # How many of a table's latest states stay readable, for replays and for readers that are still at work.
 RETAINED_SNAPSHOTS = 30
 
-_MAX_LISTED_DAYS = 1000
-
 
 def summed(keys: Sequence[str]) -> Combine:
     """Changes are increments: add all other columns up per key."""
@@ -37,10 +37,14 @@ def latest(keys: Sequence[str]) -> Combine:
     return combine
 
 
-def on_days_of(rows: DataFrame) -> Column:
-    """A filter that lets a scan skip the days that ``rows`` lacks. With very many days it skips none."""
-    days = [row.day for row in rows.select("day").distinct().take(_MAX_LISTED_DAYS + 1)]
-    return F.col("day").isin(days) if len(days) <= _MAX_LISTED_DAYS else F.lit(True)
+def periods_of(rows: DataFrame, period: Column | str = "day") -> set[str]:
+    """The days or minutes that occur, whose number the calendar bounds."""
+    return {found for (found,) in rows.select(period).dropna().distinct().collect()}
+
+
+def is_among(expression: str, periods: Iterable[str]) -> Column:
+    """Like ``isin`` for days or minutes, without a call into the JVM for each of them."""
+    return F.expr(f"{expression} IN ({', '.join(map(repr, sorted(periods))) or 'NULL'})")
 
 
 class _Versions(AppendTable):
@@ -48,28 +52,33 @@ class _Versions(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, schema)
-        self._written: dict[int, storage.OwnPath] = {}
+        self.written: dict[int, storage.OwnPath] = {}
+
+    def claim(self, batch: int) -> None:
+        if not storage.exists(self.spark, self.batch_folder(batch)):
+            self.written[batch] = storage.OwnPath(self.spark, self.batch_folder(batch))
 
     def append(self, rows: DataFrame, label: int, partition_by: Sequence[str] = ()) -> None:
-        if not storage.exists(self.spark, self.batch_folder(label)):
-            self._written[label] = storage.OwnPath(self.spark, self.batch_folder(label))
+        self.claim(label)
         super().append(rows, label, partition_by)
 
-    def discard(self, before: int, spared: Sequence[int] = ()) -> None:
-        for batch in [batch for batch in self._written if batch < before and batch not in spared]:
-            self._written.pop(batch).remove()
+    def discard(self, before: int, spared: Collection[int] = ()) -> None:
+        for batch in [batch for batch in self.written if batch < before and batch not in spared]:
+            self.written.pop(batch).remove()
 
 
-class SnapshotTable:
-    """A table whose whole content is the newest folder under ``snapshots``."""
-
+class _VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._snapshots = _Versions(spark, f"{path}/snapshots", schema)
         self.columns = self._snapshots.columns
 
-    def next_batch(self) -> int:
+    def next_batch(self, before: int | None = None) -> int:
         """One more than the highest batch number applied so far."""
-        return max(self._snapshots.batches(), default=-1) + 1
+        return max(self._snapshots.batches(before), default=-1) + 1
+
+
+class SnapshotTable(_VersionedTable):
+    """A table whose whole content is the newest folder under ``snapshots``."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """The content, or what it was before a batch."""
@@ -84,7 +93,7 @@ class SnapshotTable:
 
 
 class KeyedTable(SnapshotTable):
-    """A table that each batch rewrites, for keys such as hours and provinces that do not grow with the traffic.
+    """A table that each batch rewrites, for keys such as provinces that grow neither with traffic nor much with time.
 
     Rows for which ``keep`` is false count as deleted.
     """
@@ -102,18 +111,103 @@ class KeyedTable(SnapshotTable):
         self.replace(rows.where(self._keep), batch)
 
 
+class DaySnapshotTable(_VersionedTable):
+    """A table with a column ``day``, of which each snapshot holds only the days that it lists.
+
+    Large tables keep a ``folder_per_day`` in each snapshot; small ones save the files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, folder_per_day: bool = False):
+        super().__init__(spark, path, schema)
+        self._partition_by = ["day"] * folder_per_day
+        self._listed: dict[int, list[str]] = {}
+
+    def _listing(self, batch: int) -> Journal:
+        return Journal(self._snapshots.spark, f"{self._snapshots.batch_folder(batch)}/_days")
+
+    def newest(self, before: int | None = None) -> dict[str, int]:
+        """For each day, the last snapshot that lists it."""
+        known = self._listed
+        self._listed = {
+            n: known[n] if n in known else self._listing(n).last()["days"] for n in self._snapshots.batches()
+        }
+        return {day: n for n, days in self._listed.items() if before is None or n < before for day in days}
+
+    def _day_folder(self, day: str, batch: int) -> str:
+        return f"{self._snapshots.finished_attempt(batch)}/day={day}"
+
+    def read_labelled(self, days: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some days or of all, now or before a batch, with their snapshot in ``batch``."""
+        wanted = {day: batch for day, batch in self.newest(before).items() if days is None or day in days}
+        if self._partition_by:
+            folders = (self._day_folder(*copy) for copy in wanted.items())
+            return self._snapshots.read_folders(
+                [path for path in folders if storage.exists(self._snapshots.spark, path)]
+            )
+        current = is_among("concat(day, '/', batch)", (f"{day}/{batch}" for day, batch in wanted.items()))
+        return self._snapshots.read_labelled(set(wanted.values())).where(is_among("day", wanted) & current)
+
+    def read(self, days: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        return self.read_labelled(days, before).select(*self.columns)
+
+    def replace_days(self, rows: DataFrame, days: Collection[str], batch: int) -> None:
+        """Make rows the whole content of ``days``, unless the table has that batch already."""
+        stored = self._snapshots.batches()
+        if batch > max(stored, default=-1):
+            self._snapshots.claim(batch)
+            self._listing(batch).append(days=sorted(days))
+            self._snapshots.append(rows, batch, self._partition_by)
+            self._listed[batch] = sorted(days)
+            if len(stored) >= RETAINED_SNAPSHOTS:
+                oldest = [*stored, batch][-RETAINED_SNAPSHOTS]
+                self._snapshots.discard(before=oldest, spared=set(self.newest(oldest + 1).values()))
+
+    def discard_replaced_days(self) -> list[str]:
+        """Remove the outdated day folders that this process wrote, and return those that it may not touch."""
+        newest, others = self.newest(), []
+        for batch, days in self._listed.items():
+            for folder in (self._day_folder(day, batch) for day in days if newest[day] != batch):
+                if batch in self._snapshots.written:
+                    self._snapshots.written[batch].remove(*folder.split("/")[-2:])
+                elif storage.exists(self._snapshots.spark, folder):
+                    others.append(folder)
+        return others
+
+
+class TimeKeyedTable(DaySnapshotTable):
+    """A table for keys such as hours, which never expire. A batch reads and rewrites only the days that it touches.
+
+    ``day`` tells a row's day from its key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Combine, day: Column):
+        super().__init__(spark, path, f"{schema}, day string")
+        self.columns = self.columns[:-1]
+        self._combine = combine
+        self.day = day
+
+    def merge(self, rows: DataFrame, batch: int, days: Collection[str] | None = None) -> None:
+        """Apply a batch's changes, one row per key. Passing their ``days`` saves reading them twice."""
+        days = periods_of(rows, self.day) if days is None else days
+        if self.newest(batch).keys() & days:
+            changes = rows.select(*self.columns, F.lit(batch).alias("batch"))
+            rows = self._combine(self.read_labelled(days, batch).drop("day").unionByName(changes))
+        self.replace_days(rows.withColumn("day", self.day), days, batch)
+
+
 class DailyKeyedTable:
-    """A table too large to rewrite, such as one with a row per order. Every key belongs to one ``day``.
+    """A table whose days are too large to rewrite, such as one with a row per order. Every key belongs to one ``day``.
 
     A batch stores only its changes. Every ``compact_every`` batches they are folded into new copies of
-    the days that they touch, so the cost of a batch does not grow with the table's history.
+    the days that they touch, so the cost of a batch does not grow with the table's history. Days are
+    sorted by ``minute`` if the table has one, so that a look-up skips the rest of the day.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, combine: Combine, compact_every: int = 100):
-        self._spark = spark
-        self._snapshots = _Versions(spark, f"{path}/snapshots", schema)
+        self._days = DaySnapshotTable(spark, path, schema, folder_per_day=True)
         self._changes = _Versions(spark, f"{path}/changes", schema)
         self.columns = self._changes.columns
+        self._period = "minute" if "minute" in self.columns else "day"
         self._combine = combine
         self._compact_every = compact_every
 
@@ -123,13 +217,14 @@ class DailyKeyedTable:
 
     def read(self) -> DataFrame:
         rows = self._stored()
-        overlapping = len(self._uncompacted()) + bool(self._snapshots.batches()) > 1
+        overlapping = len(self._uncompacted()) + bool(self._days.next_batch()) > 1
         return (self._combine(rows) if overlapping else rows).select(*self.columns)
 
     def look_up(self, keys: DataFrame, before: int) -> DataFrame:
-        """What the table held for some keys before a batch, reading only their days."""
-        rows = self._stored(before).where(on_days_of(keys)).join(keys, keys.columns, "left_semi")
-        return self._combine(rows).select(*self.columns)
+        """What the table held for some keys before a batch, reading only their days and minutes."""
+        periods = periods_of(keys, self._period)
+        near = self._stored({period[: stamps.DAY] for period in periods}, before).where(is_among(self._period, periods))
+        return self._combine(near.join(keys, keys.columns, "left_semi")).select(*self.columns)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch's changes, one row per key, unless the table has that batch already."""
@@ -139,28 +234,17 @@ class DailyKeyedTable:
                 self._compact(batch)
 
     def _uncompacted(self, before: int | None = None) -> list[int]:
-        compacted = max(self._snapshots.batches(before), default=-1)
-        return [batch for batch in self._changes.batches(before) if batch > compacted]
-
-    def _newest_copies(self, before: int | None) -> dict[str, int]:
-        """The folder of each day's newest copy, with the snapshot that it lies in."""
-        copies = {
-            folder.rpartition("/")[2]: (folder, batch)
-            for batch in self._snapshots.batches(before)
-            for folder in storage.glob(self._spark, f"{self._snapshots.finished_attempt(batch)}/day=*")
-        }
-        return dict(copies.values())
+        first = self._days.next_batch(before)
+        return [batch for batch in self._changes.batches(before) if batch >= first]
 
-    def _stored(self, before: int | None = None) -> DataFrame:
-        days = self._snapshots.read_folders(list(self._newest_copies(before)))
-        return days.unionByName(self._changes.read_labelled(self._uncompacted(before)))
+    def _stored(self, days: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        return self._days.read_labelled(days, before).unionByName(
+            self._changes.read_labelled(self._uncompacted(before))
+        )
 
     def _compact(self, batch: int) -> None:
-        touched = self._stored().where(on_days_of(self._changes.read(self._uncompacted())))
-        self._snapshots.append(self._combine(touched).hint("rebalance", "day"), batch, partition_by=["day"])
+        days = periods_of(self._changes.read(self._uncompacted()))
+        folded = self._combine(self._stored(days)).hint("rebalance", "day").sortWithinPartitions("day", self._period)
+        self._days.replace_days(folded, days, batch)
         # The latest batches need the last snapshot before them and every change since.
-        oldest_readable = batch - RETAINED_SNAPSHOTS + 1
-        base = max(self._snapshots.batches(before=oldest_readable + 1), default=None)
-        if base is not None:
-            self._snapshots.discard(before=base, spared=list(self._newest_copies(base + 1).values()))
-            self._changes.discard(before=base)
+        self._changes.discard(before=self._days.next_batch(before=batch - RETAINED_SNAPSHOTS + 2) - 1)

@@ -1,13 +1,18 @@
 """The message topic as a stream, from Kafka or from Parquet files that mirror it."""
 
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from topupflow import storage
 from topupflow.functions import stamps
 from topupflow.operators.parallel import spread
+from topupflow.operators.reuse import lookup_table
+from topupflow.sources import segments
 
 MESSAGE_SCHEMA = "message_id bigint, shard bigint, shard_offset bigint, arrived_at timestamp_ntz, payload string"
 
@@ -15,6 +20,8 @@ MESSAGE_SCHEMA = "message_id bigint, shard bigint, shard_offset bigint, arrived_
 _SHARD_BITS = 16
 
 _DELIVERY_BYTES_PER_CORE = 512 * 1024 * 1024
+# A job that needs order may hold a whole delivery in its state before the clock moves on.
+_ORDERED_DELIVERY_BYTES = 1024 * 1024 * 1024
 
 # By default Spark ignores a new file whose modification time lies a week before the newest one's.
 _ANY_FILE_AGE = "36500d"
@@ -25,59 +32,122 @@ def delivery_bytes(spark: SparkSession) -> int:
     return _DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+@dataclass(frozen=True)
+class Intake:
+    """What a job asks of its source."""
+
+    progress: str
+    """The job's progress folder, where the source may keep files of its own."""
+    shard_cap: int | None = None
+    in_arrival_order: bool = False
+    caps_per_delivery: int = 1
+
+
+class Feed(NamedTuple):
+    messages: DataFrame
+    sorter: DataStreamWriter | None = None
+    """A query that must run before or beside the job's for the messages to come."""
+
+
 class Topic(Protocol):
-    def stream(self, spark: SparkSession, shard_cap: int | None) -> DataFrame:
-        """Messages from the earliest on, in deliveries of about ``shard_cap`` per shard where it can."""
+    def open(self, spark: SparkSession, intake: Intake) -> Feed:
+        """The messages from the earliest on, in deliveries as close to ``intake`` as the source allows."""
+
+
+def file_stream(spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **limit: int) -> DataFrame:
+    """A stream of a file or folder that need not exist yet. Spark accepts either only if its path is a pattern."""
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE, **limit)
+    return reader.load(f"{parent}{separator}{{{name}}}", file_format)
+
+
+def _plain_path(uri: str) -> Column:
+    return F.regexp_replace(uri, r"^\w+:/+", "")
 
 
 @dataclass(frozen=True)
 class ParquetTopic:
-    """A Parquet file, or a folder that files are added to. It delivers whole files, oldest first.
+    """A Parquet file, or a folder that files are added to.
 
-    Without a limit, in files or in bytes, all waiting files come as one delivery.
+    A job that needs neither a cap nor order reads the files themselves, up to ``files_per_delivery``
+    or else ``bytes_per_delivery`` at a time. Any other job reads them sorted into segments: one per
+    capped batch, or of ``segment_messages`` each, to which the limits then apply. For a job that needs
+    order, the cap holds for all shards together. No limit changes a job's result.
     """
 
     path: str
     files_per_delivery: int | None = None
     bytes_per_delivery: int | None = None
+    segment_messages: int = 250_000
+
+    def open(self, spark: SparkSession, intake: Intake) -> Feed:
+        sorted_folder = f"{intake.progress}/sorted"
+        if intake.shard_cap or intake.in_arrival_order or storage.exists(spark, sorted_folder):
+            return self._open_sorted(spark, intake, sorted_folder)
+        messages = file_stream(spark, self.path, MESSAGE_SCHEMA, **self._limit(self.bytes_per_delivery))
+        return Feed(spread(messages, "message_id", self._typical_delivery(spark)))
 
-    def stream(self, spark: SparkSession, shard_cap: int | None) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", _ANY_FILE_AGE)
+    def _limit(self, max_bytes: int | None) -> dict[str, int]:
         if self.files_per_delivery:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_delivery)
-        if self.bytes_per_delivery:
-            reader = reader.option("maxBytesPerTrigger", self.bytes_per_delivery)
-        # The file source accepts a single file only when its path is a pattern.
-        parent, separator, name = self.path.rstrip("/").rpartition("/")
-        messages = reader.parquet(f"{parent}{separator}{{{name}}}")
-        return spread(messages, "message_id", self._typical_delivery(spark))
+            return {"maxFilesPerTrigger": self.files_per_delivery}
+        return {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
 
     def _typical_delivery(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(MESSAGE_SCHEMA)
         waiting = reader.parquet(self.path)
         return reader.parquet(*waiting.inputFiles()[: self.files_per_delivery]) if self.files_per_delivery else waiting
 
+    def _unread(self, spark: SparkSession, progress: str) -> DataFrame:
+        """The messages of the files that the job did not read directly, as it does before it is first given a cap."""
+        messages = file_stream(spark, self.path, MESSAGE_SCHEMA)
+        source_log = f"{progress}/checkpoint/sources/0"
+        if not storage.exists(spark, source_log):
+            return messages
+        read = lookup_table(spark.read.schema("path string").json(source_log).select(_plain_path("path").alias("file")))
+        return messages.withColumn("file", _plain_path("_metadata.file_path")).join(read, "file", "left_anti")
+
+    def _open_sorted(self, spark: SparkSession, intake: Intake, folder: str) -> Feed:
+        stored = segments.Segments(spark, folder, MESSAGE_SCHEMA)
+        cut = segments.by_offset if intake.shard_cap and not intake.in_arrival_order else segments.by_arrival
+        size = intake.shard_cap or self.segment_messages
+        sorter = self._unread(spark, intake.progress).writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+        if intake.shard_cap:
+            limit = {"maxFilesPerTrigger": intake.caps_per_delivery}
+        else:
+            limit = self._limit(min(self.bytes_per_delivery or _ORDERED_DELIVERY_BYTES, _ORDERED_DELIVERY_BYTES))
+        messages = file_stream(spark, stored.path, stored.schema, **limit)
+        return Feed(
+            messages.repartition(spark.sparkContext.defaultParallelism, "message_id"),
+            sorter.foreachBatch(lambda waiting, load: stored.add(cut(waiting, size), load)),
+        )
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic with ``shards`` partitions. Needs Spark's Kafka connector on the class path.
 
     Shards are read in offset ranges by all cores, so neither a busy shard nor their number limits a job.
+    The cap holds for the shards' total, which Spark divides by their backlogs. ``settings``, such as
+    those for authentication, reach the source unchanged and override the others.
     """
 
     servers: str
     name: str
     shards: int
+    group: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self, shard_cap: int | None) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
         if shard_cap:
             options["maxOffsetsPerTrigger"] = str(shard_cap * self.shards)
-        return options
+        if self.group:
+            options["kafka.group.id"] = self.group
+        return {**options, **self.settings}
 
-    def stream(self, spark: SparkSession, shard_cap: int | None) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.options(shard_cap))
-        return kafka_messages(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load())
+    def open(self, spark: SparkSession, intake: Intake) -> Feed:
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return Feed(kafka_messages(reader.options(**self.options(intake.shard_cap)).load()))
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

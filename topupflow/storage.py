@@ -26,6 +26,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a Hadoop glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str, modified_ms: int) -> None:
+    """Give a finished draft its final path and a modification time."""
+    (file_system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    if not file_system.exists(target.getParent()):
+        file_system.mkdirs(target.getParent())
+    file_system.setTimes(source, modified_ms, -1)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"could not create {path}")
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small bookkeeping file, or None if there is none."""
     file_system, location = _locate(spark, path)
@@ -66,8 +82,9 @@ class OwnPath:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
+    def remove(self, *within: str) -> None:
+        """Remove the path, or only the part that the given names lead to."""
+        self._file_system.delete(self._location.suffix("".join(f"/{name}" for name in within)), True)
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -1,6 +1,6 @@
 """Jobs that keep the running metrics up to date and quarantine the messages they cannot count."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,10 +12,11 @@ from topupflow.operators.ordered import with_places
 from topupflow.operators.parallel import run_together
 from topupflow.operators.provinces import with_province
 from topupflow.operators.records import check_records, with_facts
+from topupflow.operators.reuse import cached
 from topupflow.operators.tally import tally
 from topupflow.operators.totals import add_up
 from topupflow.sinks.databases import Database
-from topupflow.sinks.keyed import KeyedTable, SnapshotTable
+from topupflow.sinks.keyed import KeyedTable, SnapshotTable, TimeKeyedTable, periods_of
 from topupflow.sinks.tables import AppendTable
 from topupflow.streaming import metrics
 from topupflow.streaming.job import MicroBatchJob
@@ -24,6 +25,12 @@ from topupflow.streaming.metrics import Metric
 QUARANTINE_SCHEMA = "message_id bigint, shard bigint, shard_offset bigint, reason string, payload string"
 
 
+def _table(spark: SparkSession, path: str, metric: Metric) -> KeyedTable | TimeKeyedTable:
+    if metric.is_hourly:
+        return TimeKeyedTable(spark, path, metric.schema, metric.combine, stamps.period(stamps.DAY, metric.keys[0]))
+    return KeyedTable(spark, path, metric.schema, metric.combine)
+
+
 class CounterJob(MicroBatchJob):
     """Keeps one table per metric from a single reading of the topic, optionally mirrored to a database.
 
@@ -45,10 +52,7 @@ class CounterJob(MicroBatchJob):
         self.metrics = counted
         self.dictionary = dictionary
         self.database = database
-        self.tables = {
-            metric.name: KeyedTable(spark, f"{output}/{metric.name}", metric.schema, metric.combine)
-            for metric in counted
-        }
+        self.tables = {metric.name: _table(spark, f"{output}/{metric.name}", metric) for metric in counted}
         self.quarantine = AppendTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
         self.batch_counts = AppendTable(spark, f"{output}/batch_counts", "notifications bigint")
 
@@ -61,13 +65,15 @@ class CounterJob(MicroBatchJob):
         measures = [measure.alias(name) for name, measure in metrics.measures().items() if name in needed]
         raw = [column for column in self.quarantine.columns if column != "reason"]
         with tally(concerned, grain, measures, raw) as (totals, rejects):
-            summary = self._with_keys(totals)
-            writes: list[Callable[[], None]] = [
-                partial(self.quarantine.append, rejects, batch),
-                partial(self.batch_counts.append, add_up(totals, [], ["notifications"]), batch),
-                *(partial(self._add, metric, metric.increments(summary), batch) for metric in self.metrics),
-            ]
-            run_together(self.spark, *writes)
+            counted = totals.withColumn("hour", F.when(F.col("reason").isNull(), F.col("hour"))) if strict else totals
+            with cached(self._with_keys(add_up(counted, grain, sorted(needed)))) as summary:
+                days = periods_of(summary) if any(metric.is_hourly for metric in self.metrics) else set()
+                run_together(
+                    self.spark,
+                    partial(self.quarantine.append, rejects, batch),
+                    lambda: self.batch_counts.append(add_up(summary, [], ["notifications"]), batch),
+                    *(partial(self._add, metric, summary, days, batch) for metric in self.metrics),
+                )
 
     def _with_keys(self, totals: DataFrame) -> DataFrame:
         if "hour" in totals.columns:
@@ -78,14 +84,20 @@ class CounterJob(MicroBatchJob):
             totals = totals.withColumn("row_key", keys.hour_province_key())
         return totals
 
-    def _add(self, metric: Metric, increments: DataFrame, batch: int) -> None:
+    def _add(self, metric: Metric, summary: DataFrame, days: set[str], batch: int) -> None:
         table = self.tables[metric.name]
-        table.merge(increments, batch)
+        merge = partial(table.merge, days=days) if metric.is_hourly else table.merge
+        merge(metric.increments(summary), batch)
         if self.database:
-            changed = table.read()
-            if metric.keys:
-                changed = join_keys(changed, increments.select(*metric.keys), metric.keys, "left_semi")
-            self.database.upsert(changed, metric.name, metric.keys)
+            self.database.upsert(self._changed(metric, summary, days), metric.name, metric.keys)
+
+    def _changed(self, metric: Metric, summary: DataFrame, days: set[str]) -> DataFrame:
+        """The stored totals of the keys that a batch added to."""
+        table = self.tables[metric.name]
+        stored = table.read(days) if metric.is_hourly else table.read()
+        if not metric.keys:
+            return stored
+        return join_keys(stored, metric.increments(summary).select(*metric.keys), metric.keys, "left_semi")
 
     def read(self) -> DataFrame:
         """The table of the first metric; the others are in ``tables``."""
@@ -130,7 +142,7 @@ class ProvinceSnapshots(CounterJob):
     def process(self, messages: DataFrame, batch: int) -> None:
         super().process(messages, batch)
         counts = self.tables[metrics.PROVINCE_SUCCESSES.name].read(before=batch + 1)
-        self.snapshots.append(with_places(counts, ["province"]), batch)
+        self.snapshots.append(with_places(counts, "province"), batch)
         if self.database:
             self.database.upsert(self.snapshots.read_labelled([batch]), self.table_name, ["batch", "place"])
 

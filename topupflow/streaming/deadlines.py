@@ -1,174 +1,252 @@
-"""Jobs that wait for a deadline before they publish a row, and then never change it."""
+"""Jobs that wait for a deadline before they publish a row, and then never change it.
 
-from abc import abstractmethod
+What they wait for lies in Spark's state store, and Spark's watermark on the arrival time is their clock.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from abc import abstractmethod
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from topupflow import storage
 from topupflow.functions import stamps
-from topupflow.functions.money import money_sum
-from topupflow.operators.parallel import run_together
+from topupflow.functions.money import in_cents, money_sum
 from topupflow.operators.records import parse_records, requests_and_notifications, topic_notifications
-from topupflow.operators.reuse import cached, local_table
-from topupflow.operators.tally import tally
-from topupflow.sinks.keyed import SnapshotTable
+from topupflow.operators.reuse import cached
+from topupflow.shipping import ship_package
 from topupflow.sinks.tables import AppendTable
-from topupflow.sources.topic import MESSAGE_SCHEMA
-from topupflow.streaming.intake import Pace
+from topupflow.sources.topic import Topic, file_stream
+from topupflow.streaming.intake import CATCH_UP
 from topupflow.streaming.job import StreamJob
 
 _MINUTE_US = stamps.MINUTE_MS * 1000
-_END_OF_TIME_US = 2**62
+# After the last deadline of the year 9999.
+_END_OF_TIME_US = 254 * 10**15
 
 
 class DeadlineJob(StreamJob):
     """A job whose clock is the latest arrival time seen, so batches must come in order of arrival.
 
     Where shards or files can lag behind each other, ``grace_seconds`` holds the clock back by as much.
-    Batch n is stored as step 2n, which leaves step 2n + 1 for ``finish``.
+    A message that lags further is still accounted for, as one that missed its deadline.
     """
 
     needs_order = True
-    state: SnapshotTable
 
     def __init__(self, spark: SparkSession, output: str, grace_seconds: int = 0):
         super().__init__(spark, output)
-        self.grace_us = grace_seconds * 1_000_000
+        self.grace_seconds = grace_seconds
 
     @abstractmethod
-    def _advance(self, messages: DataFrame, step: int) -> None:
-        """Take in messages, publish what is due and then store the step's ``state``."""
-
-    def _clock(self, rows: DataFrame, step: int) -> Column:
-        if step % 2:
-            return F.lit(_END_OF_TIME_US)
-        return F.lit(rows.agg(F.max("arrived_us")).first()[0]).cast("bigint") - self.grace_us
+    def _events(self, messages: DataFrame) -> DataFrame:
+        """The messages that matter, with ``arrived_us`` and the keys of their state."""
 
-    def _writer(self, messages: DataFrame, progress: str, pace: Pace) -> DataStreamWriter:
-        return messages.writeStream.foreachBatch(lambda delivered, batch: self._advance(delivered, 2 * batch))
+    @abstractmethod
+    def _when_due(self, events: DataFrame) -> DataFrame:
+        """The rows to publish. The end of the input comes as one event whose keys are null."""
 
-    def finish(self) -> None:
-        step = self.state.next_batch()
-        if step % 2:
-            self._advance(local_table(self.spark, [], MESSAGE_SCHEMA), step)
+    @abstractmethod
+    def _store(self, due: DataFrame, batch: int) -> None:
+        """Append a batch's rows to the tables."""
+
+    def _writer(self, messages: DataFrame, progress: str) -> DataStreamWriter:
+        ship_package(self.spark)
+        end = file_stream(self.spark, f"{progress}/end.csv", "arrived_us bigint", "csv")
+        events = self._events(messages).unionByName(end, allowMissingColumns=True)
+        timed = events.withColumn("clock", F.timestamp_micros("arrived_us"))
+        timed = timed.withWatermark("clock", f"{self.grace_seconds} seconds")
+        # Spark would drop the rows that lie behind the watermark. Once it has seen their time, they go on without one.
+        untimed = F.lit(None).cast("timestamp").alias("clock", metadata=timed.schema["clock"].metadata)
+        return self._when_due(timed.select(*events.columns, untimed)).writeStream.foreachBatch(self._publish)
+
+    def _publish(self, due: DataFrame, batch: int) -> None:
+        with cached(due):
+            # Even if the tables have a replayed batch already, the state store only gets it when the rows are read.
+            due.write.format("noop").mode("append").save()
+            self._store(due, batch)
+
+    def finish(self, topic: Topic, progress: str) -> None:
+        if not storage.exists(self.spark, f"{progress}/end.csv"):
+            storage.OwnPath(self.spark, f"{progress}/end.csv").write_note(str(_END_OF_TIME_US))
+        self.run(topic, progress, CATCH_UP)
+
+
+class _Message(NamedTuple):
+    """A request, or the copy of a notification that serves the requests of one ``span`` of arrival time."""
+
+    arrived_us: int
+    message_id: int
+    request_id: str
+    span: int
+    status: str | None
+
+
+_MESSAGE_SCHEMA = "arrived_us bigint, message_id bigint, request_id string, span bigint, status string"
+
+
+def _match_requests(
+    key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState, wait_us: int
+) -> Iterator[pd.DataFrame]:
+    """Decide the requests of one bucket that no later message can change, and keep what is still needed."""
+    messages = [
+        _Message(*row) for chunk in arrivals for row in zip(*(chunk[name].tolist() for name in _Message._fields))
+    ]
+    if key == (None,):
+        return
+    messages += map(_Message._make, state.get[0] if state.exists else ())
+    clock_us, answers = state.getCurrentWatermarkMs() * 1000, defaultdict(list)
+    for answer in sorted(message for message in messages if message.status):
+        answers[answer.request_id, answer.span].append(answer)
+    decided, waiting = [], {}
+    for message in messages:
+        due_us, verdict = message.arrived_us + wait_us, None
+        if not message.status:
+            candidates, verdict = answers[message.request_id, message.span], ("timed_out", None)
+            first = bisect_left(candidates, (message.arrived_us - wait_us,))
+            if first < len(candidates) and (answer := candidates[first]).arrived_us <= due_us:
+                due_us, verdict = answer.arrived_us, (answer.status, answer.message_id)
+        if due_us >= clock_us:
+            waiting[tuple(message)] = due_us
+        elif verdict:
+            decided.append((message.message_id, message.request_id, *verdict))
+    if waiting:
+        state.update((list(waiting),))
+        state.setTimeoutTimestamp(max(min(waiting.values()) // 1000, 1))
+    else:
+        state.remove()
+    if decided:
+        yield pd.DataFrame(decided, columns=["message_id", "request_id", "status", "answer_id"], dtype=object)
 
 
-def earliest_answers(events: DataFrame, wait_us: int) -> DataFrame:
-    """Each request with ``answer``: its id's first notification to arrive within ``wait_us`` of it, or null.
+class RequestAnswerMatch(DeadlineJob):
+    """Appends each request once it is decided: answered by a notification in time, or timed out.
 
-    A range join would pair every request of an id with every notification. Here an id's messages are
-    merged per instant, and each instant with requests is sorted in at the opening of its window and
-    takes the next notification, one span of time at a time. So an id stuck in redelivery collapses
-    where its copies arrive together, and spreads over many tasks where they do not.
+    Messages are dealt into ``buckets`` by order and span of time, so an id stuck in redelivery moves
+    from task to task, and requests are never paired with all their answers. Keep ``buckets`` as it is
+    for the life of a progress folder.
     """
-    answer, arrived = F.col("is_answer"), F.col("arrived_us")
-    instants = events.groupBy("request_id", "arrived_us", "is_answer").agg(
-        F.min("message_id").alias("message_id"), F.min_by("success", "message_id").alias("success")
-    )
-    span = F.floor(F.col("sorted_at") / (2 * wait_us))
-    placed = instants.withColumn("sorted_at", F.when(answer, arrived).otherwise(arrived - wait_us)).withColumn(
-        "span", F.explode(F.sequence(span - answer.cast("int"), span))
-    )
-    from_the_end = (
-        Window.partitionBy("span", "request_id")
-        .orderBy(F.desc("sorted_at"), F.desc("is_answer"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    following = F.last(F.when(answer, F.struct("arrived_us", "message_id", "success")), ignorenulls=True)
-    answered = (
-        placed.withColumn("answer", following.over(from_the_end))
-        .where(~answer & (F.col("answer.arrived_us") <= arrived + wait_us))
-        .select("arrived_us", "request_id", "answer")
-    )
-    return events.where(~answer).join(answered, ["arrived_us", "request_id"], "left")
-
 
-class RequestAnswerMatch(DeadlineJob):
-    """Appends each request once it is decided: answered by a notification in time, or timed out."""
+    _SCHEMA = "message_id bigint, request_id string, status string, answer_id bigint"
 
-    def __init__(self, spark: SparkSession, output: str, wait_minutes: int = 5, grace_seconds: int = 0):
+    def __init__(
+        self, spark: SparkSession, output: str, wait_minutes: int = 5, grace_seconds: int = 0, buckets: int = 512
+    ):
         super().__init__(spark, output, grace_seconds)
         self.wait_us = wait_minutes * _MINUTE_US
-        self.decided = AppendTable(
-            spark, f"{output}/decided", "message_id bigint, request_id string, status string, answer_id bigint"
+        self.buckets = buckets
+        self.decided = AppendTable(spark, f"{output}/decided", self._SCHEMA)
+
+    def _events(self, messages: DataFrame) -> DataFrame:
+        arrived, reach = F.col("arrived_us"), F.when(F.col("is_answer"), self.wait_us).otherwise(0)
+        spans = F.sequence(*(F.floor(instant / (2 * self.wait_us)) for instant in (arrived - reach, arrived + reach)))
+        return (
+            requests_and_notifications(parse_records(messages, "payload"))
+            .withColumn("arrived_us", stamps.epoch_micros(F.col("arrived_at")))
+            .withColumn("status", F.when(F.col("is_answer"), F.when(F.col("success"), "succeeded").otherwise("failed")))
+            .withColumn("span", F.explode(spans))
+            .select(*_Message._fields, F.pmod(F.xxhash64("request_id", "span"), F.lit(self.buckets)).alias("bucket"))
         )
-        self.state = SnapshotTable(
-            spark,
-            f"{output}/waiting",
-            "message_id bigint, request_id string, arrived_us bigint, is_answer boolean, success boolean",
+
+    def _when_due(self, events: DataFrame) -> DataFrame:
+        match, waiting = partial(_match_requests, wait_us=self.wait_us), f"waiting array<struct<{_MESSAGE_SCHEMA}>>"
+        by_bucket = events.groupBy("bucket")
+        return by_bucket.applyInPandasWithState(
+            match, self._SCHEMA, waiting, "append", GroupStateTimeout.EventTimeTimeout
         )
 
-    def _advance(self, messages: DataFrame, step: int) -> None:
-        arrivals = requests_and_notifications(parse_records(messages, "payload"))
-        arrivals = arrivals.withColumn("arrived_us", stamps.epoch_micros(F.col("arrived_at")))
-        with cached(arrivals.select(*self.state.columns).union(self.state.read(before=step))) as events:
-            clock = self._clock(events, step)
-            is_decided = F.coalesce("answer.arrived_us", F.col("arrived_us") + self.wait_us) < clock
-            status = F.when(F.col("answer").isNull(), "timed_out").when(F.col("answer.success"), "succeeded")
-            verdict = {"status": status.otherwise("failed"), "answer_id": F.col("answer.message_id")}
-            recent_answers = events.where(F.col("is_answer") & (F.col("arrived_us") + 2 * self.wait_us >= clock))
-            with cached(earliest_answers(events, self.wait_us)) as requests:
-                self.decided.append(requests.where(is_decided).withColumns(verdict), step)
-                undecided = requests.where(~is_decided).drop("answer")
-                self.state.replace(undecided.unionByName(recent_answers).hint("rebalance"), step)
+    def _store(self, due: DataFrame, batch: int) -> None:
+        self.decided.append(due, batch)
 
     def read(self) -> DataFrame:
         return self.decided.read()
 
 
+def _close_hour(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on one slice of an hour's late messages, and the sums of the others once the hour has closed."""
+    hour, closes_ms, _ = key
+    closed = hour is None or closes_ms <= state.getCurrentWatermarkMs()
+    orders, cents = state.get if state.exists else (0, 0.0)
+    for chunk in arrivals:
+        if hour is not None:
+            late = (chunk["arrived_us"] >= closes_ms * 1000) | closed
+            orders, cents = orders + int((~late).sum()), cents + float(chunk["cents"][~late].sum())
+            if late.any():
+                yield chunk.loc[
+                    late, ["hour", "cents", "message_id", "request_id", "arrived_us"]
+                ].assign(orders=1, closed=closed)
+    if not closed:
+        state.update((orders, cents))
+        state.setTimeoutTimestamp(int(closes_ms) - 1)
+    elif state.exists:
+        state.remove()
+        sums = {"hour": hour, "cents": cents, "orders": orders, "closed": True}
+        yield pd.DataFrame([{"message_id": 0, "request_id": None, "arrived_us": 0, **sums}])
+
+
 class HourClose(DeadlineJob):
-    """Publishes each hour's figures once, ``delay_minutes`` after it ends, and books later messages apart."""
+    """Publishes each hour's figures once, ``delay_minutes`` after it ends, and books later messages apart.
+
+    An hour is summed in ``slices``, which the one clock closes in the same batch.
+    """
 
-    def __init__(self, spark: SparkSession, output: str, delay_minutes: int = 10, grace_seconds: int = 0):
+    _MESSAGE = "hour string, message_id bigint, request_id string"
+    _DUE = f"{_MESSAGE}, arrived_us bigint, orders bigint, cents double, closed boolean"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        delay_minutes: int = 10,
+        grace_seconds: int = 0,
+        slices: int | None = None,
+    ):
         super().__init__(spark, output, grace_seconds)
-        self.open_us = (60 + delay_minutes) * _MINUTE_US
+        self.open_ms = (60 + delay_minutes) * stamps.MINUTE_MS
+        self.slices = slices or spark.sparkContext.defaultParallelism
         self.closed = AppendTable(spark, f"{output}/closed_hours", "hour string, orders bigint, amount double")
         self.late = AppendTable(
             spark,
             f"{output}/late_messages",
-            "message_id bigint, request_id string, arrived_at timestamp_ntz, hour string, amount double",
+            f"{self._MESSAGE}, arrived_at timestamp_ntz, amount double, closed boolean",
         )
-        self.state = SnapshotTable(
-            spark, f"{output}/hours", "hour string, orders bigint, amount double, arrived_us bigint, closed boolean"
+
+    def _events(self, messages: DataFrame) -> DataFrame:
+        return topic_notifications(messages).select(
+            "hour",
+            (stamps.hour_number() * stamps.HOUR_MS + self.open_ms).alias("closes_ms"),
+            F.pmod(F.xxhash64("message_id"), F.lit(self.slices)).alias("slice"),
+            "message_id",
+            "request_id",
+            stamps.epoch_micros(F.col("arrived_at")).alias("arrived_us"),
+            in_cents(F.col("amount")).alias("cents"),
         )
 
-    def _advance(self, messages: DataFrame, step: int) -> None:
-        closes_us = stamps.hour_number() * (60 * _MINUTE_US) + self.open_us
-        known = self.state.read(before=step)
-        checked = (
-            topic_notifications(messages)
-            .join(known.select("hour", "closed"), "hour", "left")
-            .withColumn("arrived_us", stamps.epoch_micros(F.col("arrived_at")))
-            .withColumn("reason", F.when((F.col("arrived_us") >= closes_us) | F.col("closed"), "late"))
+    def _when_due(self, events: DataFrame) -> DataFrame:
+        return events.groupBy("hour", "closes_ms", "slice").applyInPandasWithState(
+            _close_hour, self._DUE, "orders bigint, cents double", "append", GroupStateTimeout.EventTimeTimeout
         )
-        on_time = F.col("reason").isNull()
-        measures = [
-            F.count_if(on_time).alias("orders"),
-            money_sum(F.when(on_time, F.col("amount"))).alias("amount"),
-            F.max("arrived_us").alias("arrived_us"),
-        ]
-        with tally(checked, ["hour"], measures, raw=self.late.columns) as (totals, late):
-            hours = (
-                totals.unionByName(known, allowMissingColumns=True)
-                .groupBy("hour")
-                .agg(
-                    F.sum("orders").alias("orders"),
-                    money_sum("amount").alias("amount"),
-                    F.max("arrived_us").alias("arrived_us"),
-                    (F.count_if("closed") > 0).alias("was_closed"),
-                )
-            )
-            hours = hours.withColumn("closed", F.col("was_closed") | (closes_us <= self._clock(hours, step)))
-            run_together(
-                self.spark,
-                lambda: self.late.append(late, step),
-                lambda: self.closed.append(hours.where("closed AND NOT was_closed"), step),
-            )
-            self.state.replace(hours, step)
+
+    def _store(self, due: DataFrame, batch: int) -> None:
+        is_message = F.col("request_id").isNotNull()
+        booked = {"arrived_at": stamps.from_micros(F.col("arrived_us")), "amount": F.col("cents") / 100}
+        self.late.append(due.where(is_message).withColumns(booked), batch)
+        sums = [F.sum("orders").alias("orders"), (F.sum("cents") / 100).alias("amount")]
+        self.closed.append(due.where(~is_message).groupBy("hour").agg(*sums), batch)
 
     def read(self) -> DataFrame:
-        """Each closed hour's published figures, and what arrived for it afterwards."""
+        """Each closed hour's published figures, and what arrived for it afterwards.
+
+        An hour that closed before its first message came has nothing published and shows zeros.
+        """
         late = self.late.read().groupBy("hour")
-        late_totals = late.agg(F.count("*").alias("late_orders"), money_sum("amount").alias("late_amount"))
-        return self.closed.read().join(late_totals, "hour", "left").fillna(0, ["late_orders", "late_amount"])
+        sums = [F.count("*").alias("late_orders"), money_sum("amount").alias("late_amount")]
+        hours = self.closed.read().join(late.agg(*sums, F.bool_or("closed").alias("closed")), "hour", "full")
+        return hours.where("orders IS NOT NULL OR closed").drop("closed").fillna(0)

@@ -1,18 +1,8 @@
 """How fast a job takes messages from the topic."""
 
-import json
 import math
-import time
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from topupflow import storage
-from topupflow.operators.ordered import integer_block, running_sums
-from topupflow.operators.reuse import cached
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -42,54 +32,3 @@ class Pace:
 
 LIVE = Pace()
 CATCH_UP = Pace(shard_rate=None, drain=True)
-
-
-def with_batch_numbers(messages: DataFrame, shard_cap: int, first_batch: int) -> DataFrame:
-    """Add ``batch_no`` so that each batch holds every shard's next ``shard_cap`` messages."""
-    positions = {"batch_no": F.lit(1)}
-    numbered = running_sums(messages, ["shard"], ["shard_offset"], integer_block("shard_offset"), positions)
-    return numbered.withColumn("batch_no", F.expr(f"{first_batch} + (batch_no - 1) DIV {shard_cap}"))
-
-
-class CappedIntake:
-    """A ``foreachBatch`` function that cuts each delivery of the source into batches within the cap.
-
-    Files arrive whole and Kafka only caps the total, so neither keeps a per-shard cap by itself. The
-    cut is noted before the first batch runs: a replay numbers its batches alike even under a new cap.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, pace: Pace, process: Callable[[DataFrame, int], None]):
-        self._spark = spark
-        self._folder = folder
-        self._pace = pace
-        self._process = process
-        self._notes: list[storage.OwnPath] = []
-
-    def __call__(self, messages: DataFrame, delivery: int) -> None:
-        cut = self._noted_cut(delivery) or self._new_cut(messages, delivery)
-        if cut["batches"] == 1:
-            self._process(messages, cut["first"])
-            return
-        with cached(with_batch_numbers(messages, cut["cap"], cut["first"])) as numbered:
-            for batch in range(cut["first"], cut["first"] + cut["batches"]):
-                due = time.monotonic() + self._pace.interval_seconds
-                self._process(numbered.where(F.col("batch_no") == batch).drop("batch_no"), batch)
-                if not self._pace.drain:
-                    time.sleep(max(0.0, due - time.monotonic()))
-
-    def _noted_cut(self, delivery: int) -> dict | None:
-        note = storage.read_note(self._spark, f"{self._folder}/{delivery}.json")
-        return note and json.loads(note)
-
-    def _new_cut(self, messages: DataFrame, delivery: int) -> dict:
-        previous = self._noted_cut(delivery - 1) if delivery else {"first": 0, "batches": 0}
-        cap = self._pace.shard_cap
-        cut = {"first": previous["first"] + previous["batches"], "batches": 1, "cap": cap}
-        if cap:
-            fullest = messages.groupBy("shard").count().orderBy(F.desc("count")).first()
-            cut["batches"] = math.ceil(fullest["count"] / cap) if fullest else 1
-        self._notes.append(storage.OwnPath(self._spark, f"{self._folder}/{delivery}.json"))
-        self._notes[-1].write_note(json.dumps(cut))
-        if len(self._notes) > 2:
-            self._notes.pop(0).remove()
-        return cut

@@ -9,7 +9,7 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topupflow import storage
 from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable
-from topupflow.sources.topic import Topic
-from topupflow.streaming.intake import LIVE, CappedIntake, Pace
+from topupflow.sources.topic import Intake, Topic
+from topupflow.streaming.intake import LIVE, Pace
 
 log = logging.getLogger(__name__)
 
@@ -81,40 +81,62 @@ class StreamJob(ABC):
         """The job's result as stored so far."""
 
     @abstractmethod
-    def _writer(self, messages: DataFrame, progress: str, pace: Pace) -> DataStreamWriter:
+    def _writer(self, messages: DataFrame, progress: str) -> DataStreamWriter:
         """The job's work on the stream of messages, lacking only trigger and checkpoint."""
 
-    def start(self, topic: Topic, progress: str, pace: Pace = LIVE) -> StreamingQuery:
-        """Start from the earliest message, or from where the ``progress`` folder says the job stopped."""
+    def _intake(self, progress: str, pace: Pace) -> Intake:
+        return Intake(progress, pace.shard_cap, self.needs_order)
+
+    def start(self, topic: Topic, progress: str, pace: Pace = LIVE) -> list[StreamingQuery]:
+        """Start from the earliest message, or from where the ``progress`` folder says the job stopped.
+
+        Returns the running queries: the one that sorts the topic's files, if any, and then the job's own.
+        """
         self._pair_with(progress)
         self.prepare()
-        writer = self._writer(topic.stream(self.spark, pace.shard_cap), progress, pace)
-        with _unless_set(self.spark, self.settings):
-            return writer.option("checkpointLocation", f"{progress}/checkpoint").trigger(**pace.trigger).start()
+        messages, sorter = topic.open(self.spark, self._intake(progress, pace))
+        writer = self._writer(messages, progress).option("checkpointLocation", f"{progress}/checkpoint")
+        with ExitStack() as on_failure:
+            queries = [sorter.trigger(**pace.trigger).start()] if sorter else []
+            for sorting in queries:
+                on_failure.callback(sorting.stop)
+                if pace.drain:
+                    sorting.awaitTermination()
+            with _unless_set(self.spark, self.settings):
+                queries.append(writer.trigger(**pace.trigger).start())
+            on_failure.pop_all()
+        return queries
 
     def run(self, topic: Topic, progress: str, pace: Pace = LIVE, stop: Event | None = None) -> None:
         """Start and wait until the topic is drained, the job fails, or ``stop`` is set."""
-        query = self.start(topic, progress, pace)
+        *helpers, query = self.start(topic, progress, pace)
         log.info("%s writes to %s and saves its progress in %s", type(self).__name__, self.output, progress)
         logged, ended = -1, False
         try:
             while not ended:
                 ended = query.awaitTermination(1) or (stop and stop.is_set())
                 logged = _log_progress(query, logged)
+                for failure in filter(None, (helper.exception() for helper in helpers)):
+                    raise failure
         finally:
-            if query.isActive:
-                stop_gracefully(query)
+            for running in (query, *helpers):
+                if running.isActive:
+                    stop_gracefully(running)
 
     def prepare(self) -> None:
         """Store what the job begins with. Called at every start; the tables take it only once."""
 
-    def finish(self) -> None:
-        """Declare that no more messages will come, which ends whatever the job was waiting for."""
+    def finish(self, topic: Topic, progress: str) -> None:
+        """After the topic is drained, declare for good that no more messages will come. That ends all waits."""
+
+    def job_id(self) -> str | None:
+        """What ties the job's tables to its progress; None before the first start."""
+        return storage.read_note(self.spark, f"{self.output}/_job_id")
 
     def _pair_with(self, progress: str) -> None:
         """Refuse tables that were filled under other progress, whose batch numbers mean other messages."""
         in_progress, in_output = f"{progress}/job_id", f"{self.output}/_job_id"
-        job_id, owner = storage.read_note(self.spark, in_progress), storage.read_note(self.spark, in_output)
+        job_id, owner = storage.read_note(self.spark, in_progress), self.job_id()
         if owner is None and not storage.exists(self.spark, f"{progress}/checkpoint"):
             if job_id is None:
                 job_id = uuid.uuid4().hex
@@ -134,15 +156,14 @@ class MicroBatchJob(StreamJob):
     def process(self, messages: DataFrame, batch: int) -> None:
         """Apply one batch of messages to the tables; it may be called again with the same batch."""
 
-    def _writer(self, messages: DataFrame, progress: str, pace: Pace) -> DataStreamWriter:
-        return messages.writeStream.foreachBatch(CappedIntake(self.spark, f"{progress}/intake", pace, self.process))
+    def _writer(self, messages: DataFrame, progress: str) -> DataStreamWriter:
+        return messages.writeStream.foreachBatch(self.process)
 
 
 class AggregationJob(StreamJob):
     """A streaming aggregation in Spark's state store whose changed rows are merged into ``table``.
 
-    There is no watermark: a message updates its own key however late it comes. The source alone
-    decides the size of the batches.
+    There is no watermark: a message updates its own key however late it comes.
     """
 
     table: KeyedTable | DailyKeyedTable
@@ -165,5 +186,5 @@ class AggregationJob(StreamJob):
         else:
             self.table.merge(self.changes(updated), batch)
 
-    def _writer(self, messages: DataFrame, progress: str, pace: Pace) -> DataStreamWriter:
+    def _writer(self, messages: DataFrame, progress: str) -> DataStreamWriter:
         return self.aggregate(messages).writeStream.outputMode("update").foreachBatch(self._store)

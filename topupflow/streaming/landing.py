@@ -1,7 +1,5 @@
 """Jobs that land the topic's messages, or account for them, rather than count business figures."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,11 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from topupflow import storage
 from topupflow.functions import checks, stamps
 from topupflow.operators.records import RECORD_SCHEMA, check_records, parse_records
-from topupflow.operators.reuse import cached, local_table, lookup_table
+from topupflow.operators.reuse import cached, local_table
 from topupflow.sinks.keyed import KeyedTable
 from topupflow.sinks.tables import AppendTable
+from topupflow.sources.topic import Intake
 from topupflow.streaming.counters import QUARANTINE_SCHEMA
-from topupflow.streaming.intake import Pace, with_batch_numbers
+from topupflow.streaming.intake import Pace
 from topupflow.streaming.job import MicroBatchJob, StreamJob
 
 
@@ -48,7 +47,7 @@ class TopicArchive(StreamJob):
         super().__init__(spark, output)
         self.log_folder = f"{output}/logs"
 
-    def _writer(self, messages: DataFrame, progress: str, pace: Pace) -> DataStreamWriter:
+    def _writer(self, messages: DataFrame, progress: str) -> DataStreamWriter:
         lines = messages.where(F.col("payload").isNotNull()).select(
             F.replace(F.replace("payload", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" ")).alias("value"),
             stamps.format_time(F.col("arrived_at").cast("date"), stamps.DAY).alias("arrival_day"),
@@ -71,15 +70,14 @@ def _furthest(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy("shard").agg(F.max("until_offset").alias("until_offset"), F.max("batch_no").alias("batch_no"))
 
 
-class OffsetLedger(StreamJob):
+class OffsetLedger(MicroBatchJob):
     """Works off the topic in batches within the intake cap, and stores each batch's offsets with its counts.
 
-    The batches of a delivery do not depend on each other, so a whole backlog is counted in one
-    parallel pass and its ledger rows are committed together.
+    A live job takes one batch per trigger. A draining one reads a batch per core at a time and commits
+    that range of offsets before it reads the next. Offsets that land after higher ones were consumed
+    get a batch of their own, so no message is ever passed over.
     """
 
-    needs_order = True
-
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = (
@@ -91,33 +89,27 @@ class OffsetLedger(StreamJob):
             spark, f"{output}/positions", "shard bigint, until_offset bigint, batch_no bigint", _furthest
         )
 
-    def _writer(self, messages: DataFrame, progress: str, pace: Pace) -> DataStreamWriter:
+    def _intake(self, progress: str, pace: Pace) -> Intake:
         if not pace.shard_cap:
             raise ValueError("the ledger records capped batches, so the pace needs a shard rate")
-        return messages.writeStream.foreachBatch(partial(self._consume, shard_cap=pace.shard_cap))
+        at_a_time = self.spark.sparkContext.defaultParallelism if pace.drain else 1
+        return Intake(progress, pace.shard_cap, caps_per_delivery=at_a_time)
 
-    def _consume(self, messages: DataFrame, delivery: int, shard_cap: int) -> None:
-        positions = lookup_table(self.positions.read(before=delivery))
-        first_batch = positions.agg(F.coalesce(F.max("batch_no") + 1, F.lit(0))).first()[0]
-        waiting = messages.join(positions.select("shard", "until_offset"), "shard", "left").where(
-            F.col("until_offset").isNull() | (F.col("shard_offset") >= F.col("until_offset"))
-        )
-        kinds = parse_records(waiting, "payload").select(
-            "shard", "shard_offset", checks.is_notification().alias("is_notification")
-        )
-        with cached(kinds):
-            ranges = (
-                with_batch_numbers(kinds, shard_cap, first_batch)
-                .groupBy("batch_no", "shard")
-                .agg(
-                    F.min("shard_offset").alias("from_offset"),
-                    (F.max("shard_offset") + 1).alias("until_offset"),
-                    F.count("*").alias("messages"),
-                    F.count_if("is_notification").alias("notifications"),
-                )
+    def process(self, messages: DataFrame, batch: int) -> None:
+        # A source without segments delivers one capped batch at a time.
+        batch_no = F.col("segment") if "segment" in messages.columns else F.lit(batch).cast("bigint")
+        ranges = (
+            parse_records(messages, "payload")
+            .groupBy(batch_no.alias("batch_no"), "shard")
+            .agg(
+                F.min("shard_offset").alias("from_offset"),
+                (F.max("shard_offset") + 1).alias("until_offset"),
+                F.count("*").alias("messages"),
+                F.count_if(checks.is_notification()).alias("notifications"),
             )
-            self.ledger.append(ranges, delivery)
-        self.positions.merge(_furthest(self.ledger.read([delivery])), delivery)
+        )
+        self.ledger.append(ranges, batch)
+        self.positions.merge(_furthest(self.ledger.read([batch])), batch)
 
     def read(self) -> DataFrame:
         return self.ledger.read()

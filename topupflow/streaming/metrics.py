@@ -34,7 +34,7 @@ def measures() -> dict[str, Column]:
     }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Metric:
     name: str
     keys: tuple[str, ...]
@@ -54,6 +54,11 @@ class Metric:
     def needs_dictionary(self) -> bool:
         return "province" in self.keys or "row_key" in self.keys
 
+    @property
+    def is_hourly(self) -> bool:
+        """Whether the key begins with an hour, so that the table grows all the time."""
+        return self.keys[:1] in (("hour",), ("row_key",))
+
     @property
     def schema(self) -> str:
         sums = (f"{column} {'double' if measure == 'amount' else 'bigint'}" for column, measure in self.sums.items())

@@ -7,10 +7,12 @@ from topupflow.functions import checks, stamps
 from topupflow.functions.money import money_sum
 from topupflow.functions.sketches import order_sketch
 from topupflow.operators.ordered import merge_spans
+from topupflow.operators.orders import by_order
 from topupflow.operators.provinces import with_province
 from topupflow.operators.records import check_records, parse_records, requests_and_notifications, topic_notifications
-from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable, latest
-from topupflow.streaming.job import AggregationJob, MicroBatchJob
+from topupflow.operators.reuse import cached
+from topupflow.sinks.keyed import DailyKeyedTable, DaySnapshotTable, KeyedTable, is_among, latest, periods_of, summed
+from topupflow.streaming.job import STATE_ON_DISK, AggregationJob, MicroBatchJob
 
 
 def _start_time() -> Column:
@@ -18,22 +20,23 @@ def _start_time() -> Column:
     return stamps.from_millis(F.coalesce("start_ms", F.lit(0)))
 
 
-class Throughput(AggregationJob):
-    """Messages and notifications per two seconds of arrival time."""
+class Throughput(MicroBatchJob):
+    """Messages and notifications per two seconds of arrival time. Batches store increments and need no state."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "day string, interval_start string, messages bigint, notifications bigint"
-        self.table = DailyKeyedTable(spark, f"{output}/throughput", schema, latest(["day", "interval_start"]))
+        self.table = DailyKeyedTable(spark, f"{output}/throughput", schema, summed(["day", "interval_start"]))
 
-    def aggregate(self, messages: DataFrame) -> DataFrame:
-        return (
+    def process(self, messages: DataFrame, batch: int) -> None:
+        increments = (
             parse_records(messages, "payload")
             .groupBy(F.window("arrived_at", "2 seconds"))
             .agg(F.count("*").alias("messages"), F.count_if(checks.is_notification()).alias("notifications"))
             .withColumn("interval_start", stamps.format_time(F.col("window.start"), stamps.SECOND))
             .withColumn("day", stamps.period(stamps.DAY, "interval_start"))
         )
+        self.table.merge(increments, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("day")
@@ -69,6 +72,8 @@ class FailureAlerts(AggregationJob):
     A window that later successes bring back under the limit is deleted from the table.
     """
 
+    settings = STATE_ON_DISK
+
     def __init__(
         self, spark: SparkSession, output: str, dictionary: DataFrame, min_rate: float = 0.5, min_failures: int = 2
     ):
@@ -98,34 +103,55 @@ class FailureAlerts(AggregationJob):
 
 
 class SilenceAlerts(AggregationJob):
-    """The ten-minute slots in which a province answers at most ``max_share`` of the requests it is sent.
+    """The ten-minute slots in which a province answers at most ``max_share`` of the orders it is sent.
 
-    A gateway that is down may report no failures at all, which no failure rate shows. Both kinds of
-    message count in the slot of their order's start, so answers that catch up withdraw the alert.
+    A gateway that is down may report no failures at all, which no failure rate shows. An order counts
+    once, in the slot of its start and under the province of its first request, and as answered from its
+    first valid notification on. So answers that catch up withdraw the alert, and resent messages change nothing.
     """
 
+    settings = STATE_ON_DISK
+    needs_order = True
+
     def __init__(
         self, spark: SparkSession, output: str, dictionary: DataFrame, max_share: float = 0.5, min_requests: int = 2
     ):
         super().__init__(spark, output)
         self.dictionary = dictionary
-        self.table = KeyedTable(
-            spark,
-            f"{output}/silence_alerts",
-            "province string, slot_start string, requests bigint, answers bigint",
-            latest(["province", "slot_start"]),
-            keep=(F.col("requests") >= min_requests) & (F.col("answers") <= max_share * F.col("requests")),
+        self.is_silent = (F.col("requests") >= min_requests) & (F.col("answers") <= max_share * F.col("requests"))
+        schema = "day string, province string, slot_start string, requests bigint, answers bigint"
+        self.table = DailyKeyedTable(
+            spark, f"{output}/answered_orders", schema, summed(["day", "province", "slot_start"])
         )
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
+        """The orders that a batch touches, with whether it is the one in which they became requested, or answered."""
+        answer, seen = F.col("is_answer"), F.col("batch_time")
+        events = requests_and_notifications(parse_records(messages, "payload"))
+        orders = by_order(events.withColumn("batch_time", F.current_timestamp())).agg(
+            F.min(F.when(~answer, F.struct(seen, "arrived_at", "message_id", "province_code"))).alias("request"),
+            F.min(F.when(answer, seen)).alias("answered"),
+            F.max(seen).alias("now"),
+        )
+        requested, now = F.col("request.batch_time"), F.col("now")
+        return orders.where(F.col("request").isNotNull()).select(
+            "request_id",
+            "request.province_code",
+            (requested == now).alias("is_requested"),
+            (F.col("answered").isNotNull() & (F.greatest(requested, "answered") == now)).alias("is_answered"),
+        )
+
+    def changes(self, updated: DataFrame) -> DataFrame:
+        slot_start = F.rpad(stamps.period(stamps.MINUTE - 1), stamps.MINUTE, "0")
         return (
-            with_province(requests_and_notifications(parse_records(messages, "payload")), self.dictionary)
-            .withColumn("started_at", _start_time())
-            .groupBy("province", F.window("started_at", "10 minutes"))
-            .agg(F.count_if(~F.col("is_answer")).alias("requests"), F.count_if("is_answer").alias("answers"))
-            .withColumn("slot_start", stamps.format_time(F.col("window.start"), stamps.MINUTE))
+            with_province(updated, self.dictionary)
+            .groupBy(stamps.period(stamps.DAY).alias("day"), "province", slot_start.alias("slot_start"))
+            .agg(F.count_if("is_requested").alias("requests"), F.count_if("is_answered").alias("answers"))
         )
 
+    def read(self) -> DataFrame:
+        return self.table.read().where(self.is_silent).drop("day")
+
 
 class HourlyHealth(AggregationJob):
     """Estimates of each hour's different orders and 95th percentile of duration, from state of bounded size."""
@@ -150,31 +176,37 @@ class HourlyHealth(AggregationJob):
         )
 
 
+def _days_covered(margin_ms: int = 0) -> Column:
+    """A row for each day from a span's ``first_ms`` to its ``last_ms``, both widened by a margin."""
+    ends = (F.col("first_ms") - margin_ms, F.col("last_ms") + margin_ms)
+    numbers = F.sequence(*(stamps.slot_number(end, stamps.DAY_MS) for end in ends))
+    return F.explode(F.transform(numbers, lambda day: stamps.format_millis(day * stamps.DAY_MS, stamps.DAY)))
+
+
 class FailureBursts(MicroBatchJob):
-    """Failures of one province and result code that start at most ``gap_minutes`` apart, as one row.
+    """Keeps ``bursts``: one row for two or more failures of a province and result code, at most ``gap_minutes`` apart.
 
-    Single failures are stored too, since a late one may join them, and a burst that spans midnight
-    is stored as one piece per day. Session windows would need a watermark here, and so would lose the
-    failures that come days late.
+    ``spans`` also remembers single failures, since a late one may join them, and files each span under
+    every day that it covers. So a batch finds what it can unite with in its own days, and replaces only
+    the days that those spans reach. Session windows would need a watermark, and lose what comes days late.
     """
 
     def __init__(self, spark: SparkSession, output: str, dictionary: DataFrame, gap_minutes: int = 5):
         super().__init__(spark, output)
         self.dictionary = dictionary
         self.gap_ms = gap_minutes * stamps.MINUTE_MS
-        schema = (
-            "day string, province string, result_code string, first_ms bigint, last_ms bigint, "
-            "failures bigint, failed_fees double"
+        schema = "province string, result_code string, {}, failures bigint, failed_fees double, day string"
+        self.spans = DaySnapshotTable(spark, f"{output}/spans", schema.format("first_ms bigint, last_ms bigint"))
+        self.bursts = DaySnapshotTable(
+            spark, f"{output}/bursts", schema.format("first_start string, last_start string")
         )
-        self.table = DailyKeyedTable(spark, f"{output}/bursts", schema, lambda pieces: self._unite(pieces, "day"))
 
-    def _unite(self, spans: DataFrame, *within: str) -> DataFrame:
+    def _unite(self, spans: DataFrame) -> DataFrame:
         totals = [F.sum("failures").alias("failures"), money_sum("failed_fees").alias("failed_fees")]
-        return merge_spans(spans, [*within, "province", "result_code"], self.gap_ms, totals)
+        return merge_spans(spans, ["province", "result_code"], self.gap_ms, totals)
 
     def process(self, messages: DataFrame, batch: int) -> None:
         failures = with_province(topic_notifications(messages).where(~F.col("success")), self.dictionary).select(
-            "day",
             "province",
             F.col("bussiness_rst").alias("result_code"),
             F.col("start_ms").alias("first_ms"),
@@ -182,16 +214,14 @@ class FailureBursts(MicroBatchJob):
             F.lit(1).alias("failures"),
             F.col("fee").alias("failed_fees"),
         )
-        self.table.merge(self._unite(failures, "day"), batch)
+        with cached(self._unite(failures)) as new:
+            near = periods_of(new, _days_covered(self.gap_ms))
+            days = near | periods_of(self.spans.read(near, before=batch), _days_covered())
+            united = self._unite(self.spans.read(days, before=batch).drop("day").distinct().unionByName(new))
+            self.spans.replace_days(united.withColumn("day", _days_covered()).where(is_among("day", days)), days, batch)
+        ends = {f"{end}_start": stamps.format_millis(F.col(f"{end}_ms")) for end in ("first", "last")}
+        spans = self.spans.read(days, before=batch + 1).where(F.col("failures") >= 2).withColumns(ends)
+        self.bursts.replace_days(spans.where(F.col("first_start").startswith(F.col("day"))), days, batch)
 
     def read(self) -> DataFrame:
-        """The bursts of two or more failures."""
-        bursts = self._unite(self.table.read()).where(F.col("failures") >= 2)
-        return bursts.select(
-            "province",
-            "result_code",
-            stamps.format_millis(F.col("first_ms")).alias("first_start"),
-            stamps.format_millis(F.col("last_ms")).alias("last_start"),
-            "failures",
-            "failed_fees",
-        )
+        return self.bursts.read().drop("day")

@@ -1,5 +1,7 @@
 """Jobs that remember orders, so that a repeated or corrected notification does not count as a new one."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from topupflow.operators.provinces import with_province, with_province_at_start
 from topupflow.operators.records import topic_notifications, valid_notifications
 from topupflow.operators.reuse import cached
 from topupflow.operators.totals import add_up, outcome_totals
-from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable, latest, on_days_of, summed
+from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable, is_among, latest, periods_of, summed
 from topupflow.sinks.tables import AppendTable
 from topupflow.streaming.job import STATE_ON_DISK, AggregationJob, MicroBatchJob
 
@@ -56,7 +58,8 @@ class DeduplicatedHourlyTotals(AggregationJob):
 class WarmStartTotals(AggregationJob):
     """Daily province totals that begin with the archive and go on with the topic, counting their overlap once.
 
-    The archive is batch 0 of the table, and the stream's batches follow it.
+    The archive is batch 0 of the table, and the stream's batches follow it. Its notifications are kept
+    by day and minute, so a batch reads only the minutes that it shares with the archive, soon none.
     """
 
     settings = STATE_ON_DISK
@@ -68,7 +71,7 @@ class WarmStartTotals(AggregationJob):
         self.archived = AppendTable(
             spark,
             f"{output}/archived",
-            "request_id string, day string, receive_notify_time string, bussiness_rst string, "
+            "request_id string, day string, minute string, receive_notify_time string, bussiness_rst string, "
             "province_code string, fee double",
         )
         schema = "day string, province string, notifications bigint, from_topic bigint, amount double"
@@ -76,8 +79,13 @@ class WarmStartTotals(AggregationJob):
 
     def prepare(self) -> None:
         archived = valid_notifications(self.history).select(*self.archived.columns).distinct()
-        self.archived.append(archived.sortWithinPartitions("day"), 0)
-        self.table.merge(self._totals(self.archived.read(), from_topic=False), 0)
+        self.archived.append(archived.hint("rebalance", "day").sortWithinPartitions("day", "minute"), 0, ["day"])
+        self.table.merge(self._totals(self._archive, from_topic=False), 0)
+
+    @cached_property
+    def _archive(self) -> DataFrame:
+        """The stored notifications. Their files never change, so they are listed only once."""
+        return self.archived.read()
 
     def _totals(self, notifications: DataFrame, from_topic: bool) -> DataFrame:
         return (
@@ -95,8 +103,9 @@ class WarmStartTotals(AggregationJob):
 
     def changes(self, updated: DataFrame) -> DataFrame:
         # Narrowing the archive to the batch's notifications first keeps it out of the anti-join's shuffle.
-        identity = self.archived.columns
-        known = join_keys(self.archived.read().where(on_days_of(updated)), updated, identity, "left_semi")
+        identity, minutes = self.archived.columns, periods_of(updated, "minute")
+        shared = is_among("day", {minute[: stamps.DAY] for minute in minutes}) & is_among("minute", minutes)
+        known = join_keys(self._archive.where(shared), updated, identity, "left_semi")
         return self._totals(join_keys(updated, known, identity, "left_anti"), from_topic=True)
 
     def _store(self, updated: DataFrame, batch: int) -> None:
@@ -135,7 +144,8 @@ class SettledTotals(MicroBatchJob):
     """Daily province totals in which each order counts once, as its latest notification has it.
 
     A correction takes back what the order added before. That needs its previous state, which a
-    streaming aggregation does not hand out, so orders are kept in a table.
+    streaming aggregation does not hand out, so orders are kept in a table, of which a batch reads
+    only the minutes in which its orders started.
     """
 
     _STATE = ("end_stamp", "message_id", "province", "successes", "amount")
@@ -146,9 +156,9 @@ class SettledTotals(MicroBatchJob):
         self.orders = DailyKeyedTable(
             spark,
             f"{output}/orders",
-            "request_id string, day string, end_stamp string, message_id bigint, province string, "
+            "request_id string, day string, minute string, end_stamp string, message_id bigint, province string, "
             "successes bigint, amount double",
-            latest(["day", "request_id"]),
+            latest(["day", "minute", "request_id"]),
         )
         self.totals = KeyedTable(
             spark,
@@ -162,16 +172,16 @@ class SettledTotals(MicroBatchJob):
         notifications = with_province(topic_notifications(messages), self.dictionary)
         reported = (
             notifications.withColumn("successes", F.col("success").cast("bigint"))
-            .groupBy("day", "request_id")
+            .groupBy("day", "minute", "request_id")
             .agg(_latest_notification("province", "successes", "amount").alias("new"))
         )
         with cached(reported):
-            stored = self.orders.look_up(reported.select("day", "request_id"), before=batch)
+            stored = self.orders.look_up(reported.select("minute", "request_id"), before=batch)
             previous = stored.select("request_id", F.struct(*self._STATE).alias("old"))
             changed = reported.join(previous, "request_id", "left").where("old IS NULL OR new > old")
             run_together(
                 self.spark,
-                lambda: self.orders.merge(changed.select("request_id", "day", "new.*"), batch),
+                lambda: self.orders.merge(changed.select("request_id", "day", "minute", "new.*"), batch),
                 lambda: self.totals.merge(self._increments(changed), batch),
             )
 

@@ -1,28 +1,28 @@
 """Scoring orders as they are sent, with a failure model that goes on learning from their outcomes."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from topupflow.functions import stamps
 from topupflow.models.additive import AdditiveModel, ModelStore
 from topupflow.models.predictions import fit_failure_model, with_risk
 from topupflow.operators.joins import join_keys
+from topupflow.operators.orders import first_answers
 from topupflow.operators.parallel import run_together
 from topupflow.operators.provinces import with_province
-from topupflow.operators.records import parse_records, requests_and_notifications
-from topupflow.operators.reuse import cached
+from topupflow.operators.records import parse_records, requests_and_notifications, valid_notifications
+from topupflow.operators.reuse import cached, lookup_table
+from topupflow.operators.skew import salted_join
 from topupflow.sinks.keyed import KeyedTable
 from topupflow.sinks.tables import AppendTable
-from topupflow.streaming.job import MicroBatchJob
+from topupflow.streaming.job import STATE_ON_DISK, StreamJob
 
 _SLOT_US = 2 * stamps.MINUTE_MS * 1000
-_RECENT_SLOTS = 10
 _REMEMBERED_SLOTS = 720
 
-# Expected failures that it takes to move half way from the archive's view to what has been observed.
-_DRIFT_PRIOR, _RECENT_PRIOR = 20.0, 0.5
+# For each correction, the slots it looks back and the expected failures that it takes to move it half way.
+_HORIZONS = {"drift": (2**40, 20.0), "recent": (10, 0.5)}
 _MAX_RISK = 0.95
 
 
@@ -36,82 +36,118 @@ def _sum_evidence(rows: DataFrame) -> DataFrame:
     return rows.groupBy("province", "slot").agg(*(F.sum(name).alias(name) for name in ("observed", "expected")))
 
 
-def _corrections(evidence: DataFrame) -> DataFrame:
-    """Per province and slot, by how much failures have exceeded the archive model in earlier slots only."""
+def _earlier_evidence(evidence: DataFrame) -> DataFrame:
+    """Per province and slot, the failures observed and expected in the earlier slots of each horizon."""
     in_time = Window.partitionBy("province").orderBy("slot")
-    correction = F.lit(1.0)
-    for since, prior in ((Window.unboundedPreceding, _DRIFT_PRIOR), (-_RECENT_SLOTS, _RECENT_PRIOR)):
+    sums = (
+        F.coalesce(F.sum(name).over(in_time.rangeBetween(-slots, -1)), F.lit(0.0)).alias(f"{horizon}_{name}")
+        for horizon, (slots, _) in _HORIZONS.items()
+        for name in ("observed", "expected")
+    )
+    return evidence.select("province", "slot", *sums)
+
+
+def _correction() -> Column:
+    """By how much failures have exceeded the archive model, leaving out the request's ``own`` answer."""
+    own, correction = F.col("own"), F.lit(1.0)
+    for horizon, (slots, prior) in _HORIZONS.items():
+        counted = own.province.eqNullSafe(F.col("province")) & (F.col("slot") - own.slot).between(1, slots)
         observed, expected = (
-            F.coalesce(F.sum(name).over(in_time.rangeBetween(since, -1)), F.lit(0.0))
-            for name in ("observed", "expected")
+            F.col(f"{horizon}_{name}") - F.when(counted, own[name]).otherwise(0.0) for name in ("observed", "expected")
         )
         correction = (observed + prior * correction) / (expected + prior)
-    return evidence.select("province", "slot", correction.alias("correction"))
+    return correction
+
+
+def _outside_outages(orders: DataFrame) -> DataFrame:
+    """Leave out the hours in which a province mostly failed. They tell nothing of its habits, and have passed."""
+    hourly = orders.withColumn("hour", stamps.period(stamps.HOUR))
+    outcomes = F.count_if("success").alias("successes"), F.count_if(~F.col("success")).alias("failures")
+    down = hourly.groupBy("province", "hour").agg(*outcomes).where("failures >= 2 AND failures > successes")
+    return join_keys(hourly, lookup_table(down.select("province", "hour")), ["province", "hour"], "left_anti")
+
 
+def _requests_and_first_answers(messages: DataFrame) -> DataFrame:
+    """In update mode: every request, and the first answer of each order that a batch touches, marked if ``is_new``."""
+    fields = ["arrived_us", "message_id", "province_code", "fee", "success", "is_answer"]
+    events = requests_and_notifications(parse_records(messages, "payload")).withColumns(
+        {"arrived_us": stamps.epoch_micros(F.col("arrived_at")), "batch_time": F.current_timestamp()}
+    )
+    first = F.min(F.when(F.col("is_answer"), F.struct("batch_time", *fields)))
+    orders = events.groupBy("request_id").agg(
+        first.alias("first"), (first["batch_time"] == F.max("batch_time")).alias("is_new"), F.count("*").alias("count")
+    )
+    answers = orders.where(F.col("first").isNotNull()).select("request_id", "first.*", "is_new", "count")
+    return answers.unionByName(events.where("NOT is_answer").select("request_id", *fields), allowMissingColumns=True)
 
-class OnlineFailureModel(MicroBatchJob):
+
+class OnlineFailureModel(StreamJob):
     """Gives every request on the topic a ``risk`` of failure, from the archive and the outcomes that came before it.
 
-    The model starts as a logistic regression on the archive's orders. Outcomes then teach it two
-    corrections per province: a slow one for lasting drift, and a fast one that picks up an outage
-    within minutes. It learns slot by slot of arrival time, so also within one large catch-up batch.
+    The model starts as a logistic regression on the calm hours that the archive had logged when the topic began.
+    Outcomes then teach it two corrections per province: a slow one for lasting drift, and a fast one
+    that picks up an outage within minutes. Each order teaches once, by its first answer to arrive, and
+    never its own risk. It learns slot by slot of arrival time, so batch boundaries change nothing.
     """
 
     needs_order = True
+    settings = STATE_ON_DISK
 
-    def __init__(self, spark: SparkSession, output: str, dictionary: DataFrame, archived_orders: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, dictionary: DataFrame, history: DataFrame):
         super().__init__(spark, output)
         self.dictionary = dictionary
-        self.archived_orders = archived_orders
+        self.history = history
         self.scores = AppendTable(
             spark,
             f"{output}/scores",
             "message_id bigint, request_id string, province string, archive_risk double, risk double",
         )
-        self.outcomes = AppendTable(
-            spark, f"{output}/outcomes", "message_id bigint, request_id string, end_ms bigint, failed boolean"
-        )
+        self.outcomes = AppendTable(spark, f"{output}/outcomes", "request_id string, failed boolean")
         self.evidence = KeyedTable(
             spark, f"{output}/evidence", "province string, slot bigint, observed double, expected double", _add_evidence
         )
         self._models = ModelStore(spark, f"{output}/archive_model")
-
-    def prepare(self) -> None:
-        if self._models.is_empty():
-            self._models.save(fit_failure_model(self.archived_orders))
-
-    @cached_property
-    def _archive_model(self) -> AdditiveModel:
-        return self._models.load()
-
-    def process(self, messages: DataFrame, batch: int) -> None:
-        records = with_province(requests_and_notifications(parse_records(messages, "payload")), self.dictionary)
-        events = with_risk(records, self._archive_model).select(
-            "message_id",
-            "request_id",
-            "province",
-            "end_ms",
-            F.when(F.col("is_answer"), ~F.col("success")).alias("failed"),
-            F.col("risk").alias("archive_risk"),
-            F.floor(stamps.epoch_micros(F.col("arrived_at")) / _SLOT_US).alias("slot"),
-        )
-        answer = F.col("failed").isNotNull()
-        lessons = {"observed": F.col("failed").cast("double"), "expected": F.when(answer, F.col("archive_risk"))}
-        with cached(events), cached(_sum_evidence(events.withColumns(lessons))) as learnt:
-            corrections = _corrections(_sum_evidence(learnt.union(self.evidence.read(before=batch))))
-            risk = F.least(F.col("archive_risk") * F.col("correction"), F.lit(_MAX_RISK))
-            scored = join_keys(events.where(~answer), corrections, ["province", "slot"]).withColumn("risk", risk)
+        self._model: AdditiveModel | None = None
+
+    def _writer(self, messages: DataFrame, progress: str) -> DataStreamWriter:
+        return _requests_and_first_answers(messages).writeStream.outputMode("update").foreachBatch(self._process)
+
+    def _archive_model(self, began_us: int) -> AdditiveModel:
+        if self._model is None:
+            if self._models.is_empty():
+                earlier = self.history.where(F.col("logged_at") < stamps.from_micros(F.lit(began_us)))
+                orders = with_province(first_answers(valid_notifications(earlier)), self.dictionary)
+                self._models.save(fit_failure_model(_outside_outages(orders)))
+            self._model = self._models.load()
+        return self._model
+
+    def _process(self, arrivals: DataFrame, batch: int) -> None:
+        with cached(arrivals):
+            earliest_us = arrivals.agg(F.min("arrived_us")).first()[0]
+            if earliest_us is not None:
+                events = with_risk(with_province(arrivals, self.dictionary), self._archive_model(earliest_us))
+                self._score_and_learn(events.withColumn("slot", F.floor(F.col("arrived_us") / _SLOT_US)), batch)
+
+    def _score_and_learn(self, events: DataFrame, batch: int) -> None:
+        failed = ~F.col("success")
+        lessons = {"failed": failed, "observed": failed.cast("double"), "expected": F.col("risk")}
+        answers = events.where("is_answer").withColumns(lessons)
+        own = answers.select("request_id", "count", F.struct("province", "slot", "observed", "expected").alias("own"))
+        requests = salted_join(events.where("NOT is_answer").drop("count"), own, "request_id", how="left")
+        slots = answers.where("is_new").unionByName(events.where("NOT is_answer"), allowMissingColumns=True)
+        with cached(_sum_evidence(slots)) as learnt:
+            earlier = _earlier_evidence(_sum_evidence(learnt.union(self.evidence.read(before=batch))))
+            risks = {"archive_risk": F.col("risk"), "risk": F.least(F.col("risk") * _correction(), F.lit(_MAX_RISK))}
+            scored = join_keys(requests, earlier, ["province", "slot"]).withColumns(risks)
             run_together(
                 self.spark,
                 lambda: self.scores.append(scored, batch),
-                lambda: self.outcomes.append(events.where(answer), batch),
+                lambda: self.outcomes.append(answers.where("is_new"), batch),
                 lambda: self.evidence.merge(_add_evidence(learnt), batch),
             )
 
     def read(self) -> DataFrame:
         """The scored requests, each with whether its first answer was a failure; null while unanswered."""
-        first = F.min(F.struct("end_ms", "message_id", "failed"))["failed"]
-        # Spark splits a hot id's requests over many tasks only if the join makes its own shuffle on both
-        # sides. Grouping by day as well keeps it from reusing the aggregation's.
-        answers = self.outcomes.read().groupBy(stamps.period(stamps.DAY), "request_id").agg(first.alias("failed"))
-        return self.scores.read().join(answers, "request_id", "left").select(*self.scores.columns, "failed")
+        scores = self.scores.read()
+        answered = salted_join(scores, self.outcomes.read(), "request_id", scores.groupBy("request_id").count(), "left")
+        return answered.select(*scores.columns, "failed")
