@@ -215,3 +215,11 @@ def test_redis_holds_running_totals_that_a_replayed_batch_does_not_raise(spark,
     assert json.loads(stored["national_totals"]["total"]) == job.tables["national_totals"].read().first().asDict()
     orders = sql_rows(data.path, "SELECT coalesce(province, '(none)'), count(*) FROM outcomes GROUP BY province")
     assert {name: json.loads(value)["orders"] for name, value in stored["province_rates"].items()} == dict(orders)
+
+
+def test_keys_stay_apart_in_a_database_that_ignores_case_and_padding(spark):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true;territory=en_US;collation=TERRITORY_BASED:PRIMARY"
+    database, names = open_database(url), ["Ash", "ASH", "Ash ", "x" * 2000]
+    for name in names:
+        database.upsert(local_table(spark, [(name, 1)], COUNTS), "counts", ["name"])
+    assert_rows(database.read(spark, "counts"), [(name, 1) for name in names])

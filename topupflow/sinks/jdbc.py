@@ -1,15 +1,34 @@
-"""Mirroring a result table into a relational database for dashboards."""
+"""Writing result tables into a relational database for dashboards."""
 
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topupflow.operators.reuse import local_table
+from topupflow.sinks.tables import check_run_id
+
+KEY_HASH = "key_hash"
+
+# Per JDBC subprotocol: the longest text type that can still be compared.
+_TEXT_TYPES = {"derby": "VARCHAR(32672)", "oracle": "VARCHAR(4000)", "db2": "VARCHAR(4000)"}
+
+# Per JDBC subprotocol: a form of a text that compares equal only if its case and trailing spaces do.
+_MYSQL_EXACT = "SHA2(CONVERT({} USING utf8mb4), 256)"
+_EXACT_TEXT = {
+    "mysql": _MYSQL_EXACT, "mariadb": _MYSQL_EXACT, "sqlserver": "HASHBYTES('SHA2_256', CAST({} AS NVARCHAR(MAX)))"
+}
+_STANDARD_EXACT = "LENGTH({})"
+
+
+def _hash(columns: Sequence[str]) -> Column:
+    return F.sha2(F.to_json(F.array(F.lit(""), *(F.col(name).cast("string") for name in columns))), 256)
+
 
 def _text_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind == "string"]
+    return [name for name, kind in rows.dtypes if kind == "string" and name != KEY_HASH]
 
 
 @dataclass(frozen=True)
@@ -17,61 +36,89 @@ class JdbcDatabase:
     """A JDBC database. Pass credentials in ``properties``; they are never printed or stored.
 
     Executors load rows into ``<table>_incoming`` in parallel, then one transaction moves them into the
-    table. Readers never see half a change, and repeating a change leaves the same rows. A missing
-    table is created with text columns of ``text_length``. Keys may differ only in case or trailing
-    spaces, so the database should compare text as binary.
+    table. Readers never see half a change, and repeating a change leaves the same rows.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     names: Mapping[str, str] = field(default_factory=dict)
     """Table names to use instead of the jobs' own."""
-    text_length: int = 512
     connections: int = 8
 
+    @property
+    def _subprotocol(self) -> str:
+        return self.url.split(":")[1]
+
     def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of the table's rows that share a key with them; of all its rows without keys.
+        """Mirror rows into a table of the job's own layout, which is created if it is missing.
 
-        Null is a key like any other in a text column; other keys must not be null.
+        Rows are matched on a further column, a hash of their keys. So null is a key like any other, and
+        keys of any length stay apart whatever the database makes of case and padding. Without keys, all rows go.
         """
         table = self.names.get(table, table)
-        if not re.fullmatch(r"\w+(\.\w+)?", table):
-            raise ValueError(f"{table!r} is not a plain table name")
-        spark, incoming, texts = rows.sparkSession, f"{table}_incoming", _text_columns(rows)
-        self._load(rows.limit(0), table, "ignore")
+        hashed = rows.withColumn(KEY_HASH, _hash(keys))
+        self._load(hashed.limit(0), table, "ignore")
+        if keys:
+            self.replace_rows(hashed, table, KEY_HASH)
+        else:
+            self._transact(rows.sparkSession, f"DELETE FROM {table}", self._staged_insert(hashed, table))
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.jdbc(self.url, self.names.get(table, table), properties=dict(self.properties)).drop(KEY_HASH)
+
+    def replace_rows(self, rows: DataFrame, table: str, key: str) -> None:
+        """Put rows in place of those of an existing table that have exactly their text in column ``key``."""
+        insert = self._staged_insert(rows, table)
+        matched = f"SELECT 1 FROM {table}_incoming i WHERE {self.key_match(rows.sparkSession, table, key)}"
+        self._transact(rows.sparkSession, f"DELETE FROM {table} WHERE EXISTS ({matched})", insert)
+
+    def append_rows(self, rows: DataFrame, table: str, label: str) -> None:
+        """Add different rows to an existing table, unless ``<table>_published`` has their label already."""
+        check_run_id(label)
+        spark, published = rows.sparkSession, f"{table}_published"
+        self._load(local_table(spark, [], "label string"), published, "ignore")
+        if self.read(spark, published).where(F.col("label") == label).isEmpty():
+            self._transact(spark, self._staged_insert(rows, table), f"INSERT INTO {published} VALUES ('{label}')")
+
+    def key_match(self, spark: SparkSession, table: str, key: str) -> str:
+        """Plain equalities, which let the database join by hash rather than compare all pairs of rows."""
+        loaded, stored = (f"{side}.{self._quote(spark, key)}" for side in ("i", table))
+        if key == KEY_HASH:
+            return f"{loaded} = {stored}"
+        exact, text = _EXACT_TEXT.get(self._subprotocol, _STANDARD_EXACT).format, f"COALESCE({stored}, '')"
+        given = f"i.{self._quote(spark, key + '_given')} = CASE WHEN {stored} IS NULL THEN 0 ELSE 1 END"
+        return f"{loaded} = {text} AND {exact(loaded)} = {exact(text)} AND {given}"
+
+    def _quote(self, spark: SparkSession, name: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
+
+    def _staged_insert(self, rows: DataFrame, table: str) -> str:
+        """Load the rows into ``<table>_incoming``, and return the statement that copies them into the table."""
+        spark, texts = rows.sparkSession, _text_columns(rows)
         # Spark binds null text as a CLOB, which some databases refuse for a VARCHAR, so nulls travel as flags.
         flagged = rows.withColumns({f"{name}_given": F.col(name).isNotNull().cast("int") for name in texts})
-        self._load(flagged.fillna("", texts), incoming, "overwrite")
-        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        if KEY_HASH not in rows.columns:
+            flagged = flagged.withColumn(KEY_HASH, _hash(rows.columns))
+        self._load(flagged.fillna("", texts), f"{table}_incoming", "overwrite")
 
         def value(name: str) -> str:
-            loaded = f"i.{quote(name)}"
-            return f"CASE WHEN i.{quote(name + '_given')} = 1 THEN {loaded} END" if name in texts else loaded
-
-        def matches(key: str) -> str:
-            """Plain equalities, which let the database join by hash rather than compare all pairs of rows."""
-            loaded, stored = f"i.{quote(key)}", f"{table}.{quote(key)}"
-            if key not in texts:
-                return f"{loaded} = {stored}"
-            given = f"CASE WHEN {stored} IS NULL THEN 0 ELSE 1 END"
-            return f"{loaded} = COALESCE({stored}, '') AND i.{quote(key + '_given')} = {given}"
-
-        replaced = f" WHERE EXISTS (SELECT 1 FROM {incoming} i WHERE {' AND '.join(map(matches, keys))})"
-        columns, values = (", ".join(map(spell, rows.columns)) for spell in (quote, value))
-        self._transact(
-            spark,
-            f"DELETE FROM {table}{replaced if keys else ''}",
-            # DISTINCT drops the copies that a retried task may have loaded.
-            f"INSERT INTO {table} ({columns}) SELECT DISTINCT {values} FROM {incoming} i",
-        )
+            loaded, given = (f"i.{self._quote(spark, column)}" for column in (name, f"{name}_given"))
+            return f"CASE WHEN {given} = 1 THEN {loaded} END" if name in texts else loaded
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.jdbc(self.url, self.names.get(table, table), properties=dict(self.properties))
+        columns = ", ".join(self._quote(spark, name) for name in rows.columns)
+        # DISTINCT drops the copies that a retried task may have loaded. The hash keeps it from dropping others.
+        different = f"(SELECT DISTINCT * FROM {table}_incoming) i"
+        return f"INSERT INTO {table} ({columns}) SELECT {', '.join(map(value, rows.columns))} FROM {different}"
 
     def _load(self, rows: DataFrame, table: str, mode: str) -> None:
+        if not re.fullmatch(r"\w+(\.\w+)?", table):
+            raise ValueError(f"{table!r} is not a plain table name")
+        text_type = _TEXT_TYPES.get(self._subprotocol)
+        types = [f"{name} {text_type}" for name in _text_columns(rows) if text_type]
+        types += [f"{KEY_HASH} CHAR(64)"] * (KEY_HASH in rows.columns)
         writer = rows.write.option("numPartitions", self.connections)
-        if texts := _text_columns(rows):
-            writer.option("createTableColumnTypes", ", ".join(f"{name} VARCHAR({self.text_length})" for name in texts))
+        if types:
+            writer.option("createTableColumnTypes", ", ".join(types))
         writer.jdbc(self.url, table, mode, dict(self.properties))
 
     def _transact(self, spark: SparkSession, *statements: str) -> None:
