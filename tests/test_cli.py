@@ -9,14 +9,17 @@ from datetime import UTC, datetime
 import pytest
 
 from tests.hostile import DICTIONARY, hostile_tables
-from tests.support import assert_as_stated, assert_rows, sql_rows, write_data_folder
+from tests.support import as_text, assert_as_stated, assert_rows, notification, sql_rows, write_data_folder
+from topupflow.batch.incremental import ProvinceHourTotals
 from topupflow.cli.commands import main
 from topupflow.cli.jobs import BATCH_JOBS, STREAM_JOBS
 from topupflow.plans.catalog import PLANS
+from topupflow.streaming.deadlines import DeadlineJob
 from topupflow.streaming.job import StreamJob
 
 PREREQUISITES = {
     "backfill_daily_totals": "publish_daily_totals",
+    "expire_archive": "store_archive",
     "score_failure_risk": "train_failure_risk",
     "score_waiting_time": "train_waiting_time",
 }
@@ -74,7 +77,7 @@ def test_sql_sees_the_checked_records(spark, data_dir, tmp_path):
 
 
 def test_read_exports_the_stored_result_and_writes_nothing_else(spark, run, data_dir, tmp_path, caplog):
-    run("stream failure_bursts --drain")
+    run("stream failure_bursts --drain --shard-rate 0 --files-per-delivery 1")
     assert "delivery 0: read" in caplog.text
     files = set(tmp_path.glob("out/**/*"))
     main(f"read failure_bursts --output {tmp_path}/out --export {tmp_path}/result".split())
@@ -90,7 +93,7 @@ def test_every_stream_job_can_be_read_without_its_inputs(spark, tmp_path, capsys
 
 def test_a_live_stream_ends_its_batch_and_stops_on_a_termination_signal(spark, run, data_dir, tmp_path):
     def terminate_during_the_first_batch():
-        while not (tmp_path / "progress" / "intake" / "0.json").exists():
+        while not (tmp_path / "progress" / "checkpoint" / "offsets" / "0").exists():
             time.sleep(0.05)
         os.kill(os.getpid(), signal.SIGTERM)
 
@@ -105,7 +108,8 @@ def test_a_live_stream_ends_its_batch_and_stops_on_a_termination_signal(spark, r
 def test_every_stream_job_can_be_set_up(run, monkeypatch, job):
     paces = []
     monkeypatch.setattr(StreamJob, "run", lambda self, topic, progress, pace, stop: paces.append(pace))
-    run(f"stream {job} --interval 3 --shard-rate 10 --drain --finish")
+    monkeypatch.setattr(DeadlineJob, "finish", StreamJob.finish)
+    run(f"stream {job} --interval 3 --shard-rate 10 --drain --finish --targets {os.devnull}")
     assert [(pace.shard_cap, pace.drain) for pace in paces] == [(30, True)]
 
 
@@ -134,6 +138,26 @@ def test_a_log_file_is_loaded_under_the_date_it_was_last_changed(spark, run, dat
     assert_rows(applied, sql_rows(data_dir, "SELECT '2024-03-11', count(*) FROM counted"))
 
 
+def test_a_growing_log_file_gives_each_line_once_and_today_waits(spark, run, tmp_path):
+    file = tmp_path / "logs" / "open.json"
+    file.parent.mkdir()
+    for lines, changed in ((3, 86_400), (4, 2 * 86_400), (9, time.time() + 3600)):
+        file.write_text(f"{as_text(notification())}\n" * lines)
+        os.utime(file, (changed, changed))
+        run(f"batch merge_loads --logs {file.parent}")
+    assert_rows(
+        ProvinceHourTotals(spark, f"{tmp_path}/out").totals.read().select("orders", "amount", "loads"), [(4, 40.0, 2)]
+    )
+
+
+def test_a_report_is_appended_to_an_existing_table(spark, run, data_dir, tmp_path):
+    spark.sql("SELECT 'old' AS k, 1 AS n, 2.5D AS money").write.parquet(f"{tmp_path}/hours")
+    (tmp_path / "targets.toml").write_text(f'hour = {{ location = "{tmp_path}/hours", columns = ["k", "n", "money"] }}')
+    run(f"report hour --targets {tmp_path}/targets.toml")
+    added = spark.read.parquet(f"{tmp_path}/hours", recursiveFileLookup=True).where("k <> 'old'")
+    assert_as_stated(added.toDF("row_key", "orders", "amount"), "batch_province_hour_totals", data_dir)
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(SystemExit, match="--dictionary"):
         main(f"stream failures --source topic --output {tmp_path}/out --progress {tmp_path}/progress".split())

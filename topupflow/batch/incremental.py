@@ -1,8 +1,8 @@
 """Province-hour totals that grow load by load, where a load is the log lines that landed on one date."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow.functions import stamps
@@ -10,9 +10,9 @@ from topupflow.functions.money import money_sum
 from topupflow.operators.provinces import with_province
 from topupflow.operators.records import countable_records, parse_records
 from topupflow.operators.reuse import materialize
-from topupflow.operators.totals import outcome_totals
+from topupflow.operators.totals import add_up, outcome_totals
 from topupflow.sinks.journal import Journal
-from topupflow.sinks.keyed import KeyedTable
+from topupflow.sinks.keyed import TimeKeyedTable, summed
 
 _SCHEMA = (
     "province string, hour string, orders bigint, amount double, loads bigint, first_load string, last_load string"
@@ -29,35 +29,61 @@ def _add_loads(rows: DataFrame) -> DataFrame:
     )
 
 
-def _totals_per_load(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    records = with_province(countable_records(parse_records(lines, "line")), dictionary)
-    totals = outcome_totals(records, F.col("landed_at").cast("date").alias("landed"), "province", "hour")
-    load = stamps.format_time(F.col("landed"), stamps.DAY)
-    return totals.withColumns({"loads": F.lit(1).cast("bigint"), "first_load": load, "last_load": load})
+def _day() -> Column:
+    """The day that a total is stored under. A countable record's hour may be any text."""
+    day = stamps.period(stamps.DAY, "hour")
+    return F.when(stamps.is_stamp(F.rpad(day, stamps.STAMP, "0")), day).otherwise("unknown")
 
 
 class ProvinceHourTotals:
-    """The stored ``totals``, and in ``applied_loads`` the date and the number of records of each load in them."""
+    """The stored ``totals``, and in ``applied_loads`` the date and the number of records of each load in them.
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.totals = KeyedTable(spark, f"{output}/totals", _SCHEMA, _add_loads)
+    With ``growing_files``, a file's lines all count as landed when it last changed, as in a folder of
+    log files. What each file has ``given`` is then kept, and only the difference is merged.
+    """
+
+    _FILE_KEYS = ("file_name", "province", "hour")
+
+    def __init__(self, spark: SparkSession, output: str, growing_files: bool = False):
+        self.totals = TimeKeyedTable(spark, f"{output}/totals", _SCHEMA, _add_loads, _day())
         self.applied_loads = Journal(spark, f"{output}/applied_loads")
+        self._keys = self._FILE_KEYS if growing_files else self._FILE_KEYS[1:]
+        per_file = "file_name string, province string, hour string, orders bigint, amount double"
+        self.given = TimeKeyedTable(
+            spark, f"{output}/given", per_file, summed(self._keys), _day()
+        ) if growing_files else None
 
     def merge_new_loads(self, log_lines: DataFrame, dictionary: DataFrame, before: date | None = None) -> list[date]:
         """Merge, in date order, the loads after the last applied one, and return their dates.
 
-        A load is applied once, so pass today's date as ``before`` while its lines are still landing.
-        Older lines are skipped at the scan, and all new loads are parsed in one pass. A load's batch
-        number is its date, so one that was merged just before a stop is only recorded the next time.
+        A load is applied once, so those from ``before`` on, by default today's, wait while their lines
+        are still landing. Older lines are skipped at the scan, and all new loads are parsed in one pass.
+        A load's batch number is its date, so one that was merged just before a stop is only recorded the next time.
         """
+        landed = F.col("landed_at")
+        log_lines = log_lines.where(landed < stamps.clock_time(before or datetime.now(UTC).date()))
         if last := self.applied_loads.last():
-            first_new = date.fromisoformat(last["load"]) + timedelta(days=1)
-            log_lines = log_lines.where(F.col("landed_at") >= stamps.clock_time(first_new))
-        if before:
-            log_lines = log_lines.where(F.col("landed_at") < stamps.clock_time(before))
-        pending = materialize(_totals_per_load(log_lines, dictionary))
-        loads = sorted(pending.groupBy("landed").agg(F.sum("orders")).collect())
-        for landed, orders in loads:
-            self.totals.merge(pending.where(F.col("landed") == landed), landed.toordinal())
-            self.applied_loads.append(load=landed.isoformat(), orders=orders)
-        return [landed for landed, _ in loads]
+            log_lines = log_lines.where(
+                landed >= stamps.clock_time(date.fromisoformat(last["load"]) + timedelta(days=1))
+            )
+        records = with_province(countable_records(parse_records(log_lines, "line")), dictionary)
+        pending = materialize(outcome_totals(records, landed.cast("date").alias("landed"), *self._keys))
+        loads = sorted(pending.groupBy("landed").agg(F.collect_set(_day()), F.sum("orders")).collect())
+        for day, touched, orders in loads:
+            increments = pending.where(F.col("landed") == day).select(*self._keys, "orders", "amount")
+            if self.given:
+                increments = self._growth(increments, touched, day.toordinal())
+                orders = add_up(increments, [], ["orders"]).first().orders
+            name = F.lit(f"{day:%Y%m%d}")
+            counted = increments.withColumns({"loads": F.lit(1).cast("bigint"), "first_load": name, "last_load": name})
+            self.totals.merge(counted, day.toordinal(), touched)
+            self.applied_loads.append(load=day.isoformat(), orders=orders)
+        return [load.landed for load in loads]
+
+    def _growth(self, contents: DataFrame, days: list[str], batch: int) -> DataFrame:
+        """Note what the changed files hold beyond what they gave before, and return that per province and hour."""
+        earlier = self.given.read(days, before=batch).join(contents, "file_name", "left_semi")
+        taken_back = earlier.withColumns({name: -F.col(name) for name in ("orders", "amount")})
+        growth = add_up(contents.unionByName(taken_back), self._keys, ["orders", "amount"]).where("orders > 0")
+        self.given.merge(growth, batch, days)
+        return add_up(growth, ["province", "hour"], ["orders", "amount"])

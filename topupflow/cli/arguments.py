@@ -12,6 +12,7 @@ _OUTPUT_HELP = "folder for the job's tables"
 _RESULT_HELP = "new folder for the result as Parquet; without it the first rows are shown"
 _RUN_ID_HELP = "label of this run's rows; repeat it to finish a failed run"
 _DATABASE_HELP = "TOML file naming a JDBC or Redis database that counters and reports are mirrored into"
+_TARGETS_HELP = "TOML file with the location and the columns of an existing table for each result"
 
 
 def _inputs(command: ArgumentParser) -> None:
@@ -45,6 +46,9 @@ def _stream(command: ArgumentParser) -> None:
     command.add_argument("--database", help=_DATABASE_HELP)
     command.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     command.add_argument("--shards", type=int, help="partitions of the Kafka topic")
+    command.add_argument("--group", help="Kafka consumer group")
+    command.add_argument("--topic-settings", help="TOML file of further options for Spark's Kafka source")
+    command.add_argument("--targets", help=f"published_counters: {_TARGETS_HELP}")
     command.add_argument("--files-per-delivery", type=int, help="most Parquet files to take at a time")
     command.add_argument("--interval", type=float, default=LIVE.interval_seconds, help="seconds between batches")
     command.add_argument("--shard-rate", type=int, default=LIVE.shard_rate, help="messages/s per shard; 0 for no cap")
@@ -64,6 +68,7 @@ def _report(command: ArgumentParser) -> None:
     _inputs(command)
     command.add_argument("--logs", help="folder of JSON text files, read in place of the data folder's log lines")
     command.add_argument("--skip-resent", action="store_true", help="leave out files that repeat an earlier one")
+    command.add_argument("--targets", help=_TARGETS_HELP)
     command.add_argument("--output", required=True, help=_OUTPUT_HELP)
     command.add_argument("--run-id", help=_RUN_ID_HELP)
     command.add_argument("--database", help=_DATABASE_HELP)
@@ -74,9 +79,9 @@ def _batch(command: ArgumentParser) -> None:
     _inputs(command)
     command.add_argument("--logs", help="folder of JSON text files, read in place of the data folder's log lines")
     command.add_argument("--output", required=True, help=_OUTPUT_HELP)
-    command.add_argument("--run-id", help=f"validate_logs and compact_logs: {_RUN_ID_HELP}")
+    command.add_argument("--run-id", help=f"validate_logs, compact_logs and consolidate: {_RUN_ID_HELP}")
     command.add_argument("--strict", action="store_true", help="validate_logs: fail on the first rejected line")
-    command.add_argument("--cutoff", type=datetime.fromisoformat, help="end of the records to publish or to learn from")
+    command.add_argument("--cutoff", type=datetime.fromisoformat, help="end of the records to publish, learn or expire")
     command.add_argument("--before", type=date.fromisoformat, help="merge_loads: first date that is still landing")
 
 

@@ -12,6 +12,7 @@ from topupflow.cli.arguments import build_parser
 from topupflow.cli.jobs import BATCH_JOBS, LOG_REPORTS, STREAM_JOBS
 from topupflow.cli.options import Options, ReadingOptions
 from topupflow.plans.catalog import PLANS
+from topupflow.publishing.jobs import publish_reports
 from topupflow.reports.duplicates import without_resent_files
 from topupflow.session import build_session
 from topupflow.streaming.intake import Pace
@@ -43,7 +44,7 @@ def _stream(options: Options) -> None:
         for number, handler in handlers.items():
             signal.signal(number, handler)
     if args.finish and not stop.is_set():
-        job.finish()
+        job.finish(options.topic, args.progress)
 
 
 def _read(options: Options) -> None:
@@ -57,8 +58,15 @@ def _report(options: Options) -> None:
         raise SystemExit("--skip-resent needs the line ids and landing times of --data, which --logs lacks")
     lines = without_resent_files(options.log_lines) if args.skip_resent else options.log_lines
     reports = [LOG_REPORTS[name] for name in args.reports] or log_reports.DAILY_REPORTS
-    job = log_reports.LogReportJob(options.spark, options.output, reports, options.database)
-    job.run_on_lines(lines, options.dictionary_lines, options.run_id)
+    if args.targets:
+        named = options.targets
+        if missing := [report.table for report in reports if report.table not in named]:
+            raise SystemExit(f"--targets names no table for {', '.join(missing)}")
+        targets = {report: named[report.table] for report in reports}
+        publish_reports(lines, options.dictionary_lines, targets, options.output, options.run_id)
+    else:
+        job = log_reports.LogReportJob(options.spark, options.output, reports, options.database)
+        job.run_on_lines(lines, options.dictionary_lines, options.run_id)
 
 
 def _batch(options: Options) -> None:

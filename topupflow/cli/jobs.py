@@ -3,9 +3,13 @@
 from collections.abc import Callable
 
 from topupflow.batch import backfill, dictionary, facts, incremental, log_reports, log_storage, modelling, replay
+from topupflow.batch.consolidation import ConsolidatedArchive
+from topupflow.batch.retention import RetainedArchive
 from topupflow.batch.sketches import OrderSketches
 from topupflow.cli.options import Options
 from topupflow.operators.provinces import load_dated_dictionary
+from topupflow.publishing.jobs import PublishedCounters
+from topupflow.sources.text_files import read_log_folder
 from topupflow.streaming import counters, deadlines, landing, metrics, monitors, orders, scoring
 from topupflow.streaming.job import StreamJob
 
@@ -28,10 +32,18 @@ def _renamed_province_totals(options: Options) -> StreamJob:
     return orders.RenamedProvinceTotals(options.spark, options.output, names)
 
 
+def _published_counters(options: Options) -> StreamJob:
+    named = options.targets
+    targets = {metric: named[metric.name] for metric in metrics.ALL if metric.name in named}
+    snapshots = named.get("province_snapshots")
+    return PublishedCounters(options.spark, options.output, options.open_dictionary(), targets, snapshots)
+
+
 STREAM_JOBS: dict[str, Callable[[Options], StreamJob]] = {
     **{metric.name: _counter(metric) for metric in metrics.ALL},
     "dashboard": lambda o: counters.Dashboard(o.spark, o.output, o.open_dictionary(), o.database),
     "province_snapshots": _province_snapshots,
+    "published_counters": _published_counters,
     "province_board": lambda o: counters.ProvinceBoard(o.spark, o.output, o.open_dictionary(), o.database),
     "dead_letters": lambda o: landing.DeadLetters(o.spark, o.output),
     "topic_archive": lambda o: landing.TopicArchive(o.spark, o.output),
@@ -49,15 +61,30 @@ STREAM_JOBS: dict[str, Callable[[Options], StreamJob]] = {
     "renamed_province_totals": _renamed_province_totals,
     "request_answer_match": lambda o: deadlines.RequestAnswerMatch(o.spark, o.output, grace_seconds=o.args.grace),
     "hour_close": lambda o: deadlines.HourClose(o.spark, o.output, grace_seconds=o.args.grace),
-    "online_failure_model": lambda o: scoring.OnlineFailureModel(o.spark, o.output, o.data.dictionary, o.data.orders),
+    "online_failure_model": lambda o: scoring.OnlineFailureModel(o.spark, o.output, o.data.dictionary, o.data.history),
 }
 
 LOG_REPORTS = {report.table: report for report in (*log_reports.DAILY_REPORTS, log_reports.FAILURE_COUNTS)}
 
 
 def _merge_loads(options: Options) -> None:
-    totals = incremental.ProvinceHourTotals(options.spark, options.output)
-    totals.merge_new_loads(options.log_lines, options.dictionary, options.args.before)
+    folder = options.args.logs
+    lines = read_log_folder(options.spark, folder, full_paths=True) if folder else options.log_lines
+    totals = incremental.ProvinceHourTotals(options.spark, options.output, growing_files=bool(folder))
+    totals.merge_new_loads(lines, options.dictionary, options.args.before)
+
+
+def _consolidate(options: Options) -> None:
+    consolidated, load = ConsolidatedArchive(options.spark, options.output), options.args.run_id or "all"
+    consolidated.merge_archive(options.data.history, load)
+    consolidated.merge_topic(options.data.topic_messages, load)
+    consolidated.merge_logs(options.log_lines, load)
+
+
+def _expire_archive(options: Options) -> None:
+    archive = RetainedArchive(options.spark, options.output)
+    for folder in archive.expire(options.required("cutoff"), options.dictionary):
+        print(f"replaced, and free to be deleted: {folder}")
 
 
 def _publish_daily_totals(options: Options) -> None:
@@ -91,6 +118,9 @@ BATCH_JOBS: dict[str, Callable[[Options], object]] = {
     "validate_logs": lambda o: log_storage.validate_logs(o.log_lines, o.output, o.run_id, o.args.strict),
     "compact_logs": lambda o: log_storage.compact_logs(o.log_lines, o.output, o.run_id),
     "merge_loads": _merge_loads,
+    "consolidate": _consolidate,
+    "store_archive": lambda o: RetainedArchive(o.spark, o.output).store(o.data.history),
+    "expire_archive": _expire_archive,
     "publish_daily_totals": _publish_daily_totals,
     "backfill_daily_totals": lambda o: backfill.DailyTotals(o.spark, o.output).backfill(o.data.notifications),
     "replay_rejects": _replay_rejects,

@@ -3,7 +3,7 @@
 import argparse
 import tomllib
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from topupflow.batch.dictionary import open_dictionary
 from topupflow.operators.provinces import load_dictionary
 from topupflow.operators.reuse import local_table
+from topupflow.publishing.targets import JdbcTarget, ParquetTarget, Target
 from topupflow.sinks.databases import Database, open_database
+from topupflow.sinks.jdbc import JdbcDatabase
 from topupflow.sinks.tables import new_run_id
 from topupflow.sources.tables import SCHEMAS, DataFolder
 from topupflow.sources.text_files import read_dictionary_file, read_log_folder
 from topupflow.sources.topic import KafkaTopic, ParquetTopic, Topic, delivery_bytes
 
 
+def _read_toml(path: str) -> dict:
+    return tomllib.loads(Path(path).read_text("utf-8"))
+
+
 class Options:
     """The parsed command line, with each input opened only when a job asks for it."""
 
@@ -46,7 +52,8 @@ class Options:
     @property
     def topic(self) -> Topic:
         if self.args.kafka:
-            return KafkaTopic(self.args.kafka, self.args.source, self.required("shards"))
+            settings = _read_toml(self.args.topic_settings) if self.args.topic_settings else {}
+            return KafkaTopic(self.args.kafka, self.args.source, self.required("shards"), self.args.group, settings)
         return ParquetTopic(self.args.source, self.args.files_per_delivery, delivery_bytes(self.spark))
 
     @property
@@ -69,7 +76,16 @@ class Options:
 
     @property
     def database(self) -> Database | None:
-        return open_database(**tomllib.loads(Path(self.args.database).read_text())) if self.args.database else None
+        return open_database(**_read_toml(self.args.database)) if self.args.database else None
+
+    @property
+    def targets(self) -> dict[str, Target]:
+        """The existing tables by result: in the JDBC database if one is named, else Parquet folders."""
+        database = self.database
+        if database and not isinstance(database, JdbcDatabase):
+            raise SystemExit("--targets names Parquet folders or the tables of a JDBC database")
+        target = partial(JdbcTarget, database=database) if database else ParquetTarget
+        return {name: target(self.spark, **layout) for name, layout in _read_toml(self.required("targets")).items()}
 
     def open_dictionary(self) -> DataFrame:
         """The dictionary file's entries for a streaming job, with its rejected lines stored under the output."""
@@ -86,6 +102,10 @@ class ReadingOptions(Options):
 
     database = None
 
+    @property
+    def targets(self) -> dict[str, Target]:
+        return {}
+
     @cached_property
     def data(self) -> DataFolder:
         return _NoData(self.spark, "")

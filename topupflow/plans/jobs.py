@@ -1,14 +1,16 @@
 """The batch jobs, each run into a new scratch folder; results are read back from the written tables."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topupflow.batch import dictionary, facts, log_reports, log_storage
 from topupflow.batch.backfill import DailyTotals
+from topupflow.batch.consolidation import ConsolidatedArchive
 from topupflow.batch.incremental import ProvinceHourTotals
 from topupflow.batch.replay import NotificationStore
+from topupflow.batch.retention import RetainedArchive
 from topupflow.batch.sketches import OrderSketches
 from topupflow.reports.duplicates import without_resent_files
 from topupflow.sinks.tables import new_run_id
@@ -17,6 +19,7 @@ from topupflow.sources.tables import DataFolder
 from topupflow.storage import scratch_folder
 
 FIRST_PUBLICATION = datetime(2024, 2, 26)
+RETENTION_CUTOFF = datetime(2024, 2, 26)
 
 
 def _report_on_files(spark: SparkSession, data_dir: str, report: log_reports.Report) -> DataFrame:
@@ -116,7 +119,7 @@ def log_folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_province_hour_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province-hour totals, merged together from one load per landing date."""
     data, stored = DataFolder(spark, data_dir), ProvinceHourTotals(spark, scratch_folder(spark, "loads"))
-    stored.merge_new_loads(data.log_lines, data.dictionary)
+    stored.merge_new_loads(data.log_lines, data.dictionary, before=date.max)
     return stored.totals.read()
 
 
@@ -142,3 +145,20 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     data, sketches = DataFolder(spark, data_dir), OrderSketches(spark, scratch_folder(spark, "sketches"))
     sketches.rebuild(data.history, data.dictionary)
     return sketches.estimates()
+
+
+def archive_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every different record of the archive, the topic and the logs, with its copies in each."""
+    data, consolidated = DataFolder(spark, data_dir), ConsolidatedArchive(spark, scratch_folder(spark, "consolidated"))
+    consolidated.merge_archive(data.history)
+    consolidated.merge_topic(data.topic_messages)
+    consolidated.merge_logs(data.log_lines)
+    return consolidated.records.read()
+
+
+def archive_retention(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Expire the old records of a copy of the archive, and show what each day and province kept and lost."""
+    data, archive = DataFolder(spark, data_dir), RetainedArchive(spark, scratch_folder(spark, "retention"))
+    archive.store(data.history)
+    archive.expire(cutoff, data.dictionary)
+    return archive.inventory(cutoff, data.dictionary)

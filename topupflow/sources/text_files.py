@@ -17,14 +17,15 @@ class LogInputs(NamedTuple):
     dictionary_file: str
 
 
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_log_folder(spark: SparkSession, folder: str, full_paths: bool = False) -> DataFrame:
     """Every line under a folder of JSON text files, blank ones too, in the layout of the ``log_lines`` table.
 
     ``line_id`` is unique within one reading, and ``landed_at`` is the file's modification time in UTC.
+    ``full_paths`` tells apart files of one name in different folders.
     """
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
-        "_metadata.file_name",
+        F.col("_metadata.file_path" if full_paths else "_metadata.file_name").alias("file_name"),
         stamps.in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
         F.col("value").alias("line"),
     )
