@@ -133,11 +133,29 @@ def _wavefronts(copy: Words, source: Words) -> Iterator[tuple[int, dict[int, int
 
 
 def edit_distance(copy: Words, source: Words) -> int:
-    return next(edits for edits, front in _wavefronts(copy, source) if front.get(len(source) - len(copy)) == len(copy))
+    """Myers' bit-vector algorithm: a column of the table is two integers, its steps up and its steps down."""
+    places: dict[int, int] = {}
+    for place, word in enumerate(copy):
+        places[word] = places.get(word, 0) | 1 << place
+    up = column = (1 << len(copy)) - 1
+    down = 0
+    for word in source:
+        equal = places.get(word, 0) | down
+        level = ((equal & up) + up ^ up) | equal
+        rising = (down | ~(level | up)) << 1 | 1
+        up, down = ((level & up) << 1 | ~(level | rising)) & column, rising & level & column
+    return len(source) + up.bit_count() - down.bit_count()
+
+
+def _first_runs(words: Words) -> set[tuple[int, ...]]:
+    """The runs that could pay for an edit before the search gives up."""
+    return set(zip(*(words[skip:_X_DROP] for skip in range(_EDIT_PENALTY))))
 
 
 def _extension(copy: Words, source: Words) -> tuple[int, int, int]:
     """The words of each sequence, and the edits, in the best alignment of their beginnings."""
+    if _first_runs(copy).isdisjoint(_first_runs(source)):
+        return 0, 0, 0
     best_score, best = 0, (0, 0, 0)
     for edits, front in _wavefronts(copy, source):
         paired, _, diagonal = max((min(at, at + diagonal), -abs(diagonal), diagonal) for diagonal, at in front.items())
