@@ -44,7 +44,8 @@ class Segments:
         """Append messages whose ``segment`` counts from 0. A repeated call finishes what the first left undone."""
         drafts = self._drafts.batch_folder(load)
         own_drafts = None if storage.exists(self._spark, drafts) else storage.OwnPath(self._spark, drafts)
-        number = F.col("segment") + storage.count(self._spark, f"{self.path}/*.parquet")
+        last = storage.last_name(self._spark, f"{self.path}/*.parquet")
+        number = F.col("segment") + (int(last.removesuffix(".parquet")) + 1 if last else 0)
         self._drafts.append(
             messages.withColumns({"segment": number, "file": number}).repartition("file"), load, ["file"]
         )

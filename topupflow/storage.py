@@ -26,10 +26,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def count(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a Hadoop glob pattern."""
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last path that ``glob`` would give, without fetching the others from the JVM."""
     file_system, location = _locate(spark, pattern)
-    return len(file_system.globStatus(location) or ())
+    matches = file_system.globStatus(location)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
 def put_in_place(spark: SparkSession, draft: str, path: str, modified_ms: int) -> None:
