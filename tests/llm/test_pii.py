@@ -19,6 +19,7 @@ TEXTS = {
     "more values": "DE89 3704 0044 0532 0130 00 at 2001:db8::8a2e:7334, call +49 30 1234567 or 030 1234567.",
     "people": "Maria Vanterpool met Mr. John O'Quill. Vanterpool said that Maria and Ms. Vanterpool are one.",
     "scripts": "Анна Тихонова и Сергей Тихонов; Ελένη Παππά; 王芳女士; Mrs. Zelda Fitch",
+    "forms": "Mary Ann Lisle; my name is Helen; Пётр Уткин, Уткину, Ольга Горская; 李明先生说李明; 202 555 0100",
     "clean": "Version 2.0.1 of 2024-03-05 12:30:45 costs 1,234.50; 4111111111111112, 999.1.1.1, a@b, Maria left.",
 }
 
@@ -61,6 +62,13 @@ def test_one_entity_has_one_surrogate_however_it_is_written(results):
     assert later == [vanterpool, maria, vanterpool] and len({maria, vanterpool, john, quill}) == 4
 
 
+def test_names_are_followed_through_middle_names_endings_and_unspaced_text(results):
+    _, ann, lisle, _, _, utkin, to_utkin, _, hers, *chinese, phone = surrogates_in(results["forms"])
+    assert ann != lisle and results["forms"].replacements[3].kind == "given_name"
+    assert to_utkin == utkin + "у" and hers.endswith("а") and chinese[:2] == chinese[2:]
+    assert re.fullmatch(r"\d{3} \d{3} \d{4}", phone)
+
+
 def test_names_keep_gender_and_script(results):
     def fits(name, script, gender):
         return name in script.given_names[gender].split() or name.endswith(tuple(script.given_endings[gender].split()))

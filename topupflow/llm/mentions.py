@@ -71,7 +71,7 @@ _FORMATS: tuple[tuple[str, str, Callable[[str], str | None]], ...] = (
     ("iban", r"\b[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)\b", _iban),
     ("ipv4", r"(?<!\w)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _ipv4),
     ("ipv6", r"(?i)(?<![\w:])[0-9a-f]{4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4}(?![\w:])", _ipv6),
-    ("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"), _phone),
+    ("phone", _number(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"), _phone),
     ("card", _number(r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})|\d{16}|(?<!\+)[3-6]\d{12,18}"), _card),
     ("ssn", _number(r"\d{3}-\d\d-\d{4}"), _digits),
     ("phone", _number(r"\+\d(?:[ .-]?\(\d{1,4}\)|[ .-]?\d){6,14}"), _phone),
@@ -81,13 +81,15 @@ _COMPILED = [(kind, re.compile(pattern, re.ASCII), identify) for kind, pattern,
 
 _TITLE, _GIVEN = "|".join(names.GENDER_OF_TITLE), "|".join(names.GENDER_OF_NAME)
 _HAN_TITLE = "|".join(names.GENDER_OF_HAN_TITLE)
-_NAME_WORD = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}++)++(?:-\p{Lu}\p{Ll}++)?\b"
+_NAME_WORD = rf"(?!(?:{_TITLE})\b)" + r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}++)++(?:-\p{Lu}\p{Ll}++)?\b"
+_HAN_SURNAME = f"[{names.HAN.surnames.replace(' ', '')}]"
 _PERSON = regex.compile(
     rf"\b(?:(?:(?<title>{_TITLE})\.? ){{1,3}}+(?:(?<given>{_NAME_WORD}) )?|(?:(?<given>{_GIVEN}) ){{1,2}})"
-    rf"(?:\p{{Lu}}\. )?(?:(?:von|van|de) )?(?<surname>{_NAME_WORD})"
-    rf"|(?<surname>[{names.HAN.surnames.replace(' ', '')}])(?<given>\p{{Han}}{{1,2}}?)??(?<title>{_HAN_TITLE})"
+    rf"(?:\p{{Lu}}\. )?(?:(?:von|van|de) )?(?<surname>{_NAME_WORD})(?: (?<surname>{_NAME_WORD}))?"
+    rf"|(?<surname>{_HAN_SURNAME})(?<given>\p{{Han}}{{1,2}}?)??(?<title>{_HAN_TITLE})"
 )
-_FEMININE_ENDING = re.compile("(?<=ов|ев|ин)а$")
+# A Russian surname's endings for gender and case, which carry over to its surrogate.
+_INFLECTION = re.compile("(?<=ов|ев|ин)(?:а|у|е|ы|ой|ым)$")
 
 # RE2 patterns, one of which every line with a mention contains.
 VALUE_HINT = r"@|[0-9][^a-zA-Z\n]{5}|[0-9a-fA-F]{4}:|[A-Z]{2}[0-9]{2}"
@@ -111,22 +113,38 @@ def find_values(text: str) -> list[Mention]:
     return found
 
 
-def _named_parts(text: str) -> Iterator[Mention]:
-    for person in _PERSON.finditer(text):
-        stated = ((names.GENDER_OF_TITLE | names.GENDER_OF_HAN_TITLE)[title] for title in person.captures("title"))
-        gender = min(stated, default=names.UNSTATED)
-        for given, span in zip(person.captures("given"), person.spans("given")):
-            yield Mention(*span, "given_name", f"{names.GENDER_OF_NAME.get(given, gender)}:{given}")
-        yield Mention(*person.span("surname"), "surname", _FEMININE_ENDING.sub("", person["surname"]))
+def _given_name(name: str, span: tuple[int, int], stated_gender: str) -> Mention:
+    return Mention(*span, "given_name", f"{names.GENDER_OF_NAME.get(name, stated_gender)}:{name}")
+
+
+def _parts(person: regex.Match) -> Iterator[Mention]:
+    stated = ((names.GENDER_OF_TITLE | names.GENDER_OF_HAN_TITLE)[title] for title in person.captures("title"))
+    gender = min(stated, default=names.UNSTATED)
+    for name, span in zip(person.captures("given"), person.spans("given")):
+        yield _given_name(name, span, gender)
+    for name, span in zip(person.captures("surname"), person.spans("surname")):
+        if name in names.GENDER_OF_NAME and not person["given"]:
+            yield _given_name(name, span, gender)
+        else:
+            yield Mention(*span, "surname", _INFLECTION.sub("", name))
 
 
 def find_names(text: str) -> list[Mention]:
-    """Names that follow a title or begin with a common given name, and their parts wherever else they stand alone."""
-    found = {part.start: part for part in _named_parts(text)}
-    known = {text[part.start : part.end]: part for part in found.values()}
-    for word in regex.finditer(rf"\b{_NAME_WORD}", text) if known else ():
-        if word[0] in known:
-            found.setdefault(word.start(), known[word[0]]._replace(start=word.start(), end=word.end()))
+    """Names that carry a title or begin with a common given name, and their parts wherever else the text has them.
+
+    Chinese has no word boundaries, so there only a whole name is recognised again.
+    """
+    people = list(_PERSON.finditer(text))
+    found = {part.start: part for person in people for part in _parts(person)}
+    known = {_INFLECTION.sub("", text[part.start : part.end]): part for part in found.values()}
+    whole_names = {person["surname"] + person["given"] for person in people if person["given"]}
+    spans = [word.span() for word in regex.finditer(rf"\b{_NAME_WORD}", text)] if people else []
+    for start in (surname.start() for surname in re.finditer(_HAN_SURNAME, text)) if people else ():
+        for end in (end for end in (start + 3, start + 2) if end <= len(text) and text[start:end] in whole_names):
+            spans += [(start, start + 1), (start + 1, end)]
+    for start, end in spans:
+        if part := known.get(_INFLECTION.sub("", text[start:end])):
+            found.setdefault(start, part._replace(start=start, end=end))
     return list(found.values())
 
 

@@ -75,13 +75,13 @@ GENDER_OF_NAME = {
     ) for gender, names in script.given_names.items() for name in names.split()
 }
 
-# Forms of address. The Chinese ones follow the name, and all others precede it.
+# Forms of address, and the phrases that introduce a name. The Chinese ones follow it, and all others precede it.
 _TITLES = {
-    FEMALE: "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Doña г-жа госпожа κυρία",
-    MALE: "Mr Sir Herr Herrn Monsieur Señor Sr г-н господин κύριος",
-    UNSTATED: "Dr Prof Mx",
+    FEMALE: "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Doña г-жа госпожа κυρία".split(),
+    MALE: "Mr Sir Herr Herrn Monsieur Señor Sr г-н господин κύριος".split(),
+    UNSTATED: ["Dr", "Prof", "Mx", "My name is", "my name is", "ich heiße", "Ich heiße", "m'appelle", "llamo"],
 }
-GENDER_OF_TITLE = {title: gender for gender, titles in _TITLES.items() for title in titles.split()}
+GENDER_OF_TITLE = {title: gender for gender, titles in _TITLES.items() for title in titles}
 GENDER_OF_HAN_TITLE = {"女士": FEMALE, "小姐": FEMALE, "先生": MALE}
 
 _SCRIPTS = {"Cyrillic": CYRILLIC, "Greek": GREEK, "Han": HAN}

@@ -121,7 +121,7 @@ def written_like(written: str, kind: str, identity: str, surrogate: str) -> str:
     if kind == "given_name":
         return surrogate.partition(":")[2]
     if kind == "surname":
-        return surrogate + written.removeprefix(identity)
+        return surrogate + ("а" if written.endswith("ая") else written.removeprefix(identity))
     if kind == "ipv6":
         in_full = len(written) == len(ipaddress.IPv6Address(identity).exploded)
         surrogate = ipaddress.IPv6Address(surrogate).exploded if in_full else surrogate
