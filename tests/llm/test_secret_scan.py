@@ -61,10 +61,14 @@ def test_random_strings_of_each_class_are_added(spark):
     assert scan(spark, texts) == [[span] for span in expected]
 
 
+def test_a_random_string_needs_no_digit(spark):
+    assert scan(spark, ["qZkVxRmTbLwNcYhJsDfGpA", "QuickBrownFoxJumpsOverLazyDog"]) == [[("entropy_base64", 0, 22)], []]
+
+
 def test_words_numbers_and_allowed_strings_are_not(spark):
     texts = [
         "Donaudampfschifffahrtsgesellschaftskapitaen 31415926535897932384626433 " + "a1" * 15,
-        "123e4567-e89b-42d3-a456-9c6614174f00",
+        "0f1e2d3c-7b5a-4698-8a1c-2e3f5b7d9c60",
         "src/main2/python/utf8_quickly/jobs-2024",
         "parseWithQuickJumpingFox2024",
         f"sha256-{RANDOM} {RANDOM}EXAMPLE",

@@ -110,7 +110,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    """The spans as ``kind:start:end`` with commas between them; random strings of every class as ``entropy``."""
+    each = F.transform(spans, lambda span: F.concat_ws(":", F.substring_index(span.kind, "_", 1), span.start, span.end))
+    return F.array_join(each, ",")
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

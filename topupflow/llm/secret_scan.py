@@ -86,12 +86,17 @@ def peak_entropy(text: str, window: int) -> float:
     return math.log2(window) - least / window
 
 
+def _is_mixed(run: str) -> bool:
+    """Whether a run has letters and digits, or as many capitals as no word or name has."""
+    digits, capitals, small = (sum(map(test, run)) for test in (str.isdigit, str.isupper, str.islower))
+    return bool(digits and capitals + small) or 3 * min(capitals, small) >= len(run)
+
+
 def _random_spans(candidate: re.Match, classes: Sequence[CharacterClass]) -> Iterator[Span]:
     """The runs of each class within a candidate string that look random. Words and numbers never do."""
     for alphabet in classes:
         for run in re.compile(alphabet.run).finditer(candidate.string, *candidate.span()):
-            mixed = re.search("[0-9]", run[0]) and re.search("[A-Za-z]", run[0])
-            if mixed and peak_entropy(run[0], alphabet.window) >= alphabet.min_bits:
+            if _is_mixed(run[0]) and peak_entropy(run[0], alphabet.window) >= alphabet.min_bits:
                 yield f"entropy_{alphabet.name}", *run.span()
 
 
