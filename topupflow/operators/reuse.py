@@ -10,10 +10,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from topupflow import storage
+from topupflow.session import unless_set
 
 BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 
+# A written table is the point of recovery, so the shuffles that led to it need not wait for garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -29,7 +33,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch storage and read them back, which also cuts their lineage."""
     spark = rows.sparkSession
     path = f"{storage.scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    with unless_set(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

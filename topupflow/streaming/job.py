@@ -8,14 +8,15 @@ import logging
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Mapping
+from contextlib import ExitStack
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topupflow import storage
+from topupflow.session import unless_set
 from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable
 from topupflow.sources.topic import Intake, Topic
 from topupflow.streaming.intake import LIVE, Pace
@@ -32,18 +33,6 @@ STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
 def stop_gracefully(query: StreamingQuery, patience_seconds: float = 60) -> None:
     """Let the running micro-batch finish, then stop the query."""
     deadline = time.monotonic() + patience_seconds
@@ -102,7 +91,7 @@ class StreamJob(ABC):
                 on_failure.callback(sorting.stop)
                 if pace.drain:
                     sorting.awaitTermination()
-            with _unless_set(self.spark, self.settings):
+            with unless_set(self.spark, self.settings):
                 queries.append(writer.trigger(**pace.trigger).start())
             on_failure.pop_all()
         return queries
