@@ -34,18 +34,24 @@ def search(spark, queries, candidates, k, **blocks):
 def test_stopping_never_changes_the_winners(seed, size, width, spread, k):
     draw = np.random.default_rng(seed)
     candidates, queries = (draw.integers(-spread, spread + 1, (n, width)).astype(float) for n in (size, 5))
-    barred = draw.random((5, size)) < 0.1
+    barred = np.sort(draw.integers(0, size + 1, (5, 2)))
     winners, _ = SortedLists(candidates).search(queries, barred, k)
-    for scores, found, excluded in zip(queries @ candidates.T, winners, barred):
-        best = [row for row in np.argsort(-scores, kind="stable") if not excluded[row]][:k]
-        assert np.flatnonzero(found).tolist() == sorted(best)
+    for query, scores in enumerate(queries @ candidates.T):
+        best = [row for row in np.argsort(-scores, kind="stable") if row not in range(*barred[query])][:k]
+        assert winners[winners[:, 0] == query, 1].tolist() == sorted(best)
 
 
 def test_reading_stops_early_when_the_winners_stand_out():
     candidates = np.random.default_rng(0).integers(0, 50, (8000, 16)).astype(float)
     candidates[100:105] += 200
-    winners, depths = SortedLists(candidates).search(np.ones((1, 16)), np.zeros((1, 8000), bool), 5)
-    assert np.flatnonzero(winners).tolist() == [100, 101, 102, 103, 104] and depths[0] <= 64
+    winners, depths = SortedLists(candidates).search(np.ones((1, 16)), np.zeros((1, 2), int), 5)
+    assert winners[:, 1].tolist() == [100, 101, 102, 103, 104] and depths[0] <= 64
+
+
+def test_most_queries_stop_before_the_cursors_meet_even_among_dense_vectors():
+    vectors = np.random.default_rng(0).normal(0, 32, (8100, 64)).round()
+    _, depths = SortedLists(vectors[100:]).search(vectors[:100], np.zeros((100, 2), int), 5)
+    assert (depths < 4000).mean() > 0.8
 
 
 @pytest.mark.parametrize("blocks", [{}, {"query_block": 7, "candidate_block": 99}])

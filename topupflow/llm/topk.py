@@ -1,9 +1,13 @@
 """Exact top-k search by inner product with the no-random-access algorithm (Fagin, Lotem and Naor, 2003).
 
 Queries and candidates are cut into blocks of a fixed size, and each pair of blocks is one unit of
-work. There, every dimension is a sorted list, which a query reads from the end that favours it.
+work. There, every dimension is a sorted list, which is read in sequence from both ends,
+since a query may weigh it either way.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +17,7 @@ from topupflow.llm.rows import numbered
 from topupflow.operators.ordered import top_rows
 from topupflow.shipping import ship_package
 
-_FIRST_DEPTH = 64
+_SMALLEST_STEP = 64
 # The bounds of this many pairs of query and candidate are held at a time.
 _PAIRS_AT_ONCE = 1 << 19
 
@@ -30,42 +34,56 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return usable.select(F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
 
 
-class SortedLists:
-    """The candidates' components, each dimension once falling and once, negated, rising.
+def _depths(size: int) -> Iterator[int]:
+    """The depths at which the bounds are checked: close together near the ends and the middle, where searches stop."""
+    depth, middle = 0, (size + 1) // 2
+    while depth < middle:
+        depth = min(middle, depth + max(_SMALLEST_STEP, min(3 * depth, 3 * (middle - depth) // 4)))
+        yield depth
 
-    A query gives every list a weight of zero or more, so what it has not read yet can only add less.
-    """
+
+class SortedLists:
+    """For each dimension, the candidates' ``rows`` and ``values`` in rising order."""
 
     def __init__(self, vectors: np.ndarray):
-        falling = np.argsort(-vectors, axis=0, kind="stable")
-        self.rows = np.hstack([falling, falling[::-1]])
-        self.values = np.take_along_axis(np.hstack([vectors, -vectors]), self.rows, axis=0)
+        self.rows = np.argsort(vectors, axis=0, kind="stable")
+        self.values = np.take_along_axis(vectors, self.rows, axis=0)
+
+    def _read_inwards(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """At each depth, the least and the most that every component can be. Unread ones lie between the cursors."""
+        size, lists = self.values.shape
+        known, was_read = np.zeros_like(self.values), np.zeros((size, lists), bool)
+        for done, depth in pairwise([0, *_depths(size)]):
+            for entries in (slice(done, depth), slice(size - depth, size - done)):
+                known[self.rows[entries], np.arange(lists)] = self.values[entries]
+                was_read[self.rows[entries], np.arange(lists)] = True
+            yield depth, *(np.where(was_read, known, self.values[cursor]) for cursor in (depth - 1, size - depth))
 
     def search(self, queries: np.ndarray, barred: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """A mask of each query's ``k`` best candidates that are not ``barred``, and the depth read to be sure.
+        """Pairs of a query and one of its ``k`` best candidates, and the depth at which each query stopped.
 
-        An unread entry lies between its list's last value and the next one to be read, which bounds
-        every score. A query stops once no outsider's upper bound reaches the k-th lower bound.
-        Ties go to the earlier candidate.
+        A query stops once no outsider's upper bound reaches the k-th lower bound. Its row of ``barred``
+        is the range of candidates that it must not find. Scores are scaled so that a candidate's place
+        fits below them, which gives ties to the earlier one.
         """
-        size, lists = self.values.shape
-        weights = np.hstack([np.maximum(queries, 0), np.maximum(-queries, 0)]) * size
-        tie_break = np.arange(size)[::-1].astype(queries.dtype)
-        at_least, was_read = np.tile(self.values[-1], (size, 1)), np.zeros((size, lists), bool)
-        winners, depths = np.zeros(barred.shape, bool), np.zeros(len(queries), np.int64)
-        undecided, depth, kth = np.arange(len(queries)), 0, max(size - k, 0)
-        while len(undecided):
-            ahead = slice(depth, depth := min(size, max(2 * depth, _FIRST_DEPTH)))
-            at_least[self.rows[ahead], np.arange(lists)] = self.values[ahead]
-            was_read[self.rows[ahead], np.arange(lists)] = True
-            at_most = np.where(was_read, at_least, self.values[min(depth, size - 1)])
-            lower, upper = (weights[undecided] @ bound.T + tie_break for bound in (at_least, at_most))
-            lower[barred[undecided]] = -np.inf
-            contenders = (upper >= np.partition(lower, kth, axis=1)[:, [kth]]) & ~barred[undecided]
-            decided = contenders.sum(axis=1) <= k
-            winners[undecided[decided]], depths[undecided[decided]] = contenders[decided], depth
-            undecided = undecided[~decided]
-        return winners, depths
+        size = len(self.values)
+        places, kth = np.arange(size), max(size - k, 0)
+        winners, depths = [], np.zeros(len(queries), np.int64)
+        for depth, at_least, at_most in self._read_inwards():
+            undecided = np.flatnonzero(depths == 0)
+            if not len(undecided):
+                break
+            centres, spreads = ((at_most + at_least) * size).T, ((at_most - at_least) * size).T
+            for some in np.array_split(undecided, -(-len(undecided) * size // _PAIRS_AT_ONCE)):
+                centre, spread = queries[some] @ centres - places, np.abs(queries[some]) @ spreads
+                allowed = (places < barred[some, :1]) | (places >= barred[some, 1:])
+                lower = np.where(allowed, centre - spread, -np.inf)
+                contenders = allowed & (centre + spread >= np.partition(lower, kth, axis=1)[:, [kth]])
+                decided = np.count_nonzero(contenders, axis=1) <= k
+                query, candidate = np.nonzero(contenders[decided])
+                winners.append(np.column_stack([some[decided][query], candidate]))
+                depths[some[decided]] = depth
+        return np.concatenate(winners), depths
 
 
 def _matrices(*blocks: pa.Table) -> list[np.ndarray]:
@@ -84,15 +102,12 @@ def _search_blocks(query_block: pa.Table, candidate_block: pa.Table, k: int) ->
     query_ids, ids = query_block["vec_id"].to_numpy(), candidate_block["vec_id"].to_numpy()
     queries, vectors = _matrices(query_block, candidate_block)
     # Doubles multiply fastest and are exact up to 2 ** 53. Beyond that, Python's integers take over.
-    largest = (int(np.abs(queries).sum(axis=1).max()) * int(np.abs(vectors).max()) + 1) * len(ids)
+    largest = (4 * int(np.abs(queries).sum(axis=1).max()) * int(np.abs(vectors).max()) + 1) * len(ids)
     exact = np.float64 if largest < 2**53 else object
-    lists = SortedLists(vectors.astype(exact))
-    found, step = [], max(1, _PAIRS_AT_ONCE // len(ids))
-    for first in range(0, len(queries), step):
-        some = slice(first, first + step)
-        winners, _ = lists.search(queries[some].astype(exact), query_ids[some, None] == ids, k)
-        found.append(np.argwhere(winners) + (first, 0))
-    query, candidate = np.concatenate(found).T
+    own_rows = np.column_stack([np.searchsorted(ids, query_ids, side) for side in ("left", "right")])
+    winners, _ = SortedLists(vectors.astype(exact)).search(queries.astype(exact), own_rows, k)
+    # The bounds tell who the winners are, but not yet their scores.
+    query, candidate = winners.T
     scores = (queries[query] * vectors[candidate]).sum(axis=1)
     return pa.table({"query_id": query_ids[query], "vec_id": ids[candidate], "score": scores})
 
