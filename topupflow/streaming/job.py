@@ -10,6 +10,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from contextlib import ExitStack
+from dataclasses import replace
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +87,9 @@ class StreamJob(ABC):
         messages, sorter = topic.open(self.spark, self._intake(progress, pace))
         writer = self._writer(messages, progress).option("checkpointLocation", f"{progress}/checkpoint")
         with ExitStack() as on_failure:
-            queries = [sorter.trigger(**pace.trigger).start()] if sorter else []
+            # Every load ends in a part-filled segment. With loads half as frequent as batches, a job can catch up.
+            sorting_pace = replace(pace, interval_seconds=2 * pace.interval_seconds)
+            queries = [sorter.trigger(**sorting_pace.trigger).start()] if sorter else []
             for sorting in queries:
                 on_failure.callback(sorting.stop)
                 if pace.drain:
