@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -49,24 +49,24 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(_arrow_table(rows, struct), struct)
 
 
+def _fits_a_broadcast() -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)) <= BROADCAST_MAX_BYTES
+
+
 def lookup_table(rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Compute rows now for use in later joins, fixed at their present content.
 
-    They are marked for broadcast only after their number and size have been measured. A larger
-    table goes to shared storage and is joined by shuffle.
+    Their number and size are measured on the executors. Only a small table leaves those, to be marked
+    for broadcast. A larger one goes to shared storage and is joined by shuffle.
     """
-    head = rows.take(max_rows + 1)
-    if len(head) <= max_rows:
-        table = _arrow_table(head, rows.schema)
-        if table.nbytes <= BROADCAST_MAX_BYTES:
-            return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
-    return materialize(rows)
+    is_small = (F.count("*") <= max_rows) & _fits_a_broadcast()
+    (content,) = rows.limit(max_rows + 1).agg(F.when(is_small, F.collect_list(F.struct("*")))).collect()[0]
+    return materialize(rows) if content is None else F.broadcast(local_table(rows.sparkSession, content, rows.schema))
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame | None:
     """A stored table marked for broadcast, or None if it is too large. It is measured on the executors."""
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_MAX_BYTES else None
+    return F.broadcast(stored) if stored.agg(_fits_a_broadcast()).first()[0] else None
 
 
 def stored_for_join(rows: DataFrame) -> DataFrame:
