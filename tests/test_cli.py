@@ -99,7 +99,7 @@ def test_a_live_stream_ends_its_batch_and_stops_on_a_termination_signal(spark, r
 
     threading.Thread(target=terminate_during_the_first_batch, daemon=True).start()
     run("stream province_snapshots --table ranking")
-    stored = spark.read.parquet(f"{tmp_path}/out/ranking").drop("batch", "attempt")
+    stored = spark.read.parquet(f"{tmp_path}/out/ranking").drop("written", "batch", "attempt")
     assert_as_stated(stored, "stream_province_success_snapshots", data_dir)
     assert (tmp_path / "progress" / "checkpoint" / "commits" / "0").exists() and not spark.streams.active
 

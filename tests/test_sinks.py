@@ -16,11 +16,11 @@ from tests.support import assert_rows, sql_rows, write_data_folder
 from topupflow import storage
 from topupflow.batch import log_reports
 from topupflow.operators.reuse import local_table
-from topupflow.sinks import keyed
+from topupflow.sinks import keyed, tables
 from topupflow.sinks.databases import open_database
 from topupflow.sinks.journal import Journal
 from topupflow.sinks.keyed import DailyKeyedTable, KeyedTable, latest, summed
-from topupflow.sinks.tables import AppendTable
+from topupflow.sinks.tables import AppendTable, DatedAppendTable
 from topupflow.sources.tables import DataFolder
 from topupflow.streaming import counters, metrics
 from topupflow.streaming.intake import Pace
@@ -70,6 +70,27 @@ def test_an_unfinished_write_is_not_read_and_a_repeated_one_is_skipped(spark, co
     assert_rows(table.read_labelled(), [("a", 2, 0)])
 
 
+def test_batches_lie_under_their_day_and_a_replay_after_midnight_is_skipped(spark, counts, tmp_path, monkeypatch):
+    for day, batch, total in [("20240305", 9, 1), ("20240306", 9, 2), ("20240306", 10, 3)]:
+        monkeypatch.setattr(tables, "_today", lambda day=day: day)
+        table = DatedAppendTable(spark, str(tmp_path), COUNTS)
+        table.append(counts(a=total), batch)
+    assert_rows(table.read_labelled(), [("a", 1, 9), ("a", 3, 10)])
+    assert_rows(table.read_day("20240305"), [("a", 1, 9)])
+    assert [table.read_last(before).collect() for before in (None, 10, 9)] == [[("a", 3)], [("a", 1)], []]
+
+
+def test_a_look_up_opens_only_its_days_and_pushes_its_minutes_to_the_scan(spark, tmp_path):
+    schema = "day string, minute string, total bigint"
+    table = DailyKeyedTable(spark, str(tmp_path), schema, summed(["day", "minute"]), compact_every=1)
+    rows = local_table(spark, [(f"202403{day}", f"202403{day}120{n}", n) for day in (10, 11) for n in range(3)], schema)
+    table.merge(rows, 0)
+    found = table.look_up(rows.where("minute = '202403111202'").select("minute"), before=1)
+    assert_rows(found, [("20240311", "202403111202", 2)])
+    assert [Path(file).parent.name for file in found.inputFiles()] == ["day=20240311"]
+    assert "EqualTo(minute,202403111202)" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_increments_add_up_once_and_can_delete_a_row(spark, counts, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COUNTS, summed(["name"]), keep=F.col("total") > 0)
     for batch, changes in [(0, {"a": 1, "b": 2}), (1, {"a": 4}), (1, {"a": 4}), (2, {"b": -2}), (3, {"c": 1})]:

@@ -20,6 +20,10 @@ def new_run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
+def _today() -> str:
+    return time.strftime("%Y%m%d", time.gmtime())
+
+
 def check_run_id(run_id: str) -> None:
     """Refuse an id that cannot be part of a folder name."""
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", run_id):
@@ -68,6 +72,9 @@ class AppendTable:
     def batch_folder(self, label: object) -> str:
         return f"{self.path}/batch={label}"
 
+    def _new_folder(self, label: object) -> str:
+        return self.batch_folder(label)
+
     def finished_attempt(self, label: object) -> str | None:
         """The folder with a label's rows, or None if the label is not stored."""
         return self._finished.get(str(label)) or self._find_finished(label).get(str(label))
@@ -95,7 +102,7 @@ class AppendTable:
             log.info("%s is stored already", self.batch_folder(label))
             return
         writer = rows.select(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*partition_by).parquet(f"{self.batch_folder(label)}/attempt=a{uuid.uuid4().hex[:12]}")
+        writer.partitionBy(*partition_by).parquet(f"{self._new_folder(label)}/attempt=a{uuid.uuid4().hex[:12]}")
         log.debug("stored %s", self.batch_folder(label))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
@@ -116,3 +123,31 @@ class AppendTable:
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the highest batch number; none if there is no batch yet."""
         return self.read(self.batches(before)[-1:])
+
+
+class DatedAppendTable(AppendTable):
+    """For a table that gets a batch every few seconds: its batches lie in one folder ``written=<day>`` per UTC day.
+
+    So a day can be read, or moved away, without listing the others.
+    """
+
+    def batch_folder(self, label: object) -> str:
+        """A pattern, since a replayed batch may have been written the day before."""
+        return f"{self.path}/written=*/batch={label}"
+
+    def _new_folder(self, label: object) -> str:
+        return f"{self.path}/written={_today()}/batch={label}"
+
+    def _attempts(self, day_folder: str) -> list[str]:
+        marks = storage.glob(self.spark, f"{day_folder}/batch=*/attempt=*/_SUCCESS")
+        return [mark.removesuffix("/_SUCCESS") for mark in marks]
+
+    def read_day(self, day: str) -> DataFrame:
+        return self.read_folders(self._attempts(f"{self.path}/written={day}"))
+
+    def read_last(self, before: int | None = None) -> DataFrame:
+        for day_folder in reversed(storage.glob(self.spark, f"{self.path}/written=*")):
+            attempts = {int(_label_in(attempt)): attempt for attempt in self._attempts(day_folder)}
+            if batches := [batch for batch in attempts if before is None or batch < before]:
+                return self.read_folders([attempts[max(batches)]]).drop("batch")
+        return self.read([])

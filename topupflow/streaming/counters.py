@@ -17,7 +17,7 @@ from topupflow.operators.tally import tally
 from topupflow.operators.totals import add_up
 from topupflow.sinks.databases import Database
 from topupflow.sinks.keyed import KeyedTable, SnapshotTable, TimeKeyedTable, periods_of
-from topupflow.sinks.tables import AppendTable
+from topupflow.sinks.tables import DatedAppendTable
 from topupflow.streaming import metrics
 from topupflow.streaming.job import MicroBatchJob
 from topupflow.streaming.metrics import Metric
@@ -53,8 +53,8 @@ class CounterJob(MicroBatchJob):
         self.dictionary = dictionary
         self.database = database
         self.tables = {metric.name: _table(spark, f"{output}/{metric.name}", metric) for metric in counted}
-        self.quarantine = AppendTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
-        self.batch_counts = AppendTable(spark, f"{output}/batch_counts", "notifications bigint")
+        self.quarantine = DatedAppendTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+        self.batch_counts = DatedAppendTable(spark, f"{output}/batch_counts", "notifications bigint")
 
     def process(self, messages: DataFrame, batch: int) -> None:
         strict = any(metric.needs_valid_notifications for metric in self.metrics)
@@ -137,7 +137,9 @@ class ProvinceSnapshots(CounterJob):
     ):
         super().__init__(spark, output, [metrics.PROVINCE_SUCCESSES], dictionary, database)
         self.table_name = table_name
-        self.snapshots = AppendTable(spark, f"{output}/{table_name}", "province string, successes bigint, place int")
+        self.snapshots = DatedAppendTable(
+            spark, f"{output}/{table_name}", "province string, successes bigint, place int"
+        )
 
     def process(self, messages: DataFrame, batch: int) -> None:
         super().process(messages, batch)

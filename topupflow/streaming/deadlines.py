@@ -179,9 +179,8 @@ def _close_hour(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState)
             late = (chunk["arrived_us"] >= closes_ms * 1000) | closed
             orders, cents = orders + int((~late).sum()), cents + float(chunk["cents"][~late].sum())
             if late.any():
-                yield chunk.loc[
-                    late, ["hour", "cents", "message_id", "request_id", "arrived_us"]
-                ].assign(orders=1, closed=closed)
+                messages = chunk.loc[late, ["hour", "message_id", "request_id", "arrived_us", "cents"]]
+                yield messages.assign(orders=1, closed=closed)
     if not closed:
         state.update((orders, cents))
         state.setTimeoutTimestamp(int(closes_ms) - 1)

@@ -9,7 +9,7 @@ from topupflow.functions import checks, stamps
 from topupflow.operators.records import RECORD_SCHEMA, check_records, parse_records
 from topupflow.operators.reuse import cached, local_table
 from topupflow.sinks.keyed import KeyedTable
-from topupflow.sinks.tables import AppendTable
+from topupflow.sinks.tables import AppendTable, DatedAppendTable
 from topupflow.sources.topic import Intake
 from topupflow.streaming.counters import QUARANTINE_SCHEMA
 from topupflow.streaming.intake import Pace
@@ -21,9 +21,9 @@ class DeadLetters(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.dead_letters = AppendTable(spark, f"{output}/dead_letters", QUARANTINE_SCHEMA)
+        self.dead_letters = DatedAppendTable(spark, f"{output}/dead_letters", QUARANTINE_SCHEMA)
         clean_schema = f"message_id bigint, arrived_at timestamp_ntz, {RECORD_SCHEMA}"
-        self.clean = AppendTable(spark, f"{output}/clean", clean_schema)
+        self.clean = DatedAppendTable(spark, f"{output}/clean", clean_schema)
 
     def process(self, messages: DataFrame, batch: int) -> None:
         rejected = F.col("reason").isNotNull()
