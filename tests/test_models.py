@@ -322,9 +322,8 @@ def test_an_outcome_teaches_once_and_never_its_own_order(spark, tmp_path):
 
     after_success, after_failure = risks("success", "0000", 1), risks("failure", "9999", 1)
     assert after_failure[:2] == pytest.approx(after_success[:2]) and after_failure[2] > after_success[2]
-    assert risks(
-        "resent", "9999", 3, Pace(interval_seconds=1, shard_rate=3, drain=True)
-    ) == pytest.approx(after_failure)
+    capped = Pace(interval_seconds=1, shard_rate=3, drain=True)
+    assert risks("resent", "9999", 3, capped) == pytest.approx(after_failure)
 
 
 def test_every_level_keeps_its_effect_however_many_there_are(spark):
@@ -341,9 +340,8 @@ def test_missing_days_and_wrong_clocks_do_not_look_like_growth(spark):
     end = (date(2024, 2, 26) - date(1970, 1, 1)).days * 24
     rows = [("a", hour, 50) for hour in range(end - 17 * 24 + 9, end) if not end - 120 <= hour < end - 48]
     hourly = local_table(spark, [*rows, ("a", end - 8000, 1)], "province string, hour_number bigint, orders bigint")
-    assert [
-        row.forecast for row in demand.forecast_week(hourly, date(2024, 2, 26)).collect()
-    ] == pytest.approx([50] * 168)
+    forecasts = demand.forecast_week(hourly, date(2024, 2, 26)).collect()
+    assert [row.forecast for row in forecasts] == pytest.approx([50] * 168)
 
 
 def test_a_rise_in_a_rare_code_is_explained_by_it_and_not_by_the_everyday_one(spark, tmp_path):

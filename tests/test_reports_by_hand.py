@@ -95,9 +95,7 @@ def test_the_rollup_adds_provinces_and_periods(report):
 
 
 def test_ranks_compare_with_the_calendar_day_before(report):
-    records = notification(), notification(at(days=1)), *[
-        failure(at(days=1), provinceCode="2")
-    ] * 3, notification(at(days=3))
+    records = [notification(at(days=day)) for day in (0, 1, 3)] + [failure(at(days=1), provinceCode="2")] * 3
     assert_rows(
         report(reports.daily_province_rank_moves, *records),
         [

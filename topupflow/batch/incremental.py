@@ -49,9 +49,8 @@ class ProvinceHourTotals:
         self.applied_loads = Journal(spark, f"{output}/applied_loads")
         self._keys = self._FILE_KEYS if growing_files else self._FILE_KEYS[1:]
         per_file = "file_name string, province string, hour string, orders bigint, amount double"
-        self.given = TimeKeyedTable(
-            spark, f"{output}/given", per_file, summed(self._keys), _day()
-        ) if growing_files else None
+        self.given = TimeKeyedTable(spark, f"{output}/given", per_file, summed(self._FILE_KEYS), _day())
+        self.growing_files = growing_files
 
     def merge_new_loads(self, log_lines: DataFrame, dictionary: DataFrame, before: date | None = None) -> list[date]:
         """Merge, in date order, the loads after the last applied one, and return their dates.
@@ -71,7 +70,7 @@ class ProvinceHourTotals:
         loads = sorted(pending.groupBy("landed").agg(F.collect_set(_day()), F.sum("orders")).collect())
         for day, touched, orders in loads:
             increments = pending.where(F.col("landed") == day).select(*self._keys, "orders", "amount")
-            if self.given:
+            if self.growing_files:
                 increments = self._growth(increments, touched, day.toordinal())
                 orders = add_up(increments, [], ["orders"]).first().orders
             name = F.lit(f"{day:%Y%m%d}")

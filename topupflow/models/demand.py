@@ -112,9 +112,8 @@ def forecast_week(hourly: DataFrame, first_day: date) -> DataFrame:
     spread = F.count("*").alias("weeks"), F.avg("week").alias("mean_week"), F.var_pop("week").alias("week_variance")
     training, coverage = past.join(recorded, "hour_number"), lookup_table(recorded.groupBy("hour_of_week").agg(*spread))
     level = F.greatest(1 - F.col("growth") * F.coalesce("mean_week", F.lit(0.0)), F.lit(0.0))
-    forecasts = join_keys(
-        _weekly_profiles(training, coverage), _weekly_growth(training, coverage), ["province"]
-    ).select(
+    profiles, growth = _weekly_profiles(training, coverage), _weekly_growth(training, coverage)
+    forecasts = join_keys(profiles, growth, ["province"]).select(
         "province", "hour_of_week", (F.col("usual") * level).alias("forecast")
     )
     coming_hours = F.sequence(F.lit(first_hour).cast("bigint"), F.lit(first_hour + WEEK_HOURS - 1))
