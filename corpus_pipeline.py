@@ -4,6 +4,9 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 last return the columns that they were given, extra ones included, and an empty table passes through.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from topupflow.llm.pieces import PieceModel, encode_pieces
 from topupflow.llm.pii import replace_personal_data
 from topupflow.llm.simhash import keep_one_per_group, near_duplicate_groups
 from topupflow.operators.reuse import materialize
+from topupflow.session import build_session
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -67,3 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    if spark.conf.get(plans.SECRET_SETTING, None) is None:
+        parser.error(f"set {plans.SECRET_SETTING}; surrogates made with the public trial secret can be traced back")
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

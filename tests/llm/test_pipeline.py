@@ -5,7 +5,9 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import clutter_is_intact, prose, with_clutter
 from topupflow.llm.pieces import PieceModel, decode_pieces
+from topupflow.llm.plans import SECRET_SETTING
 from topupflow.operators.reuse import local_table
+from topupflow.session import unless_set
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose("item", 30)
@@ -59,5 +61,10 @@ def test_the_tokens_are_those_of_the_cleaned_texts(spark, folder):
     assert "someone@" not in rows[105].decoded and "Featherstonehaugh" not in rows[105].decoded
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
+def test_an_empty_corpus_passes_through_the_command_once_it_has_a_secret(spark, tmp_path):
+    arguments = ["--data", data_folder(spark, tmp_path, []), "--output", str(tmp_path / "tokens")]
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    with unless_set(spark, {SECRET_SETTING: "made up"}):
+        corpus_pipeline.main(arguments)
+    assert spark.read.parquet(str(tmp_path / "tokens")).collect() == []
