@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import clutter_is_intact, documents, edit_distances, prose, with_clutter
+from tests.support import assert_rows
 from topupflow.llm import arrays, qgrams
 from topupflow.llm.decontamination import drop_contaminated, find_contamination, overlapping_passages
 from topupflow.llm.qgrams import QGramIndex
@@ -104,9 +105,7 @@ def test_odd_rows_and_dropping(spark):
     )
     found = find_contamination(docs, items).cache()
     pairs = [(doc_id, item_id, 1) for doc_id in (None, 4, 5) for item_id in (None, 1)]
-    assert sorted(
-        map(tuple, found.select("doc_id", "item_id", "passages").collect()), key=repr
-    ) == sorted(pairs, key=repr)
+    assert_rows(found.select("doc_id", "item_id", "passages"), pairs)
     kept = drop_contaminated(docs, found).collect()
     assert sorted(((row.doc_id, row.text) for row in kept), key=repr) == sorted(clean, key=repr)
     assert all(map(clutter_is_intact, kept))

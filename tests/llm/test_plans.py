@@ -78,9 +78,7 @@ def test_secret_digests_and_counts_match_the_spans(spark, sample):
 
 
 def test_every_document_decodes_losslessly(spark, sample, docs):
-    assert [
-        row.lossless for row in plans.piece_encodings(spark, sample).select("lossless").collect()
-    ] == [True] * len(docs)
+    assert plans.piece_encodings(spark, sample).groupBy("lossless").count().collect() == [(True, len(docs))]
 
 
 def test_nearest_embeddings_equal_their_sql(spark, sample):

@@ -106,17 +106,15 @@ def find_contamination(
     items = with_results(benchmark, cut, ["text"], "passages array<string>")
     different = items.select("item_id", F.explode("passages").alias("passage")).distinct()
     passages, total = numbered(different, ["item_id", "passage"], "number")
-    blocks = (
-        F.col("number").between(first, first + block_passages - 1) for first in range(0, total or 1, block_passages)
-    )
-    quotes = reduce(
-        DataFrame.union,
-        (_scan(docs.select("doc_id", "text"), passages.where(block), q, error_rate) for block in blocks),
-    )
+    block, texts = F.floor(F.col("number") / block_passages), docs.select("doc_id", "text")
+    blocks = (passages.where(block == number) for number in range(math.ceil(total / block_passages) or 1))
+    quotes = reduce(DataFrame.union, (_scan(texts, each, q, error_rate) for each in blocks))
     summary = {"start": F.min, "end": F.max, "passages": F.sum, "edits": F.min}
-    per_item = quotes.distinct().groupBy("doc_id", "item_id", "text_hash")
-    return per_item.agg(*(how(name).alias(name) for name, how in summary.items())).select(
-        "doc_id", "item_id", *summary, "text_hash"
+    return (
+        quotes.distinct()
+        .groupBy("doc_id", "item_id", "text_hash")
+        .agg(*(how(name).alias(name) for name, how in summary.items()))
+        .select("doc_id", "item_id", *summary, "text_hash")
     )
 
 

@@ -30,9 +30,8 @@ class MergeTable:
     """Which two pieces make which, and how early. ``pieces`` maps each text to its id and score."""
 
     def __init__(self, pieces: Mapping[str, tuple[int, float]]):
-        ranks = {
-            score: rank for rank, score in enumerate(sorted({score for _, score in pieces.values()}, reverse=True))
-        }
+        scores = sorted({score for _, score in pieces.values()}, reverse=True)
+        ranks = {score: rank for rank, score in enumerate(scores)}
         # An agenda entry sorts by rank, then by the column that is filled in later, and ends in the piece.
         self._entries = {}
         for text, (piece, score) in pieces.items():

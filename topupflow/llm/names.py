@@ -70,9 +70,10 @@ HAN = Script(
 )
 
 GENDER_OF_NAME = {
-    name: gender for script in (
-        LATIN, CYRILLIC, GREEK
-    ) for gender, names in script.given_names.items() for name in names.split()
+    name: gender
+    for script in (LATIN, CYRILLIC, GREEK)
+    for gender, names in script.given_names.items()
+    for name in names.split()
 }
 
 # Forms of address, and the phrases that introduce a name. The Chinese ones follow it, and all others precede it.

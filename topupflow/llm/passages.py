@@ -132,9 +132,8 @@ class PassageSearch:
 
         marked = docs.join(self._marks(docs), "doc_id").withColumn("key", document_key())
         pieces = with_results(marked, cut, ["text", "marks"], _REGIONS)
-        return numbered(
-            pieces.select("key.*", F.inline("regions")).distinct(), ["doc_id", "text_hash", "offset"], "region"
-        )[0]
+        regions = pieces.select("key.*", F.inline("regions")).distinct()
+        return numbered(regions, ["doc_id", "text_hash", "offset"], "region")[0]
 
     def _region_seeds(self, region: bytes, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The seeds that may be shared, and their places. A long one can be only if all short ones within it are."""

@@ -17,6 +17,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _CODE_POINTS = 0x110000
+# The code points from which UTF-8 takes one more byte.
+_UTF8_STEPS = (0x80, 0x800, 0x10000)
 _GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 # A model that normalises, trims or segments by other means than merges encodes this differently.
 _PROBE = "  The ﬁrst\tUNNORMALISED  sentence, with １２ digits and überraschungen.\n"
@@ -30,9 +32,8 @@ class PieceModel:
     """
 
     def __init__(self, path: str | None = None):
-        source = sentencepiece.SentencePieceProcessor(
-            model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-        )
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        source = sentencepiece.SentencePieceProcessor(model_file=path)
         self.unknown = source.unk_id()
         self.byte_ids = np.array([source.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         self.character_ids = np.full(_CODE_POINTS, self.unknown, np.int32)
@@ -47,9 +48,8 @@ class PieceModel:
                     self.character_ids[ord(text)] = piece
         self.merges = MergeTable(pieces)
         self.contents = pa.array(contents, pa.binary())
-        if self.unknown in self.byte_ids or self.encode(
-            [_PROBE], np.zeros(1, np.uint64), 0
-        )[0].as_py() != source.encode(_PROBE):
+        probed = self.encode([_PROBE], np.zeros(1, np.uint64), dropout=0).to_pylist()
+        if self.unknown in self.byte_ids or probed != source.encode([_PROBE]):
             raise ValueError("the model must be of the merge type, with byte fallback and without normalisation")
 
     def encode(self, texts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
@@ -59,21 +59,25 @@ class PieceModel:
         characters = arrays.code_points(joined)
         symbols = self.character_ids.take(characters).astype(np.int64)
         symbols[starts] = self.unknown
+        # A position counts from its own text's key, so no text depends on the others in its batch.
         origins = np.append(scramble(keys), np.uint64(0)) - starts.astype(np.uint64)
         positions = np.repeat(origins, np.diff(starts, append=len(joined))) + np.arange(len(joined), dtype=np.uint64)
         self.merges.merge(symbols, positions * _GOLDEN_STEP, dropout)
         symbols[starts] = -1
         places = np.flatnonzero(symbols >= 0)
-        ids, repeats = symbols[places], np.ones(len(places), np.int64)
-        missing = characters[places[ids == self.unknown]]
-        repeats[ids == self.unknown] += np.searchsorted([0x80, 0x800, 0x10000], missing, side="right")
-        ids = np.repeat(ids, repeats)
-        ids[ids == self.unknown] = self.byte_ids[
-            np.frombuffer(missing.tobytes().decode("utf-32-le").encode(), np.uint8)
-        ]
-        ends = np.concatenate([[0], np.cumsum(repeats)])[np.searchsorted(places, starts)]
+        ids, sizes = self._with_byte_fallback(symbols[places], characters[places])
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(places, starts)]
         return pa.ListArray.from_arrays(ends, ids.astype(np.int32))
 
+    def _with_byte_fallback(self, symbols: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids with each unknown symbol spelled as its character's UTF-8 bytes, and how many each symbol has."""
+        is_unknown, sizes = symbols == self.unknown, np.ones(len(symbols), np.int64)
+        sizes[is_unknown] += np.searchsorted(_UTF8_STEPS, characters[is_unknown], side="right")
+        spelled = characters[is_unknown].tobytes().decode("utf-32-le").encode()
+        ids = np.repeat(symbols, sizes)
+        ids[ids == self.unknown] = self.byte_ids[np.frombuffer(spelled, np.uint8)]
+        return ids, sizes
+
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten().fill_null(self.unknown).to_numpy()
         contents = self.contents.take(np.where((0 <= ids) & (ids < len(self.contents)), ids, self.unknown))

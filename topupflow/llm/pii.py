@@ -4,6 +4,8 @@ Covered are e-mail and IP addresses, phone, card, IBAN and social security numbe
 Cyrillic, Greek and Chinese script that carry a title or a common given name.
 """
 
+from itertools import count
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from topupflow.operators.reuse import materialize, stored_for_join
 from topupflow.operators.skew import salted_join
 
 _PROPOSALS_PER_PASS = 4
+_MENTIONS = "array<struct<start: int, end: int, kind: string, identity: string>>"
 _REPLACEMENTS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -32,12 +35,19 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         return [list(map(mentions.without_overlaps, found))]
 
     keyed = docs.select(document_key().alias("key"), "text")
-    detected = with_results(
-        keyed, detect, ["text"], "found array<struct<start: int, end: int, kind: string, identity: string>>"
-    )
-    return detected.select("key", F.inline("found")).select(
-        "key", "start", "end", F.struct("kind", "identity").alias("entity")
-    )
+    detected = with_results(keyed, detect, ["text"], f"found {_MENTIONS}").select("key", F.inline("found"))
+    return detected.select("key", "start", "end", F.struct("kind", "identity").alias("entity"))
+
+
+def _proposals(waiting: DataFrame, surrogates: Surrogates, attempts: range) -> DataFrame:
+    """For each ``entity`` and ``attempt``, a ``surrogate`` entity of its kind."""
+
+    def propose(identities: pa.Array, kinds: pa.Array, numbers: pa.Array) -> list[list[str]]:
+        return [list(map(surrogates.propose, kinds.to_pylist(), identities.to_pylist(), numbers.to_pylist()))]
+
+    asking = waiting.withColumn("attempt", F.explode(F.lit(list(attempts))))
+    proposed = with_results(asking, propose, ["entity.identity", "entity.kind", "attempt"], "identity string")
+    return proposed.select("entity", "attempt", F.struct("entity.kind", "identity").alias("surrogate"))
 
 
 def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
@@ -48,23 +58,10 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
     """
     surrogates = Surrogates(secret)
     waiting = entities = entities.select("entity")
-    taken, assigned, first_attempt = entities.toDF("surrogate"), None, 0
-    while True:
-        attempts = range(first_attempt, first_attempt := first_attempt + _PROPOSALS_PER_PASS)
-
-        def propose(identities: pa.Array, kinds: pa.Array, attempts: range = attempts) -> list[list]:
-            asking = zip(kinds.to_pylist(), identities.to_pylist())
-            return [
-                [
-                    [(kind, surrogates.propose(kind, identity, attempt)) for attempt in attempts]
-                    for kind, identity in asking
-                ]
-            ]
-
-        schema = "proposals array<struct<kind: string, identity: string>>"
+    taken, assigned = entities.toDF("surrogate"), None
+    for first_attempt in count(step=_PROPOSALS_PER_PASS):
         settled = materialize(
-            with_results(waiting, propose, ["entity.identity", "entity.kind"], schema)
-            .select("entity", F.posexplode("proposals").alias("attempt", "surrogate"))
+            _proposals(waiting, surrogates, range(first_attempt, first_attempt + _PROPOSALS_PER_PASS))
             .join(taken, "surrogate", "left_anti")
             .groupBy("entity")
             .agg(F.min_by("surrogate", "attempt").alias("surrogate"))
@@ -90,14 +87,8 @@ def _spliced(text: str, edits: list[dict]) -> tuple[str, list[tuple[str, int, in
 
 
 def _splice(texts: pa.Array, edits: pa.Array) -> list[tuple]:
-    return list(
-        zip(
-            *(
-                _spliced(text, each) if each else (None, [])
-                for text, each in zip(arrays.strings(texts), edits.to_pylist())
-            )
-        )
-    )
+    edited = zip(arrays.strings(texts), edits.to_pylist())
+    return list(zip(*(_spliced(text, each) if each else (None, []) for text, each in edited)))
 
 
 def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
