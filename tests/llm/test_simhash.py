@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import clutter_is_intact, documents, prose, with_clutter, words
 from topupflow.llm.components import component_roots
 from topupflow.llm.simhash import block_masks, keep_one_per_group, near_duplicate_groups, with_fingerprints
-from topupflow.operators.reuse import local_table
+from topupflow.operators.reuse import local_table, materialize
 
 
 def plain_fingerprint(text):
@@ -89,3 +89,10 @@ def test_odd_rows_and_keeping_one_of_each_group(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_dropping_duplicates_shuffles_the_texts_only_once(spark):
+    docs = materialize(documents(spark, [(1, "some text")]))
+    groups = materialize(docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "true AS is_first"))
+    plan = keep_one_per_group(docs, groups.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "cast(" not in plan

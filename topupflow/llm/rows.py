@@ -15,7 +15,8 @@ _PLACE_BITS = 33
 
 def document_key() -> Column:
     """What results are joined back on. It tells apart different texts under a repeated or null ``doc_id``."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # A nullable hash has the type that it is read back with. Otherwise a join would cast it, and shuffle again.
+    return F.struct("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
