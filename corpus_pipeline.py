@@ -67,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to shared storage and read again."""
-    docs = plans.corpus_table(spark, sf_dir, "documents")
+    docs = plans.documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

@@ -13,6 +13,7 @@ from topupflow.llm.sharding import assign_shards
 from topupflow.llm.simhash import near_duplicate_groups
 from topupflow.llm.topk import quantize, top_inner_products
 from topupflow.llm.urls import ALLOW, BLOCK, Rule, filter_urls
+from topupflow.operators.parallel import spread
 
 SHARDS = 8
 SHINGLE_WORDS = 3
@@ -53,6 +54,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, ready to be worked on by all cores even if they lie in one small file."""
+    return spread(corpus_table(spark, data_dir, "documents"), "doc_id")
+
+
 def surrogate_secret(spark: SparkSession) -> bytes:
     """The secret that keys the surrogates. Spark hides a setting of this name in its logs."""
     return spark.conf.get(SECRET_SETTING, _TRIAL_SECRET).encode()
@@ -80,19 +86,19 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of 50 or more words that a document repeats, exactly or nearly, from an earlier one."""
-    return PassageSearch().find(corpus_table(spark, data_dir, "documents")).drop("text_hash")
+    return PassageSearch().find(documents(spark, data_dir)).drop("text_hash")
 
 
 def benchmark_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that quotes a benchmark item, with the item and the place."""
-    docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = documents(spark, data_dir), corpus_table(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark).drop("text_hash")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of the labels so that the rest can measure it."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
-    docs = corpus_table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     identified = identify_languages(docs, learn_dictionaries(docs.where(fold != 2)))
     return identified.select("doc_id", fold.eqNullSafe(2).alias("held_out"), "lang_pred", "score", "rejected")
 
@@ -105,7 +111,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(corpus_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = near_duplicate_groups(documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
@@ -122,7 +128,7 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     kinds = [shape.kind for shape in SHAPES]
-    return find_secrets(corpus_table(spark, data_dir, "documents")).select(
+    return find_secrets(documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(_listed(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -132,14 +138,14 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its personal data replaced by surrogates, and where those stand."""
-    replaced = replace_personal_data(corpus_table(spark, data_dir, "documents"), surrogate_secret(spark))
+    replaced = replace_personal_data(documents(spark, data_dir), surrogate_secret(spark))
     return replaced.select("doc_id", "text", F.size("replacements").alias("n_replacements"), "replacements")
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids under merge dropout, and whether they decode to its text again."""
     model = PieceModel()
-    decoded = decode_pieces(encode_pieces(corpus_table(spark, data_dir, "documents"), model, MERGE_DROPOUT), model)
+    decoded = decode_pieces(encode_pieces(documents(spark, data_dir), model, MERGE_DROPOUT), model)
     lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
     return decoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_pieces"), lossless)
 
