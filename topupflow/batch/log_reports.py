@@ -6,6 +6,7 @@ under a run id; running an id again finishes what is missing and doubles nothing
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -18,6 +19,7 @@ from topupflow.functions.money import money_sum
 from topupflow.operators.parallel import run_together
 from topupflow.operators.provinces import load_dictionary, with_province
 from topupflow.operators.records import check_records, with_facts
+from topupflow.operators.reuse import cached
 from topupflow.operators.tally import tally
 from topupflow.operators.totals import add_up
 from topupflow.sinks.databases import Database
@@ -129,20 +131,25 @@ class LogReportJob:
         records = records.withColumn("period", stamps.period(width))
         measures = [F.count_if(~F.col("success")).alias("failures"), money_sum("amount").alias("amount")]
         with tally(records, ["province_code", "period"], measures, raw=["file_name", "line"]) as (totals, rejects):
-            counted = totals.where(F.col("reason").isNull()).withColumnRenamed("records", "orders")
-            named = with_province(counted, load_dictionary(dictionary_lines))
-            built = {report: report.build(named) for report in self.tables}
-            if len(built) > 1:
-                _check_agreement({report.table: rows for report, rows in built.items()})
             if not self.quarantine_blank_lines:
                 rejects = rejects.where(F.col("line").rlike(r"\S"))
             run_together(
                 self.spark,
                 partial(set_rejected_lines_aside, dictionary_lines, self.output, run_id),
                 partial(self.quarantine.append, rejects, run_id),
-                *(partial(self._publish, report, rows, run_id) for report, rows in built.items()),
+                partial(self._report, totals, dictionary_lines, run_id),
             )
 
+    def _report(self, totals: DataFrame, dictionary_lines: DataFrame, run_id: str) -> None:
+        counted = totals.where(F.col("reason").isNull()).withColumnRenamed("records", "orders")
+        named = with_province(counted, load_dictionary(dictionary_lines))
+        several = len(self.tables) > 1
+        with cached(named) if several else nullcontext():
+            built = {report: report.build(named) for report in self.tables}
+            if several:
+                _check_agreement({report.table: rows for report, rows in built.items()})
+            run_together(self.spark, *(partial(self._publish, report, rows, run_id) for report, rows in built.items()))
+
     def _publish(self, report: Report, rows: DataFrame, run_id: str) -> None:
         self.tables[report].append(rows, run_id)
         if self.database:

@@ -66,14 +66,20 @@ class CounterJob(MicroBatchJob):
         raw = [column for column in self.quarantine.columns if column != "reason"]
         with tally(concerned, grain, measures, raw) as (totals, rejects):
             counted = totals.withColumn("hour", F.when(F.col("reason").isNull(), F.col("hour"))) if strict else totals
-            with cached(self._with_keys(add_up(counted, grain, sorted(needed)))) as summary:
-                days = periods_of(summary) if any(metric.is_hourly for metric in self.metrics) else set()
-                run_together(
-                    self.spark,
-                    partial(self.quarantine.append, rejects, batch),
-                    lambda: self.batch_counts.append(add_up(summary, [], ["notifications"]), batch),
-                    *(partial(self._add, metric, summary, days, batch) for metric in self.metrics),
-                )
+            summary = self._with_keys(add_up(counted, grain, sorted(needed)))
+            run_together(
+                self.spark, partial(self.quarantine.append, rejects, batch), partial(self._count, summary, batch)
+            )
+
+    def _count(self, summary: DataFrame, batch: int) -> None:
+        """Add a batch's sums to all tables. They are reduced once, so no table reads the rejects again."""
+        with cached(summary):
+            days = periods_of(summary) if any(metric.is_hourly for metric in self.metrics) else set()
+            run_together(
+                self.spark,
+                lambda: self.batch_counts.append(add_up(summary, [], ["notifications"]), batch),
+                *(partial(self._add, metric, summary, days, batch) for metric in self.metrics),
+            )
 
     def _with_keys(self, totals: DataFrame) -> DataFrame:
         if "hour" in totals.columns:
