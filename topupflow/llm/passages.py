@@ -2,7 +2,8 @@
 
 1. Sparse seeds narrow the corpus down to the *regions* that share anything with another document.
 2. Within those, each k-mer seed is joined to its first occurrence. So a passage that a million
-   documents share makes a million pairs of regions, not their square.
+   documents share makes a million pairs of regions, not their square. Identical regions are
+   paired as a whole first, and only one of them is cut into k-mers.
 3. Each pair's seeds are chained and aligned (``chaining``).
 """
 
@@ -165,6 +166,17 @@ class PassageSearch:
             .agg(F.collect_list(F.struct(here.alias("here"), there.alias("there"))).alias("seeds"))
         )
 
+    def _identical_pairs(self, regions: DataFrame) -> DataFrame:
+        """Pairs for the longest seed there is, a whole region. Such a copy needs no other seeds than its two ends."""
+        whole = regions.select(
+            F.xxhash64("words").alias("seed"),
+            F.struct("doc_id", "region").alias("holder"),
+            (F.length("words") / _WORD_BYTES - self.min_words).cast("int").alias("last"),
+        )
+        ends = F.array(*(F.struct(end.alias("here"), end.alias("there")) for end in (F.lit(0), F.col("last"))))
+        copies = _shared_seeds(whole, "holder").where(F.col("first.doc_id") < F.col("holder.doc_id"))
+        return materialize(copies.select("holder.region", F.col("first.region").alias("source"), ends.alias("seeds")))
+
     def _with_words(self, pairs: DataFrame, regions: DataFrame) -> DataFrame:
         """The pairs with the words around their seeds. A source that many regions repeat is salted."""
 
@@ -201,7 +213,9 @@ class PassageSearch:
         table gives an empty result. A passage of over 65,536 words is reported in overlapping pieces.
         """
         regions = self._regions(docs.select("doc_id", "text").dropna())
-        pairs = self._with_words(self._pairs(regions), regions)
+        identical = self._identical_pairs(regions)
+        different = regions.join(stored_for_join(identical.select("region")), "region", "left_anti")
+        pairs = self._with_words(self._pairs(different).union(identical), regions)
         inputs = ["copy_words", "source_words", "seeds", "copy_skipped", "source_skipped"]
         aligned = with_results(pairs, self._align, inputs, f"found {_ALIGNMENTS}").select("*", F.inline("found"))
         longer = F.greatest(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start"))
