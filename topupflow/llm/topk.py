@@ -113,8 +113,10 @@ def _search_blocks(query_block: pa.Table, candidate_block: pa.Table, k: int) ->
 
 
 def _in_blocks(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+    """The vectors dealt evenly into as few blocks of at most ``size`` as they need, and the number of those."""
     rows, total = numbered(vectors.select("vec_id", "vector"), ["vec_id"], name)
-    return rows.withColumn(name, F.floor(F.col(name) / size).cast("int")), -(-total // size)
+    blocks = -(-total // size)
+    return rows.withColumn(name, (F.col(name) % max(blocks, 1)).cast("int")), blocks
 
 
 def top_inner_products(
