@@ -17,12 +17,15 @@ BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 
 # A written table is the point of recovery, so the shuffles that led to it need not wait for garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Lets adaptive execution merge a small cached result into few partitions, so that its readers run few tasks.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while the block runs; lost parts are computed again."""
-    rows.persist()
+    with unless_set(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:
