@@ -1,15 +1,19 @@
 """One table of every record in the archive, the topic or the logs, so that each fills the others' losses."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow.functions import checks, stamps
 from topupflow.operators.records import FIELD_COLUMNS, RECORD_SCHEMA, parse_records
-from topupflow.operators.reuse import cached
+from topupflow.operators.reuse import materialize
 from topupflow.sinks.journal import Journal
 from topupflow.sinks.keyed import DaySnapshotTable, periods_of
 from topupflow.sinks.tables import AppendTable, check_run_id
 
+log = logging.getLogger(__name__)
+
 SOURCES = ("archive", "topic", "log")
 
 _COPIES = [f"{source}_copies" for source in SOURCES]
@@ -48,16 +52,17 @@ class ConsolidatedArchive:
     def _merge_texts(self, texts: DataFrame, source: str, load: str) -> None:
         check_run_id(load)
         parsed = parse_records(texts.toDF("row_id", "first_seen", "text"), "text")
-        with cached(parsed.withColumn("text", F.when(F.col("malformed"), F.col("text")))) as checked:
-            self._merge(checked.where("NOT malformed"), source, load)
-            malformed = checked.where("malformed").withColumn("source", F.lit(source))
-            self.quarantine.append(malformed.hint("rebalance"), f"{source}-{load}")
+        checked = materialize(parsed.withColumn("text", F.when(F.col("malformed"), F.col("text"))))
+        self._merge(checked.where("NOT malformed"), source, load)
+        malformed = checked.where("malformed").withColumn("source", F.lit(source))
+        self.quarantine.append(malformed.hint("rebalance"), f"{source}-{load}")
 
     def _merge(self, records: DataFrame, source: str, load: str) -> None:
         """A load is noted first, and counts as merged once the table has its batch."""
         batch, name = self.records.next_batch(), f"{source}-{load}"
         merged = (self._loads.last() or {"loads": []})["loads"][:batch]
         if name in merged:
+            log.info("load %s is merged already", name)
             return
         self._loads.append(loads=[*merged, name])
         day = F.when(checks.has_start(), stamps.period(stamps.DAY)).otherwise("unknown")
