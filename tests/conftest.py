@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
         # The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Without Hadoop's native library, the default manager starts processes for every checkpoint file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     session = build_session("topupflow-tests", "local[*]", settings)
     session.sparkContext.setSystemProperty("derby.stream.error.file", str(derby_log))
