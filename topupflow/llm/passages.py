@@ -32,6 +32,7 @@ from topupflow.operators.skew import salted_join
 _PLACE_BITS = 16
 _REGION_WORDS = 1 << _PLACE_BITS
 _WORD_BYTES = 4
+_LINK_MULTIPLIER = 0x2545F4914F6CDD1D
 _WORD = re.compile(rb"\S+\s*")
 _REGIONS = "regions array<struct<offset: int, words: binary, marks: array<int>>>"
 _ALIGNMENTS = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int>>"
@@ -63,6 +64,15 @@ def _each_once(rising: np.ndarray) -> np.ndarray:
     return np.concatenate([rising[:1], rising[1:][rising[1:] != rising[:-1]]])
 
 
+def _linked(seeds: np.ndarray, places: np.ndarray, nearest: int, farthest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes of two seeds that lie ``nearest`` to ``farthest`` apart, and where each first begins."""
+    firsts, ends = np.searchsorted(places, places + nearest), np.searchsorted(places, places + farthest, side="right")
+    left = np.repeat(np.arange(len(places)), ends - firsts)
+    right = np.arange(len(left)) + (ends - np.cumsum(ends - firsts))[left]
+    links, first = np.unique(seeds[left] * _LINK_MULTIPLIER + seeds[right], return_index=True)
+    return links, places[left[first]]
+
+
 def _shared_seeds(seeds: DataFrame, holder: str) -> DataFrame:
     """The rows whose ``seed`` has more than one holder, with the ``first`` of those."""
     holders = seeds.groupBy("seed").agg(
@@ -80,9 +90,11 @@ class PassageSearch:
     """A search for passages of ``min_words`` or more, with at most ``1 - min_similarity`` edits per word.
 
     Short seeds are the minimizers among each ``window`` k-mers of ``seed_words`` words. They find fuzzy
-    passages, as long as no two of their intact seeds are more than ``max_gap`` words apart. Long seeds
-    are all k-mers of ``min_words`` words. They make sure that every exact repeat is covered, even if
-    its phrases first occurred in many different documents.
+    passages, as long as no two of their intact seeds are more than ``max_gap`` words apart.
+
+    In a large corpus most phrases first occur in some unrelated document, so two more kinds of seed
+    lead past those. Linked seeds are two short ones, half a gap to a whole gap apart, with any edits
+    between them. Long seeds are all k-mers of ``min_words`` words, and cover every exact repeat.
     """
 
     min_words: int = 50
@@ -143,7 +155,8 @@ class PassageSearch:
         unshared[marks] = False
         so_far = np.concatenate([[0], np.cumsum(unshared[_minimizers(short, self.window)])])
         possible = np.flatnonzero(so_far[: len(long)] == so_far[-len(long) :])
-        return np.concatenate([short[marks], long[possible]]), np.concatenate([marks, possible])
+        links, link_places = _linked(short[marks], marks, self.max_gap // 2, self.max_gap)
+        return np.concatenate([short[marks], links, long[possible]]), np.concatenate([marks, link_places, possible])
 
     def _pairs(self, regions: DataFrame) -> DataFrame:
         """Each region with every earlier one that holds some of its seeds first, and the seeds' places in both."""
