@@ -64,7 +64,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert {row.url: row[2:] for row in apply_rules(pages(spark, cases), URL_RULES).collect()} == cases
 
 
-def test_scores_follow_the_definition_whether_broadcast_or_shuffled(spark, monkeypatch):
+def test_scores_follow_the_definition_whether_broadcast_or_shuffled(spark):
     good, bad = ["abab😀", "abc", "abc", "b\nca"], ["cc😀a", "ccb", "", "cabcc"]
     texts = ["abab", "cc😀", "unseen", "a\n", "c" * 600]
     examples = [(text, text in bad) for text in good + bad]
@@ -72,8 +72,8 @@ def test_scores_follow_the_definition_whether_broadcast_or_shuffled(spark, monke
     expected = {text: log_probability(text, bad, 2, 2) - log_probability(text, good, 2, 2) for text in texts}
     asked = reuse.local_table(spark, list(zip(texts, texts)), "key string, text string")
     assert dict(pair.score(asked).collect()) == pytest.approx(expected)
-    monkeypatch.setattr(reuse, "BROADCAST_MAX_BYTES", 0)
-    assert dict(pair.score(asked).collect()) == pytest.approx(expected)
+    for common_grams in (1, 400):
+        assert dict(pair.score(asked, common_grams).collect()) == pytest.approx(expected)
 
 
 def test_calibration_recovers_known_odds():

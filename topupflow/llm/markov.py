@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topupflow.operators.reuse import broadcast_if_small, materialize
-from topupflow.operators.skew import salted_join
+from topupflow.operators.reuse import materialize
 
 _CLASSES = ("accepted", "rejected")
 _START, _END = "\x02", "\x03"
@@ -82,14 +81,15 @@ class MarkovPair:
         log_ratio = F.round(F.log(F.col("rejected") / F.col("accepted")) / _RESOLUTION).cast("bigint")
         return blended.select(*grams.columns, log_ratio.alias("log_ratio"))
 
-    def score(self, texts: DataFrame) -> DataFrame:
+    def score(self, texts: DataFrame, common_grams: int = 500_000) -> DataFrame:
         """For each ``key``, the ``score`` of its ``text``: log P(rejected model) - log P(accepted model) per character.
 
-        Each different gram is looked up once. The results are broadcast if they measure small, and
-        otherwise joined with the common grams salted.
+        Each different gram is looked up once. Those that make up one in ``common_grams`` of all or more
+        are broadcast, and there cannot be more than that many. Only the rest is shuffled, and has no hot key.
         """
         grams = texts.select("key", F.explode(_grams(F.col("text"), self.order)).alias("gram"))
         ratios = materialize(self._with_log_ratios(grams.groupBy("gram").count()))
-        small = broadcast_if_small(ratios.drop("count"))
-        scored = salted_join(grams, ratios, "gram") if small is None else grams.join(small, "gram")
+        is_common = F.col("count") >= (ratios.agg(F.sum("count")).first()[0] or 0) / common_grams
+        common, rare = F.broadcast(ratios.where(is_common)), ratios.where(~is_common)
+        scored = grams.join(common, "gram").union(grams.join(common, "gram", "left_anti").join(rare, "gram"))
         return scored.groupBy("key").agg((F.sum("log_ratio") * _RESOLUTION / F.count("*")).alias("score"))
