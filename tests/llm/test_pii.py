@@ -20,6 +20,7 @@ TEXTS = {
     "people": "Maria Vanterpool met Mr. John O'Quill. Vanterpool said that Maria and Ms. Vanterpool are one.",
     "scripts": "Анна Тихонова и Сергей Тихонов; Ελένη Παππά; 王芳女士; Mrs. Zelda Fitch",
     "forms": "Mary Ann Lisle; my name is Helen; Пётр Уткин, Уткину, Ольга Горская; 李明先生说李明; 202 555 0100",
+    "untitled": "From: Zelda Fitch <zelda.fitch@example.org>. Dr. Zelda Fitch signs ZELDA FITCH. Kind Regards",
     "clean": "Version 2.0.1 of 2024-03-05 12:30:45 costs 1,234.50; 4111111111111112, 999.1.1.1, a@b, Maria left.",
 }
 
@@ -69,6 +70,20 @@ def test_names_are_followed_through_middle_names_endings_and_unspaced_text(resul
     assert re.fullmatch(r"\d{3} \d{3} \d{4}", phone)
 
 
+def test_a_name_is_the_same_beside_its_mailbox_in_capitals_and_without_a_gender(results):
+    zelda, fitch = surrogates_in(results["scripts"])[-2:]
+    *header, _, given, surname, signed_given, signed_surname = surrogates_in(results["untitled"])
+    assert header == [given, surname] == [zelda, fitch]
+    assert (signed_given, signed_surname) == (zelda.upper(), fitch.upper())
+
+
+def test_a_mailbox_alone_gives_its_owner_away():
+    text = "Ask Ingrid Solvang <ingrid_solvang7@example.org> or Sales Team <sales.team@example.org>. Solvang knows."
+    found = sorted(mentions.find_names(text))
+    assert [text[mention.start : mention.end] for mention in found] == ["Ingrid", "Solvang", "Solvang"]
+    assert re.search(mentions.NAME_HINT, text)
+
+
 def test_names_keep_gender_and_script(results):
     def fits(name, script, gender):
         return name in script.given_names[gender].split() or name.endswith(tuple(script.given_endings[gender].split()))
@@ -99,7 +114,7 @@ def test_an_exhausted_format_ends_in_a_tag():
     assert re.fullmatch("<ssn-[0-9a-f]{16}>", written_like("078-05-1120", "ssn", "078051120", tag))
 
 
-@pytest.mark.parametrize("unit", ["1", "a", "a.", "1 ", "Dr. ", "a@", "Ab", "+1", "Maria "])
+@pytest.mark.parametrize("unit", ["1", "a", "a.", "1 ", "Dr. ", "a@", "Ab", "+1", "Maria ", "A", "Ab Cd ab.ef@"])
 def test_long_runs_of_near_matches_take_linear_time(unit):
     text = f"@ {unit * 50_000}"
     assert len(mentions.without_overlaps(mentions.find_values(text) + mentions.find_names(text))) <= 50_000

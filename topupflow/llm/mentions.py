@@ -88,12 +88,15 @@ _PERSON = regex.compile(
     rf"(?:\p{{Lu}}\. )?(?:(?:von|van|de) )?(?<surname>{_NAME_WORD})(?: (?<surname>{_NAME_WORD}))?"
     rf"|(?<surname>{_HAN_SURNAME})(?<given>\p{{Han}}{{1,2}}?)??(?<title>{_HAN_TITLE})"
 )
+_TWO_NAMES = regex.compile(rf"\b(?<given>{_NAME_WORD}) (?<surname>{_NAME_WORD})")
+_NAMED_MAILBOX = regex.compile(r"(?<!\p{L})(\p{L}{2,}+)[._](\p{L}{2,}+)\d*+@")
+_NAME_AGAIN = regex.compile(rf"\b(?:{_NAME_WORD}" + r"|(?:\p{Lu}['’])?\p{Lu}{3,}+(?:-\p{Lu}++)?\b)")
 # A Russian surname's endings for gender and case, which carry over to its surrogate.
 _INFLECTION = re.compile("(?<=ов|ев|ин)(?:а|у|е|ы|ой|ым)$")
 
 # RE2 patterns, one of which every line with a mention contains.
 VALUE_HINT = r"@|[0-9][^a-zA-Z\n]{5}|[0-9a-fA-F]{4}:|[A-Z]{2}[0-9]{2}"
-NAME_HINT = rf"(?:{_TITLE}|{_GIVEN})\.? |{_HAN_TITLE}"
+NAME_HINT = rf"(?:{_TITLE}|{_GIVEN})\.? |{_HAN_TITLE}|[._][^0-9\s.@]+[0-9]*@"
 
 
 def find_values(text: str) -> list[Mention]:
@@ -118,7 +121,8 @@ def _given_name(name: str, span: tuple[int, int], stated_gender: str) -> Mention
 
 
 def _parts(person: regex.Match) -> Iterator[Mention]:
-    stated = ((names.GENDER_OF_TITLE | names.GENDER_OF_HAN_TITLE)[title] for title in person.captures("title"))
+    titles = person.capturesdict().get("title", ())
+    stated = ((names.GENDER_OF_TITLE | names.GENDER_OF_HAN_TITLE)[title] for title in titles)
     gender = min(stated, default=names.UNSTATED)
     for name, span in zip(person.captures("given"), person.spans("given")):
         yield _given_name(name, span, gender)
@@ -129,21 +133,33 @@ def _parts(person: regex.Match) -> Iterator[Mention]:
             yield Mention(*span, "surname", _INFLECTION.sub("", name))
 
 
+def _mailbox_owners(text: str) -> list[regex.Match]:
+    """The two-word names that an address of the same text spells, as in ``first.last@``."""
+    mailboxes = _NAMED_MAILBOX.findall(text.lower()) if "@" in text else ()
+    spelled = {" ".join(parts) for parts in mailboxes if names.ROLE_WORDS.isdisjoint(parts)}
+    pairs = _TWO_NAMES.finditer(text, overlapped=True) if spelled else ()
+    return [pair for pair in pairs if pair[0].lower() in spelled]
+
+
+def _stem(name: str) -> str:
+    return _INFLECTION.sub("", name.lower())
+
+
 def find_names(text: str) -> list[Mention]:
-    """Names that carry a title or begin with a common given name, and their parts wherever else the text has them.
+    """Names with a title, a common given name or a mailbox, and their parts wherever else the text has them.
 
-    Chinese has no word boundaries, so there only a whole name is recognised again.
+    Those may be in capitals. Chinese has no word boundaries, so there only a whole name is recognised again.
     """
-    people = list(_PERSON.finditer(text))
+    people = [*_mailbox_owners(text), *_PERSON.finditer(text)]
     found = {part.start: part for person in people for part in _parts(person)}
-    known = {_INFLECTION.sub("", text[part.start : part.end]): part for part in found.values()}
+    known = {_stem(text[part.start : part.end]): part for part in found.values()}
     whole_names = {person["surname"] + person["given"] for person in people if person["given"]}
-    spans = [word.span() for word in regex.finditer(rf"\b{_NAME_WORD}", text)] if people else []
+    spans = [word.span() for word in _NAME_AGAIN.finditer(text)] if people else []
     for start in (surname.start() for surname in re.finditer(_HAN_SURNAME, text)) if people else ():
         for end in (end for end in (start + 3, start + 2) if end <= len(text) and text[start:end] in whole_names):
             spans += [(start, start + 1), (start + 1, end)]
     for start, end in spans:
-        if part := known.get(_INFLECTION.sub("", text[start:end])):
+        if part := known.get(_stem(text[start:end])):
             found.setdefault(start, part._replace(start=start, end=end))
     return list(found.values())
 

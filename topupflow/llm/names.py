@@ -85,6 +85,9 @@ _TITLES = {
 GENDER_OF_TITLE = {title: gender for gender, titles in _TITLES.items() for title in titles}
 GENDER_OF_HAN_TITLE = {"女士": FEMALE, "小姐": FEMALE, "先生": MALE}
 
+# Words that mark a mailbox as a department's and not a person's.
+ROLE_WORDS = frozenset("admin care contact desk help info office reply resources sales service support team".split())
+
 _SCRIPTS = {"Cyrillic": CYRILLIC, "Greek": GREEK, "Han": HAN}
 
 

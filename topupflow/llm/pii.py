@@ -1,21 +1,21 @@
 """Replacing personal data by surrogates that keep a text natural and its references intact.
 
 Covered are e-mail and IP addresses, phone, card, IBAN and social security numbers, and names in Latin,
-Cyrillic, Greek and Chinese script that carry a title or a common given name.
+Cyrillic, Greek and Chinese script that carry a title or a common given name, or that an e-mail address spells.
 """
 
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topupflow.llm import arrays, mentions
+from topupflow.llm import arrays, mentions, names
 from topupflow.llm.rows import document_key
 from topupflow.llm.surrogates import Surrogates, written_like
 from topupflow.llm.tasks import with_results
 from topupflow.operators.columns import free_name
-from topupflow.operators.reuse import materialize, stored_for_join
+from topupflow.operators.reuse import materialize
 from topupflow.operators.skew import salted_join
 
 _PROPOSALS_PER_PASS = 4
@@ -23,22 +23,38 @@ _MENTIONS = "array<struct<start: int, end: int, kind: string, identity: string>>
 _REPLACEMENTS = "array<struct<kind: string, start: int, end: int>>"
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
-    """One row per mention: its document's ``key``, ``start``, ``end``, and the ``entity`` (kind and identity)."""
+def _detect(texts: pa.Array) -> list[list]:
+    hints = (arrays.contains(texts, hint) for hint in (mentions.VALUE_HINT, mentions.NAME_HINT))
+    found = (
+        (mentions.find_values(text) if has_value else []) + (mentions.find_names(text) if has_name else [])
+        for text, has_value, has_name in zip(arrays.strings(texts), *hints)
+    )
+    return [list(map(mentions.without_overlaps, found))]
 
-    def detect(texts: pa.Array) -> list[list]:
-        hints = (arrays.contains(texts, hint) for hint in (mentions.VALUE_HINT, mentions.NAME_HINT))
-        found = (
-            (mentions.find_values(text) if has_value else []) + (mentions.find_names(text) if has_name else [])
-            for text, has_value, has_name in zip(arrays.strings(texts), *hints)
-        )
-        return [list(map(mentions.without_overlaps, found))]
 
+def find_mentions(docs: DataFrame) -> DataFrame:
+    """One row per mention: its document's ``key``, ``start``, ``end``, and the ``entity`` (kind and identity)."""
     keyed = docs.select(document_key().alias("key"), "text")
-    detected = with_results(keyed, detect, ["text"], f"found {_MENTIONS}").select("key", F.inline("found"))
+    detected = with_results(keyed, _detect, ["text"], f"found {_MENTIONS}").select("key", F.inline("found"))
     return detected.select("key", "start", "end", F.struct("kind", "identity").alias("entity"))
 
 
+def _personal_and_clean(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with and without personal data. Looking at a text again costs less than shuffling it."""
+    found = free_name("found", docs)
+    detected, is_clean = with_results(docs, _detect, ["text"], f"{found} {_MENTIONS}"), F.size(found) == 0
+    return detected.where(~is_clean).drop(found), detected.where(is_clean).drop(found)
+
+
+def _with_referents(entities: DataFrame) -> DataFrame:
+    """Add each entity's ``referent``: itself, or for a given name of unstated gender, that name with a stated one."""
+    is_given_name, identity = F.col("entity.kind") == "given_name", F.col("entity.identity")
+    name = F.when(is_given_name, F.substring_index(identity, ":", -1)).otherwise(identity)
+    is_unstated = is_given_name & identity.startswith(f"{names.UNSTATED}:")
+    stated = F.min(F.when(~is_unstated, F.col("entity"))).over(Window.partitionBy("entity.kind", name))
+    return entities.withColumn("referent", F.coalesce(F.when(is_unstated, stated), "entity"))
+
+
 def _proposals(waiting: DataFrame, surrogates: Surrogates, attempts: range) -> DataFrame:
     """For each ``entity`` and ``attempt``, a ``surrogate`` entity of its kind."""
 
@@ -87,8 +103,7 @@ def _spliced(text: str, edits: list[dict]) -> tuple[str, list[tuple[str, int, in
 
 
 def _splice(texts: pa.Array, edits: pa.Array) -> list[tuple]:
-    edited = zip(arrays.strings(texts), edits.to_pylist())
-    return list(zip(*(_spliced(text, each) if each else (None, []) for text, each in edited)))
+    return list(zip(*map(_spliced, arrays.strings(texts), edits.to_pylist())))
 
 
 def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
@@ -101,18 +116,19 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
     Texts without personal data, null and empty ones included, stay as they are and have no
     replacements. Rows with null or repeated ids are each rewritten. An empty table stays empty.
 
-    Only mentions are shuffled, with common entities salted. They are broadcast to the documents if
-    they measure small; otherwise the documents are shuffled once.
+    Mentions are shuffled with common entities salted, and the documents that hold some are shuffled
+    once. All others stay where they are read.
     """
     if not secret:
         raise ValueError("surrogates need a secret")
-    key, edits, rewritten = (free_name(name, docs) for name in ("key", "edits", "rewritten"))
+    key, edits = free_name("key", docs), free_name("edits", docs)
     found = materialize(find_mentions(docs).distinct())
-    entities = materialize(found.groupBy("entity").count())
-    replaced = salted_join(found, assign_surrogates(entities, secret), "entity", counts=entities)
+    entities = materialize(_with_referents(found.groupBy("entity").count()))
+    assigned = assign_surrogates(entities.where("entity = referent"), secret).withColumnRenamed("entity", "referent")
+    replaced = salted_join(found, entities.join(assigned, "referent"), "entity", counts=entities)
     in_order = F.sort_array(F.collect_list(F.struct("start", "end", "entity", "surrogate")))
-    per_text = stored_for_join(replaced.groupBy(F.col("key").alias(key)).agg(in_order.alias(edits)))
-    joined = docs.withColumn(key, document_key()).join(per_text, key, "left")
-    affected = F.when(F.col(edits).isNotNull(), F.col("text"))
-    spliced = with_results(joined, _splice, [affected, edits], f"{rewritten} string, replacements {_REPLACEMENTS}")
-    return spliced.withColumn("text", F.coalesce(rewritten, "text")).drop(key, edits, rewritten)
+    per_text = materialize(replaced.groupBy(F.col("key").alias(key)).agg(in_order.alias(edits)))
+    personal, clean = _personal_and_clean(docs)
+    joined = personal.withColumn(key, document_key()).join(per_text.hint("merge"), key)
+    spliced = with_results(joined, _splice, ["text", edits], f"text string, replacements {_REPLACEMENTS}")
+    return spliced.drop(key, edits).union(clean.withColumn("replacements", F.array().cast(_REPLACEMENTS)))

@@ -118,10 +118,12 @@ def written_like(written: str, kind: str, identity: str, surrogate: str) -> str:
     """Write a surrogate as its original was written: with the same prefix, separators, capitals and ending."""
     if surrogate.startswith("<") or kind == "ipv4":
         return surrogate
+    if kind in ("given_name", "surname") and written.isupper():
+        return written_like(written.capitalize(), kind, identity, surrogate).upper()
     if kind == "given_name":
         return surrogate.partition(":")[2]
     if kind == "surname":
-        return surrogate + ("а" if written.endswith("ая") else written.removeprefix(identity))
+        return surrogate + ("а" if written.endswith("ая") else written[len(identity) :])
     if kind == "ipv6":
         in_full = len(written) == len(ipaddress.IPv6Address(identity).exploded)
         surrogate = ipaddress.IPv6Address(surrogate).exploded if in_full else surrogate
