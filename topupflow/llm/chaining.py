@@ -120,16 +120,23 @@ def collinear_chains(matches: Sequence[Alignment], overlap: int) -> Iterator[lis
             yield chain[::-1]
 
 
-def _wavefronts(copy: Words, source: Words) -> Iterator[tuple[int, dict[int, int]]]:
-    """For 0, 1, 2, ... edits: how far into the copy an alignment from the start gets on each diagonal."""
-    front = {0: _slide(copy, source, 0, 0)}
+def _wavefronts(copy: Words, source: Words) -> Iterator[tuple[int, int]]:
+    """For 0, 1, 2, ... edits: the most words that an alignment from the start pairs, and its straightest diagonal."""
+    words, source_words = len(copy), len(source)
+    # How far into the copy each diagonal has got. Negative ones count from the end.
+    front = [-1] * (words + source_words + 2)
     for edits in count():
-        yield edits, front
-        ahead = {}
-        for diagonal in range(max(-edits - 1, -len(copy)), min(edits + 1, len(source)) + 1):
-            at = max(front.get(diagonal, -1) + 1, front.get(diagonal + 1, -1) + 1, front.get(diagonal - 1, 0))
-            ahead[diagonal] = _slide(copy, source, min(at, len(copy), len(source) - diagonal), diagonal)
-        front = ahead
+        most, leading, below = -1, 0, 0
+        for diagonal in range(max(-edits, -words), min(edits, source_words) + 1):
+            limit = source_words - diagonal if source_words - diagonal < words else words
+            at = min(max(front[diagonal] + 1, front[diagonal + 1] + 1, below), limit)
+            while at < limit and copy[at] == source[at + diagonal]:
+                at += 1
+            below, front[diagonal] = front[diagonal], at
+            paired = at + diagonal if diagonal < 0 else at
+            if paired > most or paired == most and abs(diagonal) <= abs(leading):
+                most, leading = paired, diagonal
+        yield most, leading
 
 
 def edit_distance(copy: Words, source: Words) -> int:
@@ -157,11 +164,10 @@ def _extension(copy: Words, source: Words) -> tuple[int, int, int]:
     if _first_runs(copy).isdisjoint(_first_runs(source)):
         return 0, 0, 0
     best_score, best = 0, (0, 0, 0)
-    for edits, front in _wavefronts(copy, source):
-        paired, _, diagonal = max((min(at, at + diagonal), -abs(diagonal), diagonal) for diagonal, at in front.items())
+    for edits, (paired, diagonal) in enumerate(_wavefronts(copy, source)):
         score = paired - _EDIT_PENALTY * edits
         if score > best_score:
-            best_score, best = score, (front[diagonal], front[diagonal] + diagonal, edits)
+            best_score, best = score, (paired - min(diagonal, 0), paired + max(diagonal, 0), edits)
         if score < best_score - _X_DROP or paired == min(len(copy), len(source)):
             return best
 

@@ -9,9 +9,10 @@
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,17 @@ def _linked(seeds: np.ndarray, places: np.ndarray, nearest: int, farthest: int)
     return links, places[left[first]]
 
 
+def _run_starts(seeds: pa.Array, skipped: Sequence[pa.Array], seed_words: int) -> list[list[tuple[int, int]]]:
+    """Each pair's seeds, less the words skipped on both sides, without those that only go on with the one before."""
+    pair = np.repeat(np.arange(len(seeds)), seeds.value_lengths().to_numpy())
+    here, there = (side.to_numpy() - skip.to_numpy()[pair] for side, skip in zip(seeds.flatten().flatten(), skipped))
+    along_diagonals = ((pair << _PLACE_BITS + 1) + there - here << _PLACE_BITS + 1) + here
+    order = np.argsort(along_diagonals)
+    starts = np.concatenate([order[:1], order[1:][np.diff(along_diagonals[order]) > seed_words]])
+    places = list(zip(here[starts].tolist(), there[starts].tolist()))
+    return [places[first:end] for first, end in pairwise(np.searchsorted(pair[starts], np.arange(len(seeds) + 1)))]
+
+
 def _shared_seeds(seeds: DataFrame, holder: str) -> DataFrame:
     """The rows whose ``seed`` has more than one holder, with the ``first`` of those."""
     holders = seeds.groupBy("seed").agg(
@@ -207,10 +219,9 @@ class PassageSearch:
 
     def _align(self, copies: pa.Array, sources: pa.Array, seeds: pa.Array, *skipped: pa.Array) -> list[list]:
         found = []
-        for copy, source, pairs, *skips in zip(copies, sources, seeds, *skipped):
+        for copy, source, starts in zip(copies, sources, _run_starts(seeds, skipped, self.seed_words)):
             words = (np.frombuffer(side.as_buffer(), np.uint32).tolist() for side in (copy, source))
-            places = ((side.to_numpy() - skip.as_py()).tolist() for side, skip in zip(pairs.values.flatten(), skips))
-            found.append(aligned_passages(*words, zip(*places), self.seed_words, self.min_words, self.min_similarity))
+            found.append(aligned_passages(*words, starts, self.seed_words, self.min_words, self.min_similarity))
         return [found]
 
     def find(self, docs: DataFrame) -> DataFrame:
