@@ -2,10 +2,13 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import count, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 Words = Sequence[int]
 
 # What a word skipped on either side costs a chain, against 1 for each matched word.
@@ -13,6 +16,8 @@ GAP_COST = 0.1
 # Beyond a chain's ends, an edit must be paid for by this many words, and the search stops this far below its best.
 _EDIT_PENALTY = 3
 _X_DROP = 12
+# Unrelated texts share a word here and there. Surroundings with more edits per word make no run into a passage.
+_UNRELATED = 0.8
 
 
 class Alignment(NamedTuple):
@@ -139,19 +144,26 @@ def _wavefronts(copy: Words, source: Words) -> Iterator[tuple[int, int]]:
         yield most, leading
 
 
-def edit_distance(copy: Words, source: Words) -> int:
-    """Myers' bit-vector algorithm: a column of the table is two integers, its steps up and its steps down."""
+def _columns(copy: Words, source: Words) -> Iterator[tuple[int, int, int]]:
+    """Myers' bit-vector algorithm. For each source word: where the copy has it, and its column's steps up and down."""
     places: dict[int, int] = {}
     for place, word in enumerate(copy):
         places[word] = places.get(word, 0) | 1 << place
     up = column = (1 << len(copy)) - 1
     down = 0
     for word in source:
-        equal = places.get(word, 0) | down
+        same = places.get(word, 0)
+        equal = same | down
         level = ((equal & up) + up ^ up) | equal
         rising = (down | ~(level | up)) << 1 | 1
         up, down = ((level & up) << 1 | ~(level | rising)) & column, rising & level & column
-    return len(source) + up.bit_count() - down.bit_count()
+        yield same, up, down
+
+
+def edit_distance(copy: Words, source: Words) -> int:
+    for _, up, down in deque(_columns(copy, source), maxlen=1):
+        return len(source) + up.bit_count() - down.bit_count()
+    return len(copy)
 
 
 def _first_runs(words: Words) -> set[tuple[int, ...]]:
@@ -198,6 +210,41 @@ def _aligned(copy: Words, source: Words, chain: list[Alignment], min_similarity:
         yield whole if whole.similarity >= min_similarity else core
 
 
+def _endings(copy: Words, source: Words, max_edits: int) -> np.ndarray:
+    """Words of each sequence, and edits, of the empty alignment and all from the start that end on equal words."""
+    endings, band = [(0, 0, 0)], (2 << 2 * max_edits) - 1
+    for done, (same, up, down) in enumerate(_columns(copy, source), 1):
+        same &= band << done >> max_edits + 1
+        while same:
+            words = same.bit_length()
+            above = (1 << words) - 1
+            same &= above >> 1
+            if (edits := done + (up & above).bit_count() - (down & above).bit_count()) <= max_edits:
+                endings.append((words, done, edits))
+    return np.array(endings).T
+
+
+def _passage_around(
+    copy: Words, source: Words, run: Alignment, min_words: int, min_similarity: float
+) -> Alignment | None:
+    """The best passage through a run, trying all ends up to two passages away. A longer one has a half as good."""
+    reach = 2 * min_words
+    sides = ((copy, run.start, run.end), (source, run.source_start, run.source_end))
+    length = run.end - run.start
+    max_edits = math.ceil((reach + length) * (1 - min_similarity))
+    back = _endings(*(words[max(start - reach, 0) : start][::-1] for words, start, _ in sides), max_edits)
+    on = _endings(*(words[end : end + reach] for words, _, end in sides), max_edits)
+    added, source_added, edits = back[:, :, None] + on[:, None, :]
+    passes = (length + added >= min_words) & (1 - edits / (length + np.maximum(added, source_added)) >= min_similarity)
+    passes &= edits <= _UNRELATED * np.maximum(added, source_added)
+    if not passes.any():
+        return None
+    scores = np.where(passes, np.minimum(added, source_added) - _EDIT_PENALTY * edits, -np.inf)
+    left, right = np.unravel_index(scores.argmax(), scores.shape)
+    edges = (-back[0, left], on[0, right], -back[1, left], on[1, right], edits[left, right])
+    return Alignment(*np.add(run, edges).tolist())
+
+
 def aligned_passages(
     copy: Words, source: Words, seeds: Iterable[tuple[int, int]], seed_words: int, min_words: int, min_similarity: float
 ) -> list[Alignment]:
@@ -211,4 +258,11 @@ def aligned_passages(
             if passage.end - passage.start >= min_words and 0 in covered[passage.start : passage.end]:
                 covered[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
                 found.append(passage)
+    # Chains give up where edits crowd, which can leave them just short of a passage that is there.
+    for run in matches:
+        if 0 not in covered[run.start : run.end]:
+            continue
+        if whole := _passage_around(copy, source, run, min_words, min_similarity):
+            covered[whole.start : whole.end] = b"\1" * (whole.end - whole.start)
+            found = [*(other for other in found if other.start < whole.start or other.end > whole.end), whole]
     return found

@@ -1,17 +1,18 @@
 """Substring deduplication: passages that a document repeats, exactly or nearly, from an earlier one.
 
-1. Sparse seeds narrow the corpus down to the *regions* that share anything with another document.
+1. All short k-mers narrow the corpus down to the *regions* that share enough with other documents.
 2. Within those, each k-mer seed is joined to its first occurrence. So a passage that a million
    documents share makes a million pairs of regions, not their square. Identical regions are
    paired as a whole first, and only one of them is cut into k-mers.
 3. Each pair's seeds are chained and aligned (``chaining``).
 """
 
+import math
 import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from topupflow.llm import arrays
 from topupflow.llm.chaining import aligned_passages
 from topupflow.llm.rows import document_key, numbered
+from topupflow.llm.sharing import shared_places
 from topupflow.llm.tasks import with_results
 from topupflow.operators.columns import free_name
 from topupflow.operators.reuse import materialize, stored_for_join
@@ -101,12 +103,14 @@ def _slice(start: Column, end: Column) -> Column:
 class PassageSearch:
     """A search for passages of ``min_words`` or more, with at most ``1 - min_similarity`` edits per word.
 
-    Short seeds are the minimizers among each ``window`` k-mers of ``seed_words`` words. They find fuzzy
-    passages, as long as no two of their intact seeds are more than ``max_gap`` words apart.
+    A passage begins and ends with a word of its source. Short seeds are all k-mers of ``seed_words``
+    words, or of fewer if the edits could destroy every one of those: of four words by default. So each
+    passage shares some with its source. It is followed for ``max_gap`` words beyond them.
 
     In a large corpus most phrases first occur in some unrelated document, so two more kinds of seed
-    lead past those. Linked seeds are two short ones, half a gap to a whole gap apart, with any edits
-    between them. Long seeds are all k-mers of ``min_words`` words, and cover every exact repeat.
+    lead past those. Linked seeds are two minimizers among each ``window`` k-mers of ``seed_words``
+    words, half a gap to a whole gap apart, with any edits between them. Long seeds are all k-mers of
+    ``min_words`` words, and cover every exact repeat.
     """
 
     min_words: int = 50
@@ -121,25 +125,36 @@ class PassageSearch:
         if not 2 * self.window + 2 * self.seed_words - 2 <= self.min_words <= _REGION_WORDS // 2:
             raise ValueError("a passage must be long enough to hold two seeds side by side")
 
-    def _marks(self, docs: DataFrame) -> DataFrame:
-        """For each document, the places of the short seeds that it shares with another."""
+    def _intact_share(self, k: int) -> float:
+        return 1 - k * (1 - self.min_similarity) - 1e-9
 
-        def sparse_seeds(texts: pa.Array) -> list[pa.Array]:
-            kmers = [_kmers(_word_hashes(text), self.seed_words) for text in arrays.encoded(texts)]
-            places = [_each_once(_minimizers(each, self.window)) for each in kmers]
-            return [arrays.ragged([each[chosen] for each, chosen in zip(kmers, places)]), arrays.ragged(places)]
+    def _fewest_intact(self, k: int) -> int:
+        """How many k-mers the shortest passage is sure to keep, since an edit destroys at most ``k``."""
+        return math.ceil(self._intact_share(k) * self.min_words - (k - 1))
 
-        seeded = materialize(
-            with_results(docs, sparse_seeds, ["text"], "seed array<bigint>, place array<int>").drop("text")
-        )
-        shared = _shared_seeds(seeded.select("doc_id", F.inline(F.arrays_zip("seed", "place"))), "doc_id")
-        marks = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("marks"))
-        return materialize(marks.where(F.array_max("marks") - F.array_min("marks") >= self.seed_words))
+    @cached_property
+    def _short_words(self) -> int:
+        return next((k for k in range(self.seed_words, 1, -1) if self._fewest_intact(k) > 0), 1)
+
+    def _dense_enough(self, places: np.ndarray, k: int) -> bool:
+        """Whether some stretch has as many of these shared k-mers as a passage of its length is sure to keep."""
+        fewest, share = self._fewest_intact(k), self._intact_share(k)
+        if not 0 < fewest <= len(places):
+            return fewest <= 0
+        surplus = np.arange(len(places)) - share * places
+        gains = surplus[fewest - 1 :] - np.minimum.accumulate(surplus[: len(places) - fewest + 1])
+        return gains.max() >= (share - 1) * k
+
+    def _marks(self, docs: DataFrame) -> DataFrame:
+        """For each ``holder``, the places of the short seeds that it shares with another."""
+        k = self._short_words
+        marks = shared_places(docs, lambda text: _kmers(_word_hashes(text), k))
+        return materialize(marks.where(F.size("marks") >= self._fewest_intact(k)))
 
     def _cut_regions(self, text: bytes, marks: list[int]) -> Iterator[tuple[int, bytes, np.ndarray]]:
         """Each cluster of marks with the words around it. Very long ones are cut, with a passage's overlap."""
         clusters = np.split(marks, np.flatnonzero(np.diff(marks) > 2 * self.max_gap) + 1)
-        clusters = [cluster for cluster in clusters if cluster[-1] - cluster[0] >= self.seed_words]
+        clusters = [cluster for cluster in clusters if self._dense_enough(cluster, self._short_words)]
         words = _word_hashes(text) if clusters else None
         for cluster in clusters:
             start, end = max(cluster[0] - self.max_gap, 0), min(
@@ -147,7 +162,7 @@ class PassageSearch:
             )
             for first in range(start, end - self.min_words + 1, _REGION_WORDS - self.min_words + 1):
                 piece, places = words[first : min(end, first + _REGION_WORDS)], cluster - first
-                yield first, piece.tobytes(), places[(places >= 0) & (places <= len(piece) - self.seed_words)]
+                yield first, piece.tobytes(), places[(places >= 0) & (places <= len(piece) - self._short_words)]
 
     def _regions(self, docs: DataFrame) -> DataFrame:
         """The regions' hashed ``words`` and their ``marks``, numbered in the order of the corpus."""
@@ -155,19 +170,28 @@ class PassageSearch:
         def cut(texts: pa.Array, marks: pa.Array) -> list[list]:
             return [[list(self._cut_regions(*each)) for each in zip(arrays.encoded(texts), marks.to_pylist())]]
 
-        marked = docs.join(self._marks(docs), "doc_id").withColumn("key", document_key())
+        held = docs.withColumn("holder", F.xxhash64("doc_id"))
+        # Runs of places take so little room in storage that Spark would broadcast far too many of them.
+        marked = held.join(self._marks(held).hint("merge"), "holder").withColumn("key", document_key())
         pieces = with_results(marked, cut, ["text", "marks"], _REGIONS)
         regions = pieces.select("key.*", F.inline("regions")).distinct()
         return numbered(regions, ["doc_id", "text_hash", "offset"], "region")[0]
 
     def _region_seeds(self, region: bytes, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The seeds that may be shared, and their places. A long one can be only if all short ones within it are."""
-        short, long = (_kmers(np.frombuffer(region, np.uint32), k) for k in (self.seed_words, self.min_words))
-        unshared = np.ones(len(short), bool)
-        unshared[marks] = False
-        so_far = np.concatenate([[0], np.cumsum(unshared[_minimizers(short, self.window)])])
-        possible = np.flatnonzero(so_far[: len(long)] == so_far[-len(long) :])
-        links, link_places = _linked(short[marks], marks, self.max_gap // 2, self.max_gap)
+        words = np.frombuffer(region, np.uint32)
+        short, linkable, long = (_kmers(words, k) for k in (self._short_words, self.seed_words, self.min_words))
+
+        def all_marked(k: int) -> np.ndarray:
+            lasts = marks[k - self._short_words :]
+            firsts = marks[: len(lasts)]
+            return firsts[lasts - firsts == k - self._short_words]
+
+        is_minimizer = np.zeros(len(linkable), bool)
+        is_minimizer[_minimizers(linkable, self.window)] = True
+        ends, possible = all_marked(self.seed_words), all_marked(self.min_words)
+        ends = ends[is_minimizer[ends]]
+        links, link_places = _linked(linkable[ends], ends, self.max_gap // 2, self.max_gap)
         return np.concatenate([short[marks], links, long[possible]]), np.concatenate([marks, link_places, possible])
 
     def _pairs(self, regions: DataFrame) -> DataFrame:
@@ -217,11 +241,17 @@ class PassageSearch:
         both = salted_join(copies, sources, "source", counts=pairs.groupBy("source").count())
         return both.where(F.col("doc_id") != F.col("copy_doc_id")).select(*copies.columns, *around("there", "source_"))
 
+    def _may_align(self, copy: np.ndarray, source: np.ndarray) -> bool:
+        """Whether enough pairs of words are shared. This spares aligning most texts that only share a phrase."""
+        here, there = _kmers(copy, 2), np.sort(_kmers(source, 2))
+        return self._dense_enough(np.flatnonzero(there.take(there.searchsorted(here), mode="clip") == here), 2)
+
     def _align(self, copies: pa.Array, sources: pa.Array, seeds: pa.Array, *skipped: pa.Array) -> list[list]:
-        found = []
-        for copy, source, starts in zip(copies, sources, _run_starts(seeds, skipped, self.seed_words)):
-            words = (np.frombuffer(side.as_buffer(), np.uint32).tolist() for side in (copy, source))
-            found.append(aligned_passages(*words, starts, self.seed_words, self.min_words, self.min_similarity))
+        found, limits = [], (self._short_words, self.min_words, self.min_similarity)
+        for *sides, starts in zip(copies, sources, _run_starts(seeds, skipped, self._short_words)):
+            copy, source = (np.frombuffer(side.as_buffer(), np.uint32) for side in sides)
+            promising = self._may_align(copy, source)
+            found.append(aligned_passages(copy.tolist(), source.tolist(), starts, *limits) if promising else [])
         return [found]
 
     def find(self, docs: DataFrame) -> DataFrame:
