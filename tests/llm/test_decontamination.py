@@ -86,6 +86,17 @@ def test_quotes_are_found_up_to_the_edit_budget_and_no_further(spark):
     assert rows[0][1][found[0].start : found[0].end] == ITEM
 
 
+def test_eighty_quoted_characters_are_found_at_every_offset(spark):
+    items = [(size, prose(size, 100).replace(" ", "")[:size]) for size in (120, 161, 450)]
+    excerpts = [(item_id, text[at : at + 80]) for item_id, text in items for at in range(len(text) - 79)]
+    rows = [(number, f"Zz: {excerpt} zz") for number, (_, excerpt) in enumerate(excerpts)]
+    too_short = [(-1, items[2][1][100:179]), (-2, items[2][1][179:258])]
+    found = find_contamination(documents(spark, rows + too_short), benchmark(spark, items), block_passages=5)
+    expected = [(number, item_id) for number, (item_id, _) in enumerate(excerpts)]
+    assert_rows(found.where("start <= 4 AND end >= 84").select("doc_id", "item_id"), expected)
+    assert found.count() == len(expected)
+
+
 def test_a_benchmark_in_several_blocks_gives_the_same_rows(spark):
     draw = random.Random(0)
     items = [(number, prose(number, draw.randint(10, 50))) for number in range(6)]

@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topupflow.llm import arrays, folding
-from topupflow.llm.qgrams import QGramIndex
+from topupflow.llm.qgrams import ExcerptIndex, QGramIndex
 from topupflow.llm.rows import document_key, numbered
 from topupflow.llm.tasks import with_results
 from topupflow.operators.columns import free_name
@@ -30,38 +31,56 @@ def overlapping_passages(text: str, passage_chars: int) -> list[str]:
     return [text[len(text) * half // halves : len(text) * (half + 2) // halves] for half in range(halves - 1)]
 
 
-def _quotes(texts: Sequence[str], index: QGramIndex, items: Sequence[int]) -> Iterator[tuple[int, tuple]]:
+def _with_sequels(item: str, passage_chars: int, excerpt_chars: int) -> Iterator[tuple[str, str | None]]:
+    """The item's passages. Those that tile it come with the text that completes each excerpt beginning in them."""
+    end = 0
+    for number, passage in enumerate(overlapping_passages(item, passage_chars)):
+        if number % 2:
+            yield passage, None
+        else:
+            end += len(passage)
+            yield passage, item[end : end + excerpt_chars - 1]
+
+
+def _quotes(
+    texts: Sequence[str], index: QGramIndex, items: Sequence[int], excerpts: ExcerptIndex, excerpt_items: Sequence[int]
+) -> Iterator[tuple[int, tuple]]:
     """Each text's number with what it quotes of one item. The padding between texts is too wide to align across."""
     gap = int(index.budgets.max()) + 1
     folded = folding.folded((" " * gap).join(["", *texts, ""]), folding.LETTERS_AND_DIGITS)
     starts = gap + arrays.bounds(len(text) + gap for text in texts)
     folded[starts[:, None] - np.arange(1, gap + 1)] = _PADDING
     places = folding.significant(folded)
-    by_item = defaultdict(list)
-    for passage, start, end, edits in index.occurrences(folded[places]).tolist():
+    text, by_item = folded[places], defaultdict(list)
+    whole = ((items[passage], passage, *rest) for passage, *rest in index.occurrences(text).tolist())
+    partial = ((excerpt_items[tile], None, start, end, None) for tile, start, end in excerpts.occurrences(text))
+    for item, passage, start, end, edits in chain(whole, partial):
         row = np.searchsorted(starts, places[(start + end) // 2], side="right") - 1
         first, last = places.take([start, end - 1], mode="clip") - starts[row]
-        by_item[row, items[passage]].append((max(first, 0), min(last + 1, len(texts[row])), passage, edits))
+        by_item[row, item].append((max(first, 0), min(last + 1, len(texts[row])), passage, edits))
     for (row, item), found in by_item.items():
         firsts, ends, passages, edits = zip(*found)
-        yield row, (item, min(firsts), max(ends), len(set(passages)), min(edits))
+        fewest = min(set(edits) - {None}, default=None)
+        yield row, (item, min(firsts), max(ends), len(set(passages) - {None}), fewest)
 
 
-def _scan(docs: DataFrame, block: DataFrame, q: int, error_rate: float) -> DataFrame:
+def _scan(docs: DataFrame, block: DataFrame, q: int, error_rate: float, excerpt_chars: int) -> DataFrame:
     """Search all documents for one block of passages, without a shuffle, and store what was found."""
     spark = docs.sparkSession
     rows = block.orderBy("number").collect()
     item_numbers = {item_id: number for number, item_id in enumerate(dict.fromkeys(row.item_id for row in rows))}
-    shared = spark.sparkContext.broadcast(([row.passage for row in rows], [item_numbers[row.item_id] for row in rows]))
-    indexes: list[QGramIndex] = []
+    shared = spark.sparkContext.broadcast([(row.passage, row.sequels, item_numbers[row.item_id]) for row in rows])
+    indexes = []
 
     def search(texts: pa.Array) -> list[list]:
-        passages, items = shared.value
         found = [[] for _ in range(len(texts))]
-        if passages:
+        if shared.value:
             if not indexes:
-                indexes.append(QGramIndex(passages, q, error_rate))
-            for row, quote in _quotes(arrays.strings(texts), indexes[0], items):
+                passages, _, items = zip(*shared.value)
+                tiles = [(passage + sequel, item) for passage, sequels, item in shared.value for sequel in sequels]
+                excerpts = ExcerptIndex([tile for tile, _ in tiles], excerpt_chars)
+                indexes.extend([QGramIndex(passages, q, error_rate), items, excerpts, [item for _, item in tiles]])
+            for row, quote in _quotes(arrays.strings(texts), *indexes):
                 found[row].append(quote)
         return [found]
 
@@ -81,14 +100,16 @@ def find_contamination(
     passage_chars: int = 160,
     min_chars: int = 30,
     block_passages: int = 10_000,
+    excerpt_chars: int = 80,
 ) -> DataFrame:
     """One row for each document and item of ``benchmark`` (``item_id``, ``text``) that it quotes.
 
     Items are cut into overlapping passages of up to ``passage_chars``. A document quotes an item if it
     holds one of them with at most ``error_rate`` edits per character. That is always so if it holds
-    the whole item at that rate, and also finds long partial quotes. ``start`` and ``end`` enclose all
-    that matched, in code points of the original text; ``passages`` counts the passages found, and
-    ``edits`` are those of the best. ``text_hash`` tells apart texts with one ``doc_id``.
+    the whole item at that rate. It also quotes the item if it holds any ``excerpt_chars`` characters of
+    it in a row, unchanged and wherever they begin. ``start`` and ``end`` enclose all that matched, in
+    code points of the original text; ``passages`` counts the passages found, and ``edits`` are those of
+    the best. Both are 0 for a mere excerpt. ``text_hash`` tells apart texts with one ``doc_id``.
 
     Items that are null or have fewer than ``min_chars`` characters are too common to prove anything
     and are skipped. Null and empty texts quote nothing. Null ids are reported as such, repeated rows
@@ -98,17 +119,21 @@ def find_contamination(
     """
     if not 0 <= error_rate * q < 1 or not 0 < q <= min(min_chars, passage_chars // 2):
         raise ValueError("the q-gram lemma needs error_rate * q below 1, and passages of at least q characters")
+    if excerpt_chars < 1:
+        raise ValueError("excerpt_chars must be positive")
 
     def cut(texts: pa.Array) -> list[list]:
         items = (folding.simplified(text, folding.LETTERS_AND_DIGITS).strip() for text in arrays.strings(texts))
-        return [[overlapping_passages(item, passage_chars) if len(item) >= min_chars else [] for item in items]]
+        sizes = passage_chars, excerpt_chars
+        return [[list(_with_sequels(item, *sizes)) if len(item) >= min_chars else [] for item in items]]
 
-    items = with_results(benchmark, cut, ["text"], "passages array<string>")
-    different = items.select("item_id", F.explode("passages").alias("passage")).distinct()
+    items = with_results(benchmark, cut, ["text"], "passages array<struct<passage: string, sequel: string>>")
+    listed = items.select("item_id", F.inline("passages"))
+    different = listed.groupBy("item_id", "passage").agg(F.collect_set("sequel").alias("sequels"))
     passages, total = numbered(different, ["item_id", "passage"], "number")
     block, texts = F.floor(F.col("number") / block_passages), docs.select("doc_id", "text")
     blocks = (passages.where(block == number) for number in range(math.ceil(total / block_passages) or 1))
-    quotes = reduce(DataFrame.union, (_scan(texts, each, q, error_rate) for each in blocks))
+    quotes = reduce(DataFrame.union, (_scan(texts, each, q, error_rate, excerpt_chars) for each in blocks))
     summary = {"start": F.min, "end": F.max, "passages": F.sum, "edits": F.min}
     return (
         quotes.distinct()

@@ -8,10 +8,12 @@ within a band of ``k + 1`` diagonals. Only bands with that many are aligned, and
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from topupflow.llm import arrays
 
 _MULTIPLIER = np.uint32(2654435761)
+_LONG_MULTIPLIER = 0x2545F4914F6CDD1D
 _DIAGONAL_BITS = 32
 _DIAGONAL_MASK = (1 << _DIAGONAL_BITS) - 1
 # Passing bands are aligned together if they begin within this many diagonals.
@@ -30,6 +32,52 @@ def _hashes(characters: np.ndarray, q: int, bits: int) -> np.ndarray:
     return hashes >> np.uint32(32 - bits)
 
 
+def _long_hashes(characters: np.ndarray, q: int) -> np.ndarray:
+    """A 64-bit hash for each q-gram, in passes that each double the length covered."""
+    hashes, covered = characters * np.uint64(_LONG_MULTIPLIER), 1
+    while step := min(covered, q - covered):
+        hashes = hashes[:-step] * np.uint64(pow(_LONG_MULTIPLIER, covered, 1 << 64)) + hashes[step:]
+        covered += step
+    return hashes
+
+
+class ExcerptIndex:
+    """Every stretch of ``length`` characters of the patterns, to be found without edits."""
+
+    _SLOT_BITS = 24
+
+    def __init__(self, patterns: Sequence[str], length: int):
+        self.length = length
+        self._characters = arrays.code_points("".join(patterns))
+        bounds = arrays.bounds(map(len, patterns))
+        self._owners = np.repeat(np.arange(len(patterns)), np.diff(bounds))
+        starts = np.flatnonzero(np.arange(bounds[-1]) + length <= bounds[self._owners + 1])
+        hashes = _long_hashes(self._characters, length)[starts]
+        order = np.argsort(hashes)
+        self._hashes, self._starts = hashes[order], starts[order]
+        self._occupied = np.zeros(1 << self._SLOT_BITS, bool)
+        self._occupied[self._slots(hashes)] = True
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - self._SLOT_BITS)).view(np.int64)
+
+    def occurrences(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Pattern, start and end of overlapping stretches that together cover all excerpts in the text."""
+        hashes = _long_hashes(text, self.length)
+        places = np.flatnonzero(self._occupied.take(self._slots(hashes)))
+        firsts, ends = (self._hashes.searchsorted(hashes[places], side) for side in ("left", "right"))
+        so_far, total, at_once = np.cumsum(ends - firsts), (ends - firsts).sum(), _HITS_AT_ONCE // self.length + 1
+        for done in range(0, total, at_once):
+            hits = np.arange(done, min(done + at_once, total))
+            gram = so_far.searchsorted(hits, "right")
+            here, there = places[gram], self._starts[ends[gram] - so_far[gram] + hits]
+            found, wanted = (sliding_window_view(side, self.length) for side in (text, self._characters))
+            equal = (found[here] == wanted[there]).all(axis=1)
+            keys = np.unique((self._owners[there[equal]] << _DIAGONAL_BITS) + here[equal])
+            first, last = keys[np.diff(keys, prepend=-2) != 1], keys[np.diff(keys, append=-2) != 1]
+            yield from zip(first >> _DIAGONAL_BITS, first & _DIAGONAL_MASK, (last & _DIAGONAL_MASK) + self.length)
+
+
 class QGramIndex:
     """Patterns of at least ``q`` characters, each allowed ``error_rate`` edits per character, rounded down.
 
