@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from tests.llm.corpora import with_clutter
 from topupflow.llm.topk import SortedLists, quantize, top_inner_products
@@ -82,7 +83,21 @@ def test_without_another_candidate_there_are_no_rows(spark, queries, candidates)
 
 
 def test_unusable_embeddings_take_no_part(spark):
-    unusable = [None, [1.0, None], [math.nan], [-math.inf], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf], [math.inf]]
     rows = [(1, [0.5, -0.001, 0.0039]), (2, []), (None, [1.0]), *((3, vector) for vector in unusable)]
     embeddings = with_clutter(local_table(spark, rows, "vec_id bigint, embedding array<float>"), "vector")
     assert sorted(map(tuple, quantize(embeddings).collect())) == [(1, [128, -1, 0]), (2, [])]
+
+
+def test_finite_embeddings_take_part_however_long(spark):
+    rows = [(0, [0.5, 0.25]), (1, [2.0**25, 0.0]), (2, [0.25, 0.5]), (3, [0.0, 0.5, 2.0**100]), (4, [-(2.0**100)])]
+    quantized = quantize(local_table(spark, rows, "vec_id bigint, embedding array<float>"))
+    found = top_inner_products(quantized.where("vec_id < 4"), quantized, 3, candidate_block=2)
+    whole = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in rows]
+    assert sorted(map(tuple, found.collect())) == plain_search(whole[:4], whole, 3)
+
+
+def test_a_winning_score_beyond_64_bits_is_an_error(spark):
+    quantized = quantize(local_table(spark, [(1, [1e30]), (2, [0.5])], "vec_id bigint, embedding array<float>"))
+    with pytest.raises(SparkRuntimeException, match="does not fit 64 bits"):
+        top_inner_products(quantized, quantized, 1).collect()

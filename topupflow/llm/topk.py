@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupflow.llm.rows import numbered
@@ -23,15 +23,19 @@ _PAIRS_AT_ONCE = 1 << 19
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each component of ``embedding``.
+    """``vec_id`` and the ``vector`` of ``floor(scale * x)`` for each component of ``embedding``.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the
-    vector is so long (a norm of 3e9 after scaling) that an inner product might not fit 64 bits.
+    These whole numbers are kept as doubles, which hold them exactly even beyond 64 bits.
+    A row takes no part if its id or vector is null, or if a component is null or not finite.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < 9e18))
-    return usable.select(F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < np.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
+    return usable.select(F.col("vec_id").cast("bigint"), F.transform("embedding", floored).alias("vector"))
 
 
 def _depths(size: int) -> Iterator[int]:
@@ -91,25 +95,37 @@ def _matrices(*blocks: pa.Table) -> list[np.ndarray]:
     columns = [block["vector"].combine_chunks() for block in blocks]
     lengths = [column.value_lengths().to_numpy() for column in columns]
     width = max(1, *(length.max() for length in lengths))
-    matrices = [np.zeros((len(column), width), np.int64) for column in columns]
-    for matrix, column, length in zip(matrices, columns, lengths):
-        matrix[np.arange(width) < length[:, None]] = column.flatten().to_numpy()
+    components = [column.flatten().to_numpy() for column in columns]
+    matrices = [np.zeros((len(column), width), flat.dtype) for column, flat in zip(columns, components)]
+    for matrix, flat, length in zip(matrices, components, lengths):
+        matrix[np.arange(width) < length[:, None]] = flat
     return matrices
 
 
+def _integers(matrix: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(matrix)
+
+
+def _doubles(matrix: np.ndarray) -> np.ndarray:
+    return matrix.astype(np.float64, copy=False)
+
+
 def _search_blocks(query_block: pa.Table, candidate_block: pa.Table, k: int) -> pa.Table:
     candidate_block = candidate_block.sort_by("vec_id")
     query_ids, ids = query_block["vec_id"].to_numpy(), candidate_block["vec_id"].to_numpy()
     queries, vectors = _matrices(query_block, candidate_block)
     # Doubles multiply fastest and are exact up to 2 ** 53. Beyond that, Python's integers take over.
-    largest = (4 * int(np.abs(queries).sum(axis=1).max()) * int(np.abs(vectors).max()) + 1) * len(ids)
-    exact = np.float64 if largest < 2**53 else object
+    largest = int(np.abs(_doubles(queries)).sum(axis=1).max()) * int(np.abs(_doubles(vectors)).max())
+    exact = _doubles if (4 * largest + 1) * len(ids) < 2**53 else _integers
     own_rows = np.column_stack([np.searchsorted(ids, query_ids, side) for side in ("left", "right")])
-    winners, _ = SortedLists(vectors.astype(exact)).search(queries.astype(exact), own_rows, k)
+    winners, _ = SortedLists(exact(vectors)).search(exact(queries), own_rows, k)
     # The bounds tell who the winners are, but not yet their scores.
     query, candidate = winners.T
-    scores = (queries[query] * vectors[candidate]).sum(axis=1)
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[candidate], "score": scores})
+    scores = _integers((exact(queries[query]) * exact(vectors[candidate])).sum(axis=1))
+    # A score beyond 64 bits does no harm unless it is still among the best once all blocks have met.
+    clipped = scores.clip(-(2**63), 2**63 - 1)
+    columns = {"score": clipped.astype(np.int64), "overflow": np.sign(scores - clipped).astype(np.int32)}
+    return pa.table({"query_id": query_ids[query], "vec_id": ids[candidate], **columns})
 
 
 def _in_blocks(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
@@ -127,7 +143,7 @@ def top_inner_products(
     Both inputs are results of ``quantize``; other columns are ignored. Ties go to the smaller
     ``vec_id``, and a query never finds its own id. Vectors of unequal length are filled up with zeros.
     A repeated candidate can take several ranks. Of queries with one id, the smallest vector counts.
-    If either side is empty, so is the result.
+    If either side is empty, so is the result. It is an error if a score of the result does not fit 64 bits.
 
     Neither side is broadcast, and no task holds more than one block of each. Only ``k`` rows per query
     leave a task. The work is that of any exact search, queries times candidates, unless the bounds
@@ -147,7 +163,9 @@ def top_inner_products(
 
     grid = to_every(asking, "column", candidate_blocks).cogroup(to_every(offered, "row", query_blocks))
     found = grid.applyInArrow(
-        lambda left, right: _search_blocks(left, right, k), "query_id bigint, vec_id bigint, score bigint"
+        lambda left, right: _search_blocks(left, right, k), "query_id bigint, vec_id bigint, score bigint, overflow int"
     )
-    best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    best = top_rows(found, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], k)
+    complaint = F.format_string("the score of vectors %d and %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
