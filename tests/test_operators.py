@@ -87,6 +87,19 @@ def test_correlations_do_not_depend_on_the_tiling(data):
     assert_as_stated(tiled, "province_failure_correlation", data.path)
 
 
+def test_correlations_are_added_up_from_blocks_of_hours(data, monkeypatch):
+    moments = failures._pair_moments
+
+    def of_few_hours(key, rows):
+        if rows["hour"].nunique() > 48:
+            raise ValueError("a task got too many hours")
+        return moments(key, rows)
+
+    monkeypatch.setattr(failures, "_pair_moments", of_few_hours)
+    blocked = failures.correlated_provinces(data.notifications, block_hours=24)
+    assert_as_stated(blocked, "province_failure_correlation", data.path)
+
+
 def test_a_dictionary_beyond_the_size_limit_is_joined_by_shuffle(spark, data, physical_plan):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topupflow.functions import stamps
@@ -14,8 +14,14 @@ from topupflow.operators.ordered import merge_spans, running_sums, with_range_bl
 from topupflow.operators.orders import by_order
 from topupflow.operators.reuse import materialize
 from topupflow.operators.totals import outcome_totals
+from topupflow.shipping import ship_package
 
 OUTAGE_SLOT_MINUTES = 10
+_PAIR_MOMENTS = (
+    "hours bigint, products double, "
+    "province_a string, sum_a double, squares_a double, least_a double, most_a double, "
+    "province_b string, sum_b double, squares_b double, least_b double, most_b double"
+)
 
 
 def code_ranking(notifications: DataFrame) -> DataFrame:
@@ -145,37 +151,64 @@ def incidents(notifications: DataFrame, min_failures: int = 2) -> DataFrame:
     )
 
 
+def _pair_moments(key: tuple[int, int, int], rows: pd.DataFrame) -> pd.DataFrame:
+    """For the pairs of two tiles, the count, sums, squares, products and extremes over one block's shared hours."""
+    series = rows.pivot(index="hour", columns="province", values="rate").sort_index(axis="columns")
+    names, rates, active = series.columns.to_numpy(), series.to_numpy(), series.notna().to_numpy()
+    tile = rows.groupby("province")["tile"].first()[names].to_numpy()
+    belongs_here = (tile[:, None] != tile) | (key[0] == key[1])
+    a, b = np.nonzero(np.triu((active.T @ active) & belongs_here, 1))
+    shared = active[:, a] & active[:, b]
+    moments = {"hours": shared.sum(axis=0), "products": (rates[:, a] * rates[:, b]).sum(axis=0, where=shared)}
+    for side, columns in (("a", a), ("b", b)):
+        own = rates[:, columns]
+        moments |= {
+            f"province_{side}": names[columns],
+            f"sum_{side}": own.sum(axis=0, where=shared),
+            f"squares_{side}": (own * own).sum(axis=0, where=shared),
+            f"least_{side}": own.min(axis=0, where=shared, initial=np.inf),
+            f"most_{side}": own.max(axis=0, where=shared, initial=-np.inf),
+        }
+    return pd.DataFrame(moments)
+
+
 def correlated_provinces(
-    notifications: DataFrame, min_hours: int = 12, min_correlation: float = 0.1, tile_size: int = 32
+    notifications: DataFrame,
+    min_hours: int = 12,
+    min_correlation: float = 0.1,
+    tile_size: int = 32,
+    block_hours: int = 168,
 ) -> DataFrame:
     """Pairs of provinces whose hourly failure rates move together over the hours that both were active.
 
-    The correlation matrix is computed in tiles: a task gets the hourly rates of two sets of about
-    ``tile_size`` provinces and returns only the pairs that qualify. No row is made per pair and hour.
+    A task gets the rates of two sets of about ``tile_size`` provinces in about ``block_hours`` hours,
+    and returns each pair's sums, which Spark adds up. No row is made per pair and hour.
     """
+    ship_package(notifications.sparkSession)
     hourly = outcome_totals(notifications.where(F.col("province").isNotNull()), "province", "hour")
+    rate, province = F.col("failures") / F.col("orders"), Window.partitionBy("province")
+    # Centring changes no correlation, and keeps the sums of squares from cancelling.
     rates = materialize(
-        hourly.withColumn("active_hours", F.count("*").over(Window.partitionBy("province")))
+        hourly.withColumns({"active_hours": F.count("*").over(province), "rate": rate - F.avg(rate).over(province)})
         .where(F.col("active_hours") >= min_hours)
-        .select("province", "hour", (F.col("failures") / F.col("orders")).alias("rate"))
+        .select("province", "hour", "rate")
     )
-    tiles = max(1, math.ceil(rates.select("province").distinct().count() / tile_size))
-
-    def correlate(tile_pair: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
-        series = rows.pivot(index="hour", columns="province", values="rate").sort_index(axis="columns")
-        names = series.columns.to_numpy()
-        tile = rows.groupby("province")["tile"].first()[names].to_numpy()
-        active = series.notna().to_numpy(dtype=np.int64)
-        shared = active.T @ active
-        correlation = series.corr(min_periods=min_hours).to_numpy()
-        belongs_here = (tile[:, None] != tile) | (tile_pair[0] == tile_pair[1])
-        a, b = np.nonzero(np.triu((correlation > min_correlation) & belongs_here, 1))
-        pairs = pd.DataFrame({"province_a": names[a], "province_b": names[b]})
-        return pairs.assign(shared_hours=shared[a, b], correlation=correlation[a, b])
+    provinces, hours = rates.agg(F.count_distinct("province"), F.count_distinct("hour")).first()
+    tiles, blocks = max(1, math.ceil(provinces / tile_size)), max(1, math.ceil(hours / block_hours))
+    block = F.pmod(F.xxhash64("hour"), F.lit(blocks))
+
+    def comoment(products: str, left: str, right: str) -> Column:
+        return F.sum(products) - F.sum(f"sum_{left}") * F.sum(f"sum_{right}") / F.sum("hours")
 
+    spread = F.sqrt(comoment("squares_a", "a", "a") * comoment("squares_b", "b", "b"))
+    both_vary = (F.min("least_a") < F.max("most_a")) & (F.min("least_b") < F.max("most_b"))
+    correlation = F.when(both_vary, F.try_divide(comoment("products", "a", "b"), spread))
     return (
         rates.withColumn("tile", F.pmod(F.xxhash64("province"), F.lit(tiles)))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .groupBy(F.least("tile", "other_tile"), F.greatest("tile", "other_tile"))
-        .applyInPandas(correlate, "province_a string, province_b string, shared_hours bigint, correlation double")
+        .groupBy(F.least("tile", "other_tile"), F.greatest("tile", "other_tile"), block)
+        .applyInPandas(_pair_moments, _PAIR_MOMENTS)
+        .groupBy("province_a", "province_b")
+        .agg(F.sum("hours").alias("shared_hours"), correlation.alias("correlation"))
+        .where((F.col("shared_hours") >= min_hours) & (F.col("correlation") > min_correlation))
     )
