@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -77,6 +78,17 @@ def test_secret_digests_and_counts_match_the_spans(spark, sample):
     assert all(sum(row[name] for row in rows) for name in ("n_assign", "n_hex"))
 
 
+def test_an_assignment_is_digested_from_its_key_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f"é token = '{'ab' * 16}' password=short secret:AKIA{'B' * 12}", None]
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "documents.parquet")
+    listed = "assign:2:43,hex:11:43,assign:60:83,access:67:83"
+    assert sorted(map(tuple, plans.leaked_secrets(spark, str(tmp_path)).collect())) == [
+        (1, 2, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed),
+        (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
+    ]
+
+
 def test_every_document_decodes_losslessly(spark, sample, docs):
     assert plans.piece_encodings(spark, sample).groupBy("lossless").count().collect() == [(True, len(docs))]
 

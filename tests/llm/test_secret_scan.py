@@ -23,7 +23,7 @@ def scan(spark, texts, **settings):
 
 def plain_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text) if len(match[2]) >= 8]
+    spans = [("assign", *match.span()) for match in re.finditer(assign, text) if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]{12,}", text)]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]{32,}", text)]
     return sorted(spans, key=lambda span: span[1])
@@ -41,7 +41,7 @@ def test_known_shapes(spark):
         f"😀 Token': \"{HEX}\"", "password=1234567 API_KEY = abcdefgh", "ſecret=abcdefgh", "AKIA" + "B" * 12, HEX[:19]
     ]
     assert scan(spark, texts) == [
-        [("assign", 11, 43), ("hex", 11, 43)], [("assign", 27, 35)], [], [("access", 0, 16)], []
+        [("assign", 2, 43), ("hex", 11, 43)], [("assign", 17, 35)], [], [("access", 0, 16)], []
     ]
 
 
@@ -78,7 +78,7 @@ def test_words_numbers_and_allowed_strings_are_not(spark):
 
 
 def test_the_allow_list_never_suppresses_a_known_shape(spark):
-    assert scan(spark, [RANDOM, f"secret={RANDOM}"], allow_list=[*ALLOW_LIST, RANDOM]) == [[], [("assign", 7, 31)]]
+    assert scan(spark, [RANDOM, f"secret={RANDOM}"], allow_list=[*ALLOW_LIST, RANDOM]) == [[], [("assign", 0, 31)]]
 
 
 def test_odd_rows(spark):
