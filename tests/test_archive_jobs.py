@@ -2,9 +2,11 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import NOON, as_text, assert_rows, history_row, message_row, notification, request, write_data_folder
+from topupflow.batch import consolidation
 from topupflow.batch.consolidation import ConsolidatedArchive
 from topupflow.batch.retention import RetainedArchive
 from topupflow.sources.tables import DataFolder
@@ -51,6 +53,18 @@ def test_sources_fill_each_others_losses_once_and_in_any_order(spark, tmp_path):
     assert_rows(job.quarantine.read().select("source", "row_id", "text"), [("topic", 2, None), ("log", 3, "{")])
 
 
+def test_a_busy_day_is_united_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(consolidation, "ROWS_PER_TASK", 100, raising=False)
+    records = [*(notification(suffix=f"n{number}") for number in range(2000)), *[notification(suffix="n0")] * 500]
+    history = [history_row(number, record) for number, record in enumerate(records)]
+    data = DataFolder(spark, write_data_folder(tmp_path / "data", recharge_history=history))
+    job = ConsolidatedArchive(spark, str(tmp_path))
+    for load, rows in (("first", data.history), ("empty", data.history.limit(0)), ("second", data.history)):
+        job.merge_archive(rows, load)
+    assert_rows(job.records.read().groupBy("archive_copies").count(), [(2, 1999), (1002, 1)])
+    assert max(pq.read_metadata(path).num_rows for path in (tmp_path / "records").rglob("*.parquet")) <= 150
+
+
 @pytest.fixture
 def data(spark, tmp_path):
     logged = [

@@ -1,28 +1,65 @@
 """One table of every record in the archive, the topic or the logs, so that each fills the others' losses."""
 
 import logging
+import math
+from collections import Counter
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow.functions import checks, stamps
 from topupflow.operators.records import FIELD_COLUMNS, RECORD_SCHEMA, parse_records
-from topupflow.operators.reuse import materialize
+from topupflow.operators.reuse import local_table, materialize
 from topupflow.sinks.journal import Journal
-from topupflow.sinks.keyed import DaySnapshotTable, periods_of
+from topupflow.sinks.keyed import DaySnapshotTable
 from topupflow.sinks.tables import AppendTable, check_run_id
 
 log = logging.getLogger(__name__)
 
 SOURCES = ("archive", "topic", "log")
+ROWS_PER_TASK = 400_000
 
 _COPIES = [f"{source}_copies" for source in SOURCES]
+# Of every task's rows so many are drawn to find common records. Those drawn this often fill a quarter of a task.
+_DRAWS_PER_TASK = 100
+_COMMON_DRAWS = 25
 
 
-def _each_record_once(sightings: DataFrame) -> DataFrame:
+def _record_hash() -> Column:
+    return F.xxhash64(*FIELD_COLUMNS)
+
+
+def _rows_per_day(rows: DataFrame) -> Counter:
+    return Counter(dict(rows.groupBy("day").count().collect()))
+
+
+def _each_record_once(sightings: DataFrame, *within: str) -> DataFrame:
     """The hash adds nothing to the key, but lets a sort tell records apart without comparing their texts."""
-    records = sightings.groupBy(F.xxhash64(*FIELD_COLUMNS), *FIELD_COLUMNS, "day")
-    return records.agg(F.min("first_seen").alias("first_seen"), *(F.sum(name).alias(name) for name in _COPIES))
+    records = sightings.groupBy(_record_hash().alias("hash"), *FIELD_COLUMNS, "day", *within)
+    totals = records.agg(F.min("first_seen").alias("first_seen"), *(F.sum(name).alias(name) for name in _COPIES))
+    return totals.drop("hash", *within)
+
+
+def _common_records_once(sightings: DataFrame, share: int) -> DataFrame:
+    """Add up, where they are read, the copies of records that would crowd a task. All other rows stay as they are."""
+    drawn = sightings.sample(min(_DRAWS_PER_TASK / share, 1.0), seed=0).groupBy(_record_hash()).count()
+    common = [record for record, _ in drawn.where(F.col("count") >= _COMMON_DRAWS).collect()]
+    if not common:
+        return sightings
+    is_common = _record_hash().isin(common)
+    return sightings.where(~is_common).unionByName(_each_record_once(sightings.where(is_common)))
+
+
+def _dealt_to_tasks(rows: DataFrame, sizes: Counter, share: int) -> DataFrame:
+    """Lay the days end to end, each spread by hash over as many slots as it has rows, and cut that into tasks."""
+    days = sorted(sizes)
+    firsts = accumulate((sizes[day] for day in days), initial=0)
+    slots = [(day, first, sizes[day]) for day, first in zip(days, firsts)]
+    placed = rows.join(F.broadcast(local_table(rows.sparkSession, slots, "day string, first long, slots long")), "day")
+    task = F.floor((F.col("first") + F.pmod(_record_hash(), F.col("slots"))) / share).cast("int")
+    tasks = max(math.ceil(sizes.total() / share), 1)
+    return placed.select(*rows.columns, task.alias("task")).repartitionById(tasks, "task")
 
 
 class ConsolidatedArchive:
@@ -68,6 +105,16 @@ class ConsolidatedArchive:
         day = F.when(checks.has_start(), stamps.period(stamps.DAY)).otherwise("unknown")
         copies = {column: F.lit(int(other == source)).cast("bigint") for other, column in zip(SOURCES, _COPIES)}
         sightings = records.withColumns({"day": day, **copies}).select(*self.records.columns)
-        days = periods_of(sightings)
-        united = _each_record_once(self.records.read(days).union(sightings))
-        self.records.replace_days(united.hint("rebalance", "day"), days, batch)
+        self._unite(sightings, batch)
+
+    def _unite(self, sightings: DataFrame, batch: int) -> None:
+        """Nearly all records differ, so a task that united them as it reads would hold its whole split in memory.
+
+        They are dealt out first, and each task unites and writes about ``ROWS_PER_TASK`` rows at most.
+        """
+        sizes = _rows_per_day(sightings)
+        stored = self.records.read(sizes.keys())
+        sizes += _rows_per_day(stored)
+        share = min(sizes.total() // sightings.sparkSession.sparkContext.defaultParallelism + 1, ROWS_PER_TASK)
+        dealt = _dealt_to_tasks(stored.union(_common_records_once(sightings, share)), sizes, share)
+        self.records.replace_days(_each_record_once(dealt, "task"), sizes.keys(), batch)
