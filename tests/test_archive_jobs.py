@@ -9,6 +9,7 @@ from tests.support import NOON, as_text, assert_rows, history_row, message_row,
 from topupflow.batch import consolidation
 from topupflow.batch.consolidation import ConsolidatedArchive
 from topupflow.batch.retention import RetainedArchive
+from topupflow.sinks.journal import Journal
 from topupflow.sources.tables import DataFolder
 
 DAY = timedelta(days=1)
@@ -23,6 +24,17 @@ def stored_days(folder):
     return sorted((path.parents[1].name, path.name) for path in folder.glob("records/snapshots/*/*/day=*"))
 
 
+def counted(rows, counter):
+    """The same rows, each added to the accumulator whenever it is read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def test_sources_fill_each_others_losses_once_and_in_any_order(spark, tmp_path):
     shared, respelled, old = notification(chargefee="50"), notification(chargefee="50.00"), notification(NOON - DAY)
     tables = {
@@ -65,6 +77,58 @@ def test_a_busy_day_is_united_by_tasks_of_bounded_size(spark, tmp_path, monkeypa
     assert max(pq.read_metadata(path).num_rows for path in (tmp_path / "records").rglob("*.parquet")) <= 150
 
 
+def test_a_load_is_read_once_to_plan_its_tasks_and_once_to_be_merged(spark, tmp_path):
+    history = [history_row(number, notification(suffix=f"n{number}")) for number in range(50)]
+    data = DataFolder(spark, write_data_folder(tmp_path / "data", recharge_history=history))
+    job, rows_read = ConsolidatedArchive(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    job.merge_archive(counted(data.history, rows_read))
+    assert rows_read.value == 2 * len(history) and job.records.read().count() == len(history)
+
+
+def test_loads_in_one_batch_rewrite_a_shared_day_once_and_are_never_merged_again(spark, tmp_path):
+    shared, nameless, blank = notification(), notification(requestId=None), notification(requestId="")
+    tables = {
+        "recharge_history": [history_row(1, notification(NOON - DAY)), *[history_row(2, nameless)] * 2],
+        "topic_messages": [message_row(*pair) for pair in enumerate([shared, shared, nameless, None])],
+        "log_lines": [(n, "a", NOON - DAY, as_text(line)) for n, line in enumerate([shared, blank, "{}", ""])],
+    }
+    data = DataFolder(spark, write_data_folder(tmp_path / "data", **tables))
+    job = ConsolidatedArchive(spark, str(tmp_path))
+
+    def merge_all():
+        with job.one_batch():
+            job.merge_archive(data.history)
+            job.merge_topic(data.topic_messages)
+            job.merge_logs(data.log_lines)
+            job.merge_logs(data.log_lines)
+
+    job.merge_archive(data.history)
+    # A journal may also hold a batch's only load as a bare name.
+    Journal(spark, f"{tmp_path}/loads").append(loads=["archive-all"])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(job.records, "replace_days", broken_write)
+        merge_all()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(job.quarantine, "append", broken_write)
+        merge_all()
+    merge_all()
+    job.merge_topic(data.topic_messages)
+    assert_rows(
+        job.records.read().select("request_id", "chargefee", *job.records.columns[6:]),
+        [
+            (notification(NOON - DAY)["requestId"], "10", "20240304", NOON, 1, 0, 0),
+            (shared["requestId"], "10", "20240305", NOON - DAY, 0, 2, 1),
+            (None, "10", "unknown", NOON, 2, 1, 0),
+            ("", "10", "unknown", NOON - DAY, 0, 0, 1),
+            (None, None, "unknown", NOON - DAY, 0, 0, 1),
+        ],
+    )
+    assert stored_days(tmp_path) == [
+        ("batch=0", "day=20240304"), ("batch=0", "day=unknown"), ("batch=1", "day=20240305"), ("batch=1", "day=unknown")
+    ]
+    assert_rows(job.quarantine.read().select("source", "row_id", "text"), [("topic", 3, None), ("log", 3, "")])
+
+
 @pytest.fixture
 def data(spark, tmp_path):
     logged = [

@@ -3,7 +3,11 @@
 import logging
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +25,16 @@ SOURCES = ("archive", "topic", "log")
 ROWS_PER_TASK = 400_000
 
 _COPIES = [f"{source}_copies" for source in SOURCES]
-# Of every task's rows so many are drawn to find common records. Those drawn this often fill a quarter of a task.
+# Of a full task's rows so many are drawn to find common records. Those drawn this often fill a quarter of one.
 _DRAWS_PER_TASK = 100
 _COMMON_DRAWS = 25
 
 
+class _Load(NamedTuple):
+    sightings: DataFrame
+    malformed: DataFrame | None
+
+
 def _record_hash() -> Column:
     return F.xxhash64(*FIELD_COLUMNS)
 
@@ -34,6 +43,17 @@ def _rows_per_day(rows: DataFrame) -> Counter:
     return Counter(dict(rows.groupBy("day").count().collect()))
 
 
+def _census(sightings: DataFrame) -> tuple[Counter, list[int]]:
+    """From one reading, the exact rows per day and the hashes of the records that would crowd a task."""
+    drawn = F.when(F.rand(seed=0) < _DRAWS_PER_TASK / ROWS_PER_TASK, _record_hash())
+    draws = sightings.select("day", drawn.alias("drawn")).groupBy("day", "drawn").count()
+    groups = draws.groupBy("day", F.when(F.col("count") >= _COMMON_DRAWS, F.col("drawn"))).sum("count").collect()
+    sizes = Counter()
+    for day, _, rows in groups:
+        sizes[day] += rows
+    return sizes, [record for _, record, _ in groups if record is not None]
+
+
 def _each_record_once(sightings: DataFrame, *within: str) -> DataFrame:
     """The hash adds nothing to the key, but lets a sort tell records apart without comparing their texts."""
     records = sightings.groupBy(_record_hash().alias("hash"), *FIELD_COLUMNS, "day", *within)
@@ -41,10 +61,8 @@ def _each_record_once(sightings: DataFrame, *within: str) -> DataFrame:
     return totals.drop("hash", *within)
 
 
-def _common_records_once(sightings: DataFrame, share: int) -> DataFrame:
+def _common_records_once(sightings: DataFrame, common: list[int]) -> DataFrame:
     """Add up, where they are read, the copies of records that would crowd a task. All other rows stay as they are."""
-    drawn = sightings.sample(min(_DRAWS_PER_TASK / share, 1.0), seed=0).groupBy(_record_hash()).count()
-    common = [record for record, _ in drawn.where(F.col("count") >= _COMMON_DRAWS).collect()]
     if not common:
         return sightings
     is_common = _record_hash().isin(common)
@@ -76,6 +94,20 @@ class ConsolidatedArchive:
         malformed = "source string, row_id bigint, first_seen timestamp_ntz, text string"
         self.quarantine = AppendTable(spark, f"{output}/quarantine", malformed, "string")
         self._loads = Journal(spark, f"{output}/loads")
+        self._waiting: dict[str, _Load] | None = None
+
+    @contextmanager
+    def one_batch(self) -> Iterator[None]:
+        """Merge the block's loads together when it ends, so that a day they share is read and rewritten once."""
+        if self._waiting is not None:
+            yield
+            return
+        self._waiting = {}
+        try:
+            yield
+            self._apply(self._waiting)
+        finally:
+            self._waiting = None
 
     def merge_archive(self, history: DataFrame, load: str = "all") -> None:
         self._merge(history.withColumnRenamed("logged_at", "first_seen"), "archive", load)
@@ -90,31 +122,38 @@ class ConsolidatedArchive:
         check_run_id(load)
         parsed = parse_records(texts.toDF("row_id", "first_seen", "text"), "text")
         checked = materialize(parsed.withColumn("text", F.when(F.col("malformed"), F.col("text"))))
-        self._merge(checked.where("NOT malformed"), source, load)
         malformed = checked.where("malformed").withColumn("source", F.lit(source))
-        self.quarantine.append(malformed.hint("rebalance"), f"{source}-{load}")
+        self._merge(checked.where("NOT malformed"), source, load, malformed)
 
-    def _merge(self, records: DataFrame, source: str, load: str) -> None:
-        """A load is noted first, and counts as merged once the table has its batch."""
-        batch, name = self.records.next_batch(), f"{source}-{load}"
-        merged = (self._loads.last() or {"loads": []})["loads"][:batch]
-        if name in merged:
-            log.info("load %s is merged already", name)
-            return
-        self._loads.append(loads=[*merged, name])
+    def _merge(self, records: DataFrame, source: str, load: str, malformed: DataFrame | None = None) -> None:
         day = F.when(checks.has_start(), stamps.period(stamps.DAY)).otherwise("unknown")
         copies = {column: F.lit(int(other == source)).cast("bigint") for other, column in zip(SOURCES, _COPIES)}
         sightings = records.withColumns({"day": day, **copies}).select(*self.records.columns)
-        self._unite(sightings, batch)
+        with self.one_batch():
+            self._waiting.setdefault(f"{source}-{load}", _Load(sightings, malformed))
+
+    def _apply(self, loads: dict[str, _Load]) -> None:
+        """A batch's loads are noted first, as a name or a list of names, and count as merged once the table has it."""
+        batch = self.records.next_batch()
+        noted = (self._loads.last() or {"loads": []})["loads"][:batch]
+        merged = {name for names in noted for name in ([names] if isinstance(names, str) else names)}
+        for name in sorted(merged & loads.keys()):
+            log.info("load %s is merged already", name)
+        if new := [name for name in loads if name not in merged]:
+            self._loads.append(loads=[*noted, new])
+            self._unite(reduce(DataFrame.union, (loads[name].sightings for name in new)), batch)
+        for name, load in loads.items():
+            if load.malformed is not None:
+                self.quarantine.append(load.malformed.hint("rebalance"), name)
 
     def _unite(self, sightings: DataFrame, batch: int) -> None:
         """Nearly all records differ, so a task that united them as it reads would hold its whole split in memory.
 
         They are dealt out first, and each task unites and writes about ``ROWS_PER_TASK`` rows at most.
         """
-        sizes = _rows_per_day(sightings)
+        sizes, common = _census(sightings)
         stored = self.records.read(sizes.keys())
         sizes += _rows_per_day(stored)
         share = min(sizes.total() // sightings.sparkSession.sparkContext.defaultParallelism + 1, ROWS_PER_TASK)
-        dealt = _dealt_to_tasks(stored.union(_common_records_once(sightings, share)), sizes, share)
+        dealt = _dealt_to_tasks(stored.union(_common_records_once(sightings, common)), sizes, share)
         self.records.replace_days(_each_record_once(dealt, "task"), sizes.keys(), batch)

@@ -77,8 +77,9 @@ def _merge_loads(options: Options) -> None:
 def _consolidate(options: Options) -> None:
     consolidated, load = ConsolidatedArchive(options.spark, options.output), options.args.run_id or "all"
     consolidated.merge_archive(options.data.history, load)
-    consolidated.merge_topic(options.data.topic_messages, load)
-    consolidated.merge_logs(options.log_lines, load)
+    with consolidated.one_batch():
+        consolidated.merge_topic(options.data.topic_messages, load)
+        consolidated.merge_logs(options.log_lines, load)
 
 
 def _expire_archive(options: Options) -> None:

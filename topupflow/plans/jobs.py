@@ -151,8 +151,9 @@ def archive_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every different record of the archive, the topic and the logs, with its copies in each."""
     data, consolidated = DataFolder(spark, data_dir), ConsolidatedArchive(spark, scratch_folder(spark, "consolidated"))
     consolidated.merge_archive(data.history)
-    consolidated.merge_topic(data.topic_messages)
-    consolidated.merge_logs(data.log_lines)
+    with consolidated.one_batch():
+        consolidated.merge_topic(data.topic_messages)
+        consolidated.merge_logs(data.log_lines)
     return consolidated.records.read()
 
 
