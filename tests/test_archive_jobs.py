@@ -173,3 +173,51 @@ def test_the_replaced_days_of_an_earlier_run_are_named_and_left_in_place(spark,
     replaced = archive.expire(CUTOFF, data.dictionary)
     assert [folder[-8:] for folder in replaced] == ["20240303", "20240305"] and len(stored_days(tmp_path)) == 5
     assert_rows(archive.inventory(CUTOFF, data.dictionary), INVENTORY)
+
+
+def test_expiry_has_its_totals_after_one_reading_of_the_archive(spark, data, tmp_path, monkeypatch):
+    archive, rows_read = RetainedArchive(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    archive.store(data.history)
+    stored = counted(archive.records.read(), rows_read)
+    monkeypatch.setattr(archive.records, "read", lambda: stored)
+    monkeypatch.setattr(archive.records, "replace_days", broken_write)
+    with pytest.raises(OSError):
+        archive.expire(CUTOFF, data.dictionary)
+    assert rows_read.value == data.history.count()
+    assert_rows(archive.expired.read(), [("20240303", "1", 1, 0.0), ("20240305", "1", 2, 30.0)])
+
+
+def test_a_cutoff_within_a_day_keeps_exactly_the_newer_rows_and_those_of_held_orders(spark, tmp_path):
+    morning = NOON - timedelta(hours=1)
+    kept = [
+        *[history_row(1, request(suffix="stuck"), NOON - DAY)] * 600,
+        history_row(2, notification(suffix="stuck", chargefee=None, provinceCode=None), morning),
+        history_row(3, notification(suffix="corrected", provinceCode="2"), morning),
+        *[history_row(4, notification(suffix="corrected", chargefee="20"), NOON)] * 2,
+        history_row(5, notification(requestId=None), NOON),
+        history_row(6, request(requestId=""), morning),
+        history_row(7, request(requestId=""), NOON + DAY),
+    ]
+    expired = [
+        history_row(8, request(suffix="done"), NOON - DAY),
+        *[history_row(9, notification(suffix="done", chargefee="0.125", provinceCode=None), morning)] * 2,
+        history_row(10, notification(requestId=None), morning),
+        history_row(11, request(requestId="no start"), morning),
+        history_row(12, {}, NOON - DAY),
+    ]
+    data = DataFolder(spark, write_data_folder(tmp_path / "data", recharge_history=[*kept, *expired]))
+    archive = RetainedArchive(spark, str(tmp_path))
+    archive.store(data.history)
+    archive.expire(NOON, data.dictionary)
+    assert_rows(archive.records.read().drop("day"), kept)
+    assert_rows(
+        archive.inventory(NOON, data.dictionary),
+        [
+            ("20240304", "1", 600, 600, 1, 0.0, 0.0),
+            ("20240304", None, 0, 0, 1, 0.0, 0.0),
+            ("20240305", "1", 4, 1, 2, 40.0, 0.0),
+            ("20240305", "2", 1, 1, 0, 10.0, 0.0),
+            ("20240305", None, 1, 1, 2, 0.0, 0.25),
+            ("20240306", "1", 1, 0, 0, 0.0, 0.0),
+        ],
+    )
