order_ledger: shuffle an order's records once

Symptom: Building the ledger from 0.06 GB of archive wrote and read 323 MB of shuffle.
Evidence: Dropping copies shuffled 3.0 million rows by record (124 MB), which scattered each order, so grouping by order moved 2.9 million of them again (133 MB).
Fix: Records are moved once by request id, without their derived start, and one sort serves both steps. A scan of the ids finds orders too large for one task; only those keep the two spreading shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 526 -> 514 s, shuffle 3.39 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.91 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 2123 -> 1676 s, shuffle 20.92 -> 9.19 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 8.01 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 509 -> 476 s, shuffle 3.05 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.29 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow.functions import checks, stamps
-from topupflow.operators.orders import by_order, collapse_copies
+from topupflow.operators.orders import by_order, collapse_copies, crowded_orders
 from topupflow.operators.parallel import run_together
 from topupflow.operators.provinces import with_province
 from topupflow.operators.records import RECORD_SCHEMA, requests_and_notifications, valid_notifications
@@ -52,17 +52,28 @@ class FactTable:
         )
 
 
-def order_states(history: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per order, decided by its latest notification or, without any, by its first request."""
+def _decided_orders(history: DataFrame, gather: bool) -> DataFrame:
+    """Per order, its ``deciding`` record and its numbers of different requests and notifications."""
     answer = F.col("is_answer")
     records = requests_and_notifications(history)
+    different = collapse_copies(records, "is_answer", "end_ms", "province_code", "fee", "success", gather=gather)
     # Requests have a null end and so sort below every notification.
     precedence = F.when(answer, F.col("record_id")).otherwise(F.bitwise_not("record_id"))
-    orders = by_order(collapse_copies(records, "is_answer", "end_ms", "province_code", "fee", "success")).agg(
+    return by_order(different).agg(
         F.max(F.struct("end_ms", precedence.alias("precedence"), "province_code", "fee", "success")).alias("deciding"),
         F.count_if(~answer).alias("requests"),
         F.count_if(answer).alias("notifications"),
     )
+
+
+def order_states(history: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per order, decided by its latest notification or, without any, by its first request.
+
+    An order's records are shuffled once. Only an id stuck in redelivery takes two shuffles, to spread its rows.
+    """
+    crowded = F.col("request_id").isin(crowded_orders(history))
+    ordinary = _decided_orders(history.where(~crowded), gather=True)
+    orders = ordinary.unionByName(_decided_orders(history.where(crowded), gather=False))
     state = F.when(F.col("notifications") == 0, "unanswered").when(F.col("success"), "succeeded").otherwise("failed")
     return with_province(orders.select("*", "deciding.*"), dictionary).withColumns(
         {"state": state, "duration_ms": F.col("end_ms") - F.col("start_ms"), "day": stamps.period(stamps.DAY)}

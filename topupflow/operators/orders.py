@@ -1,23 +1,50 @@
 """From records to orders: an order is all the records that share a request id."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from topupflow.functions import stamps
+from topupflow.functions import checks, stamps
 
 # The start adds nothing to the key, but Spark sorts by a key's first eight bytes first, and those of
 # a request id are the same all day.
 ORDER_KEY = ("start_ms", "request_id")
 
+CROWDED_ORDER_ROWS = 100_000
+MAX_CROWDED_ORDERS = 10_000
+_CROWDED_DRAWS = 25
+
 
 def by_order(records: DataFrame, *within: Column) -> GroupedData:
     """Group facts by order. Aggregates combine on the map side, so an id stuck in redelivery costs a row per task."""
     return records.groupBy(*ORDER_KEY, *within)
 
 
-def collapse_copies(records: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``record_id`` with its order, the given columns and its number of ``copies``."""
-    return records.groupBy("record_id", *ORDER_KEY, *columns).agg(F.count("*").alias("copies"))
+def crowded_orders(records: DataFrame) -> list[str]:
+    """The ids of the busiest orders with about ``CROWDED_ORDER_ROWS`` rows or more, too many to gather in one task.
+
+    This is an estimate from the ids alone, fit for choosing a plan but not for a result.
+    """
+    drawn = records.select("request_id").sample(min(_CROWDED_DRAWS / CROWDED_ORDER_ROWS, 1.0), seed=0)
+    draws = drawn.where(checks.has_start()).groupBy("request_id").count()
+    busiest = draws.where(F.col("count") >= _CROWDED_DRAWS).orderBy(F.desc("count")).limit(MAX_CROWDED_ORDERS)
+    return [request_id for request_id, _ in busiest.collect()]
+
+
+def collapse_copies(records: DataFrame, *columns: str, gather: bool = False) -> DataFrame:
+    """One row per ``record_id`` with its order, the given columns and its number of ``copies``.
+
+    ``gather`` sorts all rows of an order in one task, so that ``by_order`` needs no shuffle or sort of
+    its own afterwards. Leave it off for ``crowded_orders``, whose rows must stay spread over all tasks.
+    """
+    if not gather:
+        return records.groupBy("record_id", *ORDER_KEY, *columns).agg(F.count("*").alias("copies"))
+    # The start is part of the request id, so it need not travel with it.
+    moved = records.select("record_id", "request_id", *columns).repartition("request_id")
+    record = Window.partitionBy(*ORDER_KEY, "record_id", *columns).orderBy("record_id")
+    numbered = moved.withColumn("start_ms", stamps.stamp_millis(F.col("request_id"))).withColumns(
+        {"copies": F.count("*").over(record), "_copy": F.row_number().over(record)}
+    )
+    return numbered.where("_copy = 1").select("record_id", *ORDER_KEY, *columns, "copies")
 
 
 def first_answers(notifications: DataFrame) -> DataFrame:
